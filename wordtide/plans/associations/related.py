@@ -1,0 +1,77 @@
+"""Each frequent word's most typical companions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordtide.operators.cooccurrence import (
+    PAIR_COLUMNS,
+    Cooccurrence,
+    count_pairs,
+    jaccard,
+    tiled_pairs,
+    word_sets,
+)
+from wordtide.operators.graph import both_directions
+from wordtide.operators.joins import Lookup
+from wordtide.operators.ranking import top_k
+from wordtide.operators.word_set import WordSet
+from wordtide.session import checkpoint
+from wordtide.sources.tables import read_corpus
+
+
+def rank_partners(
+    lines: DataFrame, stop: WordSet, k: int = 10, min_lines: int = 10, min_shared: int = 3
+) -> DataFrame:
+    """The ``k`` partners with the highest Jaccard overlap of lines, for words in ``min_lines``.
+
+    The result is exact. Headlines alone give each word a floor: the overlap of its ``k``-th
+    partner, which long lines can only raise. Long lines are then consulted for just those pairs
+    that could reach the floor with their help.
+    """
+    together = Cooccurrence(word_sets(lines, stop), min_lines)
+
+    def best(pairs: DataFrame, shared: str) -> DataFrame:
+        partners = pairs.where(F.col(shared) >= min_shared)
+        scored = partners.withColumn("jaccard", jaccard(F.col(shared)))
+        return top_k(scored, k, ["word"], [F.desc("jaccard"), "partner"])
+
+    def contends(shared: Column) -> Column:
+        return (shared >= min_shared) & (jaccard(shared) >= F.coalesce("floor", F.lit(0.0)))
+
+    at_most = F.col("lines") + F.col("long_bound")
+    short = checkpoint(count_pairs(together.short_pairs()).where(at_most >= min_shared))
+    short = both_directions(short, ("word_lines", "partner_lines"))
+    last_places = best(short, "lines").where(F.col("rank") == k)
+    floors = Lookup(
+        last_places.select("word", "jaccard", "word_lines").toDF("word", "floor", "demand"),
+        ["word"],
+        "demand",
+    )
+
+    # The best partner that long lines alone could offer is in all of them and in little else.
+    members = together.long.where(F.col("long_lines") >= min_shared)
+    proposers = (
+        floors.join(members, "left")
+        .withColumn("partner_lines", F.greatest("long_lines", F.lit(min_lines)))
+        .where(contends(F.col("long_lines")))
+        .drop("partner_lines")
+    )
+    proposals = (
+        tiled_pairs(proposers, members)
+        .where((F.col("word") != F.col("partner")) & contends(F.col("long_bound")))
+        .groupBy(*PAIR_COLUMNS, "floor")
+        .agg(F.sum("copies").alias("lines"))
+    )
+    exact = together.add_long_lines(
+        floors.join(short, "left").where(contends(at_most)).select(*PAIR_COLUMNS, "lines"),
+        best(proposals.where(contends(F.col("lines"))), "lines"),
+        ["word", "partner"],
+    )
+    return best(exact, "shared_lines").select("word", "rank", "partner", "shared_lines", "jaccard")
+
+
+def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, for each frequent word, the ten words that most typically share its headlines."""
+    return rank_partners(*read_corpus(spark, data_dir))

@@ -1,0 +1,85 @@
+"""Sets of two or three words that recur together, in any order."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordtide.functions.numbers import or_zero
+from wordtide.operators.cooccurrence import Cooccurrence, rarer, word_sets
+from wordtide.operators.joins import Lookup
+from wordtide.operators.word_set import WordSet
+from wordtide.sources.tables import read_corpus
+
+PAIR = ["word", "partner"]
+TRIPLE = ["word", "partner", "third"]
+TRIPLE_COLUMNS = [*TRIPLE, *(f"{name}_lines" for name in TRIPLE), "long_bound"]
+
+
+def find_frequent_sets(
+    lines: DataFrame, stop: WordSet, min_lines: int = 3, one_line_in: int = 2000
+) -> DataFrame:
+    """The pairs and triples held by ``min_lines`` lines and by at least one line in ``one_line_in``.
+
+    ``lift`` is how many times more lines hold the set than if its words were independent. As in
+    Apriori, only frequent words are paired, and a triple is counted only if its pairs are frequent.
+    """
+    sets = word_sets(lines, stop)
+    (line_total,) = sets.agg(or_zero(F.sum("copies"))).first()
+    support = max(min_lines, -(-line_total // one_line_in))
+
+    together = Cooccurrence(sets, support)
+    pairs = Lookup(together.pairs(lambda shared, *_: shared >= support), PAIR, "shared_lines")
+    triples = _frequent_triples(together, pairs, support)
+
+    def describe(found: DataFrame, words: list[str]) -> DataFrame:
+        lift: Column = F.col("shared_lines") / line_total
+        for name in words:
+            lift /= F.col(f"{name}_lines") / line_total
+        return found.select(
+            F.array_join(F.sort_array(F.array(*words)), " ").alias("word_set"),
+            F.lit(len(words)).alias("set_size"),
+            F.col("shared_lines").alias("line_cnt"),
+            lift.alias("lift"),
+        )
+
+    return describe(pairs.table, PAIR).unionByName(describe(triples, TRIPLE))
+
+
+def _frequent_triples(together: Cooccurrence, pairs: Lookup, support: int) -> DataFrame:
+    """Count the triangles of frequent pairs: in headlines where they occur, in long lines by asking."""
+    in_headlines = pairs.join(together.short_pairs().select("set_id", "copies", *PAIR))
+    from_short = (
+        _triangles(in_headlines, pairs, shared=["set_id", "word"])
+        .groupBy(*TRIPLE_COLUMNS)
+        .agg(F.sum("copies").alias("lines"))
+        .where(F.col("lines") + F.col("long_bound") >= support)
+    )
+    frequent_in_long = pairs.table.where(F.col("long_shared") >= support)
+    from_long = _triangles(frequent_in_long, pairs, shared=["word"])
+    exact = together.add_long_lines(from_short, from_long.where(f"long_bound >= {support}"), TRIPLE)
+    return exact.where(F.col("shared_lines") >= support)
+
+
+def _triangles(found: DataFrame, pairs: Lookup, shared: list[str]) -> DataFrame:
+    """Join two ``found`` pairs at their rarer word, if their other words are a frequent pair too.
+
+    Meeting at the rarest word keeps the fan-out small: a hub is almost never that word.
+    """
+    thirds = found.select(*shared, "partner", "partner_lines", "long_shared").toDF(
+        *shared, "third", "third_lines", "long_with_third"
+    )
+    corners = (
+        found.join(thirds.hint("merge"), shared)
+        .where(rarer("partner", "third"))
+        .withColumn("long_bound", F.least("long_shared", "long_with_third"))
+    )
+    kept = [name for name in corners.columns if name in (*TRIPLE_COLUMNS, "set_id", "copies")]
+    closing_pairs = corners.select(F.struct(*kept), "partner", "third").toDF("corner", *PAIR)
+    closed = pairs.join(closing_pairs).select("corner.*", "long_shared")
+    return closed.withColumn("long_bound", F.least("long_bound", "long_shared"))
+
+
+def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of two or three words that recur together in many headlines."""
+    return find_frequent_sets(*read_corpus(spark, data_dir))

@@ -1,0 +1,6 @@
+SELECT year, word, count(*) AS cnt
+FROM (
+    SELECT line[:4]::INTEGER AS year, unnest(words) AS word
+    FROM all_rows WHERE regexp_matches(line, '^[0-9]{4}')
+) ANTI JOIN stop USING (word)
+GROUP BY year, word

@@ -1,0 +1,18 @@
+"""Limit the work of a batch to the periods that it touches."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_periods(batch: DataFrame, col: str) -> set[int]:
+    """The period numbers in ``col``. The calendar bounds how many there are, not the batch."""
+    return {row[0] for row in batch.select(col).distinct().collect()}
+
+
+def among(col: str, periods: Collection[int]) -> Column:
+    """A filter on literal ``periods``, by which Parquet can skip the files of other times."""
+    return F.expr(f"`{col}` IN ({', '.join(map(str, sorted(periods)))})" if periods else "false")
