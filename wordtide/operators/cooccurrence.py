@@ -1,37 +1,37 @@
-"""Count exactly how many lines hold several given words, in lines of any length.
+"""Count exactly how many lines hold several given words, without making rows of a line's pairs.
 
-Pairing up all words of a pasted article would cost millions of rows, so lines take two routes.
+This is the "stripes" method. Every word has a home block, and a line's set of words is sent once to
+each block that is home to one of them. There a task tallies one word's companions at a time, and
+emits only those that can pass the caller's test. So a pasted article of thousands of words costs at
+most one row per block, not millions of pairs.
 
-* A headline has a bounded number of words. Those of its pairs that can still pass the caller's
-  test are counted directly, and tasks add them up before the shuffle.
-* A long line is not paired up. It is asked about the candidates that headlines produced, and only
-  about those that its answer could decide. It proposes pairs only for the few words that occur in
-  long lines so often that they could pass on long lines alone, and that work is tiled over tasks.
-
-Equal word sets are merged first, so a line that is copied under a million ids is handled once.
+Blocks are sized by the work in them. A word that would overfill one has several homes, each of
+which gets a part of its lines, and Spark adds up the parts. Equal word sets are merged beforehand,
+so a line that is copied under a million ids is handled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wordtide.functions.numbers import sum_where
-from wordtide.operators.joins import Lookup, broadcast_if_small
+from wordtide.operators.joins import Lookup
+from wordtide.operators.ranking import top_k
+from wordtide.operators.stripes import PairTest, count_pairs, count_triples
 from wordtide.operators.tokens import distinct_lines, with_kept_words
 from wordtide.operators.word_set import WordSet
 from wordtide.session import checkpoint, shuffle_partitions
 
-MAX_HEADLINE_WORDS = 64
-
-# ``long_bound`` is the most that long lines can add to the lines that the two words share.
-PAIR_COLUMNS = ["word", "partner", "word_lines", "partner_lines", "long_bound"]
+# The set members that an average block has to read; at 20 bytes each they fit in a task's memory.
+BLOCK_LOAD = 6_000_000
+# No home gets more than this share of an average block from one word.
+MAX_WORD_SHARE = 0.25
 
-# A test of (shared lines, lines of one word, lines of the other). It must treat the two words
-# alike, and must not get harder as they share more lines or have fewer lines of their own.
-PairTest = Callable[[Column, Column, Column], Column]
+PAIR_KEYS = ["word_id", "partner_id", "word_lines", "partner_lines"]
+TRIPLE_KEYS = ["word_id", "partner_id", "third_id"]
 
 
 def word_sets(lines: DataFrame, stop: WordSet) -> DataFrame:
@@ -44,110 +44,100 @@ def word_sets(lines: DataFrame, stop: WordSet) -> DataFrame:
 
 
 class Cooccurrence:
-    """Shared-line counts among the words that are in at least ``min_lines`` lines.
+    """Shared-line counts among the words of `word_sets` that are in at least ``min_lines`` lines.
 
-    ``words`` holds each word's ``word_lines`` and, among those, its ``long_lines``. ``short`` and
-    ``long`` hold one row per word set and word in it, with those figures.
+    Results name their words in ``word``, ``partner`` and ``third``. ``word_lines`` and so on are the
+    lines that hold each of them, and ``shared_lines`` the lines that hold all.
     """
 
     def __init__(self, sets: DataFrame, min_lines: int) -> None:
-        sized = sets.withColumn("set_size", F.array_size("words"))
-        members = sized.select("set_id", "copies", "set_size", F.explode("words").alias("word"))
-        is_long = F.col("set_size") > MAX_HEADLINE_WORDS
-        figures = members.groupBy("word").agg(
-            F.sum("copies").alias("word_lines"),
-            sum_where(is_long, "copies").alias("long_lines"),
-            F.count("*").alias("set_cnt"),
+        self._members = sets.withColumn("set_size", F.array_size("words")).select(
+            "set_id", "copies", "set_size", F.explode("words").alias("word")
+        )
+        figures = (
+            self._members.groupBy("word")
+            .agg(F.sum("copies").alias("lines"), F.sum("set_size").alias("load"))
+            .where(F.col("lines") >= min_lines)
+            .withColumn("id", F.monotonically_increasing_id())
         )
-        self.words = Lookup(figures.where(F.col("word_lines") >= min_lines), ["word"], "set_cnt")
-        self.short = self.words.join(members.where(~is_long))
-        self.long = checkpoint(self.words.join(members.where(is_long)))
+        self._words = Lookup.of(figures, ["word"], "load")
+        self._tasks = shuffle_partitions(sets.sparkSession)
+        total_load = self._words.total_weight or 1
+        self._blocks = self._tasks * math.ceil(total_load / (self._tasks * BLOCK_LOAD))
+        self._home_cnt = F.ceil(F.col("load") / (MAX_WORD_SHARE * total_load / self._blocks))
 
     def pairs(self, passes: PairTest) -> DataFrame:
-        """Every pair that ``passes``, once, with the rarer word first and its ``shared_lines``."""
+        """Every pair that ``passes``, once, with the rarer word first."""
+        return self._named(self._count_pairs(passes, best=None), "word", "partner")
+
+    def best_partners(self, k: int, min_shared: int) -> DataFrame:
+        """Each word's ``k`` partners with the highest ``jaccard`` overlap, of those in ``min_shared``."""
+        pairs = self._count_pairs(lambda shared, *_: shared >= min_shared, best=k)
+        shared = F.col("shared_lines")
+        scored = self._named(pairs, "word", "partner").withColumn(
+            "jaccard", shared / (F.col("word_lines") + F.col("partner_lines") - shared)
+        )
+        return top_k(scored, k, ["word"], [F.desc("jaccard"), "partner"])
 
-        def passes_with(shared: Column | str) -> Column:
-            shared = F.col(shared) if isinstance(shared, str) else shared
-            return passes(shared, F.col("word_lines"), F.col("partner_lines"))
+    def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
+        """Every triple in ``min_shared`` lines, once, given all `pairs` that are in as many.
 
-        from_short = count_pairs(self.short_pairs().where(passes_with("word_lines")))
-        long_lines = F.col("long_lines")
-        proposers = self.long.where(passes(long_lines, F.col("word_lines"), long_lines))
-        proposals = tiled_pairs(proposers, proposers).where(
-            rarer("word", "partner") & passes_with("long_bound")
-        )
-        return self.add_long_lines(
-            from_short.where(passes_with(F.col("lines") + F.col("long_bound"))),
-            count_pairs(proposals).where(passes_with("lines")),
-            ["word", "partner"],
-        ).where(passes_with("shared_lines"))
-
-    def short_pairs(self) -> DataFrame:
-        """One row per headline set and pair in it, rarer word first; filter it before counting."""
-        members = self.short.repartition(shuffle_partitions(self.short.sparkSession), "set_id")
-        return _pair_up(members, members, ["set_id"]).where(rarer("word", "partner"))
-
-    def add_long_lines(
-        self, from_short: DataFrame, from_long: DataFrame, word_columns: Sequence[str]
-    ) -> DataFrame:
-        """Give candidates their exact ``shared_lines``, of which ``long_shared`` are long.
-
-        The candidates ``from_short`` come with the headlines that hold them in column ``lines``.
-        A candidate that is only ``from_long`` is in no headline.
+        A triple is counted at its rarest word, and only among that word's partners in ``pairs``.
+        Those are few even for a hub, because it lists just the words that are commoner still.
         """
-        keys = [name for name in from_short.columns if name != "lines"]
-        candidates = from_short.unionByName(from_long.select(*keys, F.lit(0).alias("lines")))
-        asked = candidates.groupBy(*keys).agg(F.max("lines").alias("lines"))
-
-        members = broadcast_if_small(self.long.select("set_id", "word", "copies"))
-        for place, name in enumerate(word_columns):
-            holders = members.toDF("set_id", name, f"_with_{name}")
-            asked = asked.join(holders, ["set_id", name] if place else [name], "left")
-            # A candidate in no long line gets a made-up set of its own, so that such rows spread.
-            asked = asked.withColumn("set_id", F.coalesce("set_id", F.xxhash64(*word_columns)))
-
-        holding_all = F.least(*(F.coalesce(f"_with_{name}", F.lit(0)) for name in word_columns))
-        return (
-            asked.groupBy(*keys, "lines")
-            .agg(F.sum(holding_all).alias("long_shared"))
-            .withColumn("shared_lines", F.col("lines") + F.col("long_shared"))
-            .drop("lines", "long_bound")
+        homes = self._words.table.select(F.col("id").alias("word_id"), "id", "load")
+        each_home = F.transform(F.sequence(F.lit(0), self._home_cnt - 1), self._home)
+        partners = (
+            pairs.groupBy("word_id")
+            .agg(F.collect_list("partner_id").alias("partner_ids"))
+            .where(F.array_size("partner_ids") > 1)
+            .join(homes, "word_id")
+            .select("word_id", "partner_ids", F.explode(F.array_distinct(each_home)).alias("block"))
         )
+        parts = self._stripes.cogroup(self._by_block(partners)).applyInArrow(
+            lambda rows, partners: count_triples(rows, partners, min_shared), _schema(TRIPLE_KEYS)
+        )
+        triples = _add_parts(parts, TRIPLE_KEYS).where(F.col("shared_lines") >= min_shared)
+        return self._named(triples, "word", "partner", "third")
+
+    @cached_property
+    def _stripes(self) -> GroupedData:
+        """Each set, with its members' ids, lines and homes, in every block that is such a home."""
+        home = self._home(F.pmod(F.xxhash64("set_id"), self._home_cnt))
+        sets = (
+            self._words.join(self._members)
+            .select("set_id", "copies", F.struct("id", "lines", home.alias("home")).alias("member"))
+            .groupBy("set_id", "copies")
+            .agg(F.collect_list("member").alias("members"))
+            .select("copies", "members.id", "members.lines", "members.home")
+            .toDF("copies", "ids", "lines", "homes")
+        )
+        return self._by_block(sets.withColumn("block", F.explode(F.array_distinct("homes"))))
 
+    def _home(self, number: Column) -> Column:
+        """The block that is home ``number`` of the word with ``id``."""
+        return F.pmod(F.hash("id", number.cast("long")), self._blocks)
 
-def count_pairs(pairs: DataFrame) -> DataFrame:
-    """Add up the ``lines`` that each pair was found in."""
-    return pairs.groupBy(*PAIR_COLUMNS).agg(F.sum("copies").alias("lines"))
-
-
-def tiled_pairs(proposers: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair ``proposers`` with the ``members`` of the same long set, a headline's worth per task."""
-    tiles = F.ceil(F.col("set_size") / MAX_HEADLINE_WORDS)
-    tasks = shuffle_partitions(members.sparkSession)
-    left = proposers.withColumn("tile", F.pmod(F.xxhash64("word"), tiles))
-    right = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    keys = ["set_id", "tile"]
-    return _pair_up(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._tasks, "block").groupBy("block")
 
+    def _count_pairs(self, passes: PairTest, best: int | None) -> DataFrame:
+        parts = self._stripes.applyInArrow(
+            lambda rows: count_pairs(rows, passes, best), _schema(PAIR_KEYS)
+        )
+        figures = map(F.col, ["shared_lines", "word_lines", "partner_lines"])
+        return _add_parts(parts, PAIR_KEYS).where(passes(*figures)).drop(*PAIR_KEYS[2:])
 
-def rarer(first: str, second: str) -> Column:
-    """Whether word ``first`` is in fewer lines than ``second``, or in as many and sorts first."""
-    first_lines, second_lines = F.col(f"{first}_lines"), F.col(f"{second}_lines")
-    tied = (first_lines == second_lines) & (F.col(first) < F.col(second))
-    return (first_lines < second_lines) | tied
+    def _named(self, rows: DataFrame, *roles: str) -> DataFrame:
+        for role in roles:
+            names = {"id": f"{role}_id", "word": role, "lines": f"{role}_lines"}
+            rows = self._words.renamed(names, [f"{role}_id"]).join(rows).drop("load")
+        return rows
 
 
-def jaccard(shared: Column) -> Column:
-    """``shared`` lines as a share of the lines that hold the word or its partner."""
-    return shared / (F.col("word_lines") + F.col("partner_lines") - shared)
+def _schema(keys: list[str]) -> str:
+    return ", ".join(f"{name} BIGINT" for name in [*keys, "shared_lines"])
 
 
-def _pair_up(words: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
-    partners = partners.select(
-        *keys,
-        F.col("word").alias("partner"),
-        F.col("word_lines").alias("partner_lines"),
-        F.col("long_lines").alias("partner_long_lines"),
-    )
-    pairs = words.join(partners.hint("merge"), keys)
-    return pairs.withColumn("long_bound", F.least("long_lines", "partner_long_lines"))
+def _add_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.sum("shared_lines").alias("shared_lines"))

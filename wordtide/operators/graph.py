@@ -11,21 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import Lookup, broadcast_if_small
-from wordtide.session import checkpoint, shuffle_partitions
+from wordtide.operators.joins import broadcast_if_small
+from wordtide.session import checkpoint
 
-# The links of a word with more neighbours than this are spread over several tasks.
-MAX_LINKS_PER_SLICE = 500_000
-STEPS_PER_CHECKPOINT = 8
 
-
-def both_directions(links: DataFrame, *swapped: tuple[str, str]) -> DataFrame:
-    """Each link as it is and reversed. The ``swapped`` column pairs turn around with it."""
-    pairs = [("word", "partner"), *swapped]
-    names = [name for pair in pairs for name in pair]
-    mirrored = [F.col(pair[1 - side]).alias(pair[side]) for pair in pairs for side in (0, 1)]
-    others = [name for name in links.columns if name not in names]
-    return links.select(F.inline(F.array(F.struct(*names), F.struct(*mirrored))), *others)
+def both_directions(links: DataFrame) -> DataFrame:
+    """Each link as it is and reversed, in one pass."""
+    mirrored = F.struct(F.col("partner").alias("word"), F.col("word").alias("partner"))
+    others = [name for name in links.columns if name not in ("word", "partner")]
+    return links.select(F.inline(F.array(F.struct("word", "partner"), mirrored)), *others)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -103,79 +97,3 @@ def follow_parents(children: DataFrame) -> DataFrame:
         )
         rows, reach = checkpoint(jumped.select(*rows.columns)), 2 * reach
     return rows
-
-
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """``(word, neighbour_cnt, score)`` from distinct links with a ``weight``; scores average 1.
-
-    Solves ``score = 1 - damping + damping * inflow`` until no score moves by more than the relative
-    ``tolerance``. An undirected graph has real eigenvalues, which allows Chebyshev acceleration: at
-    the usual damping the error shrinks by 0.56 a step rather than by 0.85. The links are
-    partitioned once and stay in place, so a step shuffles only partial sums.
-    """
-    directed = both_directions(checkpoint(links))
-    slices = F.ceil(F.count("*") / MAX_LINKS_PER_SLICE).cast("int")
-    words = Lookup(
-        directed.groupBy("word").agg(
-            F.count("*").alias("neighbour_cnt"),
-            F.sum("weight").alias("strength"),
-            slices.alias("slices"),
-        ),
-        ["word"],
-        "neighbour_cnt",
-    )
-    mean_strength, most_slices = words.table.agg(F.avg("strength"), F.max("slices")).first()
-    keys = ["word", "slice"] if (most_slices or 1) > 1 else ["word"]
-    edges = _transitions(directed, words).repartition(shuffle_partitions(links.sparkSession), *keys)
-
-    guess = 1 - damping + damping * F.col("strength") / (mean_strength or 1)
-    state = words.table.select("word", "slices", guess.alias("score"), guess.alias("previous"))
-    moving = F.abs(F.col("score") - F.col("previous")) > tolerance * F.abs("score")
-    # The recurrence of the step weights starts from 2, although the first step itself is plain.
-    weight, next_weight = 1.0, 2.0
-    edges.persist()
-    try:
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = _page_rank_step(edges, state, keys, damping, weight)
-                weight = next_weight = 1 / (1 - damping**2 * next_weight / 4)
-            state = checkpoint(state)
-            if state.where(moving).isEmpty():
-                return words.table.select("word", "neighbour_cnt").join(
-                    state.select("word", "score"), "word"
-                )
-    finally:
-        edges.unpersist()
-
-
-def _transitions(directed: DataFrame, words: Lookup) -> DataFrame:
-    """The ``share`` of its score that each word hands to each partner.
-
-    Every word also gets an edge to itself without a share. It carries the word's own state through
-    a step, which would otherwise need a second join.
-    """
-    outward = words.join(directed).select(
-        "word",
-        F.pmod(F.hash("partner"), "slices").alias("slice"),
-        "partner",
-        (F.col("weight") / F.col("strength")).alias("share"),
-    )
-    return outward.union(words.table.select("word", F.lit(0), "word", F.lit(None)))
-
-
-def _page_rank_step(
-    edges: DataFrame, state: DataFrame, keys: list[str], damping: float, weight: float
-) -> DataFrame:
-    if "slice" in keys:
-        state = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    own = "max({}) FILTER (WHERE share IS NULL)".format
-    plain = f"{1 - damping!r}D + {damping!r}D * sum(share * score)"
-    return (
-        edges.join(state.hint("shuffle_hash"), keys)
-        .groupBy(F.col("partner").alias("word"))
-        .agg(
-            F.expr(own("slices")).alias("slices"),
-            F.expr(f"{weight!r}D * ({plain}) + {1 - weight!r}D * {own('previous')}").alias("score"),
-            F.expr(own("score")).alias("previous"),
-        )
-    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from wordtide.session import checkpoint, shuffle_partitions
 MAX_BROADCAST_BYTES = 64 << 20
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, saved and measured once so that it can be joined safely.
 
@@ -22,13 +24,22 @@ class Lookup:
     salted: a key that would overfill one task is spread over as many tasks as it needs.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str) -> None:
-        self.table = checkpoint(table)
-        self.keys = list(keys)
-        self.weight = weight
-        self.size, self.total_weight = self.table.agg(
-            _size_in_bytes(table), or_zero(F.sum(weight))
-        ).first()
+    table: DataFrame
+    keys: list[str]
+    weight: str
+    size: int
+    total_weight: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], weight: str) -> Lookup:
+        """Compute, save and measure ``table``."""
+        saved = checkpoint(table)
+        size, total_weight = saved.agg(_size_in_bytes(saved), or_zero(F.sum(weight))).first()
+        return cls(saved, list(keys), weight, size, total_weight)
+
+    def renamed(self, names: dict[str, str], keys: Sequence[str]) -> Lookup:
+        """The same table under other column ``names``, looked up by other unique ``keys``."""
+        return replace(self, table=self.table.withColumnsRenamed(names), keys=list(keys))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to ``rows``; ``how`` is ``'inner'`` or ``'left'``."""

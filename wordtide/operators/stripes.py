@@ -1,0 +1,159 @@
+"""The part of `cooccurrence` that runs inside a task: tally the companions of one word at a time.
+
+A word's stripe is the word sets that hold it. Words are numbered within the block here, and get
+their ids back on the way out.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Travel with the job, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MATRIX_CELLS = 1 << 22
+
+# A test of (shared lines, lines of one word, lines of the other), written with plain operators so
+# that it works on arrays and on columns. Sharing more lines, or having fewer, must never fail it.
+PairTest = Callable[[Any, Any, Any], Any]
+
+
+class Stripe(NamedTuple):
+    """A word's ``sets`` in one block, shortest first, and its lines in other blocks if it is split."""
+
+    word: int
+    sets: np.ndarray
+    lines_elsewhere: int
+
+
+class Block:
+    """The word sets that were sent to one block, as flat arrays."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.copies = rows["copies"].to_numpy()
+        self.sizes = pc.list_value_length(rows["ids"]).to_numpy().astype(np.int64)
+        self.ends = np.cumsum(self.sizes)
+        numbered = pc.list_flatten(rows["ids"]).combine_chunks().dictionary_encode()
+        self.ids, self.members = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+        self.lines = np.empty(len(self.ids), np.int64)
+        self.lines[self.members] = pc.list_flatten(rows["lines"]).to_numpy()
+        homes = pc.list_flatten(rows["homes"]).to_numpy()
+        self._at_home = np.flatnonzero(homes == rows["block"][0].as_py())
+        self._scratch = np.empty(len(self.ids), np.int64)
+        self._sorted_sets: dict[int, np.ndarray] = {}
+
+    def stripes(self) -> Iterator[Stripe]:
+        """The stripe of each word that is at home in this block."""
+        words = self.members[self._at_home]
+        sets = np.searchsorted(self.ends, self._at_home, side="right")
+        order = np.lexsort((self.sizes[sets], words))
+        words, sets = words[order], sets[order]
+        starts = np.flatnonzero(np.diff(words, prepend=-1))
+        elsewhere = self.lines[words[starts]] - np.add.reduceat(self.copies[sets], starts)
+        return map(Stripe, words[starts], np.split(sets, starts[1:]), elsewhere)
+
+    def partners(self, stripe: Stripe, passes: PairTest) -> tuple[np.ndarray, np.ndarray]:
+        """The words that may pass with the stripe's word, and the lines they share in this block.
+
+        The longest sets that together are too few to pass cannot bring in a partner by themselves.
+        If such a set is larger than all the others, it is only asked about the partners they found.
+        """
+        own_lines, sizes = self.lines[stripe.word], self.sizes[stripe.sets]
+        from_here = np.cumsum(self.copies[stripe.sets][::-1])[::-1] + stripe.lines_elsewhere
+        is_read = sizes <= sizes[passes(from_here, own_lines, from_here)].sum()
+
+        read = stripe.sets[is_read]
+        found, places = self.words_of(read), np.arange(sizes[is_read].sum())
+        self._scratch[found] = places
+        partners = found[(self._scratch[found] == places) & (found != stripe.word)]
+        self._scratch[partners] = 0
+        np.add.at(self._scratch, found, np.repeat(self.copies[read], sizes[is_read]))
+        shared = self._scratch[partners]
+        for asked in stripe.sets[~is_read]:
+            shared += self.copies[asked] * self._holds(asked, partners)
+
+        at_most = np.minimum(shared + stripe.lines_elsewhere, self.lines[partners])
+        possible = passes(at_most, own_lines, self.lines[partners])
+        return partners[possible], shared[possible]
+
+    def words_of(self, sets: np.ndarray) -> np.ndarray:
+        """The members of ``sets``, one set after the other."""
+        sizes = self.sizes[sets]
+        shifts = np.repeat(self.ends[sets] - np.cumsum(sizes), sizes)
+        return self.members[shifts + np.arange(len(shifts))]
+
+    def _holds(self, word_set: int, words: np.ndarray) -> np.ndarray:
+        if word_set not in self._sorted_sets:
+            self._sorted_sets[word_set] = np.sort(self.words_of(np.array([word_set])))
+        members = self._sorted_sets[word_set]
+        return members.take(np.searchsorted(members, words), mode="clip") == words
+
+
+def count_pairs(rows: pa.Table, passes: PairTest, best: int | None) -> pa.Table:
+    """The block's pairs that may pass: from their rarer word, or from both if only the ``best`` count.
+
+    A word that is whole in this block is cut to its ``best`` partners by Jaccard overlap, and those
+    tied with the last of them.
+    """
+    block = Block(rows)
+    found = []
+    for stripe in block.stripes():
+        partners, shared = block.partners(stripe, passes)
+        own_lines, lines = block.lines[stripe.word], block.lines[partners]
+        if best is None:
+            is_later = block.ids[partners] > block.ids[stripe.word]
+            keep = (lines > own_lines) | ((lines == own_lines) & is_later)
+            partners, shared = partners[keep], shared[keep]
+        elif len(partners) > best and not stripe.lines_elsewhere:
+            overlap = shared / (own_lines + lines - shared)
+            keep = overlap >= np.partition(overlap, -best)[-best]
+            partners, shared = partners[keep], shared[keep]
+        found.append((np.full(len(partners), stripe.word), partners, shared))
+    words, partners, shared = map(np.concatenate, zip(*found, strict=True))
+    return pa.table(
+        {
+            "word_id": block.ids[words],
+            "partner_id": block.ids[partners],
+            "word_lines": block.lines[words],
+            "partner_lines": block.lines[partners],
+            "shared_lines": shared,
+        }
+    )
+
+
+def count_triples(rows: pa.Table, pairs: pa.Table, min_shared: int) -> pa.Table:
+    """Count each word together with two of its partners in ``pairs``, by a matrix product."""
+    names = ["word_id", "partner_id", "third_id", "shared_lines"]
+    found = [(np.empty(0, np.int64),) * len(names)]
+    if len(rows) and len(pairs):
+        block = Block(rows)
+        partners_of = dict(zip(pairs["word_id"].to_numpy(), pairs["partner_ids"].to_numpy()))
+        for stripe in block.stripes():
+            word_id = block.ids[stripe.word]
+            if word_id in partners_of:
+                partner_ids = np.sort(partners_of[word_id])
+                shared = np.triu(_shared_among(block, stripe.sets, partner_ids), 1)
+                second, third = np.nonzero(shared >= max(min_shared - stripe.lines_elsewhere, 1))
+                ids = np.full(len(second), word_id), partner_ids[second], partner_ids[third]
+                found.append((*ids, shared[second, third]))
+    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), names)
+
+
+def _shared_among(block: Block, sets: np.ndarray, word_ids: np.ndarray) -> np.ndarray:
+    """For each two of the sorted ``word_ids``, the lines among ``sets`` that hold both."""
+    shared = np.zeros((len(word_ids), len(word_ids)))
+    for some in np.array_split(sets, 1 + len(sets) * len(word_ids) // MATRIX_CELLS):
+        member_ids = block.ids[block.words_of(some)]
+        columns = np.searchsorted(word_ids, member_ids)
+        wanted = word_ids.take(columns, mode="clip") == member_ids
+        holds = np.zeros((len(some), len(word_ids)))
+        holds[np.repeat(np.arange(len(some)), block.sizes[some])[wanted], columns[wanted]] = 1
+        shared += (holds.T * block.copies[some]) @ holds
+    return shared.astype(np.int64)

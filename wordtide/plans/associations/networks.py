@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.cooccurrence import Cooccurrence, word_sets
-from wordtide.operators.graph import connected_components, nearest_seeds, page_rank
+from wordtide.operators.graph import connected_components, nearest_seeds
 from wordtide.operators.joins import Lookup, broadcast_if_small
+from wordtide.operators.page_rank import page_rank
 from wordtide.operators.tokens import explode_words, kept_tokens, with_kept_words
 from wordtide.operators.word_set import WordSet
 from wordtide.sources.tables import read_corpus, read_table
@@ -40,7 +41,7 @@ def group_story_words(lines: DataFrame, stop: WordSet, one_line_in: int = 5) ->
     links = overlap_links(word_sets(lines, stop), one_line_in)
     members = connected_components(links).withColumnRenamed("component", "group_word")
     sizes = members.groupBy("group_word").agg(F.count("*").alias("group_size"))
-    grouped = Lookup(sizes, ["group_word"], "group_size").join(members)
+    grouped = Lookup.of(sizes, ["group_word"], "group_size").join(members)
     return grouped.select("word", "group_word", "group_size")
 
 

@@ -57,7 +57,7 @@ def find_collocations(
     )
 
     def margin(word: str, name: str) -> Lookup:
-        return Lookup(total_counts(pairs, [word], name), [word], name)
+        return Lookup.of(total_counts(pairs, [word], name), [word], name)
 
     firsts, seconds = run_together(
         lines.sparkSession,

@@ -43,7 +43,7 @@ def learn_and_guess(
     """
     spark = lines.sparkSession
     examples = _with_folds(checkpoint(_examples(lines, stop, years)).where("size(words) > 0"))
-    models = Lookup(_learn(examples, years), ["fold", "word"], "uses")
+    models = Lookup.of(_learn(examples, years), ["fold", "word"], "uses")
     full_model = models.table.where(F.col("fold") == NO_FOLD)
     with publishing(spark, output) as draft:
         guesses, _ = run_together(
@@ -59,7 +59,7 @@ def learn_and_guess(
 
 def date_new_lines(lines: DataFrame, stop: WordSet, model_path: str) -> DataFrame:
     """Guess the years of other lines with a saved model."""
-    model = Lookup(lines.sparkSession.read.parquet(model_path), ["fold", "word"], "uses")
+    model = Lookup.of(lines.sparkSession.read.parquet(model_path), ["fold", "word"], "uses")
     examples = _examples(lines, stop, NEWS_YEARS).where("size(words) > 0")
     return _guess(examples.withColumn("fold", F.lit(NO_FOLD)), model).drop("year")
 

@@ -6,7 +6,7 @@ they are a table, with a row per word and a column per cluster, and a step is a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.joins import Lookup
@@ -17,6 +17,7 @@ from wordtide.session import checkpoint, new_folder
 from wordtide.sinks.tables import write_tables
 from wordtide.sources.tables import read_corpus
 
+RESULT_COLUMNS = ("line_id", "cluster_id", "sq_distance")
 CENTRE_PREFIX = "centre_"
 LEADING_WORDS = 10
 
@@ -37,7 +38,7 @@ def cluster_lines(
     """
     held = checkpoint(postings(lines, stop))
     common = held.groupBy("word").agg(F.count("*").alias("df")).where(F.col("df") >= min_lines)
-    vectors = _unit_vectors(Lookup(common, ["word"], "df").join(held)).persist()
+    vectors = _unit_vectors(Lookup.of(common, ["word"], "df").join(held)).persist()
     try:
         members = _seed(vectors, clusters)
         while True:
@@ -46,7 +47,7 @@ def cluster_lines(
                 return members.withColumn("sq_distance", F.lit(0.0))
             placed = vectors.join(members.hint("shuffle_hash"), "line_id")
             centres = _centres(placed, sizes)
-            measured = checkpoint(_distances(placed, centres, keep=["line_id", "cluster_id"]))
+            measured = checkpoint(_distances(placed, centres))
             unsettled = measured.where(F.col("nearest") != F.col("cluster_id")).count()
             if unsettled <= max_unsettled * sum(sizes.values()):
                 break
@@ -55,15 +56,15 @@ def cluster_lines(
         vectors.unpersist()
 
     write_tables({"centres": centres.table, "clusters": _describe(centres.table, sizes)}, output)
-    return _with_own_distance(measured)
+    return measured.select(*RESULT_COLUMNS)
 
 
 def assign_new_lines(lines: DataFrame, stop: WordSet, centres_path: str) -> DataFrame:
     """Put other lines into the nearest saved cluster; words that it does not know are ignored."""
-    centres = Lookup(lines.sparkSession.read.parquet(centres_path), ["word"], "df")
+    centres = Lookup.of(lines.sparkSession.read.parquet(centres_path), ["word"], "df")
     vectors = _unit_vectors(centres.join(postings(lines, stop)))
-    measured = _distances(vectors, centres, keep=["line_id"])
-    return _with_own_distance(measured.withColumnRenamed("nearest", "cluster_id"))
+    measured = _distances(vectors.withColumn("cluster_id", F.lit(None).cast("int")), centres)
+    return measured.select("line_id", "nearest", "nearest_distance").toDF(*RESULT_COLUMNS)
 
 
 def _unit_vectors(held: DataFrame) -> DataFrame:
@@ -85,12 +86,15 @@ def _seed(vectors: DataFrame, clusters: int) -> DataFrame:
 
 
 def _centres(placed: DataFrame, sizes: dict[int, int]) -> Lookup:
-    sums = placed.groupBy("word", "cluster_id").agg(F.sum("value").alias("sum"), F.count("*"))
-    means = [
-        F.expr(f"sum(if(cluster_id = {cluster}, sum, 0)) / {size} AS {CENTRE_PREFIX}{cluster}")
-        for cluster, size in sorted(sizes.items())
-    ]
-    return Lookup(sums.groupBy("word").agg(F.sum("count(1)").alias("df"), *means), ["word"], "df")
+    sums = placed.groupBy("word", "cluster_id").agg(
+        F.sum("value").alias("value"), F.count("*").alias("df")
+    )
+    totals = sums.groupBy("word").agg(
+        F.sum("df").alias("df"),
+        *(F.expr(f"sum(if(cluster_id = {c}, value, 0)) AS sum_{c}") for c in sorted(sizes)),
+    )
+    means = [f"sum_{c} / {size} AS {CENTRE_PREFIX}{c}" for c, size in sorted(sizes.items())]
+    return Lookup.of(totals.selectExpr("word", "df", *means), ["word"], "df")
 
 
 def _centre_columns(centres: DataFrame) -> dict[int, str]:
@@ -98,31 +102,31 @@ def _centre_columns(centres: DataFrame) -> dict[int, str]:
     return {int(name.removeprefix(CENTRE_PREFIX)): name for name in names}
 
 
-def _distances(vectors: DataFrame, centres: Lookup, keep: list[str]) -> DataFrame:
-    """Each line's squared ``distances`` by cluster, and its ``nearest`` cluster.
+def _distances(vectors: DataFrame, centres: Lookup) -> DataFrame:
+    """Each line's ``sq_distance`` to its own centre, its ``nearest`` and the distance to that.
 
     Distances are compared to nine decimals, so equal lines agree whatever order they are summed in.
     """
     columns = _centre_columns(centres.table)
-    norms = centres.table.selectExpr(*(f"sum({name} * {name})" for name in columns.values())).first()
-    by_cluster = ", ".join(
-        f"{cluster}, {1 + norm!r}D - 2 * sum(value * {name})"
-        for (cluster, name), norm in zip(columns.items(), norms, strict=True)
-    )
-    ranked = ", ".join(f"struct(floor(distances[{c}] * 1e9 + 0.5), {c} AS id)" for c in columns)
+    norms = centres.table.selectExpr(*(f"sum({c} * {c})" for c in columns.values())).first()
+    distances = ", ".join(f"{1 + norm!r}D - 2 * {c}" for c, norm in zip(columns.values(), norms))
+    ids = f"array({', '.join(map(str, columns))})"
     return (
         centres.join(vectors)
-        .groupBy(*keep)
-        .agg(F.expr(f"map({by_cluster}) AS distances"))
-        .withColumn("nearest", F.expr(f"array_min(array({ranked})).id"))
+        .groupBy("line_id", "cluster_id")
+        .agg(*(F.expr(f"sum(value * {c}) AS {c}") for c in columns.values()))
+        .selectExpr("line_id", "cluster_id", f"array({distances}) AS distances")
+        .selectExpr("*", "transform(distances, d -> rint(d * 1e9)) AS rounded")
+        .selectExpr(
+            "line_id",
+            "cluster_id",
+            f"greatest(get(distances, int(array_position({ids}, cluster_id)) - 1), 0) AS sq_distance",
+            f"get({ids}, int(array_position(rounded, array_min(rounded))) - 1) AS nearest",
+            "greatest(array_min(distances), 0) AS nearest_distance",
+        )
     )
 
 
-def _with_own_distance(measured: DataFrame) -> DataFrame:
-    own: Column = F.greatest(F.col("distances")[F.col("cluster_id")], F.lit(0.0))
-    return measured.select("line_id", "cluster_id", own.alias("sq_distance"))
-
-
 def _describe(centres: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """``(cluster_id, line_cnt, rank, word, weight)`` for each cluster's leading words."""
     entries = ", ".join(

@@ -74,8 +74,8 @@ def evenly_spread_words(lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE) -
     """
     tokens = kept_tokens(lines.select(group_label("feed"), "line"), stop)
     counts = checkpoint(count_words(tokens, ["feed"]))
-    feeds = Lookup(total_counts(counts, ["feed"], "feed_total"), ["feed"], "feed_total")
-    words = Lookup(total_counts(counts, ["word"], "word_total"), ["word"], "word_total")
+    feeds = Lookup.of(total_counts(counts, ["feed"], "feed_total"), ["feed"], "feed_total")
+    words = Lookup.of(total_counts(counts, ["word"], "word_total"), ["word"], "word_total")
 
     word_share = F.col("word_total") / (feeds.total_weight or 1)
     over_share = F.col("cnt") > word_share * F.col("feed_total")

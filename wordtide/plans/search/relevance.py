@@ -20,7 +20,7 @@ LENGTH_WEIGHT = 0.75
 
 def line_frequencies(held: DataFrame) -> Lookup:
     """``df``, the number of lines that hold each word, from one row per line and word."""
-    return Lookup(held.groupBy("word").agg(F.count("*").alias("df")), ["word"], "df")
+    return Lookup.of(held.groupBy("word").agg(F.count("*").alias("df")), ["word"], "df")
 
 
 def rank_keywords(lines: DataFrame, stop: WordSet, k: int = 3) -> DataFrame:

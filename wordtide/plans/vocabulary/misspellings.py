@@ -46,7 +46,7 @@ def merge_into_roots(counts: DataFrame, min_ratio: int = 3) -> DataFrame:
         .join(words.withColumnRenamed("word", "root_word"), "root_word")
         .select("root_word", "error_cnt", (F.col("cnt") + F.col("credit")).alias("merged_cnt"))
     )
-    merged = Lookup(roots, ["root_word"], "error_cnt").join(errors)
+    merged = Lookup.of(roots, ["root_word"], "error_cnt").join(errors)
     return merged.select("word", "cnt", "parent_word", "root_word", "hops", "merged_cnt")
 
 

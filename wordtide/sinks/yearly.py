@@ -55,9 +55,10 @@ class YearlyReports(VersionedTable):
         write_reports(rows, folder, by=["year"])
 
     def _read_files(self, folders: list[str]) -> DataFrame:
-        schema = "value STRING, version STRING, year INT"
+        schema = "value STRING, version STRING, year STRING"
         lines = self.spark.read.load(folders, "text", schema, basePath=self.path)
-        return parse_report_lines(lines, by=["version", "year"])
+        ranked = parse_report_lines(lines, by=["version", "year"])
+        return ranked.withColumn("year", F.col("year").cast("int"))
 
 
 def _newest_report_per_year(rows: DataFrame) -> DataFrame:

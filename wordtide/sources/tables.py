@@ -33,12 +33,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a Parquet table.
 
-    A table that is one file of a few megabytes is spread over the cores by its first column.
-    Anything larger is processed where it is read, without a shuffle.
+    A table that is one file of a few megabytes is dealt out evenly to the cores. Anything larger is
+    processed where it is read, without a shuffle.
     """
     rows = spark.read.load(path, "parquet", schema)
     if (file_size(spark, path) or 0) in UNDERSPLIT_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
 
