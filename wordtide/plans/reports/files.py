@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.functions.text import report_line
 from wordtide.operators.ranking import REPORT_SIZE
-from wordtide.plans.reports.publish import ReportRun, publish_overall_report, publish_yearly_reports
+from wordtide.plans.reports.publish import (
+    ReportRun,
+    publish_group_reports,
+    publish_overall_report,
+    publish_yearly_reports,
+)
 from wordtide.session import new_folder
 from wordtide.sources.inputs import read_csv_lines, read_lines, read_stop_words
-from wordtide.sources.tables import table_path
+from wordtide.sources.tables import read_parquet, table_path
 
 
 def run_overall_report(
@@ -46,6 +51,22 @@ def run_yearly_reports(
     return publish_yearly_reports(lines, output, stop, case_sensitive, k, years, strict, set_aside)
 
 
+def run_group_reports(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    group: str,
+    text: str = "line",
+    stop_lists: Sequence[str] = (),
+    case_sensitive: bool = True,
+    k: int = REPORT_SIZE,
+) -> ReportRun:
+    """Go from any Parquet table with a ``text`` column to one report per value of ``group``."""
+    stop = read_stop_words(spark, stop_lists)
+    table = read_parquet(spark, source)
+    return publish_group_reports(table, output, group, text, stop, case_sensitive, k)
+
+
 def folder_top_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the top 100 of a folder of plain and gzipped files, under its own stop-list files."""
     run = run_overall_report(
