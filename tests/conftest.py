@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import write_data_folder
+from tests.support import session_settings, write_data_folder
 from wordtide import build_session
-from wordtide.operators import joins
+from wordtide.operators import joins, word_set
 
 
 @pytest.fixture(scope="session")
@@ -64,12 +64,10 @@ def output(tmp_path):
 def no_broadcasts(spark, monkeypatch):
     """Treat every measured table as too large, and keep small shuffles in separate tasks."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(word_set, "MAX_INLINE_WORDS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -63,6 +64,18 @@ def stop_list(spark, *words) -> WordSet:
     return WordSet(table_frame(spark, "stop_words", [("base", word) for word in words]))
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change settings that the session leaves at their defaults, for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def rows(frame) -> list[tuple]:
     """The rows as sorted tuples, with nulls last."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is None, v) for v in row])

@@ -38,12 +38,12 @@ def test_a_huge_line_counts_without_being_paired_up(spark):
 
 
 def test_components_follow_long_chains_and_hubs(spark):
-    chain = [f"c{number:03d}" for number in range(120)]
-    random.Random(5).shuffle(chain)
+    chain = [f"c{number:05d}" for number in range(20_000)]
+    chain[-500:] = random.Random(5).sample(chain[-500:], 500)
     spokes = [f"s{number:03d}" for number in range(200)]
     links = [*pairwise(chain), *(("zhub", spoke) for spoke in spokes), ("y", "x"), ("x", "y")]
     assert dict(rows(connected_components(links_frame(spark, links)))) == {
-        **dict.fromkeys(chain, "c000"),
+        **dict.fromkeys(chain, "c00000"),
         **dict.fromkeys([*spokes, "zhub"], "s000"),
         **dict.fromkeys("xy", "x"),
     }

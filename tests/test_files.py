@@ -8,13 +8,22 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import plain_ranking, plain_words, plain_year, read_rows, rows, table_frame
-from wordtide import read_lines, read_stop_words
+from tests.support import (
+    plain_ranking,
+    plain_words,
+    plain_year,
+    read_rows,
+    rows,
+    session_settings,
+    table_frame,
+)
+from wordtide import read_lines, read_stop_words, union_stop_words
 from wordtide.plans.ingest.csv_lines import convert_csv_export
 from wordtide.plans.ingest.folders import read_text_folder
 from wordtide.plans.reports.files import folder_top_words, folder_yearly_top_words
 from wordtide.sources import text_files
-from wordtide.sources.inputs import read_stop_entries
+from wordtide.sources.csv_export import read_csv_records
+from wordtide.sources.inputs import read_csv_lines, read_stop_entries
 from wordtide.streaming.ingest import stream_folder_ingest
 
 UNREADABLE = ["checksum.gz", "cut.gz", "plain.gz"]
@@ -111,7 +120,7 @@ def test_stop_files_are_read_verbatim_and_united(spark, tmp_path):
     (tmp_path / "a").write_bytes(b"the\r\nu\nx\r\r\n of \r\nthe\nlast")
     (tmp_path / "b").write_bytes(b"the\n")
     (tmp_path / "c").write_bytes(b"")
-    entries = read_stop_entries(spark, [str(tmp_path / name) for name in "abc"])
+    entries = union_stop_words(read_stop_entries(spark, [str(tmp_path / name) for name in "abc"]))
     assert rows(entries) == [("", 1), (" of ", 1), ("last", 1), ("the", 2), ("u", 1), ("x", 1)]
 
 
@@ -153,3 +162,29 @@ def test_csv_files_become_dated_lines_and_a_quarantine(spark, tmp_path, output):
         ("2010-02-30,no such day", "bad_date"),
         ("lonely", "malformed"),
     ]
+
+
+def test_records_are_found_across_splits_and_after_an_unclosed_quote(spark, tmp_path):
+    # The broken records are made up for the test.
+    records = ["date,headline"] + 40 * [
+        '2010-01-01,"first\n2011-01-01,looks like a record\n\n""last"""',
+        '2010-01-02,"\nstarts with a line break"',
+        '2010-01-03,"unclosed',
+        "2010-01-04,plain",
+        '2010-01-05,"quoted"',
+        '2010-01-06,stray quote"',
+        '2010-01-07,"ends in a\ncomma,"',
+        "",
+    ]
+    (tmp_path / "export.csv").write_text("".join(f"{record}\n" for record in records))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "301"}):
+        found = rows(read_csv_records(spark, str(tmp_path / "export.csv")))
+    assert [text for *_, text in found] == records
+    assert [line_no for _, line_no, _ in found[:4]] == [1, 2, 6, 8]
+
+
+def test_a_csv_file_gives_the_lines_of_its_packed_form(spark, larger_sample_dir, tmp_path):
+    texts = [row["csv_text"] or "" for row in read_rows(larger_sample_dir, "csv_records")]
+    (tmp_path / "export.csv").write_bytes("\r\n".join(texts).encode())
+    packed = read_csv_lines(spark, f"{larger_sample_dir}/csv_records.parquet")
+    assert rows(read_csv_lines(spark, str(tmp_path / "export.csv")).lines) == rows(packed.lines)

@@ -23,10 +23,11 @@ from wordtide.operators.ranking import top_k
 from wordtide.operators.stripes import PairTest, count_pairs, count_triples
 from wordtide.operators.tokens import distinct_lines, with_kept_words
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, shuffle_partitions
+from wordtide.session import checkpoint, tasks_for
 
 # The set members that an average block has to read; at 20 bytes each they fit in a task's memory.
 BLOCK_LOAD = 6_000_000
+MIN_TASK_LOAD = 200_000
 # No home gets more than this share of an average block from one word.
 MAX_WORD_SHARE = 0.25
 
@@ -61,8 +62,8 @@ class Cooccurrence:
             .withColumn("id", F.monotonically_increasing_id())
         )
         self._words = Lookup.of(figures, ["word"], "load")
-        self._tasks = shuffle_partitions(sets.sparkSession)
         total_load = self._words.total_weight or 1
+        self._tasks = tasks_for(sets.sparkSession, total_load, MIN_TASK_LOAD)
         self._blocks = self._tasks * math.ceil(total_load / (self._tasks * BLOCK_LOAD))
         self._home_cnt = F.ceil(F.col("load") / (MAX_WORD_SHARE * total_load / self._blocks))
 

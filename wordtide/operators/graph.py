@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import broadcast_if_small
-from wordtide.session import checkpoint
+from wordtide.operators.joins import Lookup, broadcast_if_small
+from wordtide.session import checkpoint, checkpoint_as_table
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -29,36 +29,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     geometrically, and need only each word's smallest neighbour, never its list of neighbours.
     """
     ends = ["word", "partner"]
-    edges = checkpoint(links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends))
-    while not _is_star_forest(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
-    members = edges.select(F.explode(F.array(*ends)).alias("word"), edges.partner.alias("component"))
-    return members.distinct()
+    edges = checkpoint_as_table(links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends))
+    while True:
+        words = _lowest_neighbours(both_directions(edges))
+        # Done once every word that points to a lower one has no other link: all is stars.
+        if words.table.where("lowest < word AND degree > 1").isEmpty():
+            return words.table.select("word", F.col("lowest").alias("component"))
+        large_stars = words.renamed({"word": "partner"}, ["partner"]).join(edges)
+        edges = checkpoint_as_table(_small_stars(large_stars.select("word", "lowest").toDF(*ends)))
 
 
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``lowest``: the first among word ``end`` and its neighbours. Edges point downwards."""
-    lowest = edges.groupBy("word").agg(F.min("partner")).toDF(end, "lowest")
-    return edges.join(lowest, end, "left").withColumn("lowest", F.coalesce("lowest", end))
+def _lowest_neighbours(edges: DataFrame) -> Lookup:
+    """Each word's ``degree``, and the ``lowest`` of itself and the words that it points to."""
+    lowest = F.least(F.min("partner"), "word").alias("lowest")
+    words = edges.groupBy("word").agg(lowest, F.count("*").alias("degree"))
+    return Lookup.of(words, ["word"], "degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    return _with_lowest_neighbour(edges, "partner").select("word", F.col("lowest").alias("partner"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Point each word, and the lower words that it points to, at the lowest of those."""
     moved = F.when(F.col("partner") == F.col("lowest"), F.col("word")).otherwise(F.col("partner"))
-    relinked = _with_lowest_neighbour(edges, "word").select(moved, "lowest")
+    relinked = _lowest_neighbours(edges).join(edges).select(moved, "lowest")
     return relinked.toDF("word", "partner").distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether each word that points to another is in no other edge."""
-    ends = edges.select(F.posexplode(F.array("word", "partner")).alias("side", "word"))
-    tangled = (F.min("side") == 0) & (F.count("*") > 1)
-    return ends.groupBy("word").agg(tangled.alias("tangled")).where("tangled").isEmpty()
-
-
 def nearest_seeds(links: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
     """Search outward from the ``(group, word)`` seeds of all groups at once.
 
@@ -70,14 +64,16 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
     start = seeds.select(group, "word", F.lit(0).alias("hops"), F.col("word").alias("seed_word"))
     rings = [checkpoint(start)]
     while not rings[-1].isEmpty():
-        reached = (
-            edges.join(broadcast_if_small(rings[-1]), "word")
-            .groupBy(group, F.col("partner").alias("word"))
-            .agg(F.lit(len(rings)).alias("hops"), F.min("seed_word").alias("seed_word"))
+        onward = edges.join(broadcast_if_small(rings[-1]), "word").select(
+            group, "partner", F.col("hops") + 1, "seed_word"
+        )
+        nearest = (
+            reduce(DataFrame.union, [*rings[-2:], onward])
+            .groupBy(group, "word")
+            .agg(F.min("hops").alias("hops"), F.min("seed_word").alias("seed_word"))
         )
-        seen = reduce(DataFrame.unionByName, rings[-2:])
-        rings.append(checkpoint(reached.join(seen, [group, "word"], "left_anti")))
-    return reduce(DataFrame.unionByName, rings)
+        rings.append(checkpoint(nearest.where(F.col("hops") == len(rings))))
+    return reduce(DataFrame.union, rings)
 
 
 def follow_parents(children: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.graph import both_directions
 from wordtide.operators.joins import Lookup
-from wordtide.session import checkpoint, shuffle_partitions
+from wordtide.session import checkpoint, tasks_for
 
 # The links of a word with more neighbours than this are spread over several tasks.
 MAX_LINKS_PER_SLICE = 500_000
+MIN_LINKS_PER_TASK = 100_000
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -33,11 +34,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         figures.withColumn("id", F.monotonically_increasing_id()), ["word"], "neighbour_cnt"
     )
     keys = ["id"] if words.table.where("slices > 1").isEmpty() else ["id", "slice"]
-    edges = (
-        _edges(directed, words)
-        .repartition(shuffle_partitions(links.sparkSession), *keys)
-        .sortWithinPartitions("target")
-    )
+    tasks = tasks_for(links.sparkSession, words.total_weight, MIN_LINKS_PER_TASK)
+    edges = _edges(directed, words).repartition(tasks, *keys).sortWithinPartitions("target")
 
     state = words.table.selectExpr("id", "slices", "1D AS score", "1D AS previous")
     moving = F.abs(F.col("score") - F.col("previous")) > tolerance * F.abs("score")

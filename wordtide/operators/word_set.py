@@ -66,7 +66,7 @@ class WordSet:
             holds = self._holds("w")
         else:
             digest = F.sha2(F.array_join(col, " "), 256).alias("_digest")
-            members = (
+            members = checkpoint(
                 rows.select(digest, col)
                 .select("_digest", F.explode(F.array_distinct(col)).alias("_entry"))
                 .join(self._table, "_entry", "left_semi")

@@ -47,4 +47,5 @@ def lines_with_day(lines: DataFrame, years: YearRange = NEWS_YEARS) -> DataFrame
 
 def lines_with_month(lines: DataFrame, years: YearRange = NEWS_YEARS) -> DataFrame:
     """The lines that have a day, with the first day of its ``month``."""
-    return lines_with_day(lines, years).withColumn("month", F.trunc("day", "month")).drop("day")
+    month = F.trunc(line_day("line", years), "month")
+    return lines.withColumn("month", month).where(F.col("month").isNotNull())

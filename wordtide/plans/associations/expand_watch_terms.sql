@@ -1,4 +1,6 @@
-WITH RECURSIVE links AS (SELECT word, partner FROM partners WHERE 10 * shared >= either),
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT word, partner FROM partners WHERE 10 * shared >= either
+),
 reached (term_id, word, hops, seed_word) USING KEY (term_id, word) AS (
     SELECT DISTINCT term_id, word, 0, word
     FROM (SELECT term_id, unnest(term_words) AS word FROM terms) JOIN reach USING (word)

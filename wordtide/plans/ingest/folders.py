@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.session import new_folder
 from wordtide.sinks.tables import write_tables
 from wordtide.sources.inputs import read_lines, read_stop_entries
+from wordtide.sources.stop_files import union_stop_words
 from wordtide.sources.tables import table_path
 
 
@@ -28,4 +29,4 @@ def read_text_folder(spark: SparkSession, data_dir: str, output: str | None = No
 
 def load_stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the stop-list files into one set of entries, with the number of files holding each."""
-    return read_stop_entries(spark, [table_path(data_dir, "stop_files")])
+    return union_stop_words(read_stop_entries(spark, [table_path(data_dir, "stop_files")]))

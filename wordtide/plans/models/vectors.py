@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.counts import count_words
 from wordtide.operators.tokens import with_kept_words
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, shuffle_partitions
+from wordtide.session import checkpoint, tasks_for
 from wordtide.sources.tables import read_corpus
 
 RESULT_SCHEMA = "word STRING, rank BIGINT, similar_word STRING, similarity DOUBLE"
@@ -25,6 +26,9 @@ ONE_WORD_IN = 100_000
 
 # Partitions train apart and are averaged, which works only if each sees enough text.
 MIN_WORDS_PER_PARTITION = 100_000
+# A large corpus is read once, and a small one again until this many words were seen.
+MIN_TRAINING_WORDS = 2_500_000
+MAX_PASSES = 8
 WORDS_PER_BLOCK = 256
 
 
@@ -34,7 +38,6 @@ def nearest_words(
     k: int = 10,
     min_count: int = 10,
     dimensions: int = 48,
-    passes: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """``(word, rank, similar_word, similarity)``: each frequent word's ``k`` nearest, by cosine.
@@ -45,7 +48,7 @@ def nearest_words(
     texts = checkpoint(with_kept_words(lines, stop).select("words").distinct())
     counts = count_words(texts.select(F.explode("words").alias("word")))
     total, greatest = counts.agg(F.sum("cnt"), F.max("cnt")).first()
-    min_count = max(min_count, -(-(total or 0) // ONE_WORD_IN))
+    min_count = max(min_count, math.ceil((total or 0) / ONE_WORD_IN))
     if (greatest or 0) < min_count:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
@@ -53,8 +56,8 @@ def nearest_words(
         inputCol="words",
         vectorSize=dimensions,
         minCount=min_count,
-        maxIter=passes,
-        numPartitions=min(shuffle_partitions(spark), 1 + total // MIN_WORDS_PER_PARTITION),
+        maxIter=min(MAX_PASSES, math.ceil(MIN_TRAINING_WORDS / total)),
+        numPartitions=tasks_for(spark, total, MIN_WORDS_PER_PARTITION),
         seed=seed,
     ).fit(texts)
     return rank_neighbours(model.getVectors().withColumn("vector", vector_to_array("vector")), k)

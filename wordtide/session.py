@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream's state holds a whole vocabulary, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, work: int, least_per_task: int) -> int:
+    """As many tasks as a shuffle has, or fewer if each would get under ``least_per_task`` work."""
+    return max(1, min(shuffle_partitions(spark), work // least_per_task))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,6 +74,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for loops that join their state with itself.
+
+    A checkpoint inherits Spark's size estimate, which each such join squares until planning stalls.
+    A table is measured afresh.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle.
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange, iso_day
+from wordtide.functions.text import decode_utf8
+from wordtide.operators.ranking import number_rows
+from wordtide.session import checkpoint
 
 RECORD_SCHEMA = StructType(
     [StructField("date", StringType()), StructField("headline", StringType())]
@@ -14,26 +17,56 @@ RECORD_SCHEMA = StructType(
 HEADER = ",".join(RECORD_SCHEMA.names)
 REJECTED_STATUSES = ("malformed", "bad_date")
 
-# A quoted or a bare field. Possessive quantifiers keep very long fields off the regex stack.
-FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+'
+# Possessive quantifiers keep very long fields off the regex stack.
+QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^,"\r\n]*+)'
 RECORD = rf"^({FIELD}),({FIELD})\z"
 
+# What one line of a file can be to a record that spans lines. A dated line that ends right after
+# its opening quote would fit both ends, and is taken as a start.
+FIRST_LINE = rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+MIDDLE_LINE = rf"^{QUOTED_TEXT}\z"
+LAST_LINE = rf'^(?![0-9-]{{10}},"){QUOTED_TEXT}"(?:,{FIELD})*+\z'
+
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that have a header, giving one ``csv_text`` row per record.
+    """Read CSV files as ``(file_name, line_no, csv_text)``, one row per record, headers included.
 
-    Records may span lines. One that does not have two fields keeps its raw text.
+    A record spans lines if a quote that one line leaves open is closed by the next lone quote. Any
+    other line is a record by itself, so an unclosed quote spoils one record and not those after it.
+    Spark's multi-line reader would swallow those, and would read each file in a single task.
     """
-    records = spark.read.csv(
-        path,
-        StructType([*RECORD_SCHEMA, StructField("raw", StringType())]),
-        header=True,
-        multiLine=True,
-        escape='"',
-        columnNameOfCorruptRecord="raw",
+    text = decode_utf8(F.col("value"))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        text.alias("text"),
+        (~text.rlike(MIDDLE_LINE)).cast("int").alias("has_quote"),
+    )
+    numbered = number_rows(lines, ["file_name"], ["split_start", "place"], {"quotes": "has_quote"})
+    placed = checkpoint(numbered.join(_spanned_lines(numbered), ["file_name", "rank"], "left"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
+    spans = placed.where("first IS NOT NULL").groupBy("file_name", "first")
+    single = placed.where("first IS NULL").select("file_name", "rank", "text")
+    records = single.union(spans.agg(F.array_join(in_order, "\n")))
+    return records.toDF("file_name", "line_no", "csv_text")
+
+
+def _spanned_lines(numbered: DataFrame) -> DataFrame:
+    """The ``rank`` of each line in a record of several lines, with that of the record's ``first``.
+
+    ``quotes`` counts the lines with a lone quote, so a closing line pairs with the count before it.
+    """
+    closes, rank = F.col("text").rlike(LAST_LINE), F.col("rank")
+    opens = F.col("text").rlike(FIRST_LINE) & ~closes
+    return (
+        numbered.where("has_quote = 1")
+        .groupBy("file_name", F.col("quotes") - closes.cast("int"))
+        .agg(F.min(F.when(opens, rank)).alias("first"), F.min(F.when(closes, rank)).alias("last"))
+        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("rank"))
     )
-    fields = (_quote(F.coalesce(name, F.lit(""))) for name in RECORD_SCHEMA.names)
-    return records.select(F.coalesce("raw", F.concat_ws(",", *fields)).alias("csv_text"))
 
 
 def parse_csv_records(records: DataFrame, years: YearRange = NEWS_YEARS) -> DataFrame:
@@ -71,10 +104,5 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status").isin(*REJECTED_STATUSES)).drop("line")
 
 
-def _quote(value: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
-
-
 def _unquote(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))

@@ -8,6 +8,7 @@ glob.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.operators.word_set import NO_STOP_WORDS, WordSet
 from wordtide.sources.csv_export import parse_csv_records, read_csv_records, rejected_records
-from wordtide.sources.stop_files import read_stop_file, split_stop_files, union_stop_words
+from wordtide.sources.stop_files import read_stop_file, split_stop_files
 from wordtide.sources.tables import read_parquet
 from wordtide.sources.text_files import read_text_files, unpack_text_files
 
@@ -53,7 +54,7 @@ def read_csv_lines(spark: SparkSession, path: str, years: YearRange = NEWS_YEARS
 
 
 def read_stop_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Unite stop lists as ``(word, file_cnt)``. Fails if one is missing or unreadable.
+    """The ``(file_name, word)`` entries of stop lists. Fails if one is missing or unreadable.
 
     Each path is a text file, a table of such files, or a table of entries in column ``word``.
     """
@@ -66,7 +67,7 @@ def read_stop_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             return table.select(F.lit(path).alias("file_name"), "word")
         return split_stop_files(table)
 
-    return union_stop_words(*map(entries, paths))
+    return reduce(DataFrame.unionByName, map(entries, paths))
 
 
 def read_stop_words(spark: SparkSession, paths: Sequence[str]) -> WordSet:

@@ -21,7 +21,7 @@ from wordtide.sinks.versioned import VersionedTable, newest_per_key
 from wordtide.sinks.yearly import YearlyReports
 from wordtide.sources.tables import read_stop_list
 from wordtide.streaming.arrivals import backfill
-from wordtide.streaming.job import StreamJob, each_batch
+from wordtide.streaming.job import StreamJob, each_change
 
 
 class RunningCounts(StreamJob):
@@ -39,7 +39,7 @@ class RunningCounts(StreamJob):
             .groupBy("word")
             .agg(F.count("*").alias("cnt"), F.max("arrived_at").alias("last_arrived_at"))
         )
-        return {"counts": each_batch(totals, self.counts.apply, "update")}
+        return {"counts": each_change(totals, self.counts.apply)}
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -65,7 +65,7 @@ class LiveYearlyReports(StreamJob):
         counts = yearly_counts(stream, self.stop, self.years)
         undated = lines_without_year(stream, self.years)
         return {
-            "reports": each_batch(counts, self.reports.follow, "update"),
+            "reports": each_change(counts, self.reports.follow),
             "lines_without_year": self._appending_to("lines_without_year", undated),
         }
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wordtide.functions.dates import MICROS_PER_HOUR
+from wordtide.functions.text import folded_words
 from wordtide.operators.ranking import top_k
-from wordtide.operators.tokens import kept_tokens
+from wordtide.operators.tokens import distinct_lines
 from wordtide.operators.word_set import WordSet
-from wordtide.session import new_folder
+from wordtide.session import checkpoint, new_folder, run_together
 from wordtide.sinks.versioned import VersionedTable, newest_per_key
 from wordtide.sources.tables import read_stop_list
 from wordtide.streaming.arrivals import backfill
@@ -51,22 +54,30 @@ class EmergingWords(StreamJob):
         return self.alerts.read()
 
     def _earliest(self, sightings: DataFrame) -> DataFrame:
-        distinct = sightings.select("word", "arrived_at", "line_id").distinct()
-        return top_k(distinct, self.lines, ["word"], ["arrived_at", "line_id"])
+        return top_k(sightings, self.lines, ["word"], ["arrived_at", "line_id"]).drop("rank")
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        self.sightings.apply(self._earliest(kept_tokens(batch, self.stop)), label)
-        verdicts = (
-            self.sightings.read()
-            .join(self.sightings.changes(label), "word", "left_semi")
-            .groupBy("word")
-            .agg(
-                F.count("*").alias("line_cnt"),
-                F.min("arrived_at").alias("first_at"),
-                F.max("arrived_at").alias("alert_at"),
-            )
+        """Store the batch's lines that are among a word's earliest, and judge those words anew."""
+        word = F.explode(F.array_distinct(folded_words("line"))).alias("word")
+        arrived = self.stop.drop_from(distinct_lines(batch).select(word, "arrived_at", "line_id"))
+        merged = (
+            self.sightings.read_before(label)
+            .withColumn("is_new", F.lit(False))
+            .unionByName(self._earliest(arrived).withColumn("is_new", F.lit(True)))
+            .groupBy("word", "arrived_at", "line_id")
+            .agg(F.every("is_new").alias("is_new"))
+        )
+        earliest = checkpoint(self._earliest(merged))
+        verdicts = earliest.groupBy("word").agg(
+            (F.some("is_new") & (F.count("*") == self.lines)).alias("is_due"),
+            F.min("arrived_at").alias("first_at"),
+            F.max("arrived_at").alias("alert_at"),
+        )
+        run_together(
+            self.spark,
+            partial(self.sightings.apply, earliest.where("is_new"), label),
+            partial(self.alerts.apply, verdicts.where("is_due"), label),
         )
-        self.alerts.apply(verdicts.where(F.col("line_cnt") == self.lines), label)
 
 
 def stream_emerging_words(

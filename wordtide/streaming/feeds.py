@@ -10,7 +10,7 @@ from wordtide.functions.dates import MICROS_PER_DAY, period_number
 from wordtide.functions.text import group_label
 from wordtide.operators.tokens import with_kept_word_count
 from wordtide.operators.word_set import WordSet
-from wordtide.session import new_folder
+from wordtide.session import checkpoint, new_folder
 from wordtide.sinks.versioned import VersionedTable, summed_per_key
 from wordtide.sources.tables import read_stop_list
 from wordtide.streaming.arrivals import backfill
@@ -48,8 +48,8 @@ class FeedMeter(StreamJob):
         return self.totals.read()
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        known = self.seen.read_before(label).where(among("day", distinct_periods(batch, "day")))
-        metered = with_kept_word_count(batch, self.stop).drop("line").distinct()
+        metered = checkpoint(with_kept_word_count(batch, self.stop).drop("line").distinct())
+        known = self.seen.read_before(label).where(among("day", distinct_periods(metered, "day")))
         self.seen.apply(metered.join(known, "line_id", "left_anti"), label)
 
         increments = (

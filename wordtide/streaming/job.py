@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+Store = Callable[[DataFrame, str], None]
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in ``folder``.
@@ -56,21 +58,24 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
 
 
-def each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, str], None], output_mode: str = "append"
-) -> DataStreamWriter:
-    """Call ``store`` with each batch and its label.
+def each_batch(stream: DataFrame, store: Store) -> DataStreamWriter:
+    """Call ``store`` with the rows of each batch and the batch's label."""
+    return stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
+
+
+def each_change(totals: DataFrame, store: Store, output_mode: str = "update") -> DataStreamWriter:
+    """Call ``store`` with what a streaming aggregate emits after each batch.
 
-    The batch is computed in full first, and once. Spark's own state advances only if it is, and a
-    store that already has the label would not read it.
+    Those rows are computed in full first, and once. Spark's state advances only if they are, and
+    after a restart a store that already has the label would not read them.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def compute_and_store(rows: DataFrame, label: str) -> None:
+        rows.persist()
         try:
-            batch.write.format("noop").mode("append").save()
-            store(batch, f"batch-{batch_id}")
+            rows.write.format("noop").mode("append").save()
+            store(rows, label)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return each_batch(totals, compute_and_store).outputMode(output_mode)

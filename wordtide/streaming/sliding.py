@@ -61,7 +61,8 @@ class SlidingLeaders(StreamJob):
         self.slots.apply(count_words(kept_tokens(batch, self.stop), ["slot"]), label)
 
         steps = range(self.slots_per_window)
-        windows = {slot - step for slot in distinct_periods(batch, "slot") for step in steps}
+        changed = distinct_periods(self.slots.changes(label), "slot")
+        windows = {slot - step for slot in changed for step in steps}
         needed = {window + step for window in windows for step in steps}
         in_windows = (
             self.slots.read()

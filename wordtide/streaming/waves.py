@@ -12,7 +12,7 @@ from wordtide.session import new_folder
 from wordtide.sinks.versioned import VersionedTable
 from wordtide.sources.tables import read_table
 from wordtide.streaming.arrivals import backfill
-from wordtide.streaming.job import StreamJob, each_batch
+from wordtide.streaming.job import StreamJob, each_change
 
 
 class CoverageWaves(StreamJob):
@@ -42,7 +42,7 @@ class CoverageWaves(StreamJob):
                 F.count("*").alias("line_cnt"),
             )
         )
-        return {"waves": each_batch(periods, self._store, "complete")}
+        return {"waves": each_change(periods, self._store, "complete")}
 
     def result(self) -> DataFrame:
         return self.waves.read()
