@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
@@ -12,11 +13,12 @@ from wordtide.operators import joins, word_set
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that a result which depends on the time zone fails its test."""
+    """A session far from UTC and in a Turkish locale, as no result may depend on either."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -61,13 +63,8 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
-    """Treat every measured table as too large, and keep small shuffles in separate tasks."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+def limit_broadcasts(spark, monkeypatch):
+    """Set the bytes that a broadcast may hold, so that small tables take the large routes."""
     monkeypatch.setattr(word_set, "MAX_INLINE_WORDS", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
-        yield
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield partial(monkeypatch.setattr, joins, "MAX_BROADCAST_BYTES")

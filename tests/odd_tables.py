@@ -1,4 +1,4 @@
-"""Small tables full of boundary cases. All of it, damaged text included, is made up for the tests."""
+"""Small tables of boundary cases. All of it, damaged text included, is made up for the tests."""
 
 from __future__ import annotations
 

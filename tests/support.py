@@ -81,6 +81,27 @@ def rows(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def executed_nodes(frame) -> list:
+    """Run ``frame`` and list the operators that ran, leaving out exchanges that were reused."""
+
+    def each(sequence):
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def walk(node):
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            below = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            below = [node.plan()]
+        else:
+            below = each(node.children()) + each(node.subqueries())
+        for child in below:
+            yield from walk(child)
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
+
+
 def report_files(folder) -> dict[str, str]:
     """The text of each report by its subfolder, which must hold exactly one file."""
     files = sorted(Path(folder).rglob("part-*"))

@@ -82,7 +82,7 @@ def assert_page_rank(result, data_dir):
         scores = np.ones(len(neighbours))
         for _ in range(250):
             scores = 0.15 + 0.85 * np.bincount(target, share * scores[source])
-        np.testing.assert_allclose([score for *_, score in found], scores, rtol=2e-7)
+        np.testing.assert_allclose([score for *_, score in found], scores, rtol=2e-8)
 
 
 def test_page_rank_equals_plain_power_iteration(spark, data_dir):

@@ -47,8 +47,8 @@ def test_an_overfull_sketch_finds_the_leaders_and_still_lists_enough_words(spark
     texts = [f"2008 top top next {word}" for word in VOCABULARY]
     texts += [f"2009 {word}" for word in VOCABULARY]
     found = estimate_yearly_leaders(lines_frame(spark, texts), NO_STOP_WORDS, k=5, tracked=20)
-    counts = counts_by_year([{"year": int(t[:4]), "t": t} for t in texts], lambda r: r["t"].split()[1:])
-    found = rows(found)
+    corpus = [{"year": int(text[:4]), "kept": plain_words(text)} for text in texts]
+    found, counts = rows(found), counts_by_year(corpus, lambda row: row["kept"])
     assert [row[:2] for row in found] == [(y, rank) for y in (2008, 2009) for rank in range(1, 6)]
     assert [row[2] for row in found[:2]] == ["top", "next"]
     for year, _, word, estimate, total in found:

@@ -99,7 +99,8 @@ def test_a_path_may_be_one_file_or_a_glob(spark, tmp_path):
     (tmp_path / "b.log").write_text("b\n")
 
     def read(pattern):
-        return sorted(row.line for row in read_lines(spark, f"{tmp_path}/{pattern}").lines.collect())
+        lines, _ = read_lines(spark, f"{tmp_path}/{pattern}")
+        return sorted(row.line for row in lines.collect())
 
     assert read("a.txt") == ["a"]
     assert read("a.txt.gz") == ["zipped"]

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.odd_tables import VOCABULARY
 from tests.support import lines_frame, plain_corpus, rows, summary
@@ -86,7 +85,8 @@ def test_clusters_are_a_settled_k_means_solution(spark, request, folder, output)
     has_words = counts.any(axis=1)
     points = counts[has_words] / np.linalg.norm(counts[has_words], axis=1, keepdims=True)
 
-    line_ids, clusters, distances = map(np.array, zip(*rows(cluster_headlines(spark, data_dir, output))))
+    found = rows(cluster_headlines(spark, data_dir, output))
+    line_ids, clusters, distances = map(np.array, zip(*found))
     assert list(line_ids) == [row["line_id"] for row, kept in zip(corpus, has_words) if kept]
     used, own = np.unique(clusters, return_inverse=True)
     assert set(used) <= set(range(20))
@@ -105,7 +105,7 @@ def test_clusters_are_a_settled_k_means_solution(spark, request, folder, output)
 
 def test_topics_recover_the_planted_themes(planted):
     topics = learn_topics(planted, NO_STOP_WORDS, topics=6).toPandas()
-    assert topics.groupby("year")["share"].sum().to_dict() == pytest.approx(dict.fromkeys(THEMES, 1))
+    assert topics.groupby("year")["share"].sum().tolist() == pytest.approx([1] * len(THEMES))
     on_theme = [
         {THEME_OF[word] for word in words.split()} == {year}
         for year, words in zip(topics["year"], topics["leading_words"], strict=True)

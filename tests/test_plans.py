@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, session_settings
+from tests.support import assert_matches_definition, executed_nodes, session_settings
 from wordtide.operators.counts import overall_counts, yearly_counts
 from wordtide.operators.top_words import top_k_with_total
 from wordtide.plans.catalog import named_queries
@@ -16,27 +16,6 @@ from wordtide.sources.tables import read_corpus
 QUERIES = named_queries()
 
 
-def executed_nodes(frame) -> list:
-    """Run ``frame`` and list the operators that ran, leaving out exchanges that were reused."""
-
-    def each(sequence):
-        return [sequence.apply(place) for place in range(sequence.size())]
-
-    def walk(node):
-        yield node
-        if node.nodeName() == "AdaptiveSparkPlan":
-            below = [node.executedPlan()]
-        elif node.nodeName().endswith("QueryStage"):
-            below = [node.plan()]
-        else:
-            below = each(node.children()) + each(node.subqueries())
-        for child in below:
-            yield from walk(child)
-
-    frame.collect()
-    return list(walk(frame._jdf.queryExecution().executedPlan()))
-
-
 def names(nodes) -> list[str]:
     return [node.nodeName().strip() for node in nodes]
 
@@ -100,7 +79,11 @@ def test_the_text_is_read_once_and_stays_in_the_jvm(spark, sample_dir, name):
         "watch_term_series",
     ],
 )
-def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, no_broadcasts, name):
+@pytest.mark.parametrize("limit", [0, 2_000], ids=["no keys", "hot keys"])
+def test_results_are_the_same_when_tables_outgrow_a_broadcast(
+    spark, odd_dir, limit_broadcasts, name, limit
+):
+    limit_broadcasts(limit)
     assert_matches_definition(QUERIES[name](spark, odd_dir), QUERIES[name], odd_dir)
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import executed_nodes, rows
 from wordtide import rank_words, sort_counts, top_k
 from wordtide.operators import joins
 from wordtide.operators.joins import Lookup
@@ -17,7 +17,7 @@ from wordtide.operators.ranking import frequency_order, number_rows
 def table():
     chance = random.Random(1)
     groups = ["hot"] * 12 + [None] * 6 + ["a", "z"]
-    return [(chance.choice(groups), f"w{n}", chance.choice([1, 1, 1, 2, n])) for n in range(1, 3000)]
+    return [(chance.choice(groups), f"w{n}", chance.choice([1, 1, 2, n])) for n in range(1, 3000)]
 
 
 @pytest.fixture(scope="module")
@@ -55,14 +55,20 @@ def test_a_top_k_is_the_start_of_the_full_ranking(counts, by, k):
     assert rows(top_k(counts, k, by)) == rows(rank_words(counts, by).where(F.col("rank") <= k))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(counts, no_broadcasts, table, how):
-    sizes = counts.where("feed != 'z'").groupBy("feed").count()
-    joined = Lookup.of(sizes, ["feed"], "count").join(counts, how)
-    assert rows(joined) == rows(counts.join(sizes, "feed", how))
-    per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
-    hot_rows = sum(feed == "hot" for feed, *_ in table)
-    assert per_task.max() < (0.4 if how == "inner" else 0.9) * hot_rows
+def test_a_large_lookup_broadcasts_its_hot_keys_and_shuffles_only_the_rest(spark, limit_broadcasts):
+    limit_broadcasts(400)
+    key = F.when(F.col("id") < 8_000, "hot").otherwise(F.col("id").cast("string"))
+    uses = spark.range(10_000).withColumn("key", key)
+    sizes = uses.where("id < 9500").groupBy("key").count()
+    joined = Lookup.of(sizes, ["key"], "count").join(uses)
+    assert rows(joined) == rows(uses.join(sizes, "key"))
+
+    def moved(step, metric):
+        nodes = [node for node in executed_nodes(joined) if node.nodeName() == step]
+        return {node.metrics().apply(metric).value() for node in nodes}
+
+    assert moved("BroadcastExchange", "numOutputRows") == {1}
+    assert moved("Exchange", "shuffleRecordsWritten") == {2_000, 1_500}
 
 
 def test_only_a_measured_table_is_marked_for_broadcast(counts, monkeypatch):

@@ -130,7 +130,8 @@ def test_sequence_files_hold_text_keys_and_32_bit_counts(spark, tmp_path):
     write_sequence_counts(counts, str(tmp_path / "fits"))
     header = next((tmp_path / "fits").glob("part-*")).read_bytes()[:80]
     assert header.startswith(b"SEQ") and b"io.Text" in header and b"io.IntWritable" in header
-    assert rows(read_sequence_counts(spark, str(tmp_path / "fits")).drop("count_key")) == rows(counts)
+    loaded = read_sequence_counts(spark, str(tmp_path / "fits"))
+    assert rows(loaded.drop("count_key")) == rows(counts)
     with pytest.raises(Exception, match="does not fit in 32 bits for b"):
         write_sequence_counts(counts.withColumn("cnt", counts.cnt + 1), str(tmp_path / "overflows"))
 

@@ -23,7 +23,11 @@ from wordtide.cli import main
 from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.sinks import versioned
 from wordtide.streaming.arrivals import watch_table
-from wordtide.streaming.counts import LiveYearlyReports, stream_running_counts, stream_yearly_reports
+from wordtide.streaming.counts import (
+    LiveYearlyReports,
+    stream_running_counts,
+    stream_yearly_reports,
+)
 from wordtide.streaming.emerging import EmergingWords, stream_emerging_words
 from wordtide.streaming.feeds import FeedMeter, stream_feed_totals_once
 from wordtide.streaming.lateness import ClosingDays, stream_late_counts
@@ -68,7 +72,7 @@ def hours(name):
         stream_emerging_words,
     ],
 )
-def test_stops_around_a_write_lose_and_repeat_nothing(spark, shuffled_dir, output, monkeypatch, query):
+def test_restarts_lose_and_repeat_nothing(spark, shuffled_dir, output, monkeypatch, query):
     publish, stops = versioned.VersionedTable._publish, {"batch-1": "after", "batch-2": "before"}
 
     def publish_or_stop(table, rows, label, is_snapshot):

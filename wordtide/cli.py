@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument(
-        "--years", type=_year_range, default=NEWS_YEARS, metavar="FIRST-LAST", help="years to accept"
+        "--years", type=_year_range, default=NEWS_YEARS, metavar="FIRST-LAST", help="valid years"
     )
 
     parser = argparse.ArgumentParser(prog="wordtide", description="Word frequencies on Spark.")

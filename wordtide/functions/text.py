@@ -11,6 +11,14 @@ UNKNOWN_GROUP = "unknown"
 ASCII_LETTER = r"\p{Alpha}"
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower-case by Unicode's full mapping, the same on every machine.
+
+    Without a collation Spark follows the JVM's locale, and a Turkish one would split words at I.
+    """
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def blank_non_letters(text: Column | str) -> Column:
     """Replace every code point other than an ASCII letter by one space."""
     return F.regexp_replace(text, f"[^{ASCII_LETTER} ]", " ")
@@ -27,7 +35,7 @@ def folded_words(text: Column | str) -> Column:
     Case is folded first, so a character whose lower case is an ASCII letter, such as the Kelvin
     sign, becomes part of a word instead of splitting it.
     """
-    return letter_runs(F.lower(text))
+    return letter_runs(lower_case(text))
 
 
 def length_or_zero(items: Column | str) -> Column:

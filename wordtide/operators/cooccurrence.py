@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.joins import Lookup
@@ -47,8 +47,8 @@ def word_sets(lines: DataFrame, stop: WordSet) -> DataFrame:
 class Cooccurrence:
     """Shared-line counts among the words of `word_sets` that are in at least ``min_lines`` lines.
 
-    Results name their words in ``word``, ``partner`` and ``third``. ``word_lines`` and so on are the
-    lines that hold each of them, and ``shared_lines`` the lines that hold all.
+    Results name their words in ``word``, ``partner`` and ``third``. ``word_lines`` and so on are
+    the lines that hold each of them, and ``shared_lines`` the lines that hold all.
     """
 
     def __init__(self, sets: DataFrame, min_lines: int) -> None:
@@ -72,13 +72,18 @@ class Cooccurrence:
         return self._named(self._count_pairs(passes, best=None), "word", "partner")
 
     def best_partners(self, k: int, min_shared: int) -> DataFrame:
-        """Each word's ``k`` partners with the highest ``jaccard`` overlap, of those in ``min_shared``."""
-        pairs = self._count_pairs(lambda shared, *_: shared >= min_shared, best=k)
+        """Each word's first ``k`` partners by ``jaccard`` overlap, of those in ``min_shared``."""
         shared = F.col("shared_lines")
-        scored = self._named(pairs, "word", "partner").withColumn(
-            "jaccard", shared / (F.col("word_lines") + F.col("partner_lines") - shared)
+        best_first = Window.partitionBy("word_id").orderBy(F.desc("jaccard"))
+        # Ties are broken by spelling, so those at the cut stay in until the words are named.
+        contenders = (
+            self._count_pairs(lambda shared, *_: shared >= min_shared, best=k)
+            .withColumn("jaccard", shared / (F.col("word_lines") + F.col("partner_lines") - shared))
+            .withColumn("place", F.rank().over(best_first))
+            .where(F.col("place") <= k)
         )
-        return top_k(scored, k, ["word"], [F.desc("jaccard"), "partner"])
+        named = self._named(contenders, "word", "partner")
+        return top_k(named, k, ["word"], ["place", "partner"])
 
     def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
         """Every triple in ``min_shared`` lines, once, given all `pairs` that are in as many.
@@ -127,9 +132,11 @@ class Cooccurrence:
             lambda rows: count_pairs(rows, passes, best), _schema(PAIR_KEYS)
         )
         figures = map(F.col, ["shared_lines", "word_lines", "partner_lines"])
-        return _add_parts(parts, PAIR_KEYS).where(passes(*figures)).drop(*PAIR_KEYS[2:])
+        return _add_parts(parts, PAIR_KEYS).where(passes(*figures))
 
     def _named(self, rows: DataFrame, *roles: str) -> DataFrame:
+        """Add the spelling and the lines of the word in each role's id column."""
+        rows = checkpoint(rows.drop("word_lines", "partner_lines"))
         for role in roles:
             names = {"id": f"{role}_id", "word": role, "lines": f"{role}_lines"}
             rows = self._words.renamed(names, [f"{role}_id"]).join(rows).drop("load")

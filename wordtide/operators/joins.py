@@ -7,10 +7,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import StringType
 
 from wordtide.functions.numbers import or_zero
-from wordtide.session import checkpoint, shuffle_partitions
+from wordtide.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -20,8 +20,7 @@ class Lookup:
     """A table with one row per key, saved and measured once so that it can be joined safely.
 
     ``weight`` names its column that tells how many rows will ask for each key, or a number in
-    proportion to that. A table that is measured to be small is broadcast. Otherwise the join is
-    salted: a key that would overfill one task is spread over as many tasks as it needs.
+    proportion to that.
     """
 
     table: DataFrame
@@ -34,27 +33,28 @@ class Lookup:
     def of(cls, table: DataFrame, keys: Sequence[str], weight: str) -> Lookup:
         """Compute, save and measure ``table``."""
         saved = checkpoint(table)
-        size, total_weight = saved.agg(_size_in_bytes(saved), or_zero(F.sum(weight))).first()
-        return cls(saved, list(keys), weight, size, total_weight)
+        totals = saved.agg(or_zero(F.sum(_row_bytes(saved))), or_zero(F.sum(weight))).first()
+        return cls(saved, list(keys), weight, *totals)
 
     def renamed(self, names: dict[str, str], keys: Sequence[str]) -> Lookup:
         """The same table under other column ``names``, looked up by other unique ``keys``."""
         return replace(self, table=self.table.withColumnsRenamed(names), keys=list(keys))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the table's columns to ``rows``; ``how`` is ``'inner'`` or ``'left'``."""
-        if self.size <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is in the table, with the table's columns added.
 
-        # Fewer than this many keys can weigh more than one share, which bounds the broadcast.
-        shares = 4 * shuffle_partitions(rows.sparkSession)
-        salts = F.greatest(F.ceil(F.col(self.weight) / (self.total_weight or 1) * shares), F.lit(1))
-        hot_keys = self.table.select(*self.keys, salts.alias("_salts")).where("_salts > 1")
-        salted_rows = rows.join(F.broadcast(hot_keys), self.keys, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1)))
-        )
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted_rows.join(copies, [*self.keys, "_salt"], how).drop("_salt", "_salts")
+        A small table is broadcast whole. Of a large one, a key is broadcast if its share of the
+        weight is at least its share of the broadcast limit, so together these keys fit the limit.
+        In text they serve most rows. Only the other rows are shuffled, and none of their keys holds
+        more than about a millionth of the weight. ``rows`` are then read twice, so pass saved ones.
+        """
+        if self.size <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.keys)
+        share = F.col(self.weight) / (self.total_weight or 1)
+        is_hot = share * MAX_BROADCAST_BYTES >= _row_bytes(self.table)
+        hot, cold = F.broadcast(self.table.where(is_hot)), self.table.where(~is_hot)
+        others = rows.join(hot, self.keys, "left_anti")
+        return rows.join(hot, self.keys).unionByName(others.join(cold, self.keys))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -62,17 +62,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Measuring reads the table, so pass one that is stored or cheap to compute.
     """
-    (size,) = table.agg(_size_in_bytes(table)).first()
+    (size,) = table.agg(or_zero(F.sum(_row_bytes(table)))).first()
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
-def _size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: the size in memory of a table of numbers, strings and arrays of numbers."""
-
-    def variable_part(field: StructField) -> Column:
-        if isinstance(field.dataType, StringType):
-            return or_zero(F.octet_length(field.name))
-        return or_zero(F.array_size(field.name)) * 8
-
-    varying = [f for f in table.schema if isinstance(f.dataType, StringType | ArrayType)]
-    return or_zero(F.sum(sum(map(variable_part, varying), F.lit(8 * (len(table.columns) + 1)))))
+def _row_bytes(table: DataFrame) -> Column:
+    """The size in memory of one row of a table of numbers and strings."""
+    strings = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    fixed_part = F.lit(8 * (len(table.columns) + 1))
+    return sum((or_zero(F.octet_length(name)) for name in strings), fixed_part)

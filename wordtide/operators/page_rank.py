@@ -17,7 +17,7 @@ MIN_LINKS_PER_TASK = 100_000
 STEPS_PER_CHECKPOINT = 4
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``(word, neighbour_cnt, score)`` from distinct ``(word, partner, weight)``; scores average 1.
 
     Solves ``score = 1 - damping + damping * inflow`` until no score moves by more than the relative

@@ -21,12 +21,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MATRIX_CELLS = 1 << 22
 
 # A test of (shared lines, lines of one word, lines of the other), written with plain operators so
-# that it works on arrays and on columns. Sharing more lines, or having fewer, must never fail it.
+# that it works on arrays and on columns. Sharing more lines must never fail it, and no partner may
+# do better than one that is in the shared lines alone.
 PairTest = Callable[[Any, Any, Any], Any]
 
 
 class Stripe(NamedTuple):
-    """A word's ``sets`` in one block, shortest first, and its lines in other blocks if it is split."""
+    """A word's ``sets`` in one block, shortest first, and the lines it has in other blocks."""
 
     word: int
     sets: np.ndarray
@@ -97,7 +98,7 @@ class Block:
 
 
 def count_pairs(rows: pa.Table, passes: PairTest, best: int | None) -> pa.Table:
-    """The block's pairs that may pass: from their rarer word, or from both if only the ``best`` count.
+    """The block's pairs that may pass, from their rarer word; with ``best``, from both words.
 
     A word that is whole in this block is cut to its ``best`` partners by Jaccard overlap, and those
     tied with the last of them.

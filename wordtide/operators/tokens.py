@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import blank_non_letters, folded_words, length_or_zero, letter_runs
+from wordtide.functions.numbers import or_zero
+from wordtide.functions.text import (
+    blank_non_letters,
+    folded_words,
+    length_or_zero,
+    letter_runs,
+    lower_case,
+)
 from wordtide.operators.word_set import NO_STOP_WORDS, WordSet
+from wordtide.session import checkpoint
 
 
 def fold_case(lines: DataFrame, col: str = "line") -> DataFrame:
     """Lower-case the text by Unicode's full mapping."""
-    return lines.withColumn(col, F.lower(col))
+    return lines.withColumn(col, lower_case(col))
 
 
 def strip_non_letters(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -64,11 +72,29 @@ def explode_words(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``. Copies are merged before the shuffle, so a flood of them is cheap."""
+    """One row per ``line_id``. Copies are merged before the shuffle, however many there are."""
     return lines.dropDuplicates(["line_id"])
 
 
-def postings(lines: DataFrame, stop: WordSet) -> DataFrame:
-    """``(line_id, word, cnt)`` for each kept word of each distinct line."""
-    tokens = kept_tokens(distinct_lines(lines), stop)
-    return tokens.groupBy("line_id", "word").agg(F.count("*").alias("cnt"))
+def word_bags(lines: DataFrame, stop: WordSet) -> DataFrame:
+    """Each distinct line that has kept words, as ``(line_id, words, ends)``, saved for reuse.
+
+    ``words`` is sorted, and ``ends`` has the length of the array up to the last of each word.
+    """
+    kept = with_kept_words(distinct_lines(lines), stop)
+    bags = kept.select("line_id", F.sort_array("words").alias("words"))
+    ends = F.filter(
+        F.sequence(F.lit(0), F.array_size("words")),
+        lambda end: (end > 0) & ~F.get("words", end - 1).eqNullSafe(F.get("words", end)),
+    )
+    return checkpoint(bags.withColumn("ends", ends)).where(F.array_size("ends") > 0)
+
+
+def postings(bags: DataFrame) -> DataFrame:
+    """``(line_id, word, cnt)`` for each distinct word of the `word_bags`, with no aggregation."""
+    start = or_zero(F.get("ends", F.col("pos") - 1))
+    return bags.select("*", F.posexplode("ends").alias("pos", "end")).select(
+        "line_id",
+        F.get("words", F.col("end") - 1).alias("word"),
+        (F.col("end") - start).alias("cnt"),
+    )

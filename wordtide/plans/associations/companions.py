@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero
 from wordtide.operators.cooccurrence import Cooccurrence, word_sets
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint
 from wordtide.sources.tables import read_corpus
 
 
@@ -30,10 +31,10 @@ def find_frequent_sets(
     """
     sets = word_sets(lines, stop)
     (line_total,) = sets.agg(or_zero(F.sum("copies"))).first()
-    support = max(min_lines, -(-line_total // one_line_in))
+    support = max(min_lines, math.ceil(line_total / one_line_in))
 
     together = Cooccurrence(sets, support)
-    pairs = checkpoint(together.pairs(lambda shared, *_: shared >= support))
+    pairs = together.pairs(lambda shared, *_: shared >= support)
     triples = together.triples(pairs, support)
 
     def describe(found: DataFrame, *words: str) -> DataFrame:

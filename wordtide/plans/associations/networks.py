@@ -15,7 +15,7 @@ from wordtide.sources.tables import read_corpus, read_table
 
 
 def neighbour_links(lines: DataFrame, stop: WordSet) -> DataFrame:
-    """Link different words that follow each other once stop words are gone, weighted by how often."""
+    """Link different words by how often they follow each other once stop words are gone."""
     ends = ["word", "partner"]
     return (
         explode_words(with_kept_words(lines, stop))

@@ -22,7 +22,7 @@ from wordtide.sources.tables import read_corpus
 def find_phrases(lines: DataFrame, stop: WordSet, lengths: Sequence[int]) -> DataFrame:
     """One row per run of ``phrase_len`` words whose ``first_word`` and ``last_word`` are kept.
 
-    Words in between may be stop words, punctuation does not break a ``phrase``, and phrases overlap.
+    Inner words may be stop words, punctuation does not break a ``phrase``, and phrases overlap.
     """
     starts = stop.drop_from(explode_words(lines.withColumn("words", folded_words("line"))))
     pos, phrase_len = F.col("pos"), F.col("phrase_len")
@@ -49,7 +49,7 @@ def rank_phrases(
 def find_collocations(
     lines: DataFrame, stop: WordSet, min_count: int = 5, min_lift: int = 8
 ) -> DataFrame:
-    """Adjacent kept words that meet ``min_lift`` times more often than chance, with their ``pmi``."""
+    """Adjacent kept words that meet ``min_lift`` times as often as by chance, with ``pmi``."""
     pairs = checkpoint(
         find_phrases(lines, stop, lengths=[2])
         .groupBy("first_word", F.col("last_word").alias("second_word"))
@@ -80,5 +80,5 @@ def top_phrases_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find word pairs that stand side by side far more often than chance, and so act as one term."""
+    """Find word pairs that stand side by side so much more than chance that they are a term."""
     return find_collocations(*read_corpus(spark, data_dir))

@@ -56,4 +56,5 @@ def approx_word_lookup(spark: SparkSession, data_dir: str, output: str | None =
     """Store a fixed-size summary per year, and estimate the watched words' counts from it alone."""
     sketches = sketch_years(read_table(spark, data_dir, "news_lines"))
     stored = write_table(sketches, output or new_folder(spark, "approx_word_lookup"))
-    return look_up_words(stored, kept_tokens(read_table(spark, data_dir, "watch_terms"), col="term"))
+    watched = kept_tokens(read_table(spark, data_dir, "watch_terms"), col="term")
+    return look_up_words(stored, watched)

@@ -35,7 +35,7 @@ def summarize_months(lines: DataFrame, stop: WordSet) -> DataFrame:
 
 
 def estimate_vocabulary(summaries: DataFrame) -> DataFrame:
-    """Merge monthly summaries into ``(scope, kept_words, est_distinct)`` per month, year and all."""
+    """Merge the summaries into ``(scope, kept_words, est_distinct)`` per month, year and all."""
     periods = (F.date_format("month", pattern) for pattern in ("yyyy-MM", "yyyy"))
     return (
         summaries.withColumn("scope", F.explode(F.array(*periods, F.lit(OVERALL_SCOPE))))

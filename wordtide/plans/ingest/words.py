@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange
-from wordtide.functions.text import blank_non_letters
+from wordtide.functions.text import blank_non_letters, lower_case
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import extract_year
@@ -31,7 +30,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_lines").select(
         "line_id",
         blank_non_letters("line").alias("cleaned"),
-        blank_non_letters(F.lower("line")).alias("folded"),
+        blank_non_letters(lower_case("line")).alias("folded"),
     )
 
 

@@ -39,7 +39,7 @@ def learn_and_guess(
 
     Dated lines are split into folds, and each is guessed by a model of the other folds. A fold is
     chosen by a line's words, so no copy of a line gives its year away. The model of all dated lines
-    guesses the undated ones and is saved in ``model``; the held-out accuracy is in ``summary.json``.
+    guesses the undated ones and is saved in ``model``; held-out accuracy is in ``summary.json``.
     """
     spark = lines.sparkSession
     examples = _with_folds(checkpoint(_examples(lines, stop, years)).where("size(words) > 0"))

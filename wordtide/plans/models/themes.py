@@ -6,12 +6,13 @@ they are a table, with a row per word and a column per cluster, and a step is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.numbers import sum_where
 from wordtide.operators.joins import Lookup
 from wordtide.operators.ranking import score_order, top_k
-from wordtide.operators.tokens import postings
+from wordtide.operators.tokens import postings, word_bags
 from wordtide.operators.word_set import WordSet
 from wordtide.session import checkpoint, new_folder
 from wordtide.sinks.tables import write_tables
@@ -33,10 +34,10 @@ def cluster_lines(
     """``(line_id, cluster_id, sq_distance)`` for each line with a word that is in ``min_lines``.
 
     A line is the unit vector of its counts of such words, and a centre is the mean of its lines.
-    Steps are taken until at most ``max_unsettled`` of the lines have a nearer centre than their own.
+    It stops when at most ``max_unsettled`` of the lines have a nearer centre than their own.
     ``output`` gets the ``centres``, and in ``clusters`` each cluster's size and leading words.
     """
-    held = checkpoint(postings(lines, stop))
+    held = postings(word_bags(lines, stop))
     common = held.groupBy("word").agg(F.count("*").alias("df")).where(F.col("df") >= min_lines)
     vectors = _unit_vectors(Lookup.of(common, ["word"], "df").join(held)).persist()
     try:
@@ -62,7 +63,7 @@ def cluster_lines(
 def assign_new_lines(lines: DataFrame, stop: WordSet, centres_path: str) -> DataFrame:
     """Put other lines into the nearest saved cluster; words that it does not know are ignored."""
     centres = Lookup.of(lines.sparkSession.read.parquet(centres_path), ["word"], "df")
-    vectors = _unit_vectors(centres.join(postings(lines, stop)))
+    vectors = _unit_vectors(centres.join(postings(word_bags(lines, stop))))
     measured = _distances(vectors.withColumn("cluster_id", F.lit(None).cast("int")), centres)
     return measured.select("line_id", "nearest", "nearest_distance").toDF(*RESULT_COLUMNS)
 
@@ -86,20 +87,21 @@ def _seed(vectors: DataFrame, clusters: int) -> DataFrame:
 
 
 def _centres(placed: DataFrame, sizes: dict[int, int]) -> Lookup:
+    """Each word's ``df``, and its mean value in the lines of each cluster."""
+    value = F.col("value")
     sums = placed.groupBy("word", "cluster_id").agg(
-        F.sum("value").alias("value"), F.count("*").alias("df")
+        F.sum(value).alias("value"), F.count("*").alias("df")
     )
-    totals = sums.groupBy("word").agg(
-        F.sum("df").alias("df"),
-        *(F.expr(f"sum(if(cluster_id = {c}, value, 0)) AS sum_{c}") for c in sorted(sizes)),
-    )
-    means = [f"sum_{c} / {size} AS {CENTRE_PREFIX}{c}" for c, size in sorted(sizes.items())]
-    return Lookup.of(totals.selectExpr("word", "df", *means), ["word"], "df")
+    means = [
+        (sum_where(F.col("cluster_id") == cluster, value) / size).alias(f"{CENTRE_PREFIX}{cluster}")
+        for cluster, size in sorted(sizes.items())
+    ]
+    return Lookup.of(sums.groupBy("word").agg(F.sum("df").alias("df"), *means), ["word"], "df")
 
 
-def _centre_columns(centres: DataFrame) -> dict[int, str]:
+def _centre_columns(centres: DataFrame) -> dict[int, Column]:
     names = [name for name in centres.columns if name.startswith(CENTRE_PREFIX)]
-    return {int(name.removeprefix(CENTRE_PREFIX)): name for name in names}
+    return {int(name.removeprefix(CENTRE_PREFIX)): F.col(name) for name in names}
 
 
 def _distances(vectors: DataFrame, centres: Lookup) -> DataFrame:
@@ -108,33 +110,41 @@ def _distances(vectors: DataFrame, centres: Lookup) -> DataFrame:
     Distances are compared to nine decimals, so equal lines agree whatever order they are summed in.
     """
     columns = _centre_columns(centres.table)
-    norms = centres.table.selectExpr(*(f"sum({c} * {c})" for c in columns.values())).first()
-    distances = ", ".join(f"{1 + norm!r}D - 2 * {c}" for c, norm in zip(columns.values(), norms))
-    ids = f"array({', '.join(map(str, columns))})"
+    sq_lengths = centres.table.agg(*(F.sum(centre * centre) for centre in columns.values())).first()
+    to_each = [
+        F.greatest(1 + sq_length - 2 * F.sum(F.col("value") * centre), F.lit(0.0))
+        for centre, sq_length in zip(columns.values(), sq_lengths, strict=True)
+    ]
+    cluster_ids = F.lit(list(columns))
+    own_place = F.array_position(cluster_ids, F.col("cluster_id")).cast("int")
+    nearest_place = F.array_position("rounded", F.array_min("rounded")).cast("int")
     return (
         centres.join(vectors)
         .groupBy("line_id", "cluster_id")
-        .agg(*(F.expr(f"sum(value * {c}) AS {c}") for c in columns.values()))
-        .selectExpr("line_id", "cluster_id", f"array({distances}) AS distances")
-        .selectExpr("*", "transform(distances, d -> rint(d * 1e9)) AS rounded")
-        .selectExpr(
+        .agg(F.array(*to_each).alias("distances"))
+        .withColumn("rounded", F.transform("distances", lambda distance: F.rint(distance * 1e9)))
+        .select(
             "line_id",
             "cluster_id",
-            f"greatest(get(distances, int(array_position({ids}, cluster_id)) - 1), 0) AS sq_distance",
-            f"get({ids}, int(array_position(rounded, array_min(rounded))) - 1) AS nearest",
-            "greatest(array_min(distances), 0) AS nearest_distance",
+            F.element_at("distances", own_place).alias("sq_distance"),
+            F.element_at(cluster_ids, nearest_place).alias("nearest"),
+            F.array_min("distances").alias("nearest_distance"),
         )
     )
 
 
 def _describe(centres: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """``(cluster_id, line_cnt, rank, word, weight)`` for each cluster's leading words."""
-    entries = ", ".join(
-        f"struct({cluster} AS cluster_id, {sizes[cluster]}L AS line_cnt, {name} AS weight)"
-        for cluster, name in _centre_columns(centres).items()
-    )
-    weights = centres.selectExpr("word", f"inline(array({entries}))").where("weight > 0")
-    return top_k(weights, LEADING_WORDS, ["cluster_id", "line_cnt"], score_order("weight", "word"))
+    entries = [
+        F.struct(
+            F.lit(cluster).alias("cluster_id"),
+            F.lit(sizes[cluster]).cast("long").alias("line_cnt"),
+            centre.alias("weight"),
+        )
+        for cluster, centre in _centre_columns(centres).items()
+    ]
+    weights = centres.select("word", F.inline(F.array(*entries))).where("weight > 0")
+    return top_k(weights, LEADING_WORDS, ["cluster_id", "line_cnt"], [F.desc("weight"), "word"])
 
 
 def cluster_headlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

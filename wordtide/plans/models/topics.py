@@ -23,10 +23,9 @@ RESULT_SCHEMA = "year INT, topic_id INT, share DOUBLE, leading_words STRING"
 MODEL_WORDS = 50_000
 LEADING_WORDS = 10
 
-STEPS = 30
-# Each step learns from this share of the lines, or from this many if that is more.
-STEP_SHARE = 0.05
-MIN_STEP_LINES = 2_000
+# The steps add up to one pass over the lines, or to more if a step would get fewer than this.
+STEPS = 25
+MIN_STEP_LINES = 5_000
 
 
 def learn_topics(
@@ -56,7 +55,7 @@ def learn_topics(
     model = LDA(
         k=topics,
         maxIter=STEPS,
-        subsamplingRate=min(1.0, max(STEP_SHARE, MIN_STEP_LINES / texts.count())),
+        subsamplingRate=min(1.0, max(1 / STEPS, MIN_STEP_LINES / texts.count())),
         learningOffset=1.0,
         seed=seed,
     ).fit(counted)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import most_frequent, sum_where
-from wordtide.functions.text import letter_runs, remove_markup
+from wordtide.functions.text import letter_runs, lower_case, remove_markup
 from wordtide.operators.counts import count_words, sum_counts
 from wordtide.operators.ranking import REPORT_SIZE, top_k
 from wordtide.operators.tokens import kept_tokens, tokenize
@@ -24,7 +24,7 @@ def merged_spellings(lines: DataFrame, stop: WordSet) -> DataFrame:
     loses to the stop list.
     """
     spellings = count_words(tokenize(lines)).withColumnRenamed("word", "spelling")
-    words = spellings.groupBy(F.lower("spelling").alias("word")).agg(
+    words = spellings.groupBy(lower_case("spelling").alias("word")).agg(
         F.sum("cnt").alias("total"),
         F.count("*").alias("spelling_cnt"),
         most_frequent("spelling").alias("top_spelling"),
@@ -40,7 +40,7 @@ def find_fragments(lines: DataFrame, min_count: int = 3) -> DataFrame:
     A chunk is the text between two spaces without its outer punctuation, such as ``don't`` or
     ``u.s``. Chunks are counted first, so each distinct one is taken apart once.
     """
-    pieces = lines.select(F.explode(F.split(F.lower("line"), " ")).alias("piece"))
+    pieces = lines.select(F.explode(F.split(lower_case("line"), " ")).alias("piece"))
     chunks = pieces.groupBy(F.btrim("piece", F.lit(OUTER_PUNCTUATION)).alias("chunk")).agg(
         F.count("*").alias("cnt")
     )

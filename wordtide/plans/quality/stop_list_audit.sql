@@ -6,5 +6,7 @@ SELECT
         WHEN count(*) OVER (PARTITION BY word) > 1 THEN 'shared'
         ELSE 'active'
     END AS status
-FROM (SELECT list_name, word, count(*) AS copies FROM stop_words WHERE word IS NOT NULL GROUP BY ALL)
+FROM (
+    SELECT list_name, word, count(*) AS copies FROM stop_words WHERE word IS NOT NULL GROUP BY ALL
+)
 LEFT JOIN (SELECT word, count(*) AS uses FROM tokens GROUP BY ALL) USING (word)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero, sum_where
-from wordtide.functions.text import group_label
+from wordtide.functions.text import group_label, lower_case
 from wordtide.operators.counts import count_words, sum_counts, total_counts
 from wordtide.operators.joins import Lookup
 from wordtide.operators.ranking import REPORT_SIZE, score_order, top_k
@@ -25,7 +25,7 @@ def total_per_mode(lines: DataFrame, stop: WordSet) -> DataFrame:
     words of both case settings, so the rest works on the vocabulary alone.
     """
     runs = lines.select(F.explode(F.regexp_extract_all("line", F.lit(r"\p{L}+"), 0)).alias("word"))
-    readings = F.create_map(F.lit(True), "word", F.lit(False), F.lower("word"))
+    readings = F.create_map(F.lit(True), "word", F.lit(False), lower_case("word"))
     read = count_words(runs).select("cnt", F.explode(readings).alias("cased", "text"))
     counts = stop.flag(sum_counts(tokenize(read, "text"), ["cased"]), "is_stop")
 
@@ -43,7 +43,7 @@ def total_per_mode(lines: DataFrame, stop: WordSet) -> DataFrame:
 
 
 def audit_stop_lists(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """For each ``(list_name, word)`` entry: its ``copies``, the ``hits`` it removes, its ``status``.
+    """Each ``(list_name, word)`` entry with its ``copies``, ``hits`` and ``status``.
 
     An entry ``'cannot_match'`` unless it is all lower-case letters. Otherwise it is ``'unused'``
     with no hits, ``'shared'`` if another list has it too, and else ``'active'``.

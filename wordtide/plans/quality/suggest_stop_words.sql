@@ -1,8 +1,8 @@
 WITH per_feed AS (
     SELECT
         word, uses,
-        sum(uses) OVER (PARTITION BY word) * (sum(uses) OVER (PARTITION BY feed) / sum(uses) OVER ())
-            AS fair_uses
+        sum(uses) OVER (PARTITION BY word)
+            * (sum(uses) OVER (PARTITION BY feed) / sum(uses) OVER ()) AS fair_uses
     FROM (SELECT coalesce(feed, 'unknown') AS feed, word, count(*) AS uses FROM kept GROUP BY ALL)
 )
 SELECT row_number() OVER (ORDER BY round(even_cnt, 6) DESC, word) AS rank, *

@@ -16,7 +16,7 @@ from wordtide.sources.tables import read_corpus
 def find_examples(
     lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE, examples: int = 3, context: int = 5
 ) -> DataFrame:
-    """For each year's top ``k`` words, the latest lines that use them, with ``context`` words a side.
+    """The latest lines that use each year's top ``k`` words, with ``context`` words on each side.
 
     Lines compete by id and arrival alone, and only the winners' text is fetched. Both broadcasts
     have at most ``k * examples`` rows per year.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.ranking import number_rows
-from wordtide.operators.tokens import postings
+from wordtide.operators.tokens import postings, word_bags
 from wordtide.operators.word_set import WordSet
 from wordtide.session import new_folder
 from wordtide.sinks.tables import write_table
@@ -18,7 +18,7 @@ def build_index(lines: DataFrame, stop: WordSet, block_size: int = 1000) -> Data
 
     A frequent word's lines are numbered across many tasks, and no task collects more than a block.
     """
-    numbered = number_rows(postings(lines, stop), ["word"], ["line_id"])
+    numbered = number_rows(postings(word_bags(lines, stop)), ["word"], ["line_id"])
     block_no = F.call_function("div", F.col("rank") - 1, F.lit(block_size))
     return numbered.groupBy("word", block_no.alias("block_no")).agg(
         F.sort_array(F.collect_list("line_id")).alias("line_ids"), F.sum("cnt").alias("cnt")

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import length_or_zero
 from wordtide.operators.joins import Lookup, broadcast_if_small
 from wordtide.operators.ranking import score_order, top_k
-from wordtide.operators.tokens import distinct_lines, kept_tokens, postings, with_kept_words
+from wordtide.operators.tokens import (
+    distinct_lines,
+    kept_tokens,
+    postings,
+    with_kept_words,
+    word_bags,
+)
 from wordtide.operators.word_set import WordSet
 from wordtide.session import checkpoint, run_together
 from wordtide.sources.tables import read_corpus, read_table
@@ -25,9 +31,10 @@ def line_frequencies(held: DataFrame) -> Lookup:
 
 def rank_keywords(lines: DataFrame, stop: WordSet, k: int = 3) -> DataFrame:
     """Each line's ``k`` words with the highest ``cnt * ln(lines / lines that hold the word)``."""
-    held = checkpoint(postings(lines, stop))
+    bags = word_bags(lines, stop)
+    held = postings(bags)
     frequencies, line_total = run_together(
-        lines.sparkSession, lambda: line_frequencies(held), held.select("line_id").distinct().count
+        lines.sparkSession, lambda: line_frequencies(held), bags.count
     )
     score = F.col("cnt") * F.log(line_total / F.col("df"))
     scored = frequencies.join(held).select("line_id", "word", "cnt", score.alias("score"))

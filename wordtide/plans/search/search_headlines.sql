@@ -12,7 +12,8 @@ scores AS (
     GROUP BY ALL
 )
 SELECT
-    term_id, row_number() OVER (PARTITION BY term_id ORDER BY round(score, 6) DESC, line_id) AS rank,
+    term_id,
+    row_number() OVER (PARTITION BY term_id ORDER BY round(score, 6) DESC, line_id) AS rank,
     line_id, score
 FROM scores
 QUALIFY rank <= 10

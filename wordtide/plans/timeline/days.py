@@ -27,7 +27,7 @@ def rank_periods(daily: DataFrame, k: int = 10) -> DataFrame:
 
 
 def rank_rolling(daily: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
-    """For each news day, the ``k`` leaders of the ``days`` up to it; ``prev_cnt`` is the span before.
+    """The ``k`` leaders of the ``days`` up to each news day; ``prev_cnt`` is for the span before.
 
     A day's count enters the current span, later moves to the previous one, and then leaves. Running
     sums over those three events give both figures for every stretch of days in one sorted pass.

@@ -1,4 +1,5 @@
-SELECT day, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, word) AS rank, word, cnt, prev_cnt
+SELECT
+    day, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, word) AS rank, word, cnt, prev_cnt
 FROM (
     SELECT
         used_on + age::INTEGER AS day, word,

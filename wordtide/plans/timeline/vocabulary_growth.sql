@@ -6,6 +6,7 @@ FROM (
     SELECT
         month, sum(cnt)::BIGINT AS kept_words, count(*) AS distinct_words,
         count(*) FILTER (month = first_month) AS new_words
-    FROM monthly JOIN (SELECT word, min(month) AS first_month FROM monthly GROUP BY ALL) USING (word)
+    FROM monthly
+    JOIN (SELECT word, min(month) AS first_month FROM monthly GROUP BY ALL) USING (word)
     GROUP BY month
 )

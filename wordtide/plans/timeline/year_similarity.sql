@@ -1,4 +1,6 @@
-WITH sizes AS (SELECT year, count(*) AS words, sqrt(sum(cnt * cnt)) AS norm FROM yearly GROUP BY ALL),
+WITH sizes AS (
+    SELECT year, count(*) AS words, sqrt(sum(cnt * cnt)) AS norm FROM yearly GROUP BY ALL
+),
 common AS (
     SELECT
         a.year AS earlier, b.year AS later, count(*) AS words, sum(a.cnt * b.cnt) AS dot,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero
+from wordtide.functions.text import lower_case
 from wordtide.operators.counts import sum_counts, yearly_counts
 from wordtide.operators.word_set import WordSet
 from wordtide.session import new_folder
@@ -17,8 +18,8 @@ from wordtide.sources.tables import read_corpus, read_table
 def starting_counts(saved: DataFrame) -> DataFrame:
     """The valid yearly rows of earlier runs as one lower-cased ``(year, word, cnt)`` table."""
     yearly = validate_saved_counts(saved).valid.where(F.col("scope") != OVERALL_SCOPE)
-    folded = yearly.withColumns({"year": F.col("scope").try_cast("int"), "word": F.lower("word")})
-    return sum_counts(folded, ["year"])
+    keys = {"year": F.col("scope").try_cast("int"), "word": lower_case("word")}
+    return sum_counts(yearly.withColumns(keys), ["year"])
 
 
 def add_delivery(table: YearlyCounts, lines: DataFrame, stop: WordSet, delivery: str) -> DataFrame:

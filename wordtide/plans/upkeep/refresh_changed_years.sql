@@ -1,5 +1,6 @@
 WITH last_run AS (
-    SELECT year, word, row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, word) AS old_rank
+    SELECT
+        year, word, row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, word) AS old_rank
     FROM kept WHERE arrived_at < TIMESTAMPTZ '2016-01-01 00:00:00+00'
     GROUP BY year, word
     QUALIFY old_rank <= 100

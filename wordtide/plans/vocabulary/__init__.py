@@ -1 +1 @@
-"""Jobs on the whole vocabulary rather than on its top: full rankings, its shape, its misspellings."""
+"""Jobs on the whole vocabulary: full rankings, its shape, its misspellings."""

@@ -36,7 +36,7 @@ def find_parents(counts: DataFrame, min_ratio: int = 3) -> DataFrame:
 
 
 def merge_into_roots(counts: DataFrame, min_ratio: int = 3) -> DataFrame:
-    """Follow each misspelling's parents to a ``root_word``, and add up the root's ``merged_cnt``."""
+    """Follow each misspelling's parents to a ``root_word``, and add up its ``merged_cnt``."""
     eligible = counts.where(F.length("word").between(MIN_LETTERS, MAX_LETTERS))
     words = checkpoint(eligible.repartition(shuffle_partitions(counts.sparkSession), "word"))
     errors = follow_parents(find_parents(words, min_ratio))
@@ -60,5 +60,5 @@ def _patterns(counts: DataFrame) -> DataFrame:
 
 
 def merge_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit the counts of likely typing errors to their source word, following errors of errors."""
+    """Credit likely typing errors to their source word, following errors of errors."""
     return merge_into_roots(overall_counts(*read_corpus(spark, data_dir)))

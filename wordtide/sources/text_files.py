@@ -52,7 +52,7 @@ def read_text_files(spark: SparkSession, path: str) -> TextInput:
     )
     gzipped = spark.read.load(path, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
     unpacked = unpack_text_files(as_file_rows(gzipped))
-    return TextInput(plain.unionByName(unpacked.lines), unpacked.unreadable)
+    return TextInput(_finished(plain).unionByName(unpacked.lines), unpacked.unreadable)
 
 
 def as_file_rows(binary_files: DataFrame) -> DataFrame:
@@ -66,20 +66,23 @@ def as_file_rows(binary_files: DataFrame) -> DataFrame:
 
 def unpack_text_files(files: DataFrame) -> TextInput:
     """Read the files in a ``(file_id, file_name, file_bytes)`` table."""
-    name = F.col("file_name")
-    finished = files.where(~name.startswith("_") & ~name.startswith("."))
-    plain = finished.where(~name.endswith(".gz")).select(
+    finished, is_gzip = _finished(files), F.col("file_name").endswith(".gz")
+    plain = finished.where(~is_gzip).select(
         "file_id",
         "file_name",
         F.regexp_replace(decode_utf8(F.col("file_bytes")), r"^\uFEFF", "").alias("text"),
     )
-    inflated = _inflate(finished.where(name.endswith(".gz")))
+    inflated = _inflate(finished.where(is_gzip))
     lines = plain.unionByName(inflated).select(
         "file_id", "file_name", F.explode(split_lines("text")).alias("line")
     )
     return TextInput(lines, inflated.where(F.col("text").isNull()).drop("text"))
 
 
+def _finished(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.substring("file_name", 1, 1).isin("_", "."))
+
+
 def _inflate(files: DataFrame) -> DataFrame:
     """Unpack gzip files into pieces of whole lines; a damaged file gives one null ``text``.
 
@@ -89,7 +92,8 @@ def _inflate(files: DataFrame) -> DataFrame:
     piece_size = PIECE_CHARACTERS
 
     def pieces(packed: bytes) -> Iterator[str]:
-        with gzip.open(io.BytesIO(packed), "rt", encoding="utf-8-sig", errors="replace") as text:
+        with gzip.open(io.BytesIO(packed), "rt", encoding="utf-8", errors="replace") as text:
+            yield text.readline().removeprefix("\N{BYTE ORDER MARK}")
             while piece := text.read(piece_size):
                 yield piece + text.readline()
 

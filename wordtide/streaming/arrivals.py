@@ -24,10 +24,8 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 def watch_text_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The text files that arrive in ``folder``, as ``(file_id, file_name, file_bytes)`` rows."""
-    files = spark.readStream.load(
-        folder, "binaryFile", BINARY_FILE_SCHEMA, maxFilesPerTrigger=files_per_batch
-    )
-    return as_file_rows(files)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return as_file_rows(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA))
 
 
 def backfill(

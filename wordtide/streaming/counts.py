@@ -76,7 +76,7 @@ class LiveYearlyReports(StreamJob):
 def stream_running_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the headlines into the full count table, upserting the changed counts of each batch."""
+    """Stream the headlines into the full count table, upserting what each batch changes."""
     output = output or new_folder(spark, "stream_running_counts")
     job = RunningCounts(spark, output, read_stop_list(spark, data_dir))
     return backfill(job, data_dir, "news_lines")

@@ -11,7 +11,7 @@ from wordtide.operators.counts import count_words, sum_counts
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.word_set import WordSet
-from wordtide.session import new_folder
+from wordtide.session import new_folder, shuffle_partitions
 from wordtide.sinks.versioned import VersionedTable, newest_per_key
 from wordtide.sources.tables import read_stop_list
 from wordtide.streaming.arrivals import backfill
@@ -67,6 +67,7 @@ class SlidingLeaders(StreamJob):
         in_windows = (
             self.slots.read()
             .where(among("slot", needed))
+            .repartition(shuffle_partitions(self.spark), "word")
             .withColumn("window", F.explode(F.array(*(F.col("slot") - step for step in steps))))
             .where(among("window", windows))
         )

@@ -1,5 +1,6 @@
 SELECT
-    window_start, row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word) AS rank,
+    window_start,
+    row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word) AS rank,
     word, count(*) AS cnt
 FROM (
     SELECT
