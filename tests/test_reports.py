@@ -53,6 +53,7 @@ def test_yearly_reports_set_undated_lines_aside(spark, lines, stop, output):
         "year=2008": "1:B,1\n2:a,1\n3:b,1\n",
         "year=2009": "1:a,1\n2:c,1\n",
     }
+    assert summary(output) == {"kept_words": 5, "lines_without_year": 2}
     undated = spark.read.parquet(f"{output}/lines_without_year")
     assert rows(undated.select("line")) == [("undated a",), (None,)]
 

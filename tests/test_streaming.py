@@ -30,6 +30,7 @@ from wordtide.streaming.counts import (
 )
 from wordtide.streaming.emerging import EmergingWords, stream_emerging_words
 from wordtide.streaming.feeds import FeedMeter, stream_feed_totals_once
+from wordtide.streaming.fixes import stream_line_fixes
 from wordtide.streaming.lateness import ClosingDays, stream_late_counts
 from wordtide.streaming.sliding import stream_sliding_top_words
 from wordtide.streaming.waves import CoverageWaves, stream_watch_sessions
@@ -38,7 +39,8 @@ from wordtide.streaming.waves import CoverageWaves, stream_watch_sessions
 @pytest.fixture(scope="module")
 def shuffled_dir(tmp_path_factory):
     tables = odd_tables()
-    random.Random(3).shuffle(tables["news_lines"])
+    for name in ("news_lines", "line_fixes"):
+        random.Random(3).shuffle(tables[name])
     return write_data_folder(tmp_path_factory.mktemp("shuffled"), **tables)
 
 
@@ -70,6 +72,7 @@ def hours(name):
         stream_late_counts,
         stream_watch_sessions,
         stream_emerging_words,
+        stream_line_fixes,
     ],
 )
 def test_restarts_lose_and_repeat_nothing(spark, shuffled_dir, output, monkeypatch, query):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.graph import both_directions
@@ -38,12 +38,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     edges = _edges(directed, words).repartition(tasks, *keys).sortWithinPartitions("target")
 
     state = words.table.selectExpr("id", "slices", "1D AS score", "1D AS previous")
+    updates = _updates(damping)
     moving = F.abs(F.col("score") - F.col("previous")) > tolerance * F.abs("score")
     edges.persist()
     try:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                state = _step(edges, state, keys, damping)
+                state = _step(edges, state, keys, updates)
             state = checkpoint(state)
             if state.where(moving).isEmpty():
                 return words.table.join(state, "id").select("word", "neighbour_cnt", "score")
@@ -68,22 +69,26 @@ def _edges(directed: DataFrame, words: Lookup) -> DataFrame:
     return to_others.union(to_itself).toDF("id", "slice", "share", "target")
 
 
-def _step(edges: DataFrame, state: DataFrame, keys: list[str], damping: float) -> DataFrame:
-    """One step with momentum, which an undirected graph allows as its eigenvalues are real.
+def _updates(damping: float) -> list[Column]:
+    """The aggregates of a step with momentum, which the real eigenvalues of such a graph allow.
 
-    At the usual damping the error then shrinks by 0.56 a step rather than by 0.85.
+    A score goes to its plain update, and on by ``momentum`` times the way there from its value two
+    steps ago. At the usual damping the error then shrinks by 0.56 a step rather than by 0.85.
     """
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
+    is_own, score = F.col("id") == F.col("target"), F.col("score")
+    inflow = (1 + momentum) * damping * F.col("share") * score
+    part = F.when(is_own, -momentum * F.col("previous")).otherwise(inflow)
+    return [
+        ((1 + momentum) * (1 - damping) + F.sum(part)).alias("score"),
+        F.sum(F.when(is_own, score).otherwise(0.0)).alias("previous"),
+    ]
+
+
+def _step(edges: DataFrame, state: DataFrame, keys: list[str], updates: list[Column]) -> DataFrame:
     if "slice" in keys:
-        state = state.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
-    own = "max(if(id = target, {}, NULL))".format
-    plain = f"({1 - damping!r}D + {damping!r}D * sum(share * score))"
-    return (
-        edges.join(state.hint("shuffle_hash"), keys)
-        .groupBy(F.col("target").alias("id"))
-        .agg(
-            F.expr(f"{own('slices')} AS slices"),
-            F.expr(f"{plain} + {momentum!r}D * ({plain} - {own('previous')}) AS score"),
-            F.expr(f"{own('score')} AS previous"),
-        )
-    )
+        state = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        own_slices = F.when(F.col("id") == F.col("target"), F.col("slices"))
+        updates = [*updates, F.max(own_slices).alias("slices")]
+    flows = edges.join(state.hint("shuffle_hash"), keys)
+    return flows.groupBy("target").agg(*updates).withColumnRenamed("target", "id")

@@ -60,6 +60,26 @@ term_matches AS (
     FROM tokens JOIN terms ON word = term_words[1] JOIN all_rows USING (row_no)
     WHERE words[pos:pos + len(term_words) - 1] = term_words
 ),
+-- The yearly counts after a full recount with each line's latest fix.
+fixed_yearly AS (
+    WITH in_force AS (
+        FROM line_fixes
+        QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY fixed_at DESC, fix_id DESC) = 1
+    ),
+    fixed AS (
+        SELECT if(fix_id IS NULL, news_lines.line, in_force.line) AS line
+        FROM news_lines LEFT JOIN in_force USING (line_id)
+        WHERE withdrawn IS NOT TRUE
+    )
+    SELECT year, word, count(*) AS cnt
+    FROM (
+        SELECT
+            line[:4]::INTEGER AS year,
+            unnest(regexp_extract_all(lower(replace(line, chr(304), 'i ')), '[a-z]+')) AS word
+        FROM fixed WHERE regexp_matches(line, '^20(0[89]|1[0-6])')
+    ) ANTI JOIN stop USING (word)
+    GROUP BY ALL
+),
 valid_saved AS (
     SELECT
         shard_id, if(by_year, count_key[:4], 'all') AS scope,

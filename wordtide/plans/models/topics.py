@@ -38,9 +38,9 @@ def learn_topics(
 ) -> DataFrame:
     """``(year, topic_id, share, leading_words)``; a year's shares add up to 1.
 
-    All distinct lines are learned from, through the commonest of the words that are in at least
-    ``min_lines``. ``share`` is the topic's mean part in the year's lines that have such a word, so
-    a pasted article weighs no more than a headline.
+    The model covers the commonest of the words that are in at least ``min_lines``, and learns from
+    mini-batches drawn from all distinct lines. ``share`` is the topic's mean part in all the year's
+    lines that have such a word, so a pasted article weighs no more than a headline.
     """
     spark = lines.sparkSession
     kept = with_kept_words(extract_year(distinct_lines(lines), years), stop)

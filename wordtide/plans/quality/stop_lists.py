@@ -66,6 +66,29 @@ def audit_stop_lists(lines: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def rank_without_each_list(lines: DataFrame, entries: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+    """The top ``k`` if one list were left out, for each list, with every word's ``usual_rank``.
+
+    Leaving a list out brings back just the words that no other list has. So one count serves all
+    lists: each ranks those words together with the usual top ``k``.
+    """
+    counts = checkpoint(count_words(kept_tokens(lines)))
+    lists = entries.agg(F.collect_set("list_name")).scalar()
+    usual = (
+        top_k(WordSet(entries).drop_from(counts), k)
+        .select("word", "cnt", F.col("rank").alias("usual_rank"), lists.alias("lists"))
+        .withColumn("list_name", F.explode("lists"))
+        .drop("lists")
+    )
+    exclusive = (
+        entries.groupBy("word")
+        .agg(F.min("list_name").alias("list_name"), F.max("list_name").alias("last_list"))
+        .where("list_name = last_list")
+    )
+    returning = counts.join(exclusive, "word").drop("last_list")
+    return top_k(usual.unionByName(returning, allowMissingColumns=True), k, ["list_name"])
+
+
 def evenly_spread_words(lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE) -> DataFrame:
     """Rank kept words by ``even_cnt``, the part of their count that is spread like the text is.
 
@@ -100,6 +123,12 @@ def stop_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_stop_lists(lines, read_table(spark, data_dir, "stop_words"))
 
 
+def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each stop list hides: the overall top 100 as it would be without that list."""
+    lines = read_table(spark, data_dir, "news_lines")
+    return rank_without_each_list(lines, read_table(spark, data_dir, "stop_words"))
+
+
 def suggest_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose 100 more stop words: those that are both frequent and spread evenly over feeds."""
     return evenly_spread_words(*read_corpus(spark, data_dir))

@@ -3,7 +3,7 @@
 The folder must not exist, and appears only once all of it is written::
 
     reports/        the report files
-    summary.json    the total of words that were counted
+    summary.json    the total of words that were counted, and of rows set aside for each reason
     <reason>/       one Parquet table for each kind of input that was set aside
 """
 
@@ -108,14 +108,20 @@ def publish_reports(
         _, (kept_words,) = run_together(
             spark, partial(write_reports, ranking, f"{folder}/reports", by), total.first
         )
-        write_json(spark, f"{folder}/summary.json", {"kept_words": kept_words})
         return ReportRun(ranking, kept_words)
 
+    def put_aside(rows: DataFrame, path: str) -> int:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path).count()
+
+    set_aside = set_aside or {}
     with publishing(spark, output) as draft:
-        side_tables = [
-            partial(rows.write.parquet, f"{draft}/{reason}")
-            for reason, rows in (set_aside or {}).items()
-        ]
-        run, *_ = run_together(spark, partial(rank_and_write, draft), *side_tables)
-    log.info("Counted %d words; the reports are in %s", run.kept_words, output)
+        run, *sizes = run_together(
+            spark,
+            partial(rank_and_write, draft),
+            *(partial(put_aside, rows, f"{draft}/{reason}") for reason, rows in set_aside.items()),
+        )
+        summary = {"kept_words": run.kept_words, **dict(zip(set_aside, sizes, strict=True))}
+        write_json(spark, f"{draft}/summary.json", summary)
+    log.info("Wrote the reports to %s: %s", output, summary)
     return run

@@ -1,22 +1,3 @@
-WITH in_force AS (
-    FROM line_fixes
-    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY fixed_at DESC, fix_id DESC) = 1
-),
-fixed AS (
-    SELECT if(fix_id IS NULL, news_lines.line, in_force.line) AS line
-    FROM news_lines LEFT JOIN in_force USING (line_id)
-    WHERE withdrawn IS NOT TRUE
-),
-recount AS (
-    SELECT year, word, count(*) AS cnt
-    FROM (
-        SELECT
-            line[:4]::INTEGER AS year,
-            unnest(regexp_extract_all(lower(replace(line, chr(304), 'i ')), '[a-z]+')) AS word
-        FROM fixed WHERE regexp_matches(line, '^20(0[89]|1[0-6])')
-    ) ANTI JOIN stop USING (word)
-    GROUP BY ALL
-)
-SELECT year, word, coalesce(yearly.cnt, 0) AS old_cnt, coalesce(recount.cnt, 0) AS new_cnt
-FROM yearly FULL JOIN recount USING (year, word)
+SELECT year, word, coalesce(yearly.cnt, 0) AS old_cnt, coalesce(fixed_yearly.cnt, 0) AS new_cnt
+FROM yearly FULL JOIN fixed_yearly USING (year, word)
 WHERE old_cnt <> new_cnt

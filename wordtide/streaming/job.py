@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-Store = Callable[[DataFrame, str], None]
+Store = Callable[[DataFrame, str], object]
 
 
 class StreamJob(ABC):
