@@ -117,6 +117,15 @@ def test_a_large_gzip_file_is_unpacked_in_pieces_of_whole_lines(spark, monkeypat
     assert [row.line for row in lines.collect()] == plain_lines(text)
 
 
+def test_a_gzip_file_too_large_to_check_is_streamed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "MAX_CHECKED_GZIP_BYTES", 50)
+    many = [str(number) for number in range(100)]
+    (tmp_path / "huge.gz").write_bytes(gzip.compress("\n".join(many).encode()))
+    (tmp_path / "small.gz").write_bytes(gzip.compress(b"one"))
+    lines, _ = read_lines(spark, str(tmp_path))
+    assert sorted(row.line for row in lines.collect()) == sorted([*many, "one"])
+
+
 def test_stop_files_are_read_verbatim_and_united(spark, tmp_path):
     (tmp_path / "a").write_bytes(b"the\r\nu\nx\r\r\n of \r\nthe\nlast")
     (tmp_path / "b").write_bytes(b"the\n")

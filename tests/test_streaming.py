@@ -25,6 +25,7 @@ from wordtide.sinks import versioned
 from wordtide.streaming.arrivals import watch_table
 from wordtide.streaming.counts import (
     LiveYearlyReports,
+    RunningCounts,
     stream_running_counts,
     stream_yearly_reports,
 )
@@ -105,6 +106,23 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, output
     assert not Path(output, "backfill").exists()
 
 
+def test_a_running_job_picks_up_new_deliveries(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = RunningCounts(spark, output, NO_STOP_WORDS)
+    (query,) = job.start(watch_table(spark, str(inbox), "news_lines", 1), interval="0.1 seconds")
+    try:
+        for number in (1, 2):
+            pq.write_table(arrow_table("news_lines", [(number, None, at(), "a")]), inbox / "_new")
+            (inbox / "_new").rename(inbox / f"{number}.parquet")
+            # The first wait may end with a trigger that listed the folder before the rename.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(job.result().select("cnt")) == [(number,)]
+    finally:
+        query.stop()
+
+
 def test_a_word_enters_a_live_report_with_its_earlier_uses(spark, output, deliver):
     job = LiveYearlyReports(spark, output, NO_STOP_WORDS, k=1)
     deliver(job, (1, 0, "2008 a a a b b"), (2, 0, "2009 c"), (3, 0, "undated"))

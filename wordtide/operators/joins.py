@@ -57,6 +57,11 @@ class Lookup:
         return rows.join(hot, self.keys).unionByName(others.join(cold, self.keys))
 
 
+def totals_lookup(counts: DataFrame, key: str, name: str) -> Lookup:
+    """The sum of ``cnt`` for each ``key``, in column ``name``, ready to be joined back."""
+    return Lookup.of(counts.groupBy(key).agg(F.sum("cnt").alias(name)), [key], name)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a side table, and mark it for broadcast if it is small; else it is shuffled.
 

@@ -91,10 +91,10 @@ def word_bags(lines: DataFrame, stop: WordSet) -> DataFrame:
 
 
 def postings(bags: DataFrame) -> DataFrame:
-    """``(line_id, word, cnt)`` for each distinct word of the `word_bags`, with no aggregation."""
+    """One ``(..., word, cnt)`` row per distinct word of the `word_bags`, with no aggregation."""
     start = or_zero(F.get("ends", F.col("pos") - 1))
     return bags.select("*", F.posexplode("ends").alias("pos", "end")).select(
-        "line_id",
+        *(name for name in bags.columns if name not in ("words", "ends")),
         F.get("words", F.col("end") - 1).alias("word"),
         (F.col("end") - start).alias("cnt"),
     )

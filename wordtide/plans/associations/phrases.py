@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import exact_product
 from wordtide.functions.text import folded_words
-from wordtide.operators.counts import total_counts
-from wordtide.operators.joins import Lookup
+from wordtide.operators.joins import totals_lookup
 from wordtide.operators.ranking import REPORT_SIZE, top_k
 from wordtide.operators.tokens import explode_words
 from wordtide.operators.word_set import WordSet
@@ -55,14 +54,10 @@ def find_collocations(
         .groupBy("first_word", F.col("last_word").alias("second_word"))
         .agg(F.count("*").alias("cnt"))
     )
-
-    def margin(word: str, name: str) -> Lookup:
-        return Lookup.of(total_counts(pairs, [word], name), [word], name)
-
     firsts, seconds = run_together(
         lines.sparkSession,
-        lambda: margin("first_word", "as_first"),
-        lambda: margin("second_word", "as_second"),
+        lambda: totals_lookup(pairs, "first_word", "as_first"),
+        lambda: totals_lookup(pairs, "second_word", "as_second"),
     )
     observed = exact_product(F.col("cnt"), firsts.total_weight)
     by_chance = exact_product(F.col("as_first"), F.col("as_second"))

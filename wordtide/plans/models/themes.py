@@ -6,21 +6,22 @@ they are a table, with a row per word and a column per cluster, and a step is a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import sum_where
 from wordtide.operators.joins import Lookup
-from wordtide.operators.ranking import score_order, top_k
+from wordtide.operators.ranking import top_k
 from wordtide.operators.tokens import postings, word_bags
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, new_folder
+from wordtide.session import checkpoint, new_folder, tasks_for
 from wordtide.sinks.tables import write_tables
 from wordtide.sources.tables import read_corpus
 
 RESULT_COLUMNS = ("line_id", "cluster_id", "sq_distance")
 CENTRE_PREFIX = "centre_"
 LEADING_WORDS = 10
+MIN_LINES_PER_TASK = 5_000
 
 
 def cluster_lines(
@@ -37,24 +38,24 @@ def cluster_lines(
     It stops when at most ``max_unsettled`` of the lines have a nearer centre than their own.
     ``output`` gets the ``centres``, and in ``clusters`` each cluster's size and leading words.
     """
-    held = postings(word_bags(lines, stop))
-    common = held.groupBy("word").agg(F.count("*").alias("df")).where(F.col("df") >= min_lines)
-    vectors = _unit_vectors(Lookup.of(common, ["word"], "df").join(held)).persist()
+    bags = word_bags(lines, stop)
+    members = _seed(postings(bags), clusters, min_lines)
+    tasks = tasks_for(lines.sparkSession, members.count(), MIN_LINES_PER_TASK)
+    bags = bags.repartition(tasks, "line_id").persist()
     try:
-        members = _seed(vectors, clusters)
         while True:
             sizes = dict(members.groupBy("cluster_id").count().collect())
             if not sizes:
-                return members.withColumn("sq_distance", F.lit(0.0))
-            placed = vectors.join(members.hint("shuffle_hash"), "line_id")
-            centres = _centres(placed, sizes)
+                return members.withColumn("sq_distance", F.lit(0.0)).select(*RESULT_COLUMNS)
+            placed = postings(bags.join(members.hint("shuffle_hash"), "line_id"))
+            centres = _centres(placed, sizes, min_lines)
             measured = checkpoint(_distances(placed, centres))
             unsettled = measured.where(F.col("nearest") != F.col("cluster_id")).count()
             if unsettled <= max_unsettled * sum(sizes.values()):
                 break
-            members = measured.select("line_id", F.col("nearest").alias("cluster_id"))
+            members = measured.select("line_id", "length", F.col("nearest").alias("cluster_id"))
     finally:
-        vectors.unpersist()
+        bags.unpersist()
 
     write_tables({"centres": centres.table, "clusters": _describe(centres.table, sizes)}, output)
     return measured.select(*RESULT_COLUMNS)
@@ -63,40 +64,41 @@ def cluster_lines(
 def assign_new_lines(lines: DataFrame, stop: WordSet, centres_path: str) -> DataFrame:
     """Put other lines into the nearest saved cluster; words that it does not know are ignored."""
     centres = Lookup.of(lines.sparkSession.read.parquet(centres_path), ["word"], "df")
-    vectors = _unit_vectors(centres.join(postings(word_bags(lines, stop))))
-    measured = _distances(vectors.withColumn("cluster_id", F.lit(None).cast("int")), centres)
-    return measured.select("line_id", "nearest", "nearest_distance").toDF(*RESULT_COLUMNS)
+    unplaced = postings(word_bags(lines, stop)).withColumn("cluster_id", F.lit(None).cast("int"))
+    nearest = _distances(unplaced, centres).select("line_id", "nearest", "nearest_distance")
+    return nearest.toDF(*RESULT_COLUMNS)
 
 
-def _unit_vectors(held: DataFrame) -> DataFrame:
-    length = F.sqrt(F.sum(F.col("cnt") * F.col("cnt")).over(Window.partitionBy("line_id")))
-    return held.select("line_id", "word", (F.col("cnt") / length).alias("value"))
+def _length() -> Column:
+    """Aggregate: the Euclidean length of a line's counts, by which they are scaled."""
+    return F.sqrt(F.sum(F.col("cnt") * F.col("cnt")))
 
 
-def _seed(vectors: DataFrame, clusters: int) -> DataFrame:
-    """Start a cluster from each of the words that explain most variance, and one from the rest.
+def _seed(held: DataFrame, clusters: int, min_lines: int) -> DataFrame:
+    """``(line_id, length, cluster_id)``: a cluster for each commonest word, and one for the rest.
 
     Short texts gather around single words, so this start needs a step or two where a random one
-    needs many. A line with several of these words goes to the weakest, which is the most specific.
+    needs many. A line with several of these words goes to the rarest, which is the most specific.
     """
-    gains = vectors.groupBy("word").agg((F.sum("value") ** 2 / F.count("*")).alias("gain"))
-    seeds = top_k(gains, clusters, order=score_order("gain", "word")).where(f"rank < {clusters}")
+    reach = held.groupBy("word").agg(F.count("*").alias("df"))
+    common = Lookup.of(reach.where(F.col("df") >= min_lines), ["word"], "df")
+    seeds = top_k(common.table, clusters, order=[F.desc("df"), "word"]).where(f"rank < {clusters}")
+    seeded = common.join(held).join(F.broadcast(seeds), "word", "left")
     cluster_id = F.coalesce(F.max("rank"), F.lit(0)).cast("int").alias("cluster_id")
-    seeded = vectors.join(F.broadcast(seeds), "word", "left")
-    return checkpoint(seeded.groupBy("line_id").agg(cluster_id))
+    return checkpoint(seeded.groupBy("line_id").agg(_length().alias("length"), cluster_id))
 
 
-def _centres(placed: DataFrame, sizes: dict[int, int]) -> Lookup:
-    """Each word's ``df``, and its mean value in the lines of each cluster."""
-    value = F.col("value")
+def _centres(placed: DataFrame, sizes: dict[int, int], min_lines: int) -> Lookup:
+    """Each common word's ``df``, and its mean value in the lines of each cluster."""
     sums = placed.groupBy("word", "cluster_id").agg(
-        F.sum(value).alias("value"), F.count("*").alias("df")
+        F.sum(F.col("cnt") / F.col("length")).alias("sum"), F.count("*").alias("df")
     )
     means = [
-        (sum_where(F.col("cluster_id") == cluster, value) / size).alias(f"{CENTRE_PREFIX}{cluster}")
+        (sum_where(F.col("cluster_id") == cluster, "sum") / size).alias(f"{CENTRE_PREFIX}{cluster}")
         for cluster, size in sorted(sizes.items())
     ]
-    return Lookup.of(sums.groupBy("word").agg(F.sum("df").alias("df"), *means), ["word"], "df")
+    centres = sums.groupBy("word").agg(F.sum("df").alias("df"), *means)
+    return Lookup.of(centres.where(F.col("df") >= min_lines), ["word"], "df")
 
 
 def _centre_columns(centres: DataFrame) -> dict[int, Column]:
@@ -104,28 +106,30 @@ def _centre_columns(centres: DataFrame) -> dict[int, Column]:
     return {int(name.removeprefix(CENTRE_PREFIX)): F.col(name) for name in names}
 
 
-def _distances(vectors: DataFrame, centres: Lookup) -> DataFrame:
+def _distances(placed: DataFrame, centres: Lookup) -> DataFrame:
     """Each line's ``sq_distance`` to its own centre, its ``nearest`` and the distance to that.
 
     Distances are compared to nine decimals, so equal lines agree whatever order they are summed in.
     """
     columns = _centre_columns(centres.table)
     sq_lengths = centres.table.agg(*(F.sum(centre * centre) for centre in columns.values())).first()
+    length = _length()
     to_each = [
-        F.greatest(1 + sq_length - 2 * F.sum(F.col("value") * centre), F.lit(0.0))
+        F.greatest(1 + sq_length - 2 * F.sum(F.col("cnt") * centre) / length, F.lit(0.0))
         for centre, sq_length in zip(columns.values(), sq_lengths, strict=True)
     ]
     cluster_ids = F.lit(list(columns))
     own_place = F.array_position(cluster_ids, F.col("cluster_id")).cast("int")
     nearest_place = F.array_position("rounded", F.array_min("rounded")).cast("int")
     return (
-        centres.join(vectors)
+        centres.join(placed)
         .groupBy("line_id", "cluster_id")
-        .agg(F.array(*to_each).alias("distances"))
+        .agg(length.alias("length"), F.array(*to_each).alias("distances"))
         .withColumn("rounded", F.transform("distances", lambda distance: F.rint(distance * 1e9)))
         .select(
             "line_id",
             "cluster_id",
+            "length",
             F.element_at("distances", own_place).alias("sq_distance"),
             F.element_at(cluster_ids, nearest_place).alias("nearest"),
             F.array_min("distances").alias("nearest_distance"),

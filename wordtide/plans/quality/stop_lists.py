@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero, sum_where
 from wordtide.functions.text import group_label, lower_case
-from wordtide.operators.counts import count_words, sum_counts, total_counts
-from wordtide.operators.joins import Lookup
+from wordtide.operators.counts import count_words, sum_counts
+from wordtide.operators.joins import totals_lookup
 from wordtide.operators.ranking import REPORT_SIZE, score_order, top_k
 from wordtide.operators.tokens import kept_tokens, tokenize
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint
+from wordtide.session import checkpoint, run_together
 from wordtide.sources.tables import read_corpus, read_table
 
 
@@ -97,8 +97,11 @@ def evenly_spread_words(lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE) -
     """
     tokens = kept_tokens(lines.select(group_label("feed"), "line"), stop)
     counts = checkpoint(count_words(tokens, ["feed"]))
-    feeds = Lookup.of(total_counts(counts, ["feed"], "feed_total"), ["feed"], "feed_total")
-    words = Lookup.of(total_counts(counts, ["word"], "word_total"), ["word"], "word_total")
+    feeds, words = run_together(
+        lines.sparkSession,
+        lambda: totals_lookup(counts, "feed", "feed_total"),
+        lambda: totals_lookup(counts, "word", "word_total"),
+    )
 
     word_share = F.col("word_total") / (feeds.total_weight or 1)
     over_share = F.col("cnt") > word_share * F.col("feed_total")

@@ -31,6 +31,8 @@ def refresh_reports(
     """Add the unread rows to the counts in ``folder``, and replace the reports that they touch.
 
     Rows are read in order of ``arrived_at``, up to the instant ``before`` or else to the last one.
+    If rows can be stored some time after they arrive, pass a ``before`` that lies that far back.
+
     Returns the new reports, with each word's ``old_rank`` in the report that was replaced; with no
     unread rows that is nothing.
     """

@@ -50,18 +50,12 @@ class VersionedTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Merge | None = None,
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
-        self.partition_by = partition_by
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
@@ -96,9 +90,7 @@ class VersionedTable:
         return stored.select(*self.schema.names)
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.parquet(folder)
 
     def _read_files(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "string")

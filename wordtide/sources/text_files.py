@@ -24,6 +24,9 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 # Every name that does not end in ".gz"; globs have no negation of a whole suffix.
 NOT_GZIP_GLOB = "{*[!z],*[!g]z,*[!.]gz,z,gz}"
 
+# A gzip file is held in memory, still packed, while it is checked.
+MAX_CHECKED_GZIP_BYTES = 1 << 29
+
 # Unpacked text is handed on in pieces of about this many characters, however large the file is.
 PIECE_CHARACTERS = 1 << 22
 
@@ -42,17 +45,26 @@ class TextInput(NamedTuple):
 def read_text_files(spark: SparkSession, path: str) -> TextInput:
     """Read a file, a folder or a glob. ``file_id`` is a hash of the file's full path.
 
-    Plain files are split over tasks, so they may have any size. A gzip file cannot be split, and
-    must be under 2 GB when packed.
+    Plain files are split over tasks. A gzip file cannot be split, so a huge one is streamed by one
+    task and its lines are dealt out to the others. It cannot be checked beforehand either, so if it
+    is damaged the job fails.
     """
-    plain = spark.read.text(path, pathGlobFilter=NOT_GZIP_GLOB, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        decode_utf8(F.col("value")).alias("line"),
-    )
-    gzipped = spark.read.load(path, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
-    unpacked = unpack_text_files(as_file_rows(gzipped))
-    return TextInput(_finished(plain).unionByName(unpacked.lines), unpacked.unreadable)
+
+    def load(file_format: str, names: str) -> DataFrame:
+        return spark.read.load(path, file_format, pathGlobFilter=names, recursiveFileLookup=True)
+
+    def as_lines(text: DataFrame) -> DataFrame:
+        return text.select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_name").alias("file_name"),
+            decode_utf8(F.col("value")).alias("line"),
+        )
+
+    is_huge = F.col("_metadata.file_size") > MAX_CHECKED_GZIP_BYTES
+    plain = as_lines(load("text", NOT_GZIP_GLOB))
+    huge = as_lines(load("text", "*.gz").where(is_huge)).hint("rebalance")
+    checked = unpack_text_files(as_file_rows(load("binaryFile", "*.gz").where(~is_huge)))
+    return TextInput(_finished(plain.union(huge)).union(checked.lines), checked.unreadable)
 
 
 def as_file_rows(binary_files: DataFrame) -> DataFrame:

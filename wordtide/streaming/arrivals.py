@@ -7,12 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.paths import exists, publishing
+from wordtide.session import tasks_for
 from wordtide.sources.tables import SCHEMAS, table_path
 from wordtide.sources.text_files import BINARY_FILE_SCHEMA, as_file_rows
 from wordtide.streaming.job import StreamJob
 
 BACKFILL_BATCHES = 3
-PIECES_PER_BATCH = 4
+MIN_ROWS_PER_FILE = 500
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -31,19 +32,24 @@ def watch_text_folder(spark: SparkSession, folder: str, files_per_batch: int) ->
 def backfill(
     job: StreamJob, data_dir: str, table: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Run a whole stored table through ``job`` in about ``batches`` batches; return the result.
+    """Run a whole table through ``job`` in about ``batches`` batches, and return the job's result.
 
-    A table of many files is streamed where it lies. A batch cannot be less than a file, so a table
-    of too few is first copied, unchanged, into smaller files in the job's folder.
+    This is for a table that no longer changes; follow a growing one with `watch_table`. A table of
+    many files is streamed where it lies. A batch cannot be less than a file, so a table of too few
+    is first copied, unchanged, into smaller files in the job's folder.
     """
-    spark, folder = job.spark, table_path(data_dir, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = f"{job.folder}/backfill"
-        if not exists(spark, folder):
-            rows_per_file = math.ceil(rows.count() / (batches * PIECES_PER_BATCH))
-            with publishing(spark, folder) as draft:
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
-        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    spark, source, copy = job.spark, table_path(data_dir, table), f"{job.folder}/backfill"
+    read = spark.read.schema(SCHEMAS[table]).parquet
+    if len(read(source).inputFiles()) < max(batches, 2) and not exists(spark, copy):
+        _copy_in_pieces(read(source), copy, batches)
+    folder = copy if exists(spark, copy) else source
+    files_per_batch = math.ceil(len(read(folder).inputFiles()) / batches)
     return job.catch_up(watch_table(spark, folder, table, files_per_batch))
+
+
+def _copy_in_pieces(rows: DataFrame, folder: str, batches: int) -> None:
+    """Write enough files for every batch to keep several tasks busy."""
+    spark, rows_per_batch = rows.sparkSession, math.ceil(rows.count() / batches)
+    rows_per_file = math.ceil(rows_per_batch / tasks_for(spark, rows_per_batch, MIN_ROWS_PER_FILE))
+    with publishing(spark, folder) as draft:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
