@@ -13,7 +13,6 @@ so a line that is copied under a million ids is handled once.
 from __future__ import annotations
 
 import math
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -100,25 +99,33 @@ class Cooccurrence:
             .join(homes, "word_id")
             .select("word_id", "partner_ids", F.explode(F.array_distinct(each_home)).alias("block"))
         )
-        parts = self._stripes.cogroup(self._by_block(partners)).applyInArrow(
+        blocks = self._stripes(commoner_only=True).cogroup(self._by_block(partners))
+        parts = blocks.applyInArrow(
             lambda rows, partners: count_triples(rows, partners, min_shared), _schema(TRIPLE_KEYS)
         )
         triples = _add_parts(parts, TRIPLE_KEYS).where(F.col("shared_lines") >= min_shared)
         return self._named(triples, "word", "partner", "third")
 
-    @cached_property
-    def _stripes(self) -> GroupedData:
-        """Each set, with its members' ids, lines and homes, in every block that is such a home."""
+    def _stripes(self, commoner_only: bool) -> GroupedData:
+        """Each set, as its members' ``lines``, ``ids`` and ``homes``, in each of those homes.
+
+        If words look only at commoner ones, a block is spared the members rarer than all its own.
+        """
         home = self._home(F.pmod(F.xxhash64("set_id"), self._home_cnt))
-        sets = (
+        member = F.struct("lines", F.col("id").alias("ids"), home.alias("homes"))
+        arrays = ["lines", "ids", "homes"]
+        sent = (
             self._words.join(self._members)
-            .select("set_id", "copies", F.struct("id", "lines", home.alias("home")).alias("member"))
+            .select("set_id", "copies", member.alias("member"))
             .groupBy("set_id", "copies")
-            .agg(F.collect_list("member").alias("members"))
-            .select("copies", "members.id", "members.lines", "members.home")
-            .toDF("copies", "ids", "lines", "homes")
+            .agg(F.sort_array(F.collect_list("member")).alias("members"))
+            .select("copies", *(f"members.{name}" for name in arrays))
+            .withColumn("block", F.explode(F.array_distinct("homes")))
         )
-        return self._by_block(sets.withColumn("block", F.explode(F.array_distinct("homes"))))
+        if commoner_only:
+            first_own = F.array_position("homes", F.col("block")).cast("int")
+            sent = sent.withColumns({a: F.slice(a, first_own, F.array_size(a)) for a in arrays})
+        return self._by_block(sent)
 
     def _home(self, number: Column) -> Column:
         """The block that is home ``number`` of the word with ``id``."""
@@ -128,7 +135,7 @@ class Cooccurrence:
         return rows.repartitionById(self._tasks, "block").groupBy("block")
 
     def _count_pairs(self, passes: PairTest, best: int | None) -> DataFrame:
-        parts = self._stripes.applyInArrow(
+        parts = self._stripes(commoner_only=best is None).applyInArrow(
             lambda rows: count_pairs(rows, passes, best), _schema(PAIR_KEYS)
         )
         figures = map(F.col, ["shared_lines", "word_lines", "partner_lines"])
