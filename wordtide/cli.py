@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,12 +32,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command(build_session(), **options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    paths = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    paths = ArgumentParser(add_help=False)
     paths.add_argument("source", help="a file, a folder, a glob or a .parquet table")
     paths.add_argument("output", help="the folder to write")
 
-    counting = argparse.ArgumentParser(add_help=False)
+    counting = ArgumentParser(add_help=False)
     counting.add_argument(
         "--stop-list",
         dest="stop_lists",
@@ -51,15 +51,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     counting.add_argument("-k", type=int, default=REPORT_SIZE, help="words per report")
 
-    dated = argparse.ArgumentParser(add_help=False)
+    dated = ArgumentParser(add_help=False)
     dated.add_argument(
         "--years", type=_year_range, default=NEWS_YEARS, metavar="FIRST-LAST", help="valid years"
     )
 
-    parser = argparse.ArgumentParser(prog="wordtide", description="Word frequencies on Spark.")
+    parser = ArgumentParser(prog="wordtide", description="Word frequencies on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: object, purpose: str, *parents: argparse.ArgumentParser):
+    def add(name: str, command: Callable, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=command)
         return added

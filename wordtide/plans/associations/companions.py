@@ -52,10 +52,16 @@ def find_frequent_sets(
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for each frequent word, the ten words that most typically share its headlines."""
+    """Build "see also" lists: the ten words whose headlines overlap most with each word's.
+
+    Returns ``(word, rank, partner, shared_lines, jaccard)``.
+    """
     return rank_partners(*read_corpus(spark, data_dir))
 
 
 def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of two or three words that recur together in many headlines."""
+    """Mine the pairs and triples of words that many headlines have in common.
+
+    Returns ``(word_set, set_size, line_cnt, lift)``.
+    """
     return find_frequent_sets(*read_corpus(spark, data_dir))

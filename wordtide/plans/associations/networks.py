@@ -59,16 +59,25 @@ def expand_terms(
 
 
 def central_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score words by their PageRank in the network of neighbouring words."""
+    """Score words by their PageRank in the network of neighbouring words.
+
+    Returns ``(word, neighbour_cnt, score)``.
+    """
     return page_rank(neighbour_links(*read_corpus(spark, data_dir)))
 
 
 def story_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the words of one story or name, which mostly appear in the same headlines."""
+    """Collect words that are seldom seen apart into groups, each usually one story or name.
+
+    Returns ``(word, group_word, group_size)``.
+    """
     return group_story_words(*read_corpus(spark, data_dir))
 
 
 def expand_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest further words to watch, by following close associations outward from each term."""
+    """Widen each watched term to all words that strong overlaps connect it with.
+
+    Returns ``(term_id, word, hops, seed_word)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return expand_terms(lines, stop, read_table(spark, data_dir, "watch_terms"))

@@ -70,10 +70,16 @@ def find_collocations(
 
 
 def top_phrases_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each year's 100 most frequent two-word and three-word phrases."""
+    """Give each year's top 100 phrases of two and of three words, which keep names in one piece.
+
+    Returns ``(year, phrase_len, rank, phrase, cnt)``.
+    """
     return rank_phrases(*read_corpus(spark, data_dir))
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find word pairs that stand side by side so much more than chance that they are a term."""
+    """Discover fixed expressions: adjacent words that meet eight times as often as by chance.
+
+    Returns ``(first_word, second_word, cnt, pmi)``.
+    """
     return find_collocations(*read_corpus(spark, data_dir))

@@ -20,34 +20,52 @@ from wordtide.sources.tables import read_corpus, read_table
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every kept word over all headlines."""
+    """Count every kept word over all headlines.
+
+    Returns ``(word, cnt)``.
+    """
     return overall_counts(*read_corpus(spark, data_dir))
 
 
 def yearly_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every kept word in each year of the reports."""
+    """Count every kept word in each year of the reports.
+
+    Returns ``(year, word, cnt)``.
+    """
     return yearly_counts(*read_corpus(spark, data_dir))
 
 
 def any_year_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per year for any four-digit year, dropping only the lines that start with none."""
+    """Count per year for any four-digit year, dropping only the lines that start with none.
+
+    Returns ``(year, word, cnt)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     counts = count_words(kept_tokens(extract_year(lines), stop), ["year"])
     return check_years(counts, ANY_YEAR, on_invalid="drop")
 
 
 def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the whole count table, most frequent word first."""
+    """List the whole count table, most frequent word first.
+
+    Returns ``(word, cnt)``.
+    """
     return sort_counts(word_counts(spark, data_dir))
 
 
 def sorted_yearly_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the whole yearly count table, year by year and most frequent word first."""
+    """List the whole yearly count table, year by year and most frequent word first.
+
+    Returns ``(year, word, cnt)``.
+    """
     return sort_counts(yearly_word_counts(spark, data_dir), by=["year"])
 
 
 def stored_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the whole count table as Parquet, and load it back."""
+    """Save the whole count table as Parquet, and load it back.
+
+    Returns ``(word, cnt)``.
+    """
     output = output or new_folder(spark, "stored_word_counts")
     with publishing(spark, output) as draft:
         write_counts(word_counts(spark, data_dir), draft)
@@ -55,22 +73,34 @@ def stored_word_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def all_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the headlines' counts to the overall counts of earlier runs, taken as they were saved."""
+    """Add the headlines' counts to the overall counts of earlier runs, taken as they were saved.
+
+    Returns ``(word, cnt)``.
+    """
     saved = validate_saved_counts(read_table(spark, data_dir, "saved_counts")).valid
     earlier = saved.where(F.col("scope") == OVERALL_SCOPE).select("word", "cnt")
     return merge_counts(earlier, word_counts(spark, data_dir))
 
 
 def overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 100 most frequent words, without writing a report."""
+    """Rank the 100 most frequent words, without writing a report.
+
+    Returns ``(rank, word, cnt)``.
+    """
     return top_words(*read_corpus(spark, data_dir), case_sensitive=False)
 
 
 def yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each year's 100 most frequent words, without writing reports."""
+    """Rank each year's 100 most frequent words, without writing reports.
+
+    Returns ``(year, rank, word, cnt)``.
+    """
     return top_words_by_year(*read_corpus(spark, data_dir), case_sensitive=False, on_invalid="drop")
 
 
 def cased_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the lines of the overall report for a run with stop lists that keeps case."""
+    """Show the lines of the overall report for a run with stop lists that keeps case.
+
+    Returns ``(value)``.
+    """
     return format_report(top_words(*read_corpus(spark, data_dir)))

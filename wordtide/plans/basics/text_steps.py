@@ -11,33 +11,51 @@ from wordtide.sources.tables import read_corpus, read_table
 
 
 def folded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every headline in lower case."""
+    """Show every headline in lower case.
+
+    Returns ``(line_id, line)``.
+    """
     return fold_case(_headlines(spark, data_dir))
 
 
 def letters_only_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every headline with all but its ASCII letters blanked."""
+    """Show every headline with all but its ASCII letters blanked.
+
+    Returns ``(line_id, line)``.
+    """
     return strip_non_letters(_headlines(spark, data_dir))
 
 
 def words_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every word occurrence with its line, with case kept and no stop list."""
+    """List every word occurrence with its line, with case kept and no stop list.
+
+    Returns ``(line_id, word)``.
+    """
     return tokenize(_headlines(spark, data_dir))
 
 
 def leading_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every row the year that its line starts with, whether or not the reports accept it."""
+    """Give every row the year that its line starts with, whether or not the reports accept it.
+
+    Returns ``(line_id, year)``.
+    """
     return extract_year(_headlines(spark, data_dir)).drop("line")
 
 
 def surviving_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the word occurrences that survive the stop lists when case is kept."""
+    """List the word occurrences that survive the stop lists when case is kept.
+
+    Returns ``(line_id, word)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return kept_tokens(lines.select("line_id", "line"), stop, case_sensitive=True)
 
 
 def kept_word_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the lower-cased words that survive the stop lists, without building a count table."""
+    """Total the lower-cased words that survive the stop lists, without building a count table.
+
+    Returns ``(input_words)``.
+    """
     return count_kept_tokens(kept_tokens(*read_corpus(spark, data_dir)))
 
 

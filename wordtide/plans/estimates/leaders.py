@@ -69,10 +69,16 @@ def preview_leaders(
 
 
 def approx_yearly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each year's top 100, to within one in 10,000 of the year's words."""
+    """Estimate each year's top 100, to within one in 10,000 of the year's words.
+
+    Returns ``(year, rank, word, est_cnt, kept_words)``.
+    """
     return estimate_yearly_leaders(*read_corpus(spark, data_dir))
 
 
 def sampled_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the overall top 100 from a random tenth of the lines, to try out stop lists."""
+    """Get a quick top 100 from one line in ten, for when stop lists are being tuned.
+
+    Returns ``(rank, word, est_cnt)``.
+    """
     return preview_leaders(*read_corpus(spark, data_dir))

@@ -53,7 +53,10 @@ def _counters() -> Column:
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a fixed-size summary per year, and estimate the watched words' counts from it alone."""
+    """Store a fixed-size summary per year, and estimate the watched words' counts from it alone.
+
+    Returns ``(year, word, est_cnt, year_words)``.
+    """
     sketches = sketch_years(read_table(spark, data_dir, "news_lines"))
     stored = write_table(sketches, output or new_folder(spark, "approx_word_lookup"))
     watched = kept_tokens(read_table(spark, data_dir, "watch_terms"), col="term")

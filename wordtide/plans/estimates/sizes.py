@@ -62,12 +62,18 @@ def estimate_line_lengths(lines: DataFrame) -> DataFrame:
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store one small summary per month, and estimate the number of different words from those."""
+    """Store one small summary per month, and estimate the number of different words from those.
+
+    Returns ``(scope, kept_words, est_distinct)``.
+    """
     summaries = summarize_months(*read_corpus(spark, data_dir))
     output = output or new_folder(spark, "approx_vocabulary_size")
     return estimate_vocabulary(write_table(summaries, output))
 
 
 def approx_line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of words per line, to spot feeds that paste in whole articles."""
+    """Profile line lengths per feed, since a feed of whole articles outweighs the others.
+
+    Returns ``(feed, line_cnt, p50, p90, p99, max_words)``.
+    """
     return estimate_line_lengths(read_table(spark, data_dir, "news_lines"))

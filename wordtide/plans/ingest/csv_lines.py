@@ -34,7 +34,10 @@ def convert_csv_export(
 
 
 def csv_to_dated_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the raw CSV export and turn its good records into dated text lines."""
+    """Convert the CSV export for the counting jobs, and give each record a verdict.
+
+    Returns ``(record_id, status, line)``.
+    """
     output = output or new_folder(spark, "csv_to_dated_lines")
     parsed = convert_csv_export(spark, table_path(data_dir, "csv_records"), output)
     return parsed.select("record_id", "status", "line")

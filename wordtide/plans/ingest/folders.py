@@ -21,12 +21,18 @@ def load_text_folder(spark: SparkSession, source: str, output: str) -> DataFrame
 
 
 def read_text_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load a folder of plain and gzipped text files as a table of lines."""
+    """Unpack the input folder into a line table once, so that later jobs need not open files.
+
+    Returns ``(file_id, line)``.
+    """
     output = output or new_folder(spark, "read_text_folder")
     lines = load_text_folder(spark, table_path(data_dir, "text_files"), output)
     return lines.select("file_id", "line")
 
 
 def load_stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite the stop-list files into one set of entries, with the number of files holding each."""
+    """Unite the stop-list files into one set of entries, with the number of files holding each.
+
+    Returns ``(word, file_cnt)``.
+    """
     return union_stop_words(read_stop_entries(spark, [table_path(data_dir, "stop_files")]))

@@ -26,7 +26,10 @@ def write_token_table(
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each line with its non-letters blanked, both with case kept and lower-cased."""
+    """Reduce each headline to its letters, as written and folded, to see where its words split.
+
+    Returns ``(line_id, cleaned, folded)``.
+    """
     return read_table(spark, data_dir, "news_lines").select(
         "line_id",
         blank_non_letters("line").alias("cleaned"),
@@ -35,6 +38,9 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every word occurrence that survives the stop lists, with its line and year."""
+    """Keep one row per kept word and line, divided by year, for ad hoc SQL on the words.
+
+    Returns ``(line_id, year, word)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return write_token_table(lines, output or new_folder(spark, "token_table"), stop)

@@ -143,6 +143,9 @@ def _held_out_accuracy(guesses: DataFrame) -> dict[str, float | None]:
 
 
 def guess_line_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn each year's vocabulary, and propose a year for lines with a missing or bad date."""
+    """Date every line from its words alone, so that undated lines can still be placed in a year.
+
+    Returns ``(line_id, year, guessed_year, confidence)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return learn_and_guess(lines, output or new_folder(spark, "guess_line_years"), stop)

@@ -152,6 +152,9 @@ def _describe(centres: DataFrame, sizes: dict[int, int]) -> DataFrame:
 
 
 def cluster_headlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort headlines into 20 themes by the words they use."""
+    """Assign each headline to one of 20 themes, by which the archive can be browsed or ranked.
+
+    Returns ``(line_id, cluster_id, sq_distance)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return cluster_lines(lines, output or new_folder(spark, "cluster_headlines"), stop)

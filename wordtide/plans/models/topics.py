@@ -76,5 +76,8 @@ def learn_topics(
 
 
 def topics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn 20 topics, and report each topic's leading words and its share of every year."""
+    """Describe every year as a mixture of 20 learned topics, each named by its strongest words.
+
+    Returns ``(year, topic_id, share, leading_words)``.
+    """
     return learn_topics(*read_corpus(spark, data_dir))

@@ -97,5 +97,8 @@ def rank_neighbours(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each frequent word's ten nearest words, to find terms that could be counted together."""
+    """Find likely synonyms and variants: the ten words used most like each frequent word.
+
+    Returns ``(word, rank, similar_word, similarity)``.
+    """
     return nearest_words(*read_corpus(spark, data_dir))

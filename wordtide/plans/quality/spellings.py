@@ -84,15 +84,24 @@ def rank_without_markup(lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE) -
 
 
 def case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which spellings merge when case is ignored, and which then vanish as stop words."""
+    """List what folding case merges, to catch acronyms that it turns into stop words.
+
+    Returns ``(word, cnt, spelling_cnt, top_spelling, top_cnt, upper_cnt, is_stop)``.
+    """
     return merged_spellings(*read_corpus(spark, data_dir))
 
 
 def fragment_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find words that are mostly pieces of contractions, abbreviations, entities or accents."""
+    """Trace odd report entries such as ``s`` or ``amp`` back to the text they were cut from.
+
+    Returns ``(word, cnt, fragment_cnt, top_source, source_cnt)``.
+    """
     return find_fragments(read_table(spark, data_dir, "news_lines"))
 
 
 def decoded_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the top 100 words after removing HTML entities and byte-string marks."""
+    """Give the top 100 as it would be without scraper markup, beside the counts with it.
+
+    Returns ``(rank, word, cnt, raw_cnt)``.
+    """
     return rank_without_markup(*read_corpus(spark, data_dir))

@@ -116,22 +116,34 @@ def evenly_spread_words(lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE) -
 
 
 def kept_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the words that a run counts, with case handling and stop lists on and off."""
+    """Compare how much is counted under each of the four settings of the case and stop switches.
+
+    Returns ``(case_sensitive, skip_stop_words, input_words, distinct_words)``.
+    """
     return total_per_mode(*read_corpus(spark, data_dir))
 
 
 def stop_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each stop-list entry removes, and which are malformed, unused or shared."""
+    """Grade every stop-list entry by its effect, so that dead and duplicate ones can be pruned.
+
+    Returns ``(list_name, word, copies, hits, status)``.
+    """
     lines = read_table(spark, data_dir, "news_lines")
     return audit_stop_lists(lines, read_table(spark, data_dir, "stop_words"))
 
 
 def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each stop list hides: the overall top 100 as it would be without that list."""
+    """Show what each stop list hides: the overall top 100 as it would be without that list.
+
+    Returns ``(list_name, rank, word, cnt, usual_rank)``.
+    """
     lines = read_table(spark, data_dir, "news_lines")
     return rank_without_each_list(lines, read_table(spark, data_dir, "stop_words"))
 
 
 def suggest_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose 100 more stop words: those that are both frequent and spread evenly over feeds."""
+    """Name 100 candidates for the stop lists: common words that every feed uses alike.
+
+    Returns ``(rank, word, cnt, feed_cnt, even_cnt)``.
+    """
     return evenly_spread_words(*read_corpus(spark, data_dir))

@@ -58,6 +58,9 @@ def audit_years(
 
 
 def validate_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check every line's year, and show which lines would make a strict yearly run fail."""
+    """Find the lines that a yearly run would set aside or fail on, before it is started.
+
+    Returns ``(line_id, year, status, kept_words, fails_strict)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return audit_years(lines, output or new_folder(spark, "validate_years"), stop)

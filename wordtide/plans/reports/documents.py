@@ -35,5 +35,8 @@ def rank_documents(
 
 
 def document_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 100 most frequent words of each language's documents, with no stop list."""
+    """Rank the 100 most frequent words of each language's documents, with no stop list.
+
+    Returns ``(lang, rank, word, cnt, doc_cnt)``.
+    """
     return rank_documents(read_table(spark, data_dir, "documents"), text="text", group="lang")

@@ -68,7 +68,10 @@ def run_group_reports(
 
 
 def folder_top_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report the top 100 of a folder of plain and gzipped files, under its own stop-list files."""
+    """Report the top 100 of a folder of plain and gzipped files, under its own stop-list files.
+
+    Returns ``(rank, word, cnt, report_line)``.
+    """
     run = run_overall_report(
         spark,
         source=table_path(data_dir, "text_files"),
@@ -82,7 +85,10 @@ def folder_top_words(spark: SparkSession, data_dir: str, output: str | None = No
 def folder_yearly_top_words(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report each year's top 100 from a folder of dated files, under its own stop-list files."""
+    """Report each year's top 100 from a folder of dated files, under its own stop-list files.
+
+    Returns ``(year, rank, word, cnt)``.
+    """
     run = run_yearly_reports(
         spark,
         source=table_path(data_dir, "text_files"),
@@ -96,7 +102,10 @@ def folder_yearly_top_words(
 def csv_yearly_top_words(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report each year's top 100 straight from the raw CSV export, quarantining bad records."""
+    """Report each year's top 100 straight from the raw CSV export, quarantining bad records.
+
+    Returns ``(year, rank, word, cnt)``.
+    """
     run = run_yearly_reports(
         spark,
         source=table_path(data_dir, "csv_records"),

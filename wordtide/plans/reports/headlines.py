@@ -16,7 +16,10 @@ from wordtide.sources.tables import read_corpus, read_table
 
 
 def top_words_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report the 100 most frequent words, ignoring case, punctuation and stop words."""
+    """Publish the archive's main report: its top 100 lower-cased words after the stop lists.
+
+    Returns ``(rank, word, cnt, report_line)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     output = output or new_folder(spark, "top_words_report")
     run = publish_overall_report(lines, output, stop, case_sensitive=False)
@@ -24,7 +27,10 @@ def top_words_report(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def top_words_default(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report the 100 most frequent words with no options: case matters, and no word is dropped."""
+    """Report the 100 most frequent words with no options: case matters, and no word is dropped.
+
+    Returns ``(rank, word, cnt, report_line)``.
+    """
     lines = read_table(spark, data_dir, "news_lines")
     run = publish_overall_report(lines, output or new_folder(spark, "top_words_default"))
     return run.ranking.select("rank", "word", "cnt", report_line().alias("report_line"))
@@ -33,7 +39,10 @@ def top_words_default(spark: SparkSession, data_dir: str, output: str | None = N
 def yearly_top_words_reports(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report each year's 100 most frequent words, ignoring case, punctuation and stop words."""
+    """Publish what each year's news was about: its top 100 lower-cased words after the stop lists.
+
+    Returns ``(year, rank, word, cnt, report_line)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     output = output or new_folder(spark, "yearly_top_words_reports")
     run = publish_yearly_reports(lines, output, stop, case_sensitive=False)
@@ -43,14 +52,20 @@ def yearly_top_words_reports(
 def yearly_top_words_cased(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report each year's top 100 with case kept, so names and acronyms stay apart from words."""
+    """Report each year's top 100 with case kept, so names and acronyms stay apart from words.
+
+    Returns ``(year, rank, word, cnt)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     run = publish_yearly_reports(lines, output or new_folder(spark, "yearly_top_words_cased"), stop)
     return run.ranking.select("year", "rank", "word", "cnt")
 
 
 def top_words_by_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report each feed's top 100, with every word's share of all the feed's kept words."""
+    """Report each feed's top 100, with every word's share of all the feed's kept words.
+
+    Returns ``(feed, rank, word, cnt, share)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     output = output or new_folder(spark, "top_words_by_feed")
     run = publish_group_reports(lines, output, "feed", stop=stop, case_sensitive=False)

@@ -67,6 +67,9 @@ def _complete_counts(spark: SparkSession, output: str) -> str | None:
 
 
 def resumable_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count once into a saved table, and write the overall and yearly reports from that table."""
+    """Publish the overall and yearly reports in steps, so that a stop never costs a second count.
+
+    Returns ``(scope, rank, word, cnt, scope_words)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return publish_resumable_reports(lines, output or new_folder(spark, "resumable_reports"), stop)

@@ -52,5 +52,8 @@ def find_examples(
 
 
 def top_word_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each word of the yearly reports in three recent headlines that use it."""
+    """Quote the three latest uses of each word in the yearly reports, to show what it meant.
+
+    Returns ``(year, word, example_no, line_id, left_text, right_text)``.
+    """
     return find_examples(*read_corpus(spark, data_dir))

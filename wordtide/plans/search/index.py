@@ -36,6 +36,9 @@ def lines_holding(index: DataFrame, word: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and store the index that leads from any counted word to the headlines that hold it."""
+    """Store each kept word's line ids in blocks, so that finding its headlines needs no scan.
+
+    Returns ``(word, block_no, line_ids, cnt)``.
+    """
     index = build_index(*read_corpus(spark, data_dir))
     return write_index(index, output or new_folder(spark, "inverted_index"))

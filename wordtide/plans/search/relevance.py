@@ -75,11 +75,17 @@ def search(lines: DataFrame, stop: WordSet, terms: DataFrame, k: int = 10) -> Da
 
 
 def headline_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every headline with its three most telling words: frequent in it and rare elsewhere."""
+    """Pick three tags per headline by TF-IDF.
+
+    Returns ``(line_id, rank, word, cnt, score)``.
+    """
     return rank_keywords(*read_corpus(spark, data_dir))
 
 
 def search_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten most relevant headlines for every watched term."""
+    """Answer every watched term as a search, with its ten best lines by BM25.
+
+    Returns ``(term_id, rank, line_id, score)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     return search(lines, stop, read_table(spark, data_dir, "watch_terms"))

@@ -112,20 +112,32 @@ def _by_word(daily: DataFrame) -> DataFrame:
 
 
 def calendar_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten leading words of every day, week, month and quarter."""
+    """Give the top ten of each calendar period, from single days up to quarters, for digests.
+
+    Returns ``(grain, period_start, rank, word, cnt)``.
+    """
     return rank_periods(daily_counts(*read_corpus(spark, data_dir)))
 
 
 def rolling_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten leading words of the seven days up to each news day, beside the week before."""
+    """Rank the ten leading words of the seven days up to each news day, beside the week before.
+
+    Returns ``(day, rank, word, cnt, prev_cnt)``.
+    """
     return rank_rolling(daily_counts(*read_corpus(spark, data_dir)))
 
 
 def daily_word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect breaking stories: days when a word is used far more than in the four weeks before."""
+    """Flag news as it breaks: a word whose share of a day is five times that of the last 28 days.
+
+    Returns ``(day, word, cnt, base_cnt, lift)``.
+    """
     return find_bursts(daily_counts(*read_corpus(spark, data_dir)))
 
 
 def word_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell when each word was first and last in the news, its peak day and its longest run."""
+    """Tell lasting words from passing ones by their span, their busiest day and longest streak.
+
+    Returns ``(word, cnt, first_day, last_day, day_cnt, peak_day, peak_cnt, longest_run)``.
+    """
     return summarize_lifespans(daily_counts(*read_corpus(spark, data_dir)))

@@ -88,16 +88,25 @@ def track_vocabulary(monthly: DataFrame) -> DataFrame:
 
 
 def watch_term_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each watched word or phrase month by month, with no gaps."""
+    """Give readers a gapless monthly series of the matches of each term that they follow.
+
+    Returns ``(term_id, month, cnt, per_million)``.
+    """
     lines = read_table(spark, data_dir, "news_lines")
     return chart_terms(lines, read_table(spark, data_dir, "watch_terms"))
 
 
 def word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which frequent words rise or fade, and what rate to expect next month."""
+    """Show which frequent words rise or fade, and what rate to expect next month.
+
+    Returns ``(word, cnt, mean_rate, slope, next_rate)``.
+    """
     return fit_trends(monthly_counts(*read_corpus(spark, data_dir)))
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track month by month how many words are new and how large the count table has grown."""
+    """Count each month's first-time words, to plan for the growth of the count table.
+
+    Returns ``(month, kept_words, distinct_words, new_words, words_so_far, vocabulary_so_far)``.
+    """
     return track_vocabulary(monthly_counts(*read_corpus(spark, data_dir)))

@@ -152,22 +152,34 @@ def _with_chart_rank(counts: DataFrame, k: int) -> DataFrame:
 
 
 def top_words_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the overall report with the yearly ones, word by word."""
+    """Reconcile the overall report with the yearly ones, word by word.
+
+    Returns ``(rank, word, cnt, cnt_2008, ..., cnt_2016, cnt_no_year, years_in_top)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     tokens = kept_tokens(extract_year(lines, NEWS_YEARS), stop)
     return spread_over_years(count_words(tokens, ["year"]))
 
 
 def yearly_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which words entered, left, rose or fell in the top 100 from each year to the next."""
+    """Compare each year's top 100 with the one before, as a chart with movers and newcomers.
+
+    Returns ``(year, word, rank, prev_rank, cnt, prev_cnt, movement)``.
+    """
     return chart_movements(yearly_counts(*read_corpus(spark, data_dir)))
 
 
 def distinctive_words_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 100 words that most set each year apart from the other years."""
+    """Give each year its 100 signature words, which a plain top 100 buries under the usual ones.
+
+    Returns ``(year, rank, word, cnt, other_cnt, score)``.
+    """
     return rank_distinctive(yearly_counts(*read_corpus(spark, data_dir)))
 
 
 def year_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how alike any two years are, in their whole vocabulary and in their top 100."""
+    """Score the overlap of every two years, to see how fast the language of the news drifts.
+
+    Returns ``(year_a, year_b, shared_words, jaccard, cosine, shared_top)``.
+    """
     return compare_years(yearly_counts(*read_corpus(spark, data_dir)))

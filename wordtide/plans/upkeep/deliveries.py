@@ -40,7 +40,10 @@ def add_delivery(table: YearlyCounts, lines: DataFrame, stop: WordSet, delivery:
 
 
 def upsert_count_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Start a stored yearly count table from the saved counts, and upsert the headlines into it."""
+    """Start a stored yearly count table from the saved counts, and upsert the headlines into it.
+
+    Returns ``(year, word, old_cnt, added_cnt, cnt)``.
+    """
     table = YearlyCounts(spark, output or new_folder(spark, "upsert_count_table"))
     table.replace(starting_counts(read_table(spark, data_dir, "saved_counts")), "saved_counts")
     return add_delivery(table, *read_corpus(spark, data_dir), delivery="news_lines")

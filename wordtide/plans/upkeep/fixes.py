@@ -92,7 +92,10 @@ class CorrectedCounts:
 
 
 def apply_line_fixes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Correct the stored yearly counts for fixed and withdrawn headlines, and list the changes."""
+    """Carry the editors' fixes into the stored yearly counts, and return the counts that moved.
+
+    Returns ``(year, word, old_cnt, new_cnt)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     counts = CorrectedCounts(lines, stop, output or new_folder(spark, "apply_line_fixes"))
     return counts.apply(read_table(spark, data_dir, "line_fixes"), delivery="line_fixes")

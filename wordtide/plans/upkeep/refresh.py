@@ -76,7 +76,10 @@ def _just_after_last_arrival(lines: DataFrame) -> datetime | None:
 def refresh_changed_years(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report on the arrivals before 2016, then rewrite only the years that later arrivals touch."""
+    """Report on the arrivals before 2016, then rewrite only the years that later arrivals touch.
+
+    Returns ``(year, rank, word, cnt, old_rank)``.
+    """
     lines, stop = read_corpus(spark, data_dir)
     output = output or new_folder(spark, "refresh_changed_years")
     refresh_reports(lines, output, stop, before=LAST_FULL_RUN)

@@ -38,14 +38,20 @@ def merge_shards(saved: DataFrame, output: str) -> DataFrame:
 
 
 def rank_saved_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each earlier run's reports from its saved counts, without reading any text."""
+    """Rebuild the reports of earlier runs whose text is gone, from the counts that they left.
+
+    Returns ``(shard_id, scope, rank, word, cnt, report_line)``.
+    """
     saved = read_table(spark, data_dir, "saved_counts")
     run = publish_shard_reports(saved, output or new_folder(spark, "rank_saved_counts"))
     return run.ranking.drop("total").withColumn("report_line", report_line())
 
 
 def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the count tables of separate runs into one overall and one yearly count table."""
+    """Add up what all earlier runs counted, overall and per year, into one 64-bit table.
+
+    Returns ``(scope, word, cnt, shard_cnt)``.
+    """
     saved = read_table(spark, data_dir, "saved_counts")
     return merge_shards(saved, output or new_folder(spark, "merge_saved_counts"))
 
@@ -53,7 +59,10 @@ def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None =
 def export_sequence_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Save the yearly count table as SequenceFiles for MapReduce jobs, and load it back."""
+    """Save the yearly count table as SequenceFiles for MapReduce jobs, and load it back.
+
+    Returns ``(count_key, year, word, cnt)``.
+    """
     output = output or new_folder(spark, "export_sequence_counts")
     with publishing(spark, output) as draft:
         write_sequence_counts(yearly_counts(*read_corpus(spark, data_dir)), draft)

@@ -60,5 +60,8 @@ def _patterns(counts: DataFrame) -> DataFrame:
 
 
 def merge_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit likely typing errors to their source word, following errors of errors."""
+    """Fold rare near-spellings into the frequent word behind them, to recover its full count.
+
+    Returns ``(word, cnt, parent_word, root_word, hops, merged_cnt)``.
+    """
     return merge_into_roots(overall_counts(*read_corpus(spark, data_dir)))

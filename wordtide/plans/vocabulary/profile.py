@@ -71,5 +71,9 @@ def _zipf_slopes(tiers: DataFrame) -> DataFrame:
 
 
 def vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each year's vocabulary: its size, its long tail, and what the top 100 covers."""
+    """Summarize how each year's counts are spread, to tell how much a top 100 leaves out.
+
+    Returns ``(year, kept_words, distinct_words, once_words, top_share, half_words, entropy,
+    zipf_slope)``.
+    """
     return profile_years(yearly_counts(*read_corpus(spark, data_dir)))

@@ -43,7 +43,10 @@ def rank_by_reach(lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE) -> Data
 
 
 def rank_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank the whole vocabulary, and store it in files that follow each other in rank order."""
+    """Rank the whole vocabulary, and store it in files that follow each other in rank order.
+
+    Returns ``(rank, word, cnt, coverage)``.
+    """
     ranked = rank_with_coverage(overall_counts(*read_corpus(spark, data_dir)))
     output = output or new_folder(spark, "rank_vocabulary")
     return write_table(ranked.sortWithinPartitions("rank"), output).orderBy("rank")
@@ -52,12 +55,18 @@ def rank_vocabulary(spark: SparkSession, data_dir: str, output: str | None = Non
 def rank_vocabulary_by_year(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rank and store each year's whole vocabulary, so that any top-k is a filter on ``rank``."""
+    """Rank and store each year's whole vocabulary, so that any top-k is a filter on ``rank``.
+
+    Returns ``(year, rank, word, cnt)``.
+    """
     ranked = rank_words(yearly_counts(*read_corpus(spark, data_dir)), ["year"])
     output = output or new_folder(spark, "rank_vocabulary_by_year")
     return write_table(ranked.sortWithinPartitions("year", "rank"), output, partition_by=["year"])
 
 
 def top_words_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank words by how many headlines use them, so that repetition in a line cannot lift one."""
+    """Give the top 100 by number of lines, which pasted articles and repeats cannot distort.
+
+    Returns ``(rank, word, line_cnt, feed_cnt, day_cnt)``.
+    """
     return rank_by_reach(*read_corpus(spark, data_dir))

@@ -76,7 +76,10 @@ class LiveYearlyReports(StreamJob):
 def stream_running_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the headlines into the full count table, upserting what each batch changes."""
+    """Stream the headlines into the full count table, upserting what each batch changes.
+
+    Returns ``(word, cnt, last_arrived_at)``.
+    """
     output = output or new_folder(spark, "stream_running_counts")
     job = RunningCounts(spark, output, read_stop_list(spark, data_dir))
     return backfill(job, data_dir, "news_lines")
@@ -85,7 +88,10 @@ def stream_running_counts(
 def stream_yearly_reports(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the headlines into the yearly reports, replacing those that each batch touches."""
+    """Stream the headlines into the yearly reports, replacing those that each batch touches.
+
+    Returns ``(year, rank, word, cnt)``.
+    """
     output = output or new_folder(spark, "stream_yearly_reports")
     job = LiveYearlyReports(spark, output, read_stop_list(spark, data_dir))
     return backfill(job, data_dir, "news_lines")

@@ -57,7 +57,7 @@ class EmergingWords(StreamJob):
         return top_k(sightings, self.lines, ["word"], ["arrived_at", "line_id"]).drop("rank")
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        """Store the batch's lines that are among a word's earliest, and judge those words anew."""
+        """Store the batch's lines that are among a word's earliest, and update their alerts."""
         word = F.explode(F.array_distinct(folded_words("line"))).alias("word")
         arrived = self.stop.drop_from(distinct_lines(batch).select(word, "arrived_at", "line_id"))
         merged = (
@@ -83,7 +83,10 @@ class EmergingWords(StreamJob):
 def stream_emerging_words(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the headlines into one alert per new word that reaches five lines within a week."""
+    """Stream the headlines into one alert per new word that reaches five lines within a week.
+
+    Returns ``(word, first_at, alert_at)``.
+    """
     output = output or new_folder(spark, "stream_emerging_words")
     job = EmergingWords(spark, output, read_stop_list(spark, data_dir))
     return backfill(job, data_dir, "news_lines")

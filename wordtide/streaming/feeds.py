@@ -63,7 +63,10 @@ class FeedMeter(StreamJob):
 def stream_feed_totals_once(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the headlines into each feed's daily lines and words, ignoring second deliveries."""
+    """Stream the headlines into each feed's daily lines and words, ignoring second deliveries.
+
+    Returns ``(feed, arrival_day, line_cnt, kept_words)``.
+    """
     output = output or new_folder(spark, "stream_feed_totals_once")
     job = FeedMeter(spark, output, read_stop_list(spark, data_dir))
     return backfill(job, data_dir, "news_lines")

@@ -28,7 +28,10 @@ class LiveCorrections(StreamJob):
 
 
 def stream_line_fixes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream corrections and withdrawals into the stored yearly counts, and return those counts."""
+    """Stream corrections and withdrawals into the stored yearly counts, and return those counts.
+
+    Returns ``(year, word, cnt)``.
+    """
     output = output or new_folder(spark, "stream_line_fixes")
     job = LiveCorrections(spark, output, *read_corpus(spark, data_dir))
     return backfill(job, data_dir, "line_fixes")

@@ -49,6 +49,9 @@ class FolderIngest(StreamJob):
 def stream_folder_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the input folder's files into a line table, and account for every file's lines."""
+    """Stream the input folder's files into a line table, and account for every file's lines.
+
+    Returns ``(file_id, scope, line_cnt)``.
+    """
     job = FolderIngest(spark, output or new_folder(spark, "stream_folder_ingest"))
     return backfill(job, data_dir, "text_files")

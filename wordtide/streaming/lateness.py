@@ -85,7 +85,10 @@ class ClosingDays(StreamJob):
 
 
 def stream_late_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the headlines into closed daily counts, and show what late arrivals would change."""
+    """Stream the headlines into closed daily counts, and show what late arrivals would change.
+
+    Returns ``(day, on_time_lines, late_lines, on_time_words, late_words, on_time_top, final_top)``.
+    """
     output = output or new_folder(spark, "stream_late_counts")
     job = ClosingDays(spark, output, read_stop_list(spark, data_dir))
     return backfill(job, data_dir, "news_lines")

@@ -79,7 +79,10 @@ class SlidingLeaders(StreamJob):
 def stream_sliding_top_words(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the headlines into the ten leading words of the last 24 hours, every six hours."""
+    """Stream the headlines into a six-hourly top ten of the 24 hours of arrivals before it.
+
+    Returns ``(window_start, rank, word, cnt)``.
+    """
     output = output or new_folder(spark, "stream_sliding_top_words")
     job = SlidingLeaders(spark, output, read_stop_list(spark, data_dir))
     return backfill(job, data_dir, "news_lines")

@@ -66,7 +66,10 @@ class CoverageWaves(StreamJob):
 def stream_watch_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the headlines into waves of coverage for each watched term."""
+    """Stream the headlines into waves of coverage for each watched term.
+
+    Returns ``(term_id, first_at, last_at, line_cnt)``.
+    """
     output = output or new_folder(spark, "stream_watch_sessions")
     job = CoverageWaves(spark, output, read_table(spark, data_dir, "watch_terms"))
     return backfill(job, data_dir, "news_lines")
