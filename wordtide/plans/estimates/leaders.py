@@ -2,53 +2,51 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.counts import overall_counts
+from wordtide.operators.counts import overall_counts, sum_counts, total_counts
 from wordtide.operators.ranking import REPORT_SIZE, top_k
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import lines_with_year
+from wordtide.plans.estimates.shards import with_shard
 from wordtide.session import checkpoint
 from wordtide.sources.tables import read_corpus
 
-# A frequent-items sketch of this size is off by less than one in 35,000 of the words it saw.
+# A frequent-items sketch of this size is off by less than one in 35,000 of the words that it saw,
+# and a word that it does not name has less than twice that count.
 TRACKED_WORDS = 50_000
 
 
 def estimate_yearly_leaders(
     lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE, tracked: int = TRACKED_WORDS
 ) -> DataFrame:
-    """``(year, rank, word, est_cnt, kept_words)`` from one frequent-items sketch per year.
+    """``(year, rank, word, est_cnt, kept_words)`` from frequent-items sketches of each year.
 
     Tasks hold and shuffle only their sketches, whatever the size of the vocabulary. A sketch
     names just the words that stand out from its error. Where fewer than ``k`` do, all the rest are
     equally rare within that error, and the list is filled up with the first of them.
     """
     tokens = kept_tokens(lines_with_year(lines), stop).select("year", "word")
-    summaries = checkpoint(
-        tokens.groupBy("year").agg(
-            F.count("*").alias("kept_words"),
-            F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("leaders"),
-        )
-    )
-    estimates = [summaries.select("year", F.inline("leaders").alias("word", "cnt"))]
-
-    named = F.aggregate("leaders", F.lit(0).cast("long"), lambda total, item: total + item["count"])
-    too_flat = (F.array_size("leaders") < k) & (named != F.col("kept_words"))
-    for (year,) in summaries.where(too_flat).select("year").collect():
-        fillers = tokens.where(F.col("year") == year).distinct().orderBy("word").limit(k)
-        estimates.append(fillers.withColumn("cnt", F.lit(1)))
-
-    counts = reduce(DataFrame.unionByName, estimates).groupBy("year", "word").max("cnt")
-    return (
-        top_k(counts.toDF("year", "word", "cnt"), k, ["year"])
-        .withColumnRenamed("cnt", "est_cnt")
-        .join(summaries.select("year", "kept_words"), "year")
+    leaders = F.call_function("approx_top_k", "word", F.lit(tracked), F.lit(tracked))
+    shards = checkpoint(
+        with_shard(tokens)
+        .groupBy("year", "shard")
+        .agg(F.count("*").alias("cnt"), leaders.alias("leaders"))
     )
+    totals = total_counts(shards, ["year"], "kept_words")
+    named = sum_counts(shards.select("year", F.inline("leaders").alias("word", "cnt")), ["year"])
+    ranked = checkpoint(top_k(named, k, ["year"]).join(totals, "year"))
+
+    too_flat = (F.count("*") < k) & (F.sum("cnt") != F.first("kept_words"))
+    complete = ranked.groupBy("year").agg(too_flat.alias("too_flat")).where("NOT too_flat")
+    flat_years = [year for year, _ in totals.join(complete, "year", "left_anti").collect()]
+    if flat_years:
+        fillers = tokens.where(F.col("year").isin(flat_years)).withColumn("cnt", F.lit(1))
+        filled = ranked.select(*fillers.columns).union(fillers).groupBy("year", "word")
+        ranked = top_k(filled.agg(F.max("cnt").alias("cnt")), k, ["year"]).join(totals, "year")
+    return ranked.withColumnRenamed("cnt", "est_cnt")
 
 
 def sample_lines(lines: DataFrame, one_in: int, seed: int = 0) -> DataFrame:

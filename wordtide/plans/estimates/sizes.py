@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import folded_words, group_label, length_or_zero
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import lines_with_month
+from wordtide.plans.estimates.shards import with_shard
 from wordtide.session import new_folder
 from wordtide.sinks.tables import write_table
 from wordtide.sources.saved_counts import OVERALL_SCOPE
@@ -17,20 +18,17 @@ from wordtide.sources.tables import read_corpus, read_table
 # 2^15 HyperLogLog registers take 32 kB and have a standard error of 0.6%.
 REGISTER_BITS = 15
 
-PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A percentile is off by at most one in this many of a feed's lines.
-PERCENTILE_ACCURACY = 2_000
+PERCENTILES = (50, 90, 99)
 
 
 def summarize_months(lines: DataFrame, stop: WordSet) -> DataFrame:
     """``(month, kept_words, sketch)``, with a HyperLogLog sketch of the month's kept words."""
     return (
-        kept_tokens(lines_with_month(lines), stop)
+        with_shard(kept_tokens(lines_with_month(lines), stop))
+        .groupBy("month", "shard")
+        .agg(F.count("*").alias("cnt"), F.hll_sketch_agg("word", REGISTER_BITS).alias("sketch"))
         .groupBy("month")
-        .agg(
-            F.count("*").alias("kept_words"),
-            F.hll_sketch_agg("word", REGISTER_BITS).alias("sketch"),
-        )
+        .agg(F.sum("cnt").alias("kept_words"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -47,15 +45,25 @@ def estimate_vocabulary(summaries: DataFrame) -> DataFrame:
     )
 
 
-def estimate_line_lengths(lines: DataFrame) -> DataFrame:
-    """Each feed's lines, estimated percentiles of words per line, and its exact longest line."""
-    length = length_or_zero(folded_words("line"))
-    lengths = lines.select(group_label("feed"), length.alias("length"))
-    found = F.percentile_approx("length", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return lengths.groupBy("feed").agg(
-        F.count("*").alias("line_cnt"),
-        *(found[place].alias(name) for place, name in enumerate(PERCENTILES)),
-        F.max("length").alias("max_words"),
+def profile_line_lengths(lines: DataFrame) -> DataFrame:
+    """Each feed's lines, percentiles of words per line, and longest line.
+
+    Lengths are whole numbers with few different values. Their histogram is therefore a smaller
+    summary than a quantile sketch, is merged by all tasks together, and has no error.
+    """
+    length = length_or_zero(folded_words("line")).alias("length")
+    histogram = lines.groupBy(group_label("feed"), length).agg(F.count("*").alias("lines"))
+    feed = Window.partitionBy("feed")
+    percent = 100 * F.sum("lines").over(feed.orderBy("length")) / F.sum("lines").over(feed)
+    reached = {p: F.when(F.col("percent") >= p, F.col("length")) for p in PERCENTILES}
+    return (
+        histogram.withColumn("percent", percent)
+        .groupBy("feed")
+        .agg(
+            F.sum("lines").alias("line_cnt"),
+            *(F.min(lengths).alias(f"p{p}") for p, lengths in reached.items()),
+            F.max("length").alias("max_words"),
+        )
     )
 
 
@@ -76,4 +84,4 @@ def approx_line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(feed, line_cnt, p50, p90, p99, max_words)``.
     """
-    return estimate_line_lengths(read_table(spark, data_dir, "news_lines"))
+    return profile_line_lengths(read_table(spark, data_dir, "news_lines"))

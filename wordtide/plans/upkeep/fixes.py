@@ -64,16 +64,20 @@ class CorrectedCounts:
         )
 
     def _fixed_lines(self, fixes: DataFrame, delivery: str) -> DataFrame:
-        """Each known line that ``fixes`` name: its text, copies, new fix and previous fix."""
+        """Each known line that ``fixes`` name: its text, copies, new fix and previous fix.
+
+        Copies are merged before any shuffle. If the fixed ids can be broadcast, Spark also filters
+        by them first, and the other lines are not shuffled at all.
+        """
         text = F.when(~F.col("withdrawn"), F.col("line")).alias("line")
         latest = fixes.groupBy("line_id").agg(
             F.max(F.struct("fixed_at", "fix_id", text)).alias("fix")
         )
         previous = self.in_force.read_before(delivery).withColumnRenamed("fix", "previous")
         return (
-            self.lines.join(broadcast_if_small(fixes.select("line_id")), "line_id", "left_semi")
-            .groupBy("line_id")
+            self.lines.groupBy("line_id")
             .agg(F.first("line").alias("original"), F.count("*").alias("copies"))
+            .join(broadcast_if_small(fixes.select("line_id")), "line_id", "left_semi")
             .join(latest, "line_id")
             .join(previous, "line_id", "left")
         )

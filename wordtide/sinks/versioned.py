@@ -106,11 +106,10 @@ class VersionedTable:
 
     def _rows(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of ``versions``, each with its version's number in column ``version``."""
-        folders = [f"{self.path}/{version.folder_name}" for version in versions]
-        rows = self._read_files(folders) if folders else None
-        if rows is None or not rows.inputFiles():
+        if not versions:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*columns, F.col("id").alias("version")).limit(0)
+        rows = self._read_files([f"{self.path}/{version.folder_name}" for version in versions])
         return rows.withColumn("version", F.substring_index("version", "-", 1).cast("long"))
 
     def _state(self, versions: Sequence[Version]) -> DataFrame:

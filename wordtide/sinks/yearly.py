@@ -55,10 +55,15 @@ class YearlyReports(VersionedTable):
         write_reports(rows, folder, by=["year"])
 
     def _read_files(self, folders: list[str]) -> DataFrame:
-        schema = "value STRING, version STRING, year STRING"
-        lines = self.spark.read.load(folders, "text", schema, basePath=self.path)
-        ranked = parse_report_lines(lines, by=["version", "year"])
-        return ranked.withColumn("year", F.col("year").cast("int"))
+        # Partition discovery would fail on versions that touched no year, and so hold no file.
+        lines = self.spark.read.text(folders, recursiveFileLookup=True)
+        path, layout = F.col("_metadata.file_path"), "/version=([^/]+)/year=([0-9]+)/[^/]+$"
+        located = lines.select(
+            "value",
+            F.regexp_extract(path, layout, 1).alias("version"),
+            F.regexp_extract(path, layout, 2).cast("int").alias("year"),
+        )
+        return parse_report_lines(located, by=["version", "year"])
 
 
 def _newest_report_per_year(rows: DataFrame) -> DataFrame:
