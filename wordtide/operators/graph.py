@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.joins import Lookup, broadcast_if_small
@@ -61,19 +61,22 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
     next, so a step looks at two rings rather than at all words seen so far.
     """
     edges = checkpoint(both_directions(links.select("word", "partner")))
-    start = seeds.select(group, "word", F.lit(0).alias("hops"), F.col("word").alias("seed_word"))
-    rings = [checkpoint(start)]
+    # Seeds travel as numbers, because Spark has to sort to find the least of strings.
+    seed_no = F.row_number().over(Window.partitionBy(group).orderBy("word"))
+    rings = [checkpoint(seeds.select(group, "word", F.lit(0).alias("hops"), seed_no.alias("seed")))]
     while not rings[-1].isEmpty():
         onward = edges.join(broadcast_if_small(rings[-1]), "word").select(
-            group, "partner", F.col("hops") + 1, "seed_word"
+            group, "partner", F.col("hops") + 1, "seed"
         )
         nearest = (
             reduce(DataFrame.union, [*rings[-2:], onward])
             .groupBy(group, "word")
-            .agg(F.min("hops").alias("hops"), F.min("seed_word").alias("seed_word"))
+            .agg(F.min("hops").alias("hops"), F.min("seed").alias("seed"))
         )
         rings.append(checkpoint(nearest.where(F.col("hops") == len(rings))))
-    return reduce(DataFrame.union, rings)
+    seed_words = rings[0].select(group, "seed", F.col("word").alias("seed_word"))
+    reached = reduce(DataFrame.union, rings).join(seed_words, [group, "seed"])
+    return reached.select(group, "word", "hops", "seed_word")
 
 
 def follow_parents(children: DataFrame) -> DataFrame:
