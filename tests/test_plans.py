@@ -87,6 +87,13 @@ def test_results_are_the_same_when_tables_outgrow_a_broadcast(
     assert_matches_definition(QUERIES[name](spark, odd_dir), QUERIES[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", ["story_word_groups", "collocations", "yearly_top_words_reports"])
+def test_results_are_the_same_without_adaptive_execution_or_ansi_mode(spark, odd_dir, name):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}
+    with session_settings(spark, settings):
+        assert_matches_definition(QUERIES[name](spark, odd_dir), QUERIES[name], odd_dir)
+
+
 def test_a_checkpoint_is_read_from_files_and_not_from_executors(spark):
     saved = checkpoint(spark.range(10).withColumn("draw", F.rand()))
     assert "ReliableCheckpointRDD" in saved.rdd.toDebugString().decode()

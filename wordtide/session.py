@@ -72,7 +72,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # With columns of its own, the copy can be joined to the rows that it was computed from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
