@@ -11,7 +11,7 @@ from tests.support import lines_frame, plain_corpus, rows, summary
 from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.plans.models import vectors
 from wordtide.plans.models.dating import date_new_lines, guess_line_years, learn_and_guess
-from wordtide.plans.models.themes import assign_new_lines, cluster_headlines
+from wordtide.plans.models.themes import assign_new_lines, cluster_headlines, cluster_lines
 from wordtide.plans.models.topics import learn_topics, topics_by_year
 from wordtide.sources.tables import read_corpus
 
@@ -89,7 +89,7 @@ def test_clusters_are_a_settled_k_means_solution(spark, request, folder, output)
     line_ids, clusters, distances = map(np.array, zip(*found))
     assert list(line_ids) == [row["line_id"] for row, kept in zip(corpus, has_words) if kept]
     used, own = np.unique(clusters, return_inverse=True)
-    assert set(used) <= set(range(20))
+    assert list(used) == list(range(20))
     to_centres = np.array([((points - points[clusters == c].mean(0)) ** 2).sum(1) for c in used]).T
     np.testing.assert_allclose(distances, to_centres[np.arange(len(own)), own], atol=1e-9)
     assert np.mean(distances <= to_centres.min(axis=1) + 1e-9) >= 0.98
@@ -103,6 +103,12 @@ def test_clusters_are_a_settled_k_means_solution(spark, request, folder, output)
     np.testing.assert_allclose([row[2] for row in assigned], to_centres.min(axis=1), atol=1e-9)
 
 
+def test_a_fixed_phrase_takes_up_one_cluster_and_leaves_none_empty(spark, output):
+    lines = lines_frame(spark, 20 * ["prime minister"] + 10 * ["storm"] + 5 * ["market"])
+    found = cluster_lines(lines, output, NO_STOP_WORDS, clusters=3)
+    assert sorted(size for _, size in rows(found.groupBy("cluster_id").count())) == [5, 10, 20]
+
+
 def test_topics_recover_the_planted_themes(planted):
     topics = learn_topics(planted, NO_STOP_WORDS, topics=6).toPandas()
     assert topics.groupby("year")["share"].sum().tolist() == pytest.approx([1] * len(THEMES))

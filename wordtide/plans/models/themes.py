@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.numbers import sum_where
+from wordtide.functions.numbers import or_zero, sum_where
 from wordtide.operators.joins import Lookup
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tokens import postings, word_bags
@@ -75,17 +75,27 @@ def _length() -> Column:
 
 
 def _seed(held: DataFrame, clusters: int, min_lines: int) -> DataFrame:
-    """``(line_id, length, cluster_id)``: a cluster for each commonest word, and one for the rest.
+    """``(line_id, length, cluster_id)``: a cluster for each seed word, and one for the other lines.
 
     Short texts gather around single words, so this start needs a step or two where a random one
-    needs many. A line with several of these words goes to the rarest, which is the most specific.
+    needs many. Seeds are the words that are most often a line's commonest, which passes over the
+    second word of a fixed phrase. A line with several goes to the weakest, as the most specific.
     """
     reach = held.groupBy("word").agg(F.count("*").alias("df"))
     common = Lookup.of(reach.where(F.col("df") >= min_lines), ["word"], "df")
-    seeds = top_k(common.table, clusters, order=[F.desc("df"), "word"]).where(f"rank < {clusters}")
-    seeded = common.join(held).join(F.broadcast(seeds), "word", "left")
-    cluster_id = F.coalesce(F.max("rank"), F.lit(0)).cast("int").alias("cluster_id")
-    return checkpoint(seeded.groupBy("line_id").agg(_length().alias("length"), cluster_id))
+    candidates = top_k(common.table, 3 * clusters, order=[F.desc("df"), "word"])
+    lines = checkpoint(
+        common.join(held)
+        .join(F.broadcast(candidates), "word", "left")
+        .groupBy("line_id")
+        .agg(_length().alias("length"), F.collect_list("rank").alias("ranks"))
+    )
+    led = lines.groupBy(F.array_min("ranks").alias("rank")).count().dropna()
+    seeds = [row.rank for row in led.orderBy(F.desc("count"), "rank").take(clusters - 1)]
+    seed_ranks = F.lit(seeds).cast("array<bigint>")
+    places = F.transform("ranks", lambda rank: F.array_position(seed_ranks, rank))
+    cluster_id = or_zero(F.array_max(places)).cast("int")
+    return lines.select("line_id", "length", cluster_id.alias("cluster_id"))
 
 
 def _centres(placed: DataFrame, sizes: dict[int, int], min_lines: int) -> Lookup:
