@@ -17,7 +17,7 @@ from wordtide.plans.reports.publish import (
 )
 from wordtide.session import new_folder
 from wordtide.sources.inputs import read_csv_lines, read_lines, read_stop_words
-from wordtide.sources.tables import read_parquet, table_path
+from wordtide.sources.tables import table_path
 
 
 def run_overall_report(
@@ -63,7 +63,7 @@ def run_group_reports(
 ) -> ReportRun:
     """Go from any Parquet table with a ``text`` column to one report per value of ``group``."""
     stop = read_stop_words(spark, stop_lists)
-    table = read_parquet(spark, source)
+    table = spark.read.parquet(source)
     return publish_group_reports(table, output, group, text, stop, case_sensitive, k)
 
 

@@ -18,7 +18,6 @@ from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.operators.word_set import NO_STOP_WORDS, WordSet
 from wordtide.sources.csv_export import parse_csv_records, read_csv_records, rejected_records
 from wordtide.sources.stop_files import read_stop_file, split_stop_files
-from wordtide.sources.tables import read_parquet
 from wordtide.sources.text_files import read_text_files, unpack_text_files
 
 
@@ -33,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> Input:
     """Read plain and gzipped text files, a table of such files, or a table with a ``line``."""
     if not _is_table(path):
         text = read_text_files(spark, path)
-    elif "line" in (table := read_parquet(spark, path)).columns:
+    elif "line" in (table := spark.read.parquet(path)).columns:
         return Input(table, {})
     else:
         text = unpack_text_files(table)
@@ -42,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> Input:
 
 def read_csv_export(spark: SparkSession, path: str, years: YearRange = NEWS_YEARS) -> DataFrame:
     """Read and validate CSV files, or a table with one record per row in ``csv_text``."""
-    records = read_parquet(spark, path) if _is_table(path) else read_csv_records(spark, path)
+    records = spark.read.parquet(path) if _is_table(path) else read_csv_records(spark, path)
     return parse_csv_records(records, years)
 
 
@@ -62,7 +61,7 @@ def read_stop_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     def entries(path: str) -> DataFrame:
         if not _is_table(path):
             return read_stop_file(spark, path)
-        table = read_parquet(spark, path)
+        table = spark.read.parquet(path)
         if "word" in table.columns:
             return table.select(F.lit(path).alias("file_name"), "word")
         return split_stop_files(table)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators.word_set import WordSet
-from wordtide.paths import file_size
 
 SCHEMAS = {
     "news_lines": "line_id BIGINT, feed STRING, arrived_at TIMESTAMP, line STRING",
@@ -21,30 +20,15 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING",
 }
 
-# Spark does not split a file into pieces under 4 MB, so one of this size leaves most cores idle.
-UNDERSPLIT_FILE_BYTES = range(1 << 20, 1 << 24)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table called ``name`` lies. It may be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet table.
-
-    A table that is one file of a few megabytes is dealt out evenly to the cores. Anything larger is
-    processed where it is read, without a shuffle.
-    """
-    rows = spark.read.load(path, "parquet", schema)
-    if (file_size(spark, path) or 0) in UNDERSPLIT_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table with its declared schema."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_stop_list(spark: SparkSession, data_dir: str) -> WordSet:
