@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.joins import Lookup, broadcast_if_small
-from wordtide.session import checkpoint, checkpoint_as_table
+from wordtide.session import checkpoint, scratch_tables
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -29,14 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     geometrically, and need only each word's smallest neighbour, never its list of neighbours.
     """
     ends = ["word", "partner"]
-    edges = checkpoint_as_table(links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends))
-    while True:
-        words = _lowest_neighbours(both_directions(edges))
-        # Done once every word that points to a lower one has no other link: all is stars.
-        if words.table.where("lowest < word AND degree > 1").isEmpty():
-            return words.table.select("word", F.col("lowest").alias("component"))
-        large_stars = words.renamed({"word": "partner"}, ["partner"]).join(edges)
-        edges = checkpoint_as_table(_small_stars(large_stars.select("word", "lowest").toDF(*ends)))
+    with scratch_tables(links.sparkSession) as save:
+        edges = save(links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends))
+        while True:
+            words = _lowest_neighbours(both_directions(edges))
+            # Done once every word that points to a lower one has no other link: all is stars.
+            if words.table.where("lowest < word AND degree > 1").isEmpty():
+                return words.table.select("word", F.col("lowest").alias("component"))
+            large_stars = words.renamed({"word": "partner"}, ["partner"]).join(edges)
+            edges = save(_small_stars(large_stars.select("word", "lowest").toDF(*ends)))
 
 
 def _lowest_neighbours(edges: DataFrame) -> Lookup:

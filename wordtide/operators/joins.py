@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from wordtide.functions.numbers import or_zero
 from wordtide.session import checkpoint
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -40,21 +41,21 @@ class Lookup:
         """The same table under other column ``names``, looked up by other unique ``keys``."""
         return replace(self, table=self.table.withColumnsRenamed(names), keys=list(keys))
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose key is in the table, with the table's columns added.
+    def join(self, rows: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """The ``rows`` whose key is in the table, or all of them, with the table's columns added.
 
         A small table is broadcast whole. Of a large one, a key is broadcast if its share of the
         weight is at least its share of the broadcast limit, so together these keys fit the limit.
         In text they serve most rows. Only the other rows are shuffled, and none of their keys holds
-        more than about a millionth of the weight. ``rows`` are then read twice, so pass saved ones.
+        more than a few millionths of the weight. ``rows`` are then read twice, so pass saved ones.
         """
         if self.size <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.keys)
+            return rows.join(F.broadcast(self.table), self.keys, how)
         share = F.col(self.weight) / (self.total_weight or 1)
         is_hot = share * MAX_BROADCAST_BYTES >= _row_bytes(self.table)
         hot, cold = F.broadcast(self.table.where(is_hot)), self.table.where(~is_hot)
         others = rows.join(hot, self.keys, "left_anti")
-        return rows.join(hot, self.keys).unionByName(others.join(cold, self.keys))
+        return rows.join(hot, self.keys).unionByName(others.join(cold, self.keys, how))
 
 
 def totals_lookup(counts: DataFrame, key: str, name: str) -> Lookup:
@@ -72,7 +73,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The size in memory of one row of a table of numbers and strings."""
-    strings = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    """The size in memory of one row of a table of numbers, strings and bytes."""
+    strings = [f.name for f in table.schema if isinstance(f.dataType, StringType | BinaryType)]
     fixed_part = F.lit(8 * (len(table.columns) + 1))
     return sum((or_zero(F.octet_length(name)) for name in strings), fixed_part)

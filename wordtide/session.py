@@ -6,13 +6,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.paths import intermediate_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -76,16 +79,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def checkpoint_as_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for loops that join their state with itself.
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like `checkpoint` that saves rows as Parquet until the block ends.
 
-    A checkpoint inherits Spark's size estimate, which each such join squares until planning stalls.
-    A table is measured afresh.
+    A table is smaller than a checkpoint and can be read by column. It is also measured afresh,
+    whereas a checkpoint inherits Spark's size estimate, which a loop of self-joins squares until
+    planning stalls. Whatever must outlive the block has to be checkpointed inside it.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with intermediate_folder(spark, shared_folder(spark).rstrip("/"), "steps-") as folder:
+
+        def save(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield save
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
