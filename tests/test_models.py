@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -126,6 +127,29 @@ def test_the_nearest_words_are_those_of_the_same_theme(planted):
     assert np.mean([THEME_OF[word] == THEME_OF[near] for word, _, near, _ in neighbours]) > 0.95
 
 
+@pytest.fixture(scope="module")
+def with_a_rare_theme(spark):
+    """Over a million words, beside which each word of the last year is used just ten times."""
+    chance, rare = random.Random(3), THEMES[2010]
+    texts = [f"{y} {' '.join(chance.sample(THEMES[y], 14))}" for y in 40_000 * [2008, 2009]]
+    for _ in range(10):
+        texts += [f"2010 {' '.join(some)}" for some in batched(chance.sample(rare, len(rare)), 5)]
+    return lines_frame(spark, texts).repartition(8).persist()
+
+
+def test_a_rare_theme_gets_a_topic_beside_a_much_larger_corpus(with_a_rare_theme):
+    topics = learn_topics(with_a_rare_theme, NO_STOP_WORDS, topics=4, steps=3)
+    of_rare = topics.where("year = 2010").collect()
+    own = [row for row in of_rare if set(row.leading_words.split()) <= set(THEMES[2010])]
+    assert sum(row.share for row in own) > 0.9
+
+
+def test_rare_words_get_their_neighbours_beside_a_much_larger_corpus(with_a_rare_theme):
+    neighbours = rows(vectors.nearest_words(with_a_rare_theme, NO_STOP_WORDS, min_count=10))
+    of_rare = [THEME_OF[near] for word, _, near, _ in neighbours if THEME_OF[word] == 2010]
+    assert of_rare == 150 * [2010]
+
+
 @pytest.mark.parametrize("size", [1, 3, 40])
 def test_neighbours_equal_a_brute_force_search(spark, monkeypatch, size):
     monkeypatch.setattr(vectors, "WORDS_PER_BLOCK", 7)

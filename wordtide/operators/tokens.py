@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,13 +78,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
-def word_bags(lines: DataFrame, stop: WordSet) -> DataFrame:
-    """Each distinct line that has kept words, as ``(line_id, words, ends)``, saved for reuse.
+def word_bags(lines: DataFrame, stop: WordSet, keep: Sequence[str] = ()) -> DataFrame:
+    """Each distinct line with kept words, as ``(line_id, *keep, words, ends)``, saved for reuse.
 
     ``words`` is sorted, and ``ends`` has the length of the array up to the last of each word.
     """
     kept = with_kept_words(distinct_lines(lines), stop)
-    bags = kept.select("line_id", F.sort_array("words").alias("words"))
+    bags = kept.select("line_id", *keep, F.sort_array("words").alias("words"))
     ends = F.filter(
         F.sequence(F.lit(0), F.array_size("words")),
         lambda end: (end > 0) & ~F.get("words", end - 1).eqNullSafe(F.get("words", end)),

@@ -1,78 +1,161 @@
-"""Topics as mixtures of words, learned with MLlib's online latent Dirichlet allocation."""
+"""Topics as mixtures of words, learned by expectation-maximisation over every line and word.
+
+A headline is short, so it is taken to be about one topic (a mixture of multinomials; Nigam et al.,
+2000). The model is a table with a row per word and a column per topic, and a step is two joins and
+two sums. Only the size of each topic reaches the planner.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from functools import reduce
+from operator import add
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange
-from wordtide.operators.counts import count_words
-from wordtide.operators.ranking import sort_counts
-from wordtide.operators.tokens import distinct_lines, with_kept_words
+from wordtide.operators.joins import Lookup
+from wordtide.operators.ranking import top_k
+from wordtide.operators.tokens import postings, word_bags
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import extract_year
-from wordtide.session import checkpoint
+from wordtide.session import checkpoint, tasks_for
 from wordtide.sources.tables import read_corpus
 
 RESULT_SCHEMA = "year INT, topic_id INT, share DOUBLE, leading_words STRING"
-
-# MLlib sends the whole topic matrix to every executor, so its number of words has to be bounded.
-MODEL_WORDS = 50_000
 LEADING_WORDS = 10
+MIN_LINES_PER_TASK = 5_000
 
-# The steps add up to one pass over the lines, or to more if a step would get fewer than this.
-STEPS = 25
-MIN_STEP_LINES = 5_000
+# Every word is credited with this many uses spread over all topics, so a rare one has little say.
+PRIOR_USES = 10
+# A longer line counts as this many words, so that a pasted article weighs like a headline.
+HEADLINE_WORDS = 12
+# Among how many of the commonest words the topics' starting points are looked for.
+ANCHOR_CANDIDATES = 300
 
 
 def learn_topics(
     lines: DataFrame,
     stop: WordSet,
     topics: int = 20,
-    min_lines: int = 10,
+    steps: int = 6,
     years: YearRange = NEWS_YEARS,
-    seed: int = 0,
 ) -> DataFrame:
     """``(year, topic_id, share, leading_words)``; a year's shares add up to 1.
 
-    The model covers the commonest of the words that are in at least ``min_lines``, and learns from
-    mini-batches drawn from all distinct lines. ``share`` is the topic's mean part in all the year's
-    lines that have such a word, so a pasted article weighs no more than a headline.
+    ``share`` is the topic's mean probability in the year's distinct lines that have a kept word.
+    There are fewer topics only if there are fewer words.
     """
     spark = lines.sparkSession
-    kept = with_kept_words(extract_year(distinct_lines(lines), years), stop)
-    texts = checkpoint(kept.select("year", "words"))
-    reach = count_words(texts.select(F.explode(F.array_distinct("words")).alias("word")))
-    common = sort_counts(reach.where(F.col("cnt") >= min_lines)).limit(MODEL_WORDS)
-    vocabulary = [row.word for row in common.collect()]
-    if not vocabulary:
+    bags = word_bags(extract_year(lines, years), stop, keep=["year"])
+    line_total = bags.count()
+    if not line_total:
         return spark.createDataFrame([], RESULT_SCHEMA)
+    bags = bags.repartition(tasks_for(spark, line_total, MIN_LINES_PER_TASK), "line_id").persist()
+    try:
+        anchors = _anchor_words(bags, line_total, topics)
+        names = [f"topic_{number}" for number in range(len(anchors))]
+        holds = [F.array_contains("words", anchor).cast("double") for anchor in anchors]
+        placed = bags.withColumns(dict(zip(names, holds, strict=True)))
+        for _ in range(steps):
+            uses = _uses_per_topic(placed, names)
+            chances = _topic_chances(bags, uses, names)
+            placed = bags.join(chances.drop("year").hint("shuffle_hash"), "line_id")
+        means = F.array(*map(F.avg, names)).alias("means")
+        shares = checkpoint(chances.where("year IS NOT NULL").groupBy("year").agg(means))
+    finally:
+        bags.unpersist()
+    return (
+        shares.select("year", F.posexplode("means").alias("topic_id", "share"))
+        .join(_leading_words(uses.table, names), "topic_id")
+        .select("year", "topic_id", "share", "leading_words")
+    )
+
+
+def _anchor_words(bags: DataFrame, line_total: int, topics: int) -> list[str]:
+    """One word to start each topic from: frequent, and in other company than those before it."""
+    held = postings(bags)
+    reach = held.groupBy("word").agg(F.count("*").alias("cnt"))
+    candidates = checkpoint(top_k(reach, max(ANCHOR_CANDIDATES, topics)))
+    words = [row.word for row in sorted(candidates.collect())]
+    ranks = held.join(F.broadcast(candidates), "word").groupBy("line_id").agg(F.collect_list("rank"))
+    counted = (
+        ranks.toDF("line_id", "ranks")
+        .withColumn("one", F.explode("ranks"))
+        .select("one", F.explode("ranks").alias("other"))
+        .groupBy("one", "other")
+        .count()
+    )
+    one, other, count = (column.to_numpy() for column in counted.toArrow().columns)
+    together = np.zeros((len(words), len(words)))
+    together[one - 1, other - 1] = count
+
+    frequency = together.diagonal().copy()
+    by_chance = np.outer(frequency, frequency) / line_total
+    company = np.maximum(together - by_chance, 0) / np.sqrt(by_chance)
+    np.fill_diagonal(company, 0)
+    np.fill_diagonal(company, np.maximum(company.max(axis=1), 1e-9))
+    company /= np.linalg.norm(company, axis=1, keepdims=True)
+
+    chosen, novelty = [], np.ones(len(words))
+    for _ in range(min(topics, len(words))):
+        merit = np.sqrt(frequency) * novelty**2
+        merit[chosen] = -1
+        chosen.append(int(merit.argmax()))
+        novelty = np.minimum(novelty, 1 - company @ company[chosen[-1]])
+    return [words[place] for place in chosen]
+
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    model = LDA(
-        k=topics,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, max(1 / STEPS, MIN_STEP_LINES / texts.count())),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counted)
-
-    leading_words = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(LEADING_WORDS).collect())
+def _weighted_postings(bags: DataFrame) -> DataFrame:
+    scale = F.least(F.lit(1.0), HEADLINE_WORDS / F.size("words"))
+    return postings(bags.withColumn("scale", scale)).withColumn("weight", F.expr("cnt * scale"))
+
+
+def _weighted_sums(names: list[str]) -> list[Column]:
+    return [F.expr(f"sum(weight * {name}) AS {name}") for name in names]
+
+
+def _uses_per_topic(placed: DataFrame, names: list[str]) -> Lookup:
+    """The maximisation step: each word's lines ``df``, and its expected uses in each topic."""
+    by_word = _weighted_postings(placed).groupBy("word")
+    return Lookup.of(by_word.agg(F.count("*").alias("df"), *_weighted_sums(names)), ["word"], "df")
+
+
+def _topic_chances(bags: DataFrame, uses: Lookup, names: list[str]) -> DataFrame:
+    """The expectation step: each line's ``year``, and its probability of being about each topic."""
+    sizes = np.array(uses.table.agg(*map(F.sum, names)).first()) + 1
+    # As one array, the priors are not compiled in, and every step reuses the generated code.
+    priors = F.array(*(F.lit(float(prior)) for prior in sizes / sizes.sum())).alias("priors")
+    total = f"({' + '.join(names)} + {PRIOR_USES})"
+    lifts = [
+        f"ln(({name} / priors[{place}] + {PRIOR_USES}) / {total}) AS {name}"
+        for place, name in enumerate(names)
     ]
-    parts = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "part")
-    return (
-        model.transform(counted.where(F.col("year").isNotNull()))
-        .select("year", parts)
-        .where("part > 0")
-        .groupBy("year", "topic_id")
-        .agg(F.avg("part").alias("share"))
-        .withColumn("leading_words", F.get(F.lit(leading_words), "topic_id"))
+
+    def with_priors(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline(F.array(F.struct(priors))))
+
+    evidence = (
+        replace(uses, table=with_priors(uses.table).selectExpr("word", "df", *lifts))
+        .join(_weighted_postings(bags))
+        .groupBy("line_id", "year")
+        .agg(*_weighted_sums(names))
     )
+    odds = {name: F.expr(f"priors[{place}] * exp({name})") for place, name in enumerate(names)}
+    summed = with_priors(evidence).withColumns(odds).withColumn("all", reduce(add, map(F.col, names)))
+    return summed.selectExpr("line_id", "year", *(f"{name} / `all` AS {name}" for name in names))
+
+
+def _leading_words(uses: DataFrame, names: list[str]) -> DataFrame:
+    """The words that a topic uses most, weighed by how much of their use is the topic's own."""
+    total = reduce(add, map(F.col, names)).alias("total")
+    each = uses.select("word", total, F.posexplode(F.array(*names)).alias("topic_id", "uses"))
+    relevance = F.round(F.col("uses") ** 2 / (F.col("total") + PRIOR_USES), 6)
+    leading = top_k(each, LEADING_WORDS, ["topic_id"], [relevance.desc(), "word"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("leading_words"))
 
 
 def topics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,30 @@
-"""Words that are used alike, from vectors learned with MLlib's word2vec."""
+"""Words that are used alike, from vectors of the contexts that they appear in.
+
+A word's contexts are weighted by positive pointwise mutual information (PPMI) and projected onto a
+few hashed random directions. Each further pass replaces a word's vector by the weighted sum of its
+contexts' vectors, which is power iteration: it keeps the strong patterns and damps the noise. The
+vectors are a table throughout, and a pass is one join and one sum.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import count_words
-from wordtide.operators.tokens import with_kept_words
+from wordtide.operators.graph import both_directions
+from wordtide.operators.joins import Lookup
+from wordtide.operators.ranking import score_order, top_k
+from wordtide.operators.tokens import explode_words, with_kept_words
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, tasks_for
+from wordtide.session import checkpoint, shuffle_partitions
 from wordtide.sources.tables import read_corpus
 
-RESULT_SCHEMA = "word STRING, rank BIGINT, similar_word STRING, similarity DOUBLE"
-
-# A frequent word makes up at least one in this many words. So there are at most this many of them,
-# however large the corpus is, which bounds the model and its broadcast.
-ONE_WORD_IN = 100_000
-
-# Partitions train apart and are averaged, which works only if each sees enough text.
-MIN_WORDS_PER_PARTITION = 100_000
-# A large corpus is read once, and a small one again until this many words were seen.
-MIN_TRAINING_WORDS = 2_500_000
-MAX_PASSES = 8
-WORDS_PER_BLOCK = 256
+WORDS_PER_BLOCK = 2048
 
 
 def nearest_words(
@@ -37,63 +32,102 @@ def nearest_words(
     stop: WordSet,
     k: int = 10,
     min_count: int = 10,
-    dimensions: int = 48,
+    dimensions: int = 32,
+    window: int = 2,
+    passes: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """``(word, rank, similar_word, similarity)``: each frequent word's ``k`` nearest, by cosine.
 
-    Equal texts are learned from once, so that a much-copied line does not tie its words together.
+    A word is frequent if it is used ``min_count`` times, and its contexts are the frequent words at
+    most ``window`` kept words away. Equal texts are learned from once, so that a much-copied line
+    does not tie its words together. A word without a telling context has no vector and no rows.
     """
-    spark = lines.sparkSession
     texts = checkpoint(with_kept_words(lines, stop).select("words").distinct())
     counts = count_words(texts.select(F.explode("words").alias("word")))
-    total, greatest = counts.agg(F.sum("cnt"), F.max("cnt")).first()
-    min_count = max(min_count, math.ceil((total or 0) / ONE_WORD_IN))
-    if (greatest or 0) < min_count:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-
-    model = Word2Vec(
-        inputCol="words",
-        vectorSize=dimensions,
-        minCount=min_count,
-        maxIter=min(MAX_PASSES, math.ceil(MIN_TRAINING_WORDS / total)),
-        numPartitions=tasks_for(spark, total, MIN_WORDS_PER_PARTITION),
-        seed=seed,
-    ).fit(texts)
-    return rank_neighbours(model.getVectors().withColumn("vector", vector_to_array("vector")), k)
+    frequent = Lookup.of(counts.where(F.col("cnt") >= min_count), ["word"], "cnt")
+    contexts = _contexts(texts, frequent, window)
+    contexts = contexts.repartition(shuffle_partitions(lines.sparkSession), "word").persist()
+    try:
+        names = [f"x{place}" for place in range(dimensions)]
+        signs = [f"sign(hash({seed}, '{name}', partner)) AS {name}" for name in names]
+        vectors = _summed(contexts.selectExpr("*", *signs), names)
+        for _ in range(passes - 1):
+            vectors = _summed(vectors.renamed({"word": "partner"}, ["partner"]).join(contexts), names)
+    finally:
+        contexts.unpersist()
+    return rank_neighbours(vectors.table.select("word", F.array(*names).alias("vector")), k)
+
+
+def _contexts(texts: DataFrame, frequent: Lookup, window: int) -> DataFrame:
+    """``(word, partner, weight)`` for frequent words that meet more often than by chance."""
+    ends = ["word", "partner"]
+    pairs = (
+        explode_words(texts)
+        .select("word", F.explode(F.slice("words", F.col("pos") + 2, window)).alias("partner"))
+        .where(F.col("word") != F.col("partner"))
+        .groupBy(F.least(*ends).alias("word"), F.greatest(*ends).alias("partner"))
+        .agg(F.count("*").alias("together"))
+    )
+    for end in ends:
+        pairs = frequent.renamed({"word": end, "cnt": f"{end}_cnt"}, [end]).join(pairs)
+    by_chance = 2 * window * F.col("word_cnt") / frequent.total_weight * F.col("partner_cnt")
+    weighted = pairs.select(*ends, F.ln(F.col("together") / by_chance).alias("weight"))
+    return both_directions(weighted.where("weight > 0"))
+
+
+def _summed(contexts: DataFrame, names: list[str]) -> Lookup:
+    """Each word's sum of its contexts' vectors, at unit length, less the mean of all words."""
+    sums = [F.expr(f"sum(weight * {name}) AS {name}") for name in names]
+    length = F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in names)})")
+    units = (
+        contexts.groupBy("word")
+        .agg(F.count("*").alias("degree"), *sums)
+        .withColumn("length", F.greatest(length, F.lit(1e-12)))
+        .selectExpr("word", "degree", *(f"{name} / length AS {name}" for name in names))
+    )
+    vectors = Lookup.of(units, ["word"], "degree")
+    means = vectors.table.agg(*map(F.avg, names)).first()
+    centred = {name: F.col(name) - (mean or 0.0) for name, mean in zip(names, means, strict=True)}
+    return replace(vectors, table=vectors.table.withColumns(centred))
 
 
 def rank_neighbours(vectors: DataFrame, k: int) -> DataFrame:
-    """The exact ``k`` nearest of each of a model's ``(word, vector)`` rows.
+    """The exact ``k`` nearest of each of a saved table's ``(word, vector)`` rows.
 
-    A task multiplies a block of words with the broadcast matrix and emits only the best ``k`` of
-    each, so the similarities of all pairs never become rows.
+    Words are dealt out to blocks of bounded size. A task multiplies one block with another and emits
+    only the best ``k`` of each word, so the similarities of all pairs never become rows.
     """
-    spark = vectors.sparkSession
-    table = vectors.toArrow().sort_by("word")
-    matrix = np.stack(table["vector"].to_numpy()).astype(np.float32)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    shared = spark.sparkContext.broadcast((table["word"].to_numpy(), matrix))
-    k, block_size = min(k, len(matrix) - 1), WORDS_PER_BLOCK
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, units = shared.value
-        for start in (start for batch in batches for start in batch["id"]):
-            scores = units[start : start + block_size] @ units.T
-            np.fill_diagonal(scores[:, start:], -np.inf)
-            best = np.sort(np.argpartition(-scores, k, axis=1)[:, :k], axis=1)
-            order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable")
-            best = np.take_along_axis(best, order, axis=1)
-            yield pd.DataFrame(
-                {
-                    "word": np.repeat(words[start : start + block_size], k),
-                    "rank": np.tile(np.arange(1, k + 1), len(best)),
-                    "similar_word": words[best.ravel()],
-                    "similarity": np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
-                }
-            )
-
-    return spark.range(0, len(matrix), block_size).mapInPandas(search, RESULT_SCHEMA)
+    blocks = vectors.count() // WORDS_PER_BLOCK + 1
+    own = F.pmod(F.hash("word"), F.lit(blocks))
+    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asking = vectors.select("*", F.lit(True).alias("asks"), own.alias("row"), each.alias("column"))
+    asked = vectors.select("*", F.lit(False), each, own)
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("word")
+        words, asks = tile["word"].to_numpy(), tile["asks"].to_numpy()
+        units = np.stack(tile["vector"].to_numpy())
+        units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1e-12)
+        scores = units[asks] @ units[~asks].T
+        # One more than k, as the word itself may be among them.
+        wanted = min(k + 1, scores.shape[1])
+        best = np.argpartition(-scores, wanted - 1, axis=1)[:, :wanted] if wanted else scores.astype(int)
+        columns = {
+            "word": pa.array(np.repeat(words[asks], wanted), pa.string()),
+            "similar_word": pa.array(words[~asks][best.ravel()], pa.string()),
+            "similarity": np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
+        }
+        return pa.table(columns)
+
+    found = (
+        asking.union(asked)
+        .repartition(shuffle_partitions(vectors.sparkSession), "row", "column")
+        .groupBy("row", "column")
+        .applyInArrow(search, "word STRING, similar_word STRING, similarity DOUBLE")
+        .where("word != similar_word")
+    )
+    return top_k(found, k, ["word"], score_order("similarity", "similar_word"))
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
