@@ -2,14 +2,20 @@
 
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_definition, lines_frame, plain_corpus, rows
-from wordtide.operators import cooccurrence, page_rank
+from tests.support import (
+    assert_matches_definition,
+    executed_nodes,
+    lines_frame,
+    plain_corpus,
+    rows,
+)
+from wordtide.operators import cooccurrence, graph, long_lines, page_rank
 from wordtide.operators.graph import connected_components, follow_parents, nearest_seeds
 from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.plans.associations.companions import frequent_word_sets, rank_partners, related_words
@@ -21,12 +27,31 @@ def links_frame(spark, links):
 
 
 @pytest.mark.parametrize("query", [related_words, frequent_word_sets, story_word_groups])
-def test_words_that_are_split_over_blocks_are_counted_exactly(spark, odd_dir, monkeypatch, query):
-    monkeypatch.setattr(cooccurrence, "BLOCK_LOAD", 3_000)
-    monkeypatch.setattr(cooccurrence, "MAX_WORD_SHARE", 0.02)
+@pytest.mark.parametrize("tile_load", [200, 2_000], ids=["sliced", "whole"])
+def test_lines_that_are_split_over_tiles_are_counted_exactly(
+    spark, odd_dir, monkeypatch, query, tile_load
+):
+    monkeypatch.setattr(cooccurrence, "MAX_SHORT_WORDS", 5)
+    monkeypatch.setattr(cooccurrence, "TILE_LOAD", tile_load)
+    monkeypatch.setattr(long_lines, "PAIRS_AT_ONCE", 50)
     assert_matches_definition(query(spark, odd_dir), query, odd_dir)
 
 
+def test_articles_are_shuffled_once_per_block_and_not_once_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TILE_LOAD", 2_500)
+    words = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    articles = [random.Random(seed).sample(words, 3_000) for seed in range(6)]
+    sets = cooccurrence.word_sets(lines_frame(spark, map(" ".join, articles)), NO_STOP_WORDS)
+    pairs = cooccurrence.Cooccurrence(sets, 1)._count_pairs(lambda shared, *_: shared >= 3)
+    exchanges = [node for node in executed_nodes(pairs) if node.nodeName() == "Exchange"]
+    shuffled = sum(node.metrics().apply("shuffleBytesWritten").value() for node in exchanges)
+
+    # 18,000 words go to 15 tiles each; their 27,000,000 pairs would take a hundred times as much.
+    assert 0 < shuffled < 18_000 * 15 * 16
+    common = (set(a) & set(b) & set(c) for a, b, c in combinations(articles, 3))
+    assert pairs.count() == len({pair for some in common for pair in combinations(sorted(some), 2)})
+
+
 def test_a_huge_line_counts_without_being_paired_up(spark):
     words = ["".join(letters) for letters in product(ascii_lowercase, repeat=4)][:60_000]
     couples = [f"{a} {b}" for a, b in zip(words[::2], words[1::2], strict=True)]
@@ -49,7 +74,9 @@ def test_components_follow_long_chains_and_hubs(spark):
     }
 
 
-def test_the_nearest_seed_wins_and_the_first_if_tied(spark):
+@pytest.mark.parametrize("links_per_piece", [1, 100])
+def test_the_nearest_seed_wins_and_the_first_if_tied(spark, monkeypatch, links_per_piece):
+    monkeypatch.setattr(graph, "LINKS_PER_PIECE", links_per_piece)
     links = links_frame(spark, list(pairwise("zbcdaz")))
     seeds = spark.createDataFrame([(1, "z"), (1, "a"), (2, "lone")], "term_id INT, word STRING")
     assert rows(nearest_seeds(links, seeds, "term_id")) == [

@@ -1,37 +1,40 @@
-"""Count exactly how many lines hold several given words, without making rows of a line's pairs.
+"""Count exactly how many lines hold several given words.
 
-This is the "stripes" method. Every word has a home block, and a line's set of words is sent once to
-each block that is home to one of them. There a task tallies one word's companions at a time, and
-emits only those that can pass the caller's test. So a pasted article of thousands of words costs at
-most one row per block, not millions of pairs.
+A headline has few words, so its pairs are made in the JVM and added up before the shuffle. A pair
+whose words are too different in frequency to pass the caller's test is dropped first.
 
-Blocks are sized by the work in them. A word that would overfill one has several homes, each of
-which gets a part of its lines, and Spark adds up the parts. Equal word sets are merged beforehand,
-so a line that is copied under a million ids is handled once.
+A pasted article has millions of pairs, and they never become rows. Words are hashed into a few
+blocks, and a tile of two blocks gets the article's words in those, so a word travels once per block.
+There the articles complete the pairs of the headlines, and bring in new pairs only among words that
+are in enough articles to pass by those alone (a prefix filter). No line is cut short.
+
+Equal word sets are merged beforehand, so a line that is copied under a million ids is handled once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.numbers import or_zero, sum_where
 from wordtide.operators.joins import Lookup
+from wordtide.operators.long_lines import PAIR_COLUMNS, PairTest, count_tile
 from wordtide.operators.ranking import top_k
-from wordtide.operators.stripes import PairTest, count_pairs, count_triples
 from wordtide.operators.tokens import distinct_lines, with_kept_words
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, tasks_for
+from wordtide.session import checkpoint, shuffle_partitions, tasks_for
 
-# The set members that an average block has to read; at 20 bytes each they fit in a task's memory.
-BLOCK_LOAD = 6_000_000
-MIN_TASK_LOAD = 200_000
-# No home gets more than this share of an average block from one word.
-MAX_WORD_SHARE = 0.25
+# A line with more different words than this takes the route of articles.
+MAX_SHORT_WORDS = 64
+# The members of long lines, the long lines and the pairs that one tile holds at most, roughly.
+TILE_LOAD = 2_000_000
+MIN_TASK_LOAD = 20_000
 
-PAIR_KEYS = ["word_id", "partner_id", "word_lines", "partner_lines"]
-TRIPLE_KEYS = ["word_id", "partner_id", "third_id"]
+PAIR_KEYS = PAIR_COLUMNS[:-1]
 
 
 def word_sets(lines: DataFrame, stop: WordSet) -> DataFrame:
@@ -51,33 +54,35 @@ class Cooccurrence:
     """
 
     def __init__(self, sets: DataFrame, min_lines: int) -> None:
-        self._members = sets.withColumn("set_size", F.array_size("words")).select(
-            "set_id", "copies", "set_size", F.explode("words").alias("word")
+        members = sets.withColumn("is_long", F.array_size("words") > MAX_SHORT_WORDS).select(
+            "set_id", "copies", "is_long", F.explode("words").alias("word")
         )
-        figures = (
-            self._members.groupBy("word")
-            .agg(F.sum("copies").alias("lines"), F.sum("set_size").alias("load"))
-            .where(F.col("lines") >= min_lines)
-            .withColumn("id", F.monotonically_increasing_id())
+        figures = members.groupBy("word").agg(
+            F.sum("copies").alias("lines"),
+            sum_where(F.col("is_long"), "copies").alias("long_lines"),
+            F.count("*").alias("load"),
         )
-        self._words = Lookup.of(figures, ["word"], "load")
-        total_load = self._words.total_weight or 1
-        self._tasks = tasks_for(sets.sparkSession, total_load, MIN_TASK_LOAD)
-        self._blocks = self._tasks * math.ceil(total_load / (self._tasks * BLOCK_LOAD))
-        self._home_cnt = F.ceil(F.col("load") / (MAX_WORD_SHARE * total_load / self._blocks))
+        frequent = figures.where(F.col("lines") >= min_lines)
+        numbered = frequent.withColumn("id", F.monotonically_increasing_id())
+        self._words = Lookup.of(numbered, ["word"], "load")
+        rarest_first = F.sort_array(F.collect_list(F.struct("lines", "id", "long_lines")))
+        by_set = self._words.join(members).groupBy("set_id", "copies", "is_long")
+        self._sets = checkpoint(by_set.agg(rarest_first.alias("members")))
 
     def pairs(self, passes: PairTest) -> DataFrame:
         """Every pair that ``passes``, once, with the rarer word first."""
-        return self._named(self._count_pairs(passes, best=None), "word", "partner")
+        return self._named(self._count_pairs(passes), "word", "partner")
 
     def best_partners(self, k: int, min_shared: int) -> DataFrame:
         """Each word's first ``k`` partners by ``jaccard`` overlap, of those in ``min_shared``."""
-        shared = F.col("shared_lines")
+        shared, ids = F.col("shared_lines"), ["word_id", "partner_id"]
+        mirrored = F.struct(F.col(ids[1]).alias(ids[0]), F.col(ids[0]).alias(ids[1]))
         best_first = Window.partitionBy("word_id").orderBy(F.desc("jaccard"))
         # Ties are broken by spelling, so those at the cut stay in until the words are named.
         contenders = (
-            self._count_pairs(lambda shared, *_: shared >= min_shared, best=k)
+            self._count_pairs(lambda shared, *_: shared >= min_shared)
             .withColumn("jaccard", shared / (F.col("word_lines") + F.col("partner_lines") - shared))
+            .select("shared_lines", "jaccard", F.inline(F.array(F.struct(*ids), mirrored)))
             .withColumn("place", F.rank().over(best_first))
             .where(F.col("place") <= k)
         )
@@ -87,72 +92,103 @@ class Cooccurrence:
     def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
         """Every triple in ``min_shared`` lines, once, given all `pairs` that are in as many.
 
-        A triple is counted at its rarest word, and only among that word's partners in ``pairs``.
-        Those are few even for a hub, because it lists just the words that are commoner still.
+        A triple is counted at its rarest word, and only among that word's partners in ``pairs``
+        that are in the same line. Those are few, because they are all commoner still.
         """
-        homes = self._words.table.select(F.col("id").alias("word_id"), "id", "load")
-        each_home = F.transform(F.sequence(F.lit(0), self._home_cnt - 1), self._home)
+        ids = ["word_id", "partner_id"]
+        frequent = Lookup.of(pairs.select(*ids, "shared_lines"), ids, "shared_lines")
+        in_sets = _pairs_in(self._sets.withColumn("members", F.col("members.id")), *ids)
         partners = (
-            pairs.groupBy("word_id")
-            .agg(F.collect_list("partner_id").alias("partner_ids"))
-            .where(F.array_size("partner_ids") > 1)
-            .join(homes, "word_id")
-            .select("word_id", "partner_ids", F.explode(F.array_distinct(each_home)).alias("block"))
+            frequent.join(in_sets)
+            .groupBy("set_id", "copies", "word_id")
+            .agg(F.sort_array(F.collect_list("partner_id")).alias("members"))
         )
-        blocks = self._stripes(commoner_only=True).cogroup(self._by_block(partners))
-        parts = blocks.applyInArrow(
-            lambda rows, partners: count_triples(rows, partners, min_shared), _schema(TRIPLE_KEYS)
+        triples = (
+            _pairs_in(partners, "partner_id", "third_id")
+            .groupBy(*ids, "third_id")
+            .agg(F.sum("copies").alias("shared_lines"))
+            .where(F.col("shared_lines") >= min_shared)
         )
-        triples = _add_parts(parts, TRIPLE_KEYS).where(F.col("shared_lines") >= min_shared)
         return self._named(triples, "word", "partner", "third")
 
-    def _stripes(self, commoner_only: bool) -> GroupedData:
-        """Each set, as its members' ``lines``, ``ids`` and ``homes``, in each of those homes.
+    def _count_pairs(self, passes: PairTest) -> DataFrame:
+        word, partner, shared = F.col("word"), F.col("partner"), F.col("shared_lines")
+        lines = F.col("word_lines"), F.col("partner_lines")
+        counted = (
+            _pairs_in(self._sets.where("NOT is_long"), "word", "partner")
+            .where(passes(word.lines, word.lines, partner.lines))
+            .groupBy(
+                *(F.col(name.replace("_", ".")).alias(name) for name in PAIR_KEYS),
+                F.least(word.long_lines, partner.long_lines).alias("may_gain"),
+            )
+            .agg(F.sum("copies").alias("shared_lines"))
+        )
+        possible = checkpoint(counted.where(passes(shared + F.col("may_gain"), *lines)))
+        complete = possible.where("may_gain = 0").select(*PAIR_COLUMNS)
+        completed = self._with_long_lines(possible.where("may_gain > 0"), passes)
+        return complete.union(completed).where(passes(shared, *lines))
+
+    def _with_long_lines(self, pairs: DataFrame, passes: PairTest) -> DataFrame:
+        """Add what the long lines hold to the ``pairs`` of short ones, tile by tile.
 
-        If words look only at commoner ones, a block is spared the members rarer than all its own.
+        Very many long lines are also cut into slices, as one word may be in all of them.
         """
-        home = self._home(F.pmod(F.xxhash64("set_id"), self._home_cnt))
-        member = F.struct("lines", F.col("id").alias("ids"), home.alias("homes"))
-        arrays = ["lines", "ids", "homes"]
-        sent = (
-            self._words.join(self._members)
-            .select("set_id", "copies", member.alias("member"))
-            .groupBy("set_id", "copies")
-            .agg(F.sort_array(F.collect_list("member")).alias("members"))
-            .select("copies", *(f"members.{name}" for name in arrays))
-            .withColumn("block", F.explode(F.array_distinct("homes")))
+        spark, long_sets = pairs.sparkSession, self._sets.where("is_long")
+        n_sets, n_members = long_sets.agg(F.count("*"), or_zero(F.sum(F.size("members")))).first()
+        n_pairs, slices = pairs.count(), n_sets // TILE_LOAD + 1
+        tiles = max(n_pairs // TILE_LOAD + 1, tasks_for(spark, n_pairs + n_members, MIN_TASK_LOAD))
+        blocks = max(math.isqrt(2 * tiles), 2 * n_members // (slices * TILE_LOAD) + 1)
+
+        def block_of(word_id: Column) -> Column:
+            return F.pmod(F.hash(word_id), F.lit(blocks))
+
+        def tile(one: Column, other: Column, piece: Column) -> list[Column]:
+            ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
+            return [*ends, piece.alias("slice")]
+
+        block, own_slice = F.col("block"), F.pmod(F.hash("set_id"), F.lit(slices))
+        parts = (
+            long_sets.withColumn("blocks", F.array_distinct(F.transform("members.id", block_of)))
+            .withColumn("block", F.explode("blocks"))
+            .withColumn("members", F.filter("members", lambda member: block_of(member.id) == block))
+            .withColumn("other", F.explode("blocks"))
+            .select(*tile(block, F.col("other"), own_slice), "set_id", "copies", "block", "members")
+        )
+        pairs = pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).select(
+            *tile(block_of(F.col("word_id")), block_of(F.col("partner_id")), F.col("slice")),
+            *PAIR_KEYS,
+            F.expr("if(slice = 0, shared_lines, 0) AS shared_lines"),
         )
-        if commoner_only:
-            first_own = F.array_position("homes", F.col("block")).cast("int")
-            sent = sent.withColumns({a: F.slice(a, first_own, F.array_size(a)) for a in arrays})
-        return self._by_block(sent)
-
-    def _home(self, number: Column) -> Column:
-        """The block that is home ``number`` of the word with ``id``."""
-        return F.pmod(F.hash("id", number.cast("long")), self._blocks)
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._tasks, "block").groupBy("block")
+        def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return count_tile(pa.Table.from_batches(list(rows)), passes, is_whole=slices == 1)
 
-    def _count_pairs(self, passes: PairTest, best: int | None) -> DataFrame:
-        parts = self._stripes(commoner_only=best is None).applyInArrow(
-            lambda rows: count_pairs(rows, passes, best), _schema(PAIR_KEYS)
+        counted = (
+            parts.unionByName(pairs, allowMissingColumns=True)
+            .repartition(shuffle_partitions(spark), "low", "high", "slice")
+            .groupBy("low", "high", "slice")
+            .applyInArrow(count, ", ".join(f"{name} BIGINT" for name in PAIR_COLUMNS))
         )
-        figures = map(F.col, ["shared_lines", "word_lines", "partner_lines"])
-        return _add_parts(parts, PAIR_KEYS).where(passes(*figures))
+        if slices == 1:
+            return counted
+        return counted.groupBy(*PAIR_KEYS).agg(F.sum("shared_lines").alias("shared_lines"))
 
     def _named(self, rows: DataFrame, *roles: str) -> DataFrame:
         """Add the spelling and the lines of the word in each role's id column."""
         rows = checkpoint(rows.drop("word_lines", "partner_lines"))
         for role in roles:
             names = {"id": f"{role}_id", "word": role, "lines": f"{role}_lines"}
-            rows = self._words.renamed(names, [f"{role}_id"]).join(rows).drop("load")
+            rows = self._words.renamed(names, [f"{role}_id"]).join(rows).drop("load", "long_lines")
         return rows
 
 
-def _schema(keys: list[str]) -> str:
-    return ", ".join(f"{name} BIGINT" for name in [*keys, "shared_lines"])
-
-
-def _add_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
-    return parts.groupBy(*keys).agg(F.sum("shared_lines").alias("shared_lines"))
+def _pairs_in(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """In place of ``members``, each of them as ``first`` with each later one as ``second``."""
+    last = F.size("members") - 1
+    return (
+        rows.select("*", F.posexplode("members").alias("place", first))
+        .where(F.col("place") < last)
+        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, last)))
+        .withColumn(second, F.get("members", "place"))
+        .drop("members", "place")
+    )

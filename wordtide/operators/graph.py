@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from wordtide.operators.joins import Lookup, broadcast_if_small
 from wordtide.session import checkpoint, scratch_tables
 
+# A hub's links are cut into pieces of about this many, which are joined apart.
+LINKS_PER_PIECE = 100_000
+
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link as it is and reversed, in one pass."""
@@ -62,11 +65,17 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
     next, so a step looks at two rings rather than at all words seen so far.
     """
     edges = checkpoint(both_directions(links.select("word", "partner")))
+    degrees = edges.groupBy("word").agg(F.ceil(F.count("*") / LINKS_PER_PIECE).alias("pieces"))
+    hubs = Lookup.of(degrees.where("pieces > 1"), ["word"], "pieces")
+    pieces = F.coalesce("pieces", F.lit(1))
+    edges = hubs.join(edges, "left").withColumn("piece", F.pmod(F.xxhash64("partner"), pieces))
+    each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     # Seeds travel as numbers, because Spark has to sort to find the least of strings.
     seed_no = F.row_number().over(Window.partitionBy(group).orderBy("word"))
     rings = [checkpoint(seeds.select(group, "word", F.lit(0).alias("hops"), seed_no.alias("seed")))]
     while not rings[-1].isEmpty():
-        onward = edges.join(broadcast_if_small(rings[-1]), "word").select(
+        ring = hubs.join(rings[-1], "left").withColumn("piece", each_piece)
+        onward = edges.join(broadcast_if_small(ring), ["word", "piece"]).select(
             group, "partner", F.col("hops") + 1, "seed"
         )
         nearest = (
@@ -89,7 +98,9 @@ def follow_parents(children: DataFrame) -> DataFrame:
     reach = 1
     while not rows.where(F.col("hops") == reach).isEmpty():
         onward = rows.select("word", "root_word", "hops").toDF("root_word", "further", "more_hops")
-        jumped = rows.join(onward, "root_word", "left").withColumns(
+        roots = rows.groupBy("root_word").agg(F.count("*").alias("descendants"))
+        ancestors = Lookup.of(roots.join(onward, "root_word", "left"), ["root_word"], "descendants")
+        jumped = ancestors.join(rows).withColumns(
             {
                 "root_word": F.coalesce("further", "root_word"),
                 "hops": F.col("hops") + F.coalesce("more_hops", F.lit(0)),

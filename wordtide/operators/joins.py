@@ -35,7 +35,8 @@ class Lookup:
         """Compute, save and measure ``table``."""
         saved = checkpoint(table)
         totals = saved.agg(or_zero(F.sum(_row_bytes(saved))), or_zero(F.sum(weight))).first()
-        return cls(saved, list(keys), weight, *totals)
+        # Told that a table is empty, Spark leaves its joins out of the plan.
+        return cls(saved if totals[0] else saved.limit(0), list(keys), weight, *totals)
 
     def renamed(self, names: dict[str, str], keys: Sequence[str]) -> Lookup:
         """The same table under other column ``names``, looked up by other unique ``keys``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import broadcast_if_small
+from wordtide.operators.joins import Lookup, broadcast_if_small
 from wordtide.session import checkpoint
 
 # A set within both limits is at most half a megabyte, and is sent to the tasks with the plan.
@@ -65,18 +65,23 @@ class WordSet:
         if self._table is None:
             holds = self._holds("w")
         else:
-            digest = F.sha2(F.array_join(col, " "), 256).alias("_digest")
-            members = checkpoint(
-                rows.select(digest, col)
-                .select("_digest", F.explode(F.array_distinct(col)).alias("_entry"))
-                .join(self._table, "_entry", "left_semi")
-                .groupBy("_digest")
-                .agg(F.collect_set("_entry").alias("_members"))
-            )
-            rows = rows.select("*", digest).join(members, "_digest", "left")
-            holds = "coalesce(array_contains(_members, w), false)"
+            rows, holds = self._with_members(rows, col), "array_contains(_members, w)"
         filtered = F.expr(f"filter(`{col}`, w -> {negation} {holds})")
-        return rows.withColumn(col, filtered).drop("_digest", "_members")
+        return rows.withColumn(col, filtered).drop("_digest", "_copies", "_members")
+
+    def _with_members(self, rows: DataFrame, col: str) -> DataFrame:
+        """Add ``_members``, the array's words that are in the set, found once for equal arrays."""
+        digest = F.sha2(F.concat_ws(" ", col), 256).alias("_digest")
+        rows = checkpoint(rows.select("*", digest))
+        words = rows.select("_digest", F.explode_outer(F.array_distinct(col)).alias("word"))
+        found = F.array_join(F.collect_list(F.when(F.col("is_member"), F.col("word"))), " ")
+        members = (
+            self.flag(words.groupBy("_digest", "word").count(), "is_member")
+            .groupBy("_digest")
+            .agg(F.max("count").alias("_copies"), found.alias("_members"))
+        )
+        joined = Lookup.of(members, ["_digest"], "_copies").join(rows)
+        return joined.withColumn("_members", F.explode(F.array(F.split("_members", " "))))
 
 
 NO_STOP_WORDS = WordSet()
