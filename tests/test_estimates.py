@@ -4,11 +4,21 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
+from string import ascii_lowercase
 
 from tests.odd_tables import VOCABULARY
-from tests.support import lines_frame, plain_corpus, plain_ranking, plain_words, read_rows, rows
+from tests.support import (
+    executed_nodes,
+    lines_frame,
+    plain_corpus,
+    plain_ranking,
+    plain_words,
+    read_rows,
+    rows,
+)
 from wordtide.operators.word_set import NO_STOP_WORDS
-from wordtide.plans.estimates import lookup
+from wordtide.plans.estimates import leaders, lookup
 from wordtide.plans.estimates.leaders import (
     approx_yearly_top_words,
     estimate_yearly_leaders,
@@ -56,6 +66,17 @@ def test_an_overfull_sketch_finds_the_leaders_and_still_lists_enough_words(spark
         assert abs(estimate - counts[year][word]) <= total / 9
 
 
+def test_a_flat_year_is_listed_from_summaries_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(leaders, "BATCHES_PER_MERGE", 1)
+    words = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    lines = lines_frame(spark, [f"2008 {word} {word}" for word in words]).coalesce(1)
+    found = estimate_yearly_leaders(lines, NO_STOP_WORDS, tracked=200)
+    scans = [node for node in executed_nodes(found) if "Scan" in node.nodeName()]
+    assert {node.metrics().apply("numOutputRows").value() for node in scans} == {200}
+    assert len({row.word for row in found.collect()} & set(words)) == 100
+    assert rows(found.select("est_cnt", "kept_words").distinct()) == [(1, 2 * len(words))]
+
+
 def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
     words = defaultdict(list)
     for row in plain_corpus(data_dir):

@@ -2,51 +2,79 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.counts import overall_counts, sum_counts, total_counts
+from wordtide.operators.counts import overall_counts
 from wordtide.operators.ranking import REPORT_SIZE, top_k
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import lines_with_year
-from wordtide.plans.estimates.shards import with_shard
 from wordtide.session import checkpoint
 from wordtide.sources.tables import read_corpus
 
-# A frequent-items sketch of this size is off by less than one in 35,000 of the words that it saw,
-# and a word that it does not name has less than twice that count.
-TRACKED_WORDS = 50_000
+# A summary of this many words is off by less than one in as many of the words that it saw.
+TRACKED_WORDS = 20_000
+BATCHES_PER_MERGE = 64
 
 
 def estimate_yearly_leaders(
     lines: DataFrame, stop: WordSet, k: int = REPORT_SIZE, tracked: int = TRACKED_WORDS
 ) -> DataFrame:
-    """``(year, rank, word, est_cnt, kept_words)`` from frequent-items sketches of each year.
+    """``(year, rank, word, est_cnt, kept_words)`` from Misra-Gries summaries of each year.
 
-    Tasks hold and shuffle only their sketches, whatever the size of the vocabulary. A sketch
-    names just the words that stand out from its error. Where fewer than ``k`` do, all the rest are
-    equally rare within that error, and the list is filled up with the first of them.
+    The text is read once, and tasks hold and shuffle only their summaries, whatever the size of the
+    vocabulary. Summaries are merged by adding them, and their errors add up to the same share.
     """
     tokens = kept_tokens(lines_with_year(lines), stop).select("year", "word")
-    leaders = F.call_function("approx_top_k", "word", F.lit(tracked), F.lit(tracked))
-    shards = checkpoint(
-        with_shard(tokens)
-        .groupBy("year", "shard")
-        .agg(F.count("*").alias("cnt"), leaders.alias("leaders"))
-    )
-    totals = total_counts(shards, ["year"], "kept_words")
-    named = sum_counts(shards.select("year", F.inline("leaders").alias("word", "cnt")), ["year"])
-    ranked = checkpoint(top_k(named, k, ["year"]).join(totals, "year"))
-
-    too_flat = (F.count("*") < k) & (F.sum("cnt") != F.first("kept_words"))
-    complete = ranked.groupBy("year").agg(too_flat.alias("too_flat")).where("NOT too_flat")
-    flat_years = [year for year, _ in totals.join(complete, "year", "left_anti").collect()]
-    if flat_years:
-        fillers = tokens.where(F.col("year").isin(flat_years)).withColumn("cnt", F.lit(1))
-        filled = ranked.select(*fillers.columns).union(fillers).groupBy("year", "word")
-        ranked = top_k(filled.agg(F.max("cnt").alias("cnt")), k, ["year"]).join(totals, "year")
-    return ranked.withColumnRenamed("cnt", "est_cnt")
+    summaries = checkpoint(_summaries(tokens, max(tracked, k)))
+    totals = summaries.groupBy("year").agg(F.sum("seen").alias("kept_words"))
+    # A word in a summary was seen, even if nothing is left of its count.
+    estimate = F.greatest(F.sum("cnt"), F.lit(1)).alias("cnt")
+    ranked = top_k(summaries.groupBy("year", "word").agg(estimate), k, ["year"])
+    return ranked.join(totals, "year").withColumnRenamed("cnt", "est_cnt")
+
+
+def _summaries(tokens: DataFrame, tracked: int) -> DataFrame:
+    """Up to ``tracked`` ``(year, word, cnt)`` rows per task and year; one has the total ``seen``.
+
+    An overfull summary lowers all counts by that of the first word that does not fit. Unlike Spark's
+    own sketch it keeps words whose count has reached zero, so even a year in which no word stands
+    out has enough of them to list.
+    """
+
+    def summed(counts: pa.Table) -> pa.Table:
+        totals = counts.group_by("word", use_threads=False).aggregate([("cnt", "sum")])
+        return pa.table({"word": totals["word"], "cnt": totals["cnt_sum"]})
+
+    def pruned(counts: pa.Table) -> pa.Table:
+        if len(counts) <= tracked:
+            return counts
+        counts = counts.sort_by([("cnt", "descending")])
+        lowered = pc.subtract(counts["cnt"], counts["cnt"][tracked])
+        return pa.table({"word": counts["word"], "cnt": lowered}).slice(0, tracked)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries, seen = {}, Counter()
+        for some in batched(batches, BATCHES_PER_MERGE):
+            groups = pa.Table.from_batches(some).group_by(["year", "word"], use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "cnt"})
+            for year in counted["year"].unique().to_pylist():
+                new = counted.filter(pc.equal(counted["year"], year)).select(["word", "cnt"])
+                seen[year] += pc.sum(new["cnt"]).as_py()
+                summaries[year] = pruned(summed(pa.concat_tables([summaries.get(year, new[:0]), new])))
+        for year, summary in summaries.items():
+            totals = pa.array([seen[year], *[0] * (len(summary) - 1)])
+            years = pa.repeat(pa.scalar(year, pa.int32()), len(summary))
+            yield from summary.append_column("year", years).append_column("seen", totals).to_batches()
+
+    return tokens.mapInArrow(summarize, "word STRING, cnt BIGINT, year INT, seen BIGINT")
 
 
 def sample_lines(lines: DataFrame, one_in: int, seed: int = 0) -> DataFrame:
