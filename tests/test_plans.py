@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,15 @@ from tests.support import assert_matches_definition, executed_nodes, session_set
 from wordtide.operators.counts import overall_counts, yearly_counts
 from wordtide.operators.top_words import top_k_with_total
 from wordtide.plans.catalog import named_queries
-from wordtide.session import CHECKPOINT_SETTING, checkpoint, new_folder, shared_folder
+from wordtide.plans.search.index import build_index
+from wordtide.session import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    new_folder,
+    scratch_tables,
+    shared_folder,
+    shuffle_partitions,
+)
 from wordtide.sources.tables import read_corpus
 
 QUERIES = named_queries()
@@ -41,6 +50,22 @@ def test_report_totals_come_from_the_same_scan_as_the_ranking(spark, sample_dir)
         assert names(executed_nodes(top_k_with_total(counts, by=by))).count("Scan parquet") == 1
 
 
+def shuffled_rows(frame) -> list[int]:
+    exchanges = [node for node in executed_nodes(frame) if node.nodeName() == "Exchange"]
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges]
+
+
+def test_once_sorted_only_index_blocks_at_the_edges_of_slices_are_shuffled(spark, sample_dir):
+    (moved,) = shuffled_rows(build_index(*read_corpus(spark, sample_dir), block_size=10))
+    assert moved <= 2 * shuffle_partitions(spark)
+
+
+def test_examples_are_cut_in_each_task_before_their_one_shuffle(spark, sample_dir):
+    steps = names(executed_nodes(QUERIES["top_word_examples"](spark, sample_dir)))
+    cuts = [step for step in steps if step in ("Exchange", "WindowGroupLimit", "Generate")]
+    assert cuts[1:5] == ["WindowGroupLimit", "Exchange", "WindowGroupLimit", "Generate"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -99,6 +124,14 @@ def test_a_checkpoint_is_read_from_files_and_not_from_executors(spark):
     assert "ReliableCheckpointRDD" in saved.rdd.toDebugString().decode()
 
 
+def test_scratch_tables_are_removed_when_their_block_ends(spark):
+    with scratch_tables(spark) as save:
+        saved = save(spark.range(3))
+        files, kept = [Path(urlparse(file).path) for file in saved.inputFiles()], checkpoint(saved)
+    assert files and not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_output_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import folded_words
@@ -18,18 +18,19 @@ def find_examples(
 ) -> DataFrame:
     """The latest lines that use each year's top ``k`` words, with ``context`` words on each side.
 
-    Lines compete by id and arrival alone, and only the winners' text is fetched. Both broadcasts
-    have at most ``k * examples`` rows per year.
+    Lines compete by id and arrival alone, each task passing on only its own latest, and only the
+    winners' text is fetched. Both broadcasts have at most ``k * examples`` rows per year.
     """
     charts = top_k(yearly_counts(lines, stop), k, ["year"]).select("year", "word")
-    uses = (
+    latest_first = Window.partitionBy("year", "word").orderBy(F.desc("arrived_at"), "line_id")
+    winners = (
         lines_with_year(lines)
-        .withColumn("word", F.explode(folded_words("line")))
+        .withColumn("word", F.explode(F.array_distinct(folded_words("line"))))
         .join(F.broadcast(charts), ["year", "word"])
-        .select("year", "word", "arrived_at", "line_id")
+        .select("year", "word", "line_id", F.dense_rank().over(latest_first).alias("rank"))
+        .where(F.col("rank") <= examples)
         .distinct()
     )
-    winners = top_k(uses, examples, ["year", "word"], [F.desc("arrived_at"), "line_id"])
 
     place = F.array_position("words", F.col("word")).cast("int")
     words_before = F.least(place - 1, F.lit(context))

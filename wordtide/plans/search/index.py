@@ -2,32 +2,105 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.ranking import number_rows
 from wordtide.operators.tokens import postings, word_bags
 from wordtide.operators.word_set import WordSet
-from wordtide.session import new_folder
+from wordtide.session import checkpoint, new_folder, shuffle_partitions
 from wordtide.sinks.tables import write_table
 from wordtide.sources.tables import read_corpus
 
+INDEX_SCHEMA = "word STRING, block_no BIGINT, line_ids ARRAY<BIGINT>, cnt BIGINT"
+
 
 def build_index(lines: DataFrame, stop: WordSet, block_size: int = 1000) -> DataFrame:
     """``(word, block_no, line_ids, cnt)``: each word's lines in order, in blocks of ``block_size``.
 
-    A frequent word's lines are numbered across many tasks, and no task collects more than a block.
+    The postings are shuffled once, into sorted slices of even size, so a frequent word is spread
+    over many tasks. Blocks are cut where they lie. Only a block that crosses the edge between two
+    slices is gathered, and both broadcasts have at most two rows per slice.
     """
-    numbered = number_rows(postings(word_bags(lines, stop)), ["word"], ["line_id"])
-    block_no = F.call_function("div", F.col("rank") - 1, F.lit(block_size))
-    return numbered.groupBy("word", block_no.alias("block_no")).agg(
-        F.sort_array(F.collect_list("line_id")).alias("line_ids"), F.sum("cnt").alias("cnt")
+    order = ["word", "line_id"]
+    sliced = checkpoint(
+        postings(word_bags(lines, stop))
+        .repartitionByRange(shuffle_partitions(lines.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+    ends = checkpoint(_words_at_slice_ends(sliced))
+    block_no = F.expr(f"(earlier + place - first_place) div {block_size}")
+    numbered = sliced.join(F.broadcast(ends), ["slice", "word"], "left").select(
+        "word", F.coalesce(block_no, F.lit(0)).alias("block_no"), "line_id", "cnt"
+    )
+
+    block = ["word", "block_no"]
+    crossing = ends.where(F.col("earlier") % block_size > 0)
+    crossing = F.broadcast(crossing.selectExpr("word", f"earlier div {block_size} AS block_no"))
+    gathered = numbered.join(crossing, block, "left_semi").groupBy(*block)
+    return _cut_into_blocks(numbered.join(crossing, block, "left_anti"), block_size).union(
+        gathered.agg(F.sort_array(F.collect_list("line_id")), F.sum("cnt")).sortWithinPartitions(*block)
+    )
+
+
+def _words_at_slice_ends(sliced: DataFrame) -> DataFrame:
+    """For each slice's first and last word, its ``first_place`` there and its ``earlier`` lines."""
+    bounds = sliced.groupBy("slice").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    at_ends = sliced.join(F.broadcast(bounds), "slice").where("place IN (low, high)")
+    so_far = F.sum("size").over(Window.partitionBy("word").orderBy("slice"))
+    return (
+        sliced.join(F.broadcast(at_ends.select("slice", "word")), ["slice", "word"], "left_semi")
+        .groupBy("slice", "word")
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("size"))
+        .withColumn("earlier", so_far - F.col("size"))
     )
 
 
+def _cut_into_blocks(rows: DataFrame, block_size: int) -> DataFrame:
+    """Cut each run of sorted rows with one ``word`` and ``block_no`` into blocks from that number.
+
+    Spark would shuffle the rows again to group them, as it does not know that they are in order.
+    """
+
+    def cut(postings: pa.RecordBatch) -> pa.RecordBatch:
+        words, numbers = postings["word"], postings["block_no"].to_numpy()
+        is_first = np.ones(len(words), bool)
+        is_first[1:] = pc.not_equal(words[1:], words[:-1])
+        is_first[1:] |= np.diff(numbers) > 0
+        run_start = np.maximum.accumulate(np.arange(len(words)) * is_first)
+        further, place = np.divmod(np.arange(len(words)) - run_start, block_size)
+        starts = np.flatnonzero(place == 0)
+        columns = {
+            "word": words.take(starts),
+            "block_no": (numbers[run_start] + further)[starts],
+            "line_ids": pa.ListArray.from_arrays([*starts, len(words)], postings["line_id"]),
+            "cnt": np.add.reduceat(postings["cnt"].to_numpy(), starts),
+        }
+        return pa.record_batch(columns)
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            postings = pa.concat_batches([*unfinished, batch])
+            blocks = cut(postings)
+            yield blocks[:-1]
+            # The last block may go on in the next batch, and keeps the number that it has reached.
+            size = len(blocks["line_ids"][-1])
+            number = pa.repeat(blocks["block_no"][-1], size)
+            unfinished = [postings[-size:].set_column(1, postings.field(1), number)]
+        yield from map(cut, unfinished)
+
+    return rows.mapInArrow(cut_all, INDEX_SCHEMA)
+
+
 def write_index(index: DataFrame, output: str) -> DataFrame:
-    """Store the index sorted by word, so that a lookup skips all row groups but the word's own."""
-    return write_table(index.orderBy("word", "block_no"), output)
+    """Store an index as it was built: sorted by word, so that a lookup skips most row groups."""
+    return write_table(index, output)
 
 
 def lines_holding(index: DataFrame, word: str) -> DataFrame:
