@@ -103,11 +103,10 @@ def executed_nodes(frame) -> list:
 
 
 def report_files(folder) -> dict[str, str]:
-    """The text of each report by its subfolder, which must hold exactly one file."""
-    files = sorted(Path(folder).rglob("part-*"))
-    found = {str(file.parent.relative_to(folder)): file.read_bytes().decode() for file in files}
-    assert len(found) == len(files)
-    return found
+    """The text of each report by its subfolder, which must hold no other text file."""
+    files = sorted(Path(folder).rglob("*.txt"))
+    assert {file.name for file in files} <= {"report.txt"}
+    return {str(file.parent.relative_to(folder)): file.read_bytes().decode() for file in files}
 
 
 def summary(output: str) -> dict:

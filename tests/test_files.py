@@ -1,6 +1,7 @@
 """Reading text folders, stop lists and CSV exports, and the jobs that start from them."""
 
 import gzip
+import random
 import re
 import zlib
 from collections import Counter
@@ -15,13 +16,18 @@ from tests.support import (
     read_rows,
     rows,
     session_settings,
+    summary,
     table_frame,
 )
 from wordtide import read_lines, read_stop_words, union_stop_words
 from wordtide.plans.ingest.csv_lines import convert_csv_export
-from wordtide.plans.ingest.folders import read_text_folder
-from wordtide.plans.reports.files import folder_top_words, folder_yearly_top_words
-from wordtide.sources import text_files
+from wordtide.plans.ingest.folders import load_text_folder, read_text_folder
+from wordtide.plans.reports.files import (
+    folder_top_words,
+    folder_yearly_top_words,
+    run_yearly_reports,
+)
+from wordtide.sources import csv_export, text_files
 from wordtide.sources.csv_export import read_csv_records
 from wordtide.sources.inputs import read_csv_lines, read_stop_entries
 from wordtide.streaming.ingest import stream_folder_ingest
@@ -83,14 +89,44 @@ def test_files_that_cannot_be_unpacked_are_reported(spark, odd_dir, output):
     assert sorted(row.file_name for row in reported) == UNREADABLE
 
 
-def test_a_real_folder_reads_like_a_packed_one(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("held_bytes", [1 << 20, 0], ids=["held", "streamed"])
+def test_a_real_folder_reads_like_a_packed_one(spark, odd_dir, tmp_path, monkeypatch, held_bytes):
+    monkeypatch.setattr(text_files, "MAX_HELD_GZIP_BYTES", held_bytes)
     for file_id, name, content in (row.values() for row in read_rows(odd_dir, "text_files")):
         (tmp_path / str(file_id)).mkdir()
         (tmp_path / str(file_id) / name).write_bytes(content)
-    lines, set_aside = read_lines(spark, str(tmp_path))
+    text = read_lines(spark, str(tmp_path))
     expected = Counter(line for _, line in plain_folder(odd_dir))
-    assert Counter(row.line for row in lines.collect()) == expected
-    assert sorted(row.file_name for row in set_aside["unreadable_files"].collect()) == UNREADABLE
+    assert Counter(row.line for row in text.lines.collect()) == expected
+    assert sorted(row.file_name for row in text.set_aside("unreadable_files").collect()) == UNREADABLE
+
+
+def test_only_the_ending_gz_is_unpacked(spark, tmp_path):
+    names = ["a.deflate", "b.bz2", "c.GZ", "d.gzip", "e.zst", "f.snappy", "g [1].lz4"]
+    for name in names:
+        (tmp_path / name).write_text(f"{name}\n")
+    assert rows(read_lines(spark, str(tmp_path)).lines.select("line")) == [(n,) for n in names]
+
+
+@pytest.mark.parametrize("job", [run_yearly_reports, load_text_folder])
+def test_a_job_unpacks_its_input_once_for_all_its_outputs(spark, tmp_path, monkeypatch, job):
+    inflate, unpacked = text_files._inflate, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            unpacked.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(text_files, "_inflate", lambda f: inflate(f.mapInArrow(count, f.schema)))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/good.gz").write_bytes(gzip.compress(b"2008 a\nundated\nundated\n"))
+    (tmp_path / "in/bad.gz").write_text("made up to be unreadable")
+    output = str(tmp_path / "out")
+    job(spark, str(tmp_path / "in"), output)
+    assert unpacked.value == 2
+    assert rows(spark.read.parquet(f"{output}/unreadable_files").select("file_name")) == [("bad.gz",)]
+    if job is run_yearly_reports:
+        assert summary(output) == {"kept_words": 1, "unreadable_files": 1, "lines_without_year": 2}
 
 
 def test_a_path_may_be_one_file_or_a_glob(spark, tmp_path):
@@ -99,7 +135,7 @@ def test_a_path_may_be_one_file_or_a_glob(spark, tmp_path):
     (tmp_path / "b.log").write_text("b\n")
 
     def read(pattern):
-        lines, _ = read_lines(spark, f"{tmp_path}/{pattern}")
+        lines = read_lines(spark, f"{tmp_path}/{pattern}").lines
         return sorted(row.line for row in lines.collect())
 
     assert read("a.txt") == ["a"]
@@ -117,13 +153,27 @@ def test_a_large_gzip_file_is_unpacked_in_pieces_of_whole_lines(spark, monkeypat
     assert [row.line for row in lines.collect()] == plain_lines(text)
 
 
-def test_a_gzip_file_too_large_to_check_is_streamed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text_files, "MAX_CHECKED_GZIP_BYTES", 50)
-    many = [str(number) for number in range(100)]
-    (tmp_path / "huge.gz").write_bytes(gzip.compress("\n".join(many).encode()))
+@pytest.mark.parametrize("held_bytes", [50, 1 << 20])
+def test_a_truncated_gzip_file_gives_no_lines_at_any_size(spark, tmp_path, monkeypatch, held_bytes):
+    monkeypatch.setattr(text_files, "MAX_HELD_GZIP_BYTES", held_bytes)
+    monkeypatch.setattr(text_files, "PIECE_CHARACTERS", 1_000)
+    many = [str(number) for number in range(50_000)]
+    packed = gzip.compress("\n".join(many).encode())
+    (tmp_path / "huge [1].gz").write_bytes(packed)
+    (tmp_path / "cut.gz").write_bytes(packed[:-2_000])
     (tmp_path / "small.gz").write_bytes(gzip.compress(b"one"))
-    lines, _ = read_lines(spark, str(tmp_path))
-    assert sorted(row.line for row in lines.collect()) == sorted([*many, "one"])
+    text = read_lines(spark, str(tmp_path))
+    assert sorted(row.line for row in text.lines.collect()) == sorted([*many, "one"])
+    assert rows(text.set_aside("unreadable_files").select("file_name")) == [("cut.gz",)]
+
+
+def test_a_stop_list_with_a_byte_order_mark_is_the_same_from_a_file_and_a_table(spark, tmp_path):
+    text = "\N{BYTE ORDER MARK}the\r\nof"
+    (tmp_path / "list").write_bytes(text.encode())
+    table_frame(spark, "stop_files", [("list", text)]).write.parquet(str(tmp_path / "lists.parquet"))
+    for path in ("list", "lists.parquet"):
+        entries = read_stop_entries(spark, [str(tmp_path / path)]).select("word")
+        assert rows(entries) == [("of",), ("\N{BYTE ORDER MARK}the",)]
 
 
 def test_stop_files_are_read_verbatim_and_united(spark, tmp_path):
@@ -193,8 +243,37 @@ def test_records_are_found_across_splits_and_after_an_unclosed_quote(spark, tmp_
     assert [line_no for _, line_no, _ in found[:4]] == [1, 2, 6, 8]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_any_well_formed_records_come_back_from_a_file_as_they_are(spark, tmp_path, line_end):
+    chance = random.Random(line_end)
+    parts = ["a", ",", '""', "\n", "\n", "\r\n", "\r", "2011-01-01,", " "]
+
+    def quoted():
+        return '"' + "".join(chance.choices(parts, k=chance.randrange(6))) + '"'
+
+    records = [
+        '2010-01-01,"first\n2011-01-01,""quoted"" end"',
+        '2010-01-02,"a\n2012-05-05,inner\n2013-01-01,"',
+    ]
+    for _ in range(2_000):
+        date = chance.choice([*4 * ["2010-01-03"], "", quoted()])
+        records.append(f"{date},{chance.choice(['bare', quoted(), quoted()])}")
+    (tmp_path / "export.csv").write_bytes(line_end.join(records).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
+        found = rows(read_csv_records(spark, str(tmp_path / "export.csv")))
+    assert [text for *_, text in found] == records
+
+
+def test_a_quote_that_stays_open_too_long_counts_as_unclosed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "MAX_RECORD_LINES", 2)
+    lines = ['2010-01-01,"open', "2010-01-02,plain", '2010-01-03,stray"']
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    assert [text for *_, text in rows(read_csv_records(spark, str(tmp_path / "export.csv")))] == lines
+
+
 def test_a_csv_file_gives_the_lines_of_its_packed_form(spark, larger_sample_dir, tmp_path):
     texts = [row["csv_text"] or "" for row in read_rows(larger_sample_dir, "csv_records")]
     (tmp_path / "export.csv").write_bytes("\r\n".join(texts).encode())
     packed = read_csv_lines(spark, f"{larger_sample_dir}/csv_records.parquet")
-    assert rows(read_csv_lines(spark, str(tmp_path / "export.csv")).lines) == rows(packed.lines)
+    from_file = read_csv_lines(spark, str(tmp_path / "export.csv"))
+    assert rows(from_file.lines.select("line")) == rows(packed.lines.select("line"))

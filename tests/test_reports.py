@@ -1,19 +1,25 @@
 """The files that the jobs leave behind."""
 
 import os
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import lines_frame, report_files, rows, stop_list, summary
-from wordtide import YearRange, read_sequence_counts, write_sequence_counts
+from tests.support import lines_frame, report_files, rows, session_settings, stop_list, summary
+from wordtide import YearRange, read_sequence_counts, run_count_file_reports, write_sequence_counts
 from wordtide.cli import main
 from wordtide.plans.ingest.words import token_table
 from wordtide.plans.quality.years import audit_years
 from wordtide.plans.reports import resumable
 from wordtide.plans.reports.headlines import top_words_by_feed, yearly_top_words_reports
-from wordtide.plans.reports.publish import publish_overall_report, publish_yearly_reports
+from wordtide.plans.reports.publish import (
+    publish_group_reports,
+    publish_overall_report,
+    publish_yearly_reports,
+)
 from wordtide.plans.search.index import build_index, lines_holding, write_index
 from wordtide.plans.upkeep.saved import merge_saved_counts, rank_saved_counts
 from wordtide.plans.vocabulary.rankings import rank_vocabulary, rank_vocabulary_by_year
@@ -126,6 +132,50 @@ def test_the_index_leads_from_a_word_to_all_its_lines(spark, stop, output):
     assert rows(lines_holding(index, "hot")) == [(n,) for n in range(250)]
 
 
+def test_index_blocks_are_whole_across_slices_and_batches(spark, stop):
+    texts = [" ".join("a" * n for n in range(1, 9) if line_id % n == 0) for line_id in range(400)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        index = rows(build_index(lines_frame(spark, texts), stop, block_size=7))
+    assert index == [
+        ("a" * n, block_no, list(ids), len(ids))
+        for n in range(1, 9)
+        for block_no, ids in enumerate(batched(range(0, 400, n), 7))
+    ]
+
+
+def test_a_label_too_long_for_a_folder_can_be_looked_up(spark, output):
+    table = spark.createDataFrame([("x" * 300, "a"), ("short", "b")], "feed STRING, line STRING")
+    publish_group_reports(table, output, "feed")
+    ((label, folder),) = rows(spark.read.parquet(f"{output}/reports/_labels/*"))
+    assert label == "x" * 300
+    assert report_files(f"{output}/reports") == {"feed=short": "1:b,1\n", f"feed={folder}": "1:a,1\n"}
+
+
+def test_count_files_become_reports_under_fixed_names(spark, tmp_path):
+    records = [("2008b", 2**31 - 1), ("2008b", 2), ("2008B", 1), ("2008a", 1), ("2016z", 1)]
+    records += [("word", 4), ("2017late", 1), ("2009wrapped", -5), ("2009two words", 1)]
+    counts = str(tmp_path / "counts")
+    write_sequence_counts(spark.createDataFrame(records, "word STRING, cnt BIGINT"), counts)
+
+    def files(folder):
+        return {file.name: file.read_bytes() for file in (tmp_path / folder).glob("*.txt")}
+
+    main(["rank", counts, str(tmp_path / "yearly"), "--by-year", "-k", "2"])
+    assert files("yearly") == {
+        "problem2_out2008.txt": b"1:b,2147483649\n2:B,1\n",
+        "problem2_out2016.txt": b"1:z,1\n",
+    }
+    invalid = spark.read.parquet(str(tmp_path / "yearly/invalid_counts"))
+    assert rows(invalid.drop("reason")) == sorted(records[5:])
+
+    overall = run_count_file_reports(spark, counts, str(tmp_path / "overall"))
+    assert rows(overall) == [("problem1_out.txt", 1, "1:word,4")]
+    with pytest.raises(FileExistsError):
+        run_count_file_reports(spark, counts, str(tmp_path / "overall"))
+    nothing = run_count_file_reports(spark, counts, str(tmp_path / "none"), True, years=YearRange(1, 2))
+    assert rows(nothing) == [] and files("none") == {}
+
+
 def test_sequence_files_hold_text_keys_and_32_bit_counts(spark, tmp_path):
     counts = spark.createDataFrame([("a", 1), ("b", 2**31 - 1)], "word STRING, cnt BIGINT")
     write_sequence_counts(counts, str(tmp_path / "fits"))
@@ -144,14 +194,31 @@ RESUMED_REPORTS = {
 }
 
 
-def test_an_unbroken_resumable_run_removes_its_counts_last(lines, stop, output):
-    resumable.publish_resumable_reports(lines, output, stop, k=2)
+@pytest.fixture
+def resumable_run(spark, tmp_path, output):
+    (tmp_path / "in.txt").write_text("\n".join(filter(None, TEXTS)))
+    (tmp_path / "stop").write_text("the")
+    source, stop_lists = str(tmp_path / "in.txt"), [str(tmp_path / "stop")]
+    return partial(resumable.publish_resumable_reports, spark, source, output, stop_lists, k=2)
+
+
+def test_an_unbroken_resumable_run_removes_its_counts_last(resumable_run, output):
+    resumable_run()
     assert report_files(f"{output}/reports") == RESUMED_REPORTS
-    assert sorted(os.listdir(output)) == ["ranking", "reports"]
+    assert sorted(p.name for p in Path(output).glob("[!.]*")) == ["ranking", "reports", "run.json"]
+
+
+def test_another_run_cannot_take_over_a_resumable_folder(resumable_run, tmp_path):
+    resumable_run()
+    with pytest.raises(FileExistsError):
+        resumable_run(k=3)
+    (tmp_path / "in.txt").write_text("2008 other words")
+    with pytest.raises(FileExistsError):
+        resumable_run()
 
 
 @pytest.mark.parametrize("step", ["write_counts", "write_table", "write_reports"])
-def test_a_resumable_run_goes_on_after_a_stop(spark, lines, stop, output, monkeypatch, step):
+def test_a_resumable_run_goes_on_after_a_stop(resumable_run, output, monkeypatch, step):
     finish = getattr(resumable, step)
 
     def stop_after(*arguments, **options):
@@ -160,12 +227,14 @@ def test_a_resumable_run_goes_on_after_a_stop(spark, lines, stop, output, monkey
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(resumable, step, stop_after)
-        resumable.publish_resumable_reports(lines, output, stop, k=2)
+        resumable_run()
 
     # Once the counts are complete, the lines are not needed again.
-    remaining = lines if step == "write_counts" else lines_frame(spark, [])
-    resumable.publish_resumable_reports(remaining, output, stop, k=2)
+    if step != "write_counts":
+        monkeypatch.delattr(resumable, "read_lines")
+    resumable_run()
     assert report_files(f"{output}/reports") == RESUMED_REPORTS
+    assert not list(Path(output).glob("counts-*"))
 
 
 def test_the_command_line_goes_from_files_to_reports(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and fed out of order."""
 
+import os
 import random
 from itertools import count
 from pathlib import Path
@@ -16,12 +17,14 @@ from tests.support import (
     at,
     report_files,
     rows,
+    session_settings,
     table_frame,
     write_data_folder,
 )
 from wordtide.cli import main
 from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.sinks import versioned
+from wordtide.streaming import ingest
 from wordtide.streaming.arrivals import watch_table
 from wordtide.streaming.counts import (
     LiveYearlyReports,
@@ -33,7 +36,7 @@ from wordtide.streaming.emerging import EmergingWords, stream_emerging_words
 from wordtide.streaming.feeds import FeedMeter, stream_feed_totals_once
 from wordtide.streaming.fixes import stream_line_fixes
 from wordtide.streaming.lateness import ClosingDays, stream_late_counts
-from wordtide.streaming.sliding import stream_sliding_top_words
+from wordtide.streaming.sliding import SlidingLeaders, stream_sliding_top_words
 from wordtide.streaming.waves import CoverageWaves, stream_watch_sessions
 
 
@@ -51,9 +54,12 @@ def deliver(spark, tmp_path):
     inbox, numbers = tmp_path / "inbox", count()
     inbox.mkdir()
 
-    def run(job, *lines):
+    def run(job, *lines, back_dated=False):
         delivery = [(line_id, "wire", at(hours), line) for line_id, hours, line in lines]
-        pq.write_table(arrow_table("news_lines", delivery), inbox / f"{next(numbers)}.parquet")
+        file = inbox / f"{next(numbers)}.parquet"
+        pq.write_table(arrow_table("news_lines", delivery), file)
+        if back_dated:
+            os.utime(file, (1, 1))
         return job.catch_up(watch_table(spark, str(inbox), "news_lines", files_per_batch=1))
 
     return run
@@ -129,6 +135,7 @@ def test_a_word_enters_a_live_report_with_its_earlier_uses(spark, output, delive
     assert rows(deliver(job, (4, 1, "2008 b b"))) == [(2008, 1, "b", 4), (2009, 1, "c", 1)]
     newest = job.reports.versions()[-1].folder_name
     assert report_files(f"{output}/reports/{newest}") == {"year=2008": "1:b,4\n"}
+    assert Path(output, "reports/current/2008.txt").read_text() == "1:b,4\n"
     assert rows(spark.read.parquet(f"{output}/lines_without_year").select("line")) == [("undated",)]
 
 
@@ -181,3 +188,43 @@ def test_each_file_of_a_watched_folder_is_loaded_once(spark, tmp_path, output):
     assert stored("lines", "year") == [("a.txt", 2008), ("b.txt", 2009)]
     assert stored("quarantine", "line") == [("a.txt", "undated")]
     assert stored("unreadable_files") == [("c.gz",)]
+
+
+def test_an_old_file_that_arrives_late_is_counted(spark, output, deliver):
+    deliver(RunningCounts(spark, output, NO_STOP_WORDS), (1, 0, "fresh"))
+    counts = deliver(RunningCounts(spark, output, NO_STOP_WORDS), (2, 0, "old"), back_dated=True)
+    assert rows(counts.select("word", "cnt")) == [("fresh", 1), ("old", 1)]
+
+
+def test_an_old_and_large_text_file_is_loaded_once_by_many_tasks(spark, tmp_path, output, monkeypatch):
+    inbox, move = tmp_path / "inbox", ingest.move
+    inbox.mkdir()
+    (inbox / "fresh.txt").write_text("2008 fresh\n")
+    main(["ingest", str(inbox), output])
+    (inbox / "old [1].txt").write_text("2009 old\n" * 1_000 + "undated\n")
+    os.utime(inbox / "old [1].txt", (1, 1))
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise RuntimeError("power cut")
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+            patch.setattr(ingest, "move", move_and_stop)
+            main(["ingest", str(inbox), output])
+        main(["ingest", str(inbox), output])
+    stored = ingest.FolderIngest(spark, output).result().select("scope", "line_cnt")
+    assert rows(stored) == [("2008", 1), ("2009", 1_000), ("rejected", 1)]
+    assert len(list(Path(output, "lines").glob("*/year=2009/part-*"))) == 5
+
+
+@pytest.mark.parametrize(("job_class", "table"), [(FeedMeter, "seen"), (SlidingLeaders, "slots")])
+def test_a_small_batch_reads_only_the_days_that_it_touches(spark, output, deliver, job_class, table):
+    job = job_class(spark, output, NO_STOP_WORDS)
+    before = rows(deliver(job, *((day, 72 * day, "word") for day in range(20))))
+    parts = sorted(Path(output, table).glob("*/part=*"))
+    for file in (file for part in parts[:-1] for file in part.glob("part-*")):
+        file.write_text("made up to fail any read")
+    after = rows(deliver(job, (99, 72 * 19, "word")))
+    assert len(parts) == 20 and len(after) == len(before)
+    assert (after[0][-1], before[-1][-1], after[-1][-1]) == (1, 1, 2)

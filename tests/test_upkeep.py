@@ -1,5 +1,7 @@
 """Stored tables under repeated, overlapping and interrupted changes."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,14 +10,20 @@ from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.plans.upkeep.deliveries import add_delivery
 from wordtide.plans.upkeep.fixes import CorrectedCounts
 from wordtide.plans.upkeep.refresh import refresh_reports
-from wordtide.sinks import versioned
+from wordtide.sinks import versioned, yearly
+from wordtide.sinks.periodic import PeriodicTable
 from wordtide.sinks.yearly import YearlyCounts, YearlyReports
+from wordtide.streaming import fixes as live_fixes
 
 
 def counts_frame(spark, *table):
     return spark.createDataFrame(list(table), "year INT, word STRING, cnt BIGINT")
 
 
+def current_reports(folder):
+    return {file.name: file.read_text() for file in Path(folder, "reports/current").iterdir()}
+
+
 def test_a_delivery_is_added_once(spark, output):
     table = YearlyCounts(spark, output)
     table.replace(counts_frame(spark, (2008, "old", 1), (2008, "both", 2**31)), "start")
@@ -81,6 +89,55 @@ def test_a_refresh_replaces_only_touched_years_and_a_rerun_adds_nothing(spark, o
     _, newest = reports.versions()
     assert report_files(f"{reports.path}/{newest.folder_name}") == {"year=2009": "1:c,4\n2:a,3\n"}
     assert rows(reports.read()) == [(2008, 1, "a", 1), (2009, 1, "c", 4), (2009, 2, "a", 3)]
+    assert current_reports(output) == {"2008.txt": "1:a,1\n", "2009.txt": "1:c,4\n2:a,3\n"}
+
+
+def test_a_refresh_finishes_one_that_stopped_while_swapping_reports(spark, output, monkeypatch):
+    lines = lines_frame(spark, ["2008 a", "2009 b", "2008 c c"])
+    refresh_reports(lines, output, NO_STOP_WORDS, before=at(2))
+    untouched = Path(output, "reports/current/2009.txt").stat()
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(yearly, "copy_over")
+        refresh_reports(lines, output, NO_STOP_WORDS)
+    assert current_reports(output)["2008.txt"] == "1:a,1\n"
+    refresh_reports(lines, output, NO_STOP_WORDS)
+    assert current_reports(output) == {"2008.txt": "1:c,2\n2:a,1\n", "2009.txt": "1:b,1\n"}
+    assert Path(output, "reports/current/2009.txt").stat().st_mtime_ns == untouched.st_mtime_ns
+
+
+def test_a_period_is_read_from_a_few_files_however_long_the_history(spark, output, monkeypatch):
+    monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 3)
+    listings, child_names = [], versioned.child_names
+    monkeypatch.setattr(versioned, "child_names", lambda *a: listings.append(a) or child_names(*a))
+
+    def table():
+        merge = versioned.summed_per_key("day")
+        return PeriodicTable(spark, output, "day INT, cnt BIGINT", "day", 1, merge)
+
+    writer = table()
+    for day in range(24):
+        writer.apply(spark.sql(f"VALUES ({day}, 1L), (-1, 1L)").toDF("day", "cnt"), f"batch-{day}")
+    assert not listings
+
+    early, always = table().read_periods({2}), table().read_periods({-1})
+    assert rows(early) == [(2, 1)] and len(early.inputFiles()) == 1
+    assert rows(always) == [(-1, 1), (-1, 1), (-1, 22)] and len(always.inputFiles()) == 3
+    assert rows(table().read()) == [(-1, 24), *((day, 1) for day in range(24))]
+    newest_snapshot = sorted(Path(output).glob("*-snapshot-*"))[-1]
+    assert len(list(newest_snapshot.glob("part=*"))) == 4
+
+
+def test_a_delivery_of_fixes_reads_only_the_buckets_of_its_lines(spark, output, monkeypatch):
+    monkeypatch.setattr(live_fixes, "LINES_PER_BUCKET", 10)
+    lines = lines_frame(spark, 100 * ["2008 old"])
+    corrected = live_fixes.IndexedCorrectedCounts(lines, NO_STOP_WORDS, output)
+    others = spark.read.parquet(f"{output}/lines").groupBy("bucket").agg(F.every(F.col("line_id") != 7))
+    spoiled = [bucket for bucket, is_other in others.collect() if is_other]
+    for file in (f for b in spoiled for f in Path(output, f"lines/bucket={b}").glob("part-*")):
+        file.write_text("made up to fail any read")
+    changes = corrected.apply(table_frame(spark, "line_fixes", [(1, 7, at(), False, "2008 new")]), "a")
+    assert len(spoiled) == 10
+    assert rows(changes) == [(2008, "new", 0, 1), (2008, "old", 100, 99)]
 
 
 def test_a_refresh_finishes_one_that_stopped_before_its_reports(spark, output, monkeypatch):

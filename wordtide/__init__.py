@@ -13,6 +13,7 @@ from wordtide.operators.tokens import (
 from wordtide.operators.top_words import top_words, top_words_by_year
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import check_years, extract_year
+from wordtide.plans.reports.count_files import run_count_file_reports
 from wordtide.plans.reports.files import run_overall_report, run_yearly_reports
 from wordtide.session import build_session
 from wordtide.sinks.count_files import write_counts, write_sequence_counts
@@ -41,6 +42,7 @@ __all__ = [
     "read_lines",
     "read_sequence_counts",
     "read_stop_words",
+    "run_count_file_reports",
     "run_overall_report",
     "run_yearly_reports",
     "sort_counts",

@@ -13,6 +13,7 @@ from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.operators.ranking import REPORT_SIZE
 from wordtide.plans.catalog import named_queries, stores_output
 from wordtide.plans.ingest.csv_lines import convert_csv_export
+from wordtide.plans.reports.count_files import run_count_file_reports
 from wordtide.plans.reports.files import run_group_reports, run_overall_report, run_yearly_reports
 from wordtide.session import build_session
 from wordtide.sinks.tables import write_table
@@ -74,6 +75,10 @@ def _parser() -> ArgumentParser:
     grouped.add_argument("--group", required=True, help="the table's grouping column")
     grouped.add_argument("--text", default="line", help="the table's text column")
 
+    ranked = add("rank", run_count_file_reports, "report on SequenceFiles of counts", paths, dated)
+    ranked.add_argument("--by-year", action="store_true", help="the keys start with a year")
+    ranked.add_argument("-k", type=int, default=REPORT_SIZE, help="words per report")
+
     add("convert", convert_csv_export, "turn a CSV export into dated lines", paths, dated)
 
     ingest = add("ingest", _ingest, "load a folder's new files into a line table", paths, dated)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -47,6 +48,62 @@ def write_json(spark: SparkSession, path: str, values: Mapping[str, Any]) -> Non
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What `write_json` wrote, or None if there is no such file."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    stream = files.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def literal_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a ``target`` that does not exist."""
+    files, location = _locate(spark, target)
+    if files.exists(location) or not files.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def name_part_files(spark: SparkSession, folder: str, depth: int, name: str) -> None:
+    """Give the one file that Spark wrote in each folder ``depth`` levels down a fixed ``name``."""
+    files, pattern = _locate(spark, f"{literal_path(folder)}/{'*/' * depth}part-*")
+    path_in = spark._jvm.org.apache.hadoop.fs.Path
+    for status in files.globStatus(pattern):
+        part = status.getPath()
+        if not files.rename(part, path_in(part.getParent(), name)):
+            raise OSError(f"Could not rename {part}")
+
+
+def copy_over(spark: SparkSession, source: str, target: str) -> None:
+    """Make ``target`` a copy of the small file ``source``; readers see its old or its new content."""
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    files, location = _locate(spark, target)
+    if files.getScheme() == "file":
+        # A checksum file beside the target could not be swapped in the same step.
+        files = hadoop.FileSystem.getLocal(settings).getRaw()
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    hadoop.FileUtil.copy(*_locate(spark, source), files, draft, False, settings)
+    if not files.rename(draft, location):
+        # Unlike a local disk, a distributed file system replaces a file only when asked to.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), settings).rename(draft, location, options)
+
+
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden, unused path to write to, and rename it to ``target`` when the block ends.
@@ -62,20 +119,22 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     _, draft_location = _locate(spark, draft)
     try:
         yield draft
-        if files.exists(location) or not files.rename(draft_location, location):
-            raise OSError(f"Could not publish {target}")
+        move(spark, draft, target)
     except BaseException:
         files.delete(draft_location, True)
         raise
 
 
 @contextmanager
-def intermediate_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Yield an unused path under ``parent``, and remove what is there if the block succeeds.
+def intermediate_folder(
+    spark: SparkSession, parent: str, prefix: str, run: uuid.UUID | None = None
+) -> Iterator[str]:
+    """Yield a path of this run's own under ``parent``, and remove it if the block succeeds.
 
-    After a failure the folder stays, so that a later run can pick up the work in it.
+    After a failure the folder stays. A run that can be resumed names itself in ``run``, and then
+    gets the same path in every attempt.
     """
-    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    folder = f"{parent}/{prefix}{(run or uuid.uuid4()).hex}"
     yield folder
     files, location = _locate(spark, folder)
     files.delete(location, True)

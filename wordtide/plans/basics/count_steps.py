@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.dates import ANY_YEAR
+from wordtide.functions.dates import YearRange
+from wordtide.functions.text import lower_case
 from wordtide.operators.counts import count_words, merge_counts, overall_counts, yearly_counts
 from wordtide.operators.ranking import sort_counts
 from wordtide.operators.tokens import kept_tokens
@@ -18,6 +19,8 @@ from wordtide.sinks.reports import format_report
 from wordtide.sources.saved_counts import OVERALL_SCOPE, read_counts, validate_saved_counts
 from wordtide.sources.tables import read_corpus, read_table
 
+MIDDLE_YEARS = YearRange(2010, 2014)
+
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every kept word over all headlines.
@@ -35,14 +38,14 @@ def yearly_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_counts(*read_corpus(spark, data_dir))
 
 
-def any_year_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per year for any four-digit year, dropping only the lines that start with none.
+def middle_years_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per year for 2010 to 2014, dropping the lines of other years and of none.
 
     Returns ``(year, word, cnt)``.
     """
     lines, stop = read_corpus(spark, data_dir)
     counts = count_words(kept_tokens(extract_year(lines), stop), ["year"])
-    return check_years(counts, ANY_YEAR, on_invalid="drop")
+    return check_years(counts, MIDDLE_YEARS, on_invalid="drop")
 
 
 def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +76,15 @@ def stored_word_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def all_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the headlines' counts to the overall counts of earlier runs, taken as they were saved.
+    """Add the headlines' counts to the overall counts of earlier runs, under the same word rules.
 
     Returns ``(word, cnt)``.
     """
     saved = validate_saved_counts(read_table(spark, data_dir, "saved_counts")).valid
     earlier = saved.where(F.col("scope") == OVERALL_SCOPE).select("word", "cnt")
-    return merge_counts(earlier, word_counts(spark, data_dir))
+    lines, stop = read_corpus(spark, data_dir)
+    folded = stop.drop_from(earlier.withColumn("word", lower_case("word")))
+    return merge_counts(folded, overall_counts(lines, stop))
 
 
 def overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

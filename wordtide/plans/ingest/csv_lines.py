@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.paths import publishing
-from wordtide.session import new_folder, run_together
-from wordtide.sources.csv_export import rejected_records
+from wordtide.session import checkpoint, new_folder, run_together
+from wordtide.sources.csv_export import REJECTED_RECORDS, rejected_records
 from wordtide.sources.inputs import read_csv_export
 from wordtide.sources.tables import table_path
 
@@ -22,13 +22,13 @@ def convert_csv_export(
 
     Returns every record with its ``status`` and ``line``.
     """
-    parsed = read_csv_export(spark, source, years)
+    parsed = checkpoint(read_csv_export(spark, source, years))
     lines = parsed.where(F.col("status") == "ok").select("line")
     with publishing(spark, output) as draft:
         run_together(
             spark,
             partial(lines.write.text, f"{draft}/lines"),
-            partial(rejected_records(parsed).write.parquet, f"{draft}/rejected_records"),
+            partial(rejected_records(parsed).write.parquet, f"{draft}/{REJECTED_RECORDS}"),
         )
     return parsed
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.session import new_folder
-from wordtide.sinks.tables import write_tables
+from wordtide.sinks.tables import write_routed
 from wordtide.sources.inputs import read_lines, read_stop_entries
+from wordtide.sources.lines import REASON
 from wordtide.sources.stop_files import union_stop_words
 from wordtide.sources.tables import table_path
 
@@ -16,8 +17,9 @@ def load_text_folder(spark: SparkSession, source: str, output: str) -> DataFrame
 
     Files that cannot be unpacked are listed beside it in ``unreadable_files``.
     """
-    lines, set_aside = read_lines(spark, source)
-    return write_tables({"lines": lines, **set_aside}, output)["lines"]
+    text = read_lines(spark, source)
+    rows = text.rows.fillna("lines", [REASON])
+    return write_routed(rows, REASON, ["lines", *text.reasons], output)["lines"]
 
 
 def read_text_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.functions.text import report_line
 from wordtide.operators.ranking import REPORT_SIZE
-from wordtide.plans.reports.publish import (
-    ReportRun,
-    publish_group_reports,
-    publish_overall_report,
-    publish_yearly_reports,
-)
+from wordtide.plans.reports.publish import ReportRun, publish_group_reports, publish_input_reports
 from wordtide.session import new_folder
 from wordtide.sources.inputs import read_csv_lines, read_lines, read_stop_words
 from wordtide.sources.tables import table_path
@@ -30,8 +25,7 @@ def run_overall_report(
 ) -> ReportRun:
     """Go from a text file, folder, glob or table to one report of its most frequent words."""
     stop = read_stop_words(spark, stop_lists)
-    lines, set_aside = read_lines(spark, source)
-    return publish_overall_report(lines, output, stop, case_sensitive, k, set_aside)
+    return publish_input_reports(read_lines(spark, source), output, stop, case_sensitive, k)
 
 
 def run_yearly_reports(
@@ -47,8 +41,8 @@ def run_yearly_reports(
 ) -> ReportRun:
     """Go from dated text, or with ``csv`` from the raw export, to one report per year."""
     stop = read_stop_words(spark, stop_lists)
-    lines, set_aside = read_csv_lines(spark, source, years) if csv else read_lines(spark, source)
-    return publish_yearly_reports(lines, output, stop, case_sensitive, k, years, strict, set_aside)
+    text = read_csv_lines(spark, source, years) if csv else read_lines(spark, source)
+    return publish_input_reports(text, output, stop, case_sensitive, k, years, strict)
 
 
 def run_group_reports(

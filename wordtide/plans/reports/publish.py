@@ -2,7 +2,7 @@
 
 The folder must not exist, and appears only once all of it is written::
 
-    reports/        the report files
+    reports/        report.txt, or one in each group's folder, such as year=2008
     summary.json    the total of words that were counted, and of rows set aside for each reason
     <reason>/       one Parquet table for each kind of input that was set aside
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.functions.numbers import sum_where
-from wordtide.functions.text import group_label
+from wordtide.functions.text import folded_words, group_label, letter_runs
 from wordtide.operators.counts import count_words
 from wordtide.operators.ranking import REPORT_SIZE
 from wordtide.operators.tokens import kept_tokens
@@ -29,6 +29,9 @@ from wordtide.operators.years import check_years, extract_year, lines_without_ye
 from wordtide.paths import publishing, write_json
 from wordtide.session import checkpoint, run_together
 from wordtide.sinks.reports import write_reports
+from wordtide.sources.lines import REASON, Input
+
+WITHOUT_YEAR = "lines_without_year"
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +77,50 @@ def publish_yearly_reports(
     """
     tokens = kept_tokens(extract_year(lines, years), stop, case_sensitive)
     counts = check_years(count_words(tokens, ["year"]), years, "error" if strict else "drop")
-    set_aside = {**(set_aside or {}), "lines_without_year": lines_without_year(lines, years)}
+    set_aside = {**(set_aside or {}), WITHOUT_YEAR: lines_without_year(lines, years)}
     return publish_reports(counts, output, ["year"], k, set_aside)
 
 
+def publish_input_reports(
+    source: Input,
+    output: str,
+    stop: WordSet = NO_STOP_WORDS,
+    case_sensitive: bool = True,
+    k: int = REPORT_SIZE,
+    years: YearRange | None = None,
+    strict: bool = False,
+) -> ReportRun:
+    """Write the overall report, or with ``years`` the yearly ones, decoding the input only once.
+
+    A row that is set aside is counted along with the words, as an empty word that carries the row.
+    So all outputs come from one table of the size of the vocabulary and of what was set aside.
+    """
+    rows, reasons, by = source.rows, source.reasons, []
+    if years:
+        reason = F.coalesce(REASON, F.when(F.col("year").isNull(), WITHOUT_YEAR))
+        rows = extract_year(rows, years).withColumn(REASON, reason)
+        reasons, by = (*reasons, WITHOUT_YEAR), ["year"]
+
+    # With its task's number, a row's copies are merged within a task, and not all in one.
+    row = F.struct(*source.lines.columns).alias("row")
+    aside = F.when(F.col(REASON).isNotNull(), F.struct(REASON, F.spark_partition_id(), row))
+    words = F.coalesce((letter_runs if case_sensitive else folded_words)("line"), F.array())
+    marked = F.when(F.col("aside").isNull(), words).otherwise(F.array_append(words, ""))
+    tokens = (
+        rows.select(*by, "line", aside.alias("aside"))
+        .select(*by, "aside", F.explode(marked).alias("word"))
+        .withColumn("aside", F.when(F.col("word") == "", F.col("aside")))
+    )
+    tally = checkpoint(count_words(stop.drop_from(tokens), [*by, "aside"]))
+
+    counts = tally.where(F.col("word") != "").drop("aside")
+    if years:
+        counts = check_years(counts, years, "error" if strict else "drop")
+    copies = tally.select("aside.*", F.explode(F.sequence(F.lit(1), "cnt")))
+    set_aside = {name: copies.where(F.col(REASON) == name).select("row.*") for name in reasons}
+    return publish_reports(counts, output, by, k, set_aside)
+
+
 def publish_group_reports(
     table: DataFrame,
     output: str,

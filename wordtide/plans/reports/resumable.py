@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,40 +14,43 @@ from wordtide.operators.counts import count_words, sum_counts
 from wordtide.operators.ranking import REPORT_SIZE
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.top_words import top_k_with_total
-from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import extract_year
-from wordtide.paths import child_names, exists, intermediate_folder, publishing
+from wordtide.paths import exists, intermediate_folder, publishing, read_json, write_json
 from wordtide.session import new_folder
 from wordtide.sinks.count_files import write_counts
 from wordtide.sinks.reports import write_reports
 from wordtide.sinks.tables import write_table
+from wordtide.sources.inputs import read_lines, read_stop_words
 from wordtide.sources.saved_counts import OVERALL_SCOPE, read_counts
-from wordtide.sources.tables import read_corpus
+from wordtide.sources.tables import table_path
 
 COUNTS_PREFIX = "counts-"
 RANKING_SCHEMA = "scope STRING, rank BIGINT, word STRING, cnt BIGINT, scope_words BIGINT"
 
 
 def publish_resumable_reports(
-    lines: DataFrame,
+    spark: SparkSession,
+    source: str,
     output: str,
-    stop: WordSet,
+    stop_lists: Sequence[str] = (),
     k: int = REPORT_SIZE,
     years: YearRange = NEWS_YEARS,
 ) -> DataFrame:
     """Write the overall report and one per year; run it again on ``output`` to resume.
 
     The steps are the full count table, the ranking and the report files. Each gets its name only
-    when it is complete, and a step whose result is there is skipped. The count table is removed
-    last, by the run that made it; one that an earlier run left is used and kept.
+    when it is complete, and a step whose result is there is skipped. The run removes its count table
+    last. ``run.json`` records its input files and options, so that only the same run can go on in
+    ``output``; any other is refused with ``FileExistsError``.
     """
-    spark = lines.sparkSession
+    inputs = {path: _fingerprint(spark, path) for path in (source, *stop_lists)}
+    run = _begin(spark, output, {"inputs": inputs, "k": k, "years": [years.first, years.last]})
     ranking_path, reports_path = f"{output}/ranking", f"{output}/reports"
-    with intermediate_folder(spark, output, COUNTS_PREFIX) as own_counts:
+    with intermediate_folder(spark, output, COUNTS_PREFIX, run) as counts_path:
         if not exists(spark, ranking_path):
-            counts_path = _complete_counts(spark, output) or own_counts
-            if counts_path == own_counts:
-                tokens = kept_tokens(extract_year(lines, years), stop)
+            if not exists(spark, counts_path):
+                lines = extract_year(read_lines(spark, source).lines, years)
+                tokens = kept_tokens(lines, read_stop_words(spark, stop_lists))
                 with publishing(spark, counts_path) as draft:
                     write_counts(count_words(tokens, ["year"]), draft)
             write_table(rank_scopes(read_counts(spark, counts_path, by_year=True), k), ranking_path)
@@ -61,9 +68,23 @@ def rank_scopes(counts: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     return top_k_with_total(scoped, k, ["scope"]).withColumnRenamed("total", "scope_words")
 
 
-def _complete_counts(spark: SparkSession, output: str) -> str | None:
-    saved = [name for name in child_names(spark, output) if name.startswith(COUNTS_PREFIX)]
-    return f"{output}/{saved[0]}" if saved else None
+def _fingerprint(spark: SparkSession, path: str) -> dict[str, int | None]:
+    """Figures that change if a file under ``path`` is added, removed or rewritten."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest")
+    figures = files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), digest)
+    return figures.first().asDict()
+
+
+def _begin(spark: SparkSession, output: str, description: dict) -> uuid.UUID:
+    """Claim ``output`` for the run so described, or find that it already has; give the run's id."""
+    marker = f"{output}/run.json"
+    if not exists(spark, output):
+        with publishing(spark, output) as draft:
+            write_json(spark, f"{draft}/run.json", description)
+    elif read_json(spark, marker) != description:
+        raise FileExistsError(f"{output} does not belong to a run with these inputs and options")
+    return uuid.uuid5(uuid.NAMESPACE_URL, json.dumps(description, sort_keys=True))
 
 
 def resumable_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,5 +92,6 @@ def resumable_reports(spark: SparkSession, data_dir: str, output: str | None = N
 
     Returns ``(scope, rank, word, cnt, scope_words)``.
     """
-    lines, stop = read_corpus(spark, data_dir)
-    return publish_resumable_reports(lines, output or new_folder(spark, "resumable_reports"), stop)
+    source, stop_list = table_path(data_dir, "news_lines"), table_path(data_dir, "stop_words")
+    output = output or new_folder(spark, "resumable_reports")
+    return publish_resumable_reports(spark, source, output, [stop_list])

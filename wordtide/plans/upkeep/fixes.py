@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero
 from wordtide.operators.counts import sum_counts, yearly_counts
-from wordtide.operators.joins import broadcast_if_small
+from wordtide.operators.joins import Lookup, broadcast_if_small
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import lines_with_year
@@ -45,17 +45,18 @@ class CorrectedCounts:
         Returns ``(year, word, old_cnt, new_cnt)`` for each count that it changed.
         """
         spark = fixes.sparkSession
-        _, fixed = run_together(
+        _, named = run_together(
             spark,
             partial(self.counts.replace, yearly_counts(self.lines, self.stop), "unfixed"),
-            lambda: checkpoint(self._fixed_lines(fixes, delivery)),
+            partial(self._named_lines, fixes, delivery),
         )
+        fixed = named.table.where(F.col("copies").isNotNull())
         newer = fixed.where(F.col("previous").isNull() | (F.col("fix") > F.col("previous")))
         run_together(
             spark,
             partial(self.counts.add, self._count_changes(newer), delivery),
             partial(self.in_force.apply, newer, delivery),
-            partial(self.unknown.apply, fixes.join(fixed, "line_id", "left_anti"), delivery),
+            partial(self.unknown.apply, named.join(fixes).where("copies IS NULL"), delivery),
         )
         before = self.counts.read_before(delivery).withColumnRenamed("cnt", "old_cnt")
         after = self.counts.changes(delivery).withColumnRenamed("cnt", "new_cnt")
@@ -63,24 +64,29 @@ class CorrectedCounts:
             "year", "word", or_zero("old_cnt").alias("old_cnt"), "new_cnt"
         )
 
-    def _fixed_lines(self, fixes: DataFrame, delivery: str) -> DataFrame:
-        """Each known line that ``fixes`` name: its text, copies, new fix and previous fix.
+    def _lines_near(self, ids: DataFrame) -> DataFrame:
+        """Lines among which are all those with one of the ``ids``."""
+        return self.lines
+
+    def _named_lines(self, fixes: DataFrame, delivery: str) -> Lookup:
+        """Each id that ``fixes`` name: its new and previous fix, and if known its text and copies.
 
         Copies are merged before any shuffle. If the fixed ids can be broadcast, Spark also filters
         by them first, and the other lines are not shuffled at all.
         """
         text = F.when(~F.col("withdrawn"), F.col("line")).alias("line")
-        latest = fixes.groupBy("line_id").agg(
-            F.max(F.struct("fixed_at", "fix_id", text)).alias("fix")
-        )
-        previous = self.in_force.read_before(delivery).withColumnRenamed("fix", "previous")
-        return (
-            self.lines.groupBy("line_id")
+        newest = F.max(F.struct("fixed_at", "fix_id", text)).alias("fix")
+        latest = checkpoint(fixes.groupBy("line_id").agg(newest, F.count("*").alias("fix_cnt")))
+        ids = latest.select("line_id")
+        originals = (
+            self._lines_near(ids)
+            .groupBy("line_id")
             .agg(F.first("line").alias("original"), F.count("*").alias("copies"))
-            .join(broadcast_if_small(fixes.select("line_id")), "line_id", "left_semi")
-            .join(latest, "line_id")
-            .join(previous, "line_id", "left")
+            .join(broadcast_if_small(ids), "line_id", "left_semi")
         )
+        previous = self.in_force.read_before(delivery, ids).withColumnRenamed("fix", "previous")
+        named = latest.join(originals, "line_id", "left").join(previous, "line_id", "left")
+        return Lookup.of(named, ["line_id"], "fix_cnt")
 
     def _count_changes(self, fixed: DataFrame) -> DataFrame:
         """The words of the new texts minus those of the texts they replace."""

@@ -49,6 +49,7 @@ def refresh_reports(
         counts.add(yearly_counts(unread.where(F.col("arrived_at") < before), stop), label)
 
     # This also finishes a run that stopped between its counts and its reports.
+    reports.update_current()
     reported = set(_runs(reports))
     pending = [label for label in _runs(counts) if label not in reported]
     old_ranks = reports.read().select("year", "word", F.col("rank").alias("old_rank"))

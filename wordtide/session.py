@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.paths import intermediate_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_ACTIONS = 256
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -102,6 +103,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised only after all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

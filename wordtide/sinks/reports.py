@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wordtide.functions.text import report_line
+from wordtide.paths import name_part_files
 from wordtide.session import shuffle_partitions
 
+REPORT_NAME = "report.txt"
+LABELS_TABLE = "_labels"
+
 # File systems allow names of 255 bytes, and Spark writes each "%" of a label as "%25".
 MAX_LABEL_LENGTH = 120
 
@@ -23,19 +27,22 @@ def format_report(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def write_reports(ranked: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write a top-k ranking as one text file per group, in rank order, with LF line ends.
 
-    A group's file lies in a folder named after it, such as ``year=2008``. Without ``by`` there is
-    one file, which is empty if no word was ranked. Fails if ``path`` exists.
+    A group's ``report.txt`` lies in a folder named after it, such as ``year=2008``. Labels that no
+    folder can be named after get a digest, which the table ``_labels`` maps back. Without ``by``
+    there is one file, which is empty if no word was ranked. Fails if ``path`` exists.
     """
-    labelled = ranked.withColumns(
-        {
-            name: _folder_label(name)
-            for name in by
-            if isinstance(ranked.schema[name].dataType, StringType)
-        }
-    )
+    texts = [name for name in by if isinstance(ranked.schema[name].dataType, StringType)]
+    labelled = ranked.withColumns({name: _folder_label(name) for name in texts})
     tasks = shuffle_partitions(ranked.sparkSession) if by else 1
     in_order = labelled.repartition(tasks, *by).sortWithinPartitions(*by, "rank")
-    format_report(in_order, by).write.partitionBy(*by).text(path, lineSep="\n")
+    writer = format_report(in_order, by).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy(*by).text(path, lineSep="\n")
+    name_part_files(ranked.sparkSession, path, len(by), REPORT_NAME)
+    if texts:
+        labels = ranked.where("rank = 1").select(F.explode(F.array(*texts)).alias("label"))
+        digests = labels.withColumn("folder", _folder_label("label")).where("folder LIKE '~%'")
+        if not digests.isEmpty():
+            digests.distinct().write.parquet(f"{path}/{LABELS_TABLE}")
 
 
 def _folder_label(name: str) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wordtide.paths import publishing
+from wordtide.paths import exists, move, publishing
 from wordtide.session import run_together
 
 
@@ -27,5 +27,20 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return {name: _read_back(rows, f"{folder}/{name}") for name, rows in tables.items()}
 
 
+def write_routed(
+    rows: DataFrame, route: str, names: Sequence[str], folder: str
+) -> dict[str, DataFrame]:
+    """Like `write_tables`, in one pass: column ``route`` says to which of ``names`` a row goes."""
+    spark, content = rows.sparkSession, rows.drop(route)
+    with publishing(spark, folder) as draft:
+        rows.write.partitionBy(route).parquet(draft)
+        for name in names:
+            if exists(spark, f"{draft}/{route}={name}"):
+                move(spark, f"{draft}/{route}={name}", f"{draft}/{name}")
+            else:
+                content.limit(0).write.parquet(f"{draft}/{name}")
+    return {name: _read_back(content, f"{folder}/{name}") for name in names}
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

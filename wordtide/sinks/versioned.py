@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.paths import child_names, publishing
+from wordtide.operators.joins import broadcast_if_small
+from wordtide.paths import child_names, exists, make_folder, publishing
 
 # After this many changes their merged state is saved, which bounds the cost of a read.
 CHANGES_PER_SNAPSHOT = 16
@@ -56,11 +57,17 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
+        self._versions: list[Version] = []
 
     def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        names = child_names(self.spark, self.path)
-        return [Version.parse(name) for name in names if name.startswith("version=")]
+        """The published versions, oldest first.
+
+        The folder is listed again only if someone has begun the version after the last known one.
+        """
+        if exists(self.spark, self._claim(len(self._versions))):
+            names = child_names(self.spark, self.path)
+            self._versions = [Version.parse(name) for name in names if name.startswith("version=")]
+        return self._versions
 
     def has(self, label: str) -> bool:
         """Whether the change called ``label`` was applied."""
@@ -69,8 +76,8 @@ class VersionedTable:
     def apply(self, changes: DataFrame, label: str) -> None:
         """Merge ``changes`` into the table, once: a label that was applied before is ignored."""
         self._publish(changes, label, is_snapshot=False)
-        if self.merge and len(_since_snapshot(self.versions())) > CHANGES_PER_SNAPSHOT:
-            self._publish(self.read(), f"{label}-merged", is_snapshot=True)
+        if len(since_snapshot(self.versions())) > CHANGES_PER_SNAPSHOT:
+            self._compact(f"{label}-merged")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table, once: a label that was applied before is ignored."""
@@ -80,15 +87,28 @@ class VersionedTable:
         """The current rows."""
         return self._state(self.versions())
 
-    def read_before(self, label: str) -> DataFrame:
-        """The rows that the change ``label`` found, or will find if it is still to be applied."""
-        return self._state(list(takewhile(lambda v: v.label != label, self.versions())))
+    def read_before(self, label: str, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that the change ``label`` found, or will find if it is still to be applied.
+
+        With ``keys``, a saved table of some key columns, only the rows that have them are merged.
+        """
+        return self._state(self._versions_before(label), keys)
 
     def changes(self, label: str) -> DataFrame:
         """The rows that were stored under ``label``."""
-        stored = self._rows([version for version in self.versions() if version.label == label])
+        stored = self._rows([self._folder(v) for v in self.versions() if v.label == label])
         return stored.select(*self.schema.names)
 
+    def _versions_before(self, label: str | None) -> list[Version]:
+        return list(takewhile(lambda version: version.label != label, self.versions()))
+
+    def _claim(self, number: int) -> str:
+        return f"{self.path}/_begun/{number}"
+
+    def _compact(self, label: str) -> None:
+        if self.merge:
+            self._publish(self.read(), label, is_snapshot=True)
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
@@ -100,25 +120,35 @@ class VersionedTable:
         versions = self.versions()
         if any(version.label == label for version in versions):
             return
-        version = Version(versions[-1].number + 1 if versions else 0, is_snapshot, label)
-        with publishing(self.spark, f"{self.path}/{version.folder_name}") as draft:
+        version = Version(len(versions), is_snapshot, label)
+        make_folder(self.spark, self._claim(version.number))
+        with publishing(self.spark, self._folder(version)) as draft:
             self._write_files(rows.select(*self.schema.names), draft)
+        self._versions = [*versions, version]
+
+    def _folder(self, version: Version) -> str:
+        return f"{self.path}/{version.folder_name}"
 
-    def _rows(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of ``versions``, each with its version's number in column ``version``."""
-        if not versions:
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in ``folders``, each with its version's number in column ``version``."""
+        if not folders:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*columns, F.col("id").alias("version")).limit(0)
-        rows = self._read_files([f"{self.path}/{version.folder_name}" for version in versions])
+        rows = self._read_files(list(folders))
         return rows.withColumn("version", F.substring_index("version", "-", 1).cast("long"))
 
-    def _state(self, versions: Sequence[Version]) -> DataFrame:
-        live = _since_snapshot(versions)
-        rows = self._rows(live)
+    def _state(self, versions: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        live = since_snapshot(versions)
+        rows = self._rows(self._live_folders(versions))
+        if keys is not None and live:
+            rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
         if self.merge and not all(version.is_snapshot for version in live):
             rows = self.merge(rows)
         return rows.select(*self.schema.names)
 
+    def _live_folders(self, versions: Sequence[Version]) -> list[str]:
+        return [self._folder(version) for version in since_snapshot(versions)]
+
 
 def newest_per_key(*keys: str, deleted: Column | None = None) -> Merge:
     """Upserts: a key's newest row counts, and deletes the key if it meets ``deleted``."""
@@ -141,7 +171,7 @@ def summed_per_key(*keys: str) -> Merge:
     return merge
 
 
-def _since_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
+def since_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
     """The newest snapshot and the changes after it."""
     snapshots = [place for place, version in enumerate(versions) if version.is_snapshot]
     return versions[max(snapshots, default=0) :]

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero
 from wordtide.operators.ranking import REPORT_SIZE, top_k
-from wordtide.sinks.reports import write_reports
+from wordtide.paths import child_names, copy_over, exists, make_folder
+from wordtide.session import checkpoint
+from wordtide.sinks.reports import REPORT_NAME, write_reports
 from wordtide.sinks.versioned import VersionedTable, newest_per_key
 from wordtide.sources.reports import parse_report_lines
 
+SWAPPED_MARK = "_swapped_in"
+
 
 class YearlyCounts(VersionedTable):
     """The stored ``(year, word, cnt)`` table. A word whose count reaches zero is deleted."""
@@ -21,13 +25,18 @@ class YearlyCounts(VersionedTable):
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add ``increments``, which may be negative, and upsert only the counts that change."""
-        stored = self.read_before(label).withColumnRenamed("cnt", "old_cnt")
+        increments = checkpoint(increments)
+        stored = self.read_before(label, increments.select("year", "word"))
+        stored = stored.withColumnRenamed("cnt", "old_cnt")
         updated = increments.join(stored, ["year", "word"], "left")
         self.apply(updated.withColumn("cnt", or_zero("old_cnt") + F.col("cnt")), label)
 
 
 class YearlyReports(VersionedTable):
-    """One ``rank:word,cnt`` file per year; the file in the newest version replaces the others."""
+    """One ``rank:word,cnt`` file per year, always at ``current/<year>.txt``.
+
+    A new report takes the place of the old in one step. Earlier ones stay in their versions.
+    """
 
     def __init__(self, spark: SparkSession, path: str, k: int = REPORT_SIZE) -> None:
         schema = "year INT, rank BIGINT, word STRING, cnt BIGINT"
@@ -50,6 +59,18 @@ class YearlyReports(VersionedTable):
             .agg(F.max("cnt").alias("cnt"))
         )
         self.apply(top_k(candidates, self.k, ["year"]), label)
+        self.update_current()
+
+    def update_current(self) -> None:
+        """Swap in the reports of the newest version; after a stop, this finishes the swapping."""
+        newest = [self._folder(version) for version in self.versions()[-1:]]
+        if not newest or exists(self.spark, f"{newest[0]}/{SWAPPED_MARK}"):
+            return
+        for name in child_names(self.spark, newest[0]):
+            if name.startswith("year="):
+                current = f"{self.path}/current/{name.removeprefix('year=')}.txt"
+                copy_over(self.spark, f"{newest[0]}/{name}/{REPORT_NAME}", current)
+        make_folder(self.spark, f"{newest[0]}/{SWAPPED_MARK}")
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         write_reports(rows, folder, by=["year"])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange, iso_day
 from wordtide.functions.text import decode_utf8
+from wordtide.operators.joins import broadcast_if_small
 from wordtide.operators.ranking import number_rows
 from wordtide.session import checkpoint
 
@@ -15,6 +16,7 @@ RECORD_SCHEMA = StructType(
     [StructField("date", StringType()), StructField("headline", StringType())]
 )
 HEADER = ",".join(RECORD_SCHEMA.names)
+REJECTED_RECORDS = "rejected_records"
 REJECTED_STATUSES = ("malformed", "bad_date")
 
 # Possessive quantifiers keep very long fields off the regex stack.
@@ -22,53 +24,85 @@ QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^,"\r\n]*+)'
 RECORD = rf"^({FIELD}),({FIELD})\z"
 
-# What one line of a file can be to a record that spans lines. A dated line that ends right after
-# its opening quote would fit both ends, and is taken as a start.
+# What one line of a file can be to a record that spans lines. Some lines fit both of its ends.
 FIRST_LINE = rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z'
-MIDDLE_LINE = rf"^{QUOTED_TEXT}\z"
-LAST_LINE = rf'^(?![0-9-]{{10}},"){QUOTED_TEXT}"(?:,{FIELD})*+\z'
+MIDDLE_LINE = rf'^{QUOTED_TEXT}(?:",(?:{FIELD},)*+"{QUOTED_TEXT})?\z'
+LAST_LINE = rf'^{QUOTED_TEXT}"(?:,{FIELD})*+\z'
+
+# A record has to fit in one row. A quote that stays open for longer counts as never closed.
+MAX_RECORD_LINES = 100_000
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as ``(file_name, line_no, csv_text)``, one row per record, headers included.
 
-    A record spans lines if a quote that one line leaves open is closed by the next lone quote. Any
-    other line is a record by itself, so an unclosed quote spoils one record and not those after it.
-    Spark's multi-line reader would swallow those, and would read each file in a single task.
+    A record spans lines if a quote that one line leaves open is closed by the next lone quote, and
+    keeps its inner line ends as they are. Any other line is a record by itself, so an unclosed quote
+    spoils one record and not those after it. Spark's multi-line reader would swallow those, and
+    would read each file in a single task. Here files are split at line feeds, and the only text
+    that is shuffled is that of records of several lines.
     """
-    text = decode_utf8(F.col("value"))
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-        text.alias("text"),
-        (~text.rlike(MIDDLE_LINE)).cast("int").alias("has_quote"),
-    )
-    numbered = number_rows(lines, ["file_name"], ["split_start", "place"], {"quotes": "has_quote"})
-    placed = checkpoint(numbered.join(_spanned_lines(numbered), ["file_name", "rank"], "left"))
+    lines = _numbered_lines(spark, path)
+    spanned = broadcast_if_small(checkpoint(_spanned_lines(lines)))
+    placed = lines.join(spanned, ["file_name", "line_no"], "left")
 
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     spans = placed.where("first IS NOT NULL").groupBy("file_name", "first")
-    single = placed.where("first IS NULL").select("file_name", "rank", "text")
-    records = single.union(spans.agg(F.array_join(in_order, "\n")))
-    return records.toDF("file_name", "line_no", "csv_text")
+    single = placed.where("first IS NULL").select("file_name", "line_no", "text")
+    records = single.union(spans.agg(F.array_join(in_order, "")))
+    return records.select("file_name", "line_no", _without_line_end("text").alias("csv_text"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, text)``, each line with its line end, numbered without a shuffle."""
+    terminated = F.concat(decode_utf8(F.col("value")), F.lit("\n"))
+    each_line = F.explode(F.regexp_extract_all(terminated, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        each_line.alias("text"),
+    )
+    lines = checkpoint(lines.withColumn("place", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("size"), F.max("place").alias("last_place")
+    )
+    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = splits.select("file_name", "split", (last_line_no - splits.last_place).alias("shift"))
+    return lines.join(broadcast_if_small(checkpoint(shifts)), ["file_name", "split"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "text"
+    )
 
 
-def _spanned_lines(numbered: DataFrame) -> DataFrame:
-    """The ``rank`` of each line in a record of several lines, with that of the record's ``first``.
+def _spanned_lines(lines: DataFrame) -> DataFrame:
+    """The ``line_no`` of each line in a record of several lines, with the record's ``first``.
 
-    ``quotes`` counts the lines with a lone quote, so a closing line pairs with the count before it.
+    Only lines with a lone quote matter. One that fits both ends closes a quote if one is open and
+    else opens one, so after each line whose part is clear, such lines take turns.
     """
-    closes, rank = F.col("text").rlike(LAST_LINE), F.col("rank")
-    opens = F.col("text").rlike(FIRST_LINE) & ~closes
+    text, line_no = _without_line_end("text"), F.col("line_no")
+    quoted = lines.where(F.col("text").contains('"') & ~text.rlike(MIDDLE_LINE)).select(
+        "file_name",
+        "line_no",
+        text.rlike(FIRST_LINE).alias("may_open"),
+        text.rlike(LAST_LINE).alias("may_close"),
+    )
+    quoted = quoted.withColumn("is_clear", F.expr("int(NOT (may_open AND may_close))"))
+    turns = Window.partitionBy("file_name", "clear_lines").orderBy("line_no")
+    opens, closes = F.col("opens"), F.col("may_close") & ~F.col("opens")
     return (
-        numbered.where("has_quote = 1")
-        .groupBy("file_name", F.col("quotes") - closes.cast("int"))
-        .agg(F.min(F.when(opens, rank)).alias("first"), F.min(F.when(closes, rank)).alias("last"))
-        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("rank"))
+        number_rows(checkpoint(quoted), ["file_name"], ["line_no"], {"clear_lines": "is_clear"})
+        .withColumn("opens", F.first("may_open").over(turns) == (F.count("*").over(turns) % 2 == 1))
+        .groupBy("file_name", F.col("rank") - closes.cast("int"))
+        .agg(F.min(F.when(opens, line_no)).alias("first"), F.min(F.when(closes, line_no)).alias("last"))
+        .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
+        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
     )
 
 
+def _without_line_end(text: str) -> Column:
+    return F.rtrim(text, F.lit("\r\n"))
+
+
 def parse_csv_records(records: DataFrame, years: YearRange = NEWS_YEARS) -> DataFrame:
     """Validate each ``csv_text``, adding its ``status`` and, if that is ``'ok'``, a dated ``line``.
 

@@ -9,34 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange
 from wordtide.operators.word_set import NO_STOP_WORDS, WordSet
-from wordtide.sources.csv_export import parse_csv_records, read_csv_records, rejected_records
+from wordtide.sources.csv_export import REJECTED_RECORDS, parse_csv_records, read_csv_records
+from wordtide.sources.lines import REASON, Input
 from wordtide.sources.stop_files import read_stop_file, split_stop_files
 from wordtide.sources.text_files import read_text_files, unpack_text_files
 
 
-class Input(NamedTuple):
-    """The lines to count, and the parts of the input that gave none, by the name of the reason."""
-
-    lines: DataFrame
-    set_aside: dict[str, DataFrame]
-
-
 def read_lines(spark: SparkSession, path: str) -> Input:
     """Read plain and gzipped text files, a table of such files, or a table with a ``line``."""
     if not _is_table(path):
-        text = read_text_files(spark, path)
-    elif "line" in (table := spark.read.parquet(path)).columns:
-        return Input(table, {})
-    else:
-        text = unpack_text_files(table)
-    return Input(text.lines, {"unreadable_files": text.unreadable})
+        return read_text_files(spark, [path])
+    table = spark.read.parquet(path)
+    return Input.of_lines(table) if "line" in table.columns else unpack_text_files(table)
 
 
 def read_csv_export(spark: SparkSession, path: str, years: YearRange = NEWS_YEARS) -> DataFrame:
@@ -48,8 +38,9 @@ def read_csv_export(spark: SparkSession, path: str, years: YearRange = NEWS_YEAR
 def read_csv_lines(spark: SparkSession, path: str, years: YearRange = NEWS_YEARS) -> Input:
     """Read a CSV export as dated lines."""
     parsed = read_csv_export(spark, path, years)
-    lines = parsed.where(F.col("status") == "ok").select("line")
-    return Input(lines, {"rejected_records": rejected_records(parsed)})
+    reason = F.when(F.col("status") != "ok", REJECTED_RECORDS)
+    records = parsed.where(F.col("status") != "header")
+    return Input(records.withColumn(REASON, reason), (REJECTED_RECORDS,))
 
 
 def read_stop_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stop lists kept as text files with one entry per line.
 
-Entries are verbatim: nothing is trimmed or lower-cased, and there are no comments or patterns.
+Entries are verbatim: nothing is trimmed or lower-cased, not even a byte-order mark is dropped, and
+there are no comments or patterns.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_utf8, split_lines
-from wordtide.paths import file_size
+from wordtide.paths import file_size, literal_path
 
 
 def read_stop_file(spark: SparkSession, path: str) -> DataFrame:
@@ -24,8 +25,10 @@ def read_stop_file(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"The stop list {path} is missing or is not a file")
     if path.rsplit("/", 1)[-1].startswith(("_", ".")):
         raise ValueError(f"The stop list {path} has a hidden name, which Spark would skip")
-    lines = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).text(path)
-    return lines.select(F.lit(path).alias("file_name"), decode_utf8(F.col("value")).alias("word"))
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    file = reader.text(literal_path(path), wholetext=True)
+    text = decode_utf8(F.col("value"))
+    return split_stop_files(file.select(F.lit(path).alias("file_name"), text.alias("file_text")))
 
 
 def split_stop_files(files: DataFrame) -> DataFrame:

@@ -1,82 +1,79 @@
 """Text files as lines, from a folder or from a table that holds one file per row.
 
-Both forms follow the same rules. Names that start with ``_`` or ``.`` are unfinished uploads and
-are skipped. A ``.gz`` file is unpacked, and gives no lines at all if any part of it is damaged.
-Text is UTF-8 with an optional byte-order mark, and lines end at CRLF, LF or CR.
+Both forms follow the same rules, at every file size. Names that start with ``_`` or ``.`` are
+unfinished uploads and are skipped. A ``.gz`` file, and no other, is unpacked; it gives no lines at
+all if any part of it is damaged. Text is UTF-8 with an optional byte-order mark, and lines end at
+CRLF, LF or CR. Rows are ``(file_id, file_name, line)``; a damaged file is one row, set aside.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import re
 import zlib
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_utf8, split_lines
+from wordtide.paths import literal_path
+from wordtide.session import run_together
+from wordtide.sources.lines import REASON, Input
 
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+UNREADABLE_FILES = "unreadable_files"
 
-# Every name that does not end in ".gz"; globs have no negation of a whole suffix.
-NOT_GZIP_GLOB = "{*[!z],*[!g]z,*[!.]gz,z,gz}"
+# The endings by which Spark's text source would choose a decompressor.
+CODEC_ENDINGS = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)$"
+# What Hadoop's and zlib's decompressors say about damaged data.
+DAMAGE_MESSAGES = re.compile(
+    "Unexpected end of input stream|not a gzip file|gzip (stream|header|data|flag|size)"
+    "|DataFormatException|incorrect (header|data|length) check|unknown (compression|header)"
+    "|invalid (bit|block|code|distance|literal|stored)"
+)
 
-# A gzip file is held in memory, still packed, while it is checked.
-MAX_CHECKED_GZIP_BYTES = 1 << 29
+# Up to this size a gzip file is held in memory, still packed; a larger one is streamed twice.
+MAX_HELD_GZIP_BYTES = 1 << 28
 
 # Unpacked text is handed on in pieces of about this many characters, however large the file is.
 PIECE_CHARACTERS = 1 << 22
 
 
-class TextInput(NamedTuple):
-    """What a set of files holds.
+def read_text_files(spark: SparkSession, paths: Sequence[str]) -> Input:
+    """Read files, folders or globs. ``file_id`` is a hash of the file's full path.
 
-    ``lines`` has ``(file_id, file_name, line)``, and ``unreadable`` has the ``(file_id,
-    file_name)`` of each file that could not be unpacked.
+    Plain files are split over tasks. A gzip file cannot be split, so a huge one is first checked by
+    a job of its own, then streamed by one task, and its lines are dealt out to the others.
     """
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    file = F.xxhash64("_metadata.file_path").alias("file_id"), name.alias("file_name")
 
-    lines: DataFrame
-    unreadable: DataFrame
+    def load(file_format: str, paths: Sequence[str]) -> DataFrame:
+        return spark.read.load(list(paths), file_format, recursiveFileLookup=True)
 
+    def rows(files: DataFrame, line: Column | None, reason: str | None) -> DataFrame:
+        return files.select(*file, F.lit(line).cast("string"), F.lit(reason).cast("string"))
 
-def read_text_files(spark: SparkSession, path: str) -> TextInput:
-    """Read a file, a folder or a glob. ``file_id`` is a hash of the file's full path.
+    whole, line = load("binaryFile", paths), decode_utf8(F.col("value"))
+    is_huge = name.endswith(".gz") & (size > MAX_HELD_GZIP_BYTES)
+    held = whole.where(name.rlike(CODEC_ENDINGS) & ~is_huge)
+    found = unpack_text_files(held.select(*file, F.col("content").alias("file_bytes"))).rows
+    found = found.union(rows(load("text", paths).where(~name.rlike(CODEC_ENDINGS)), line, None))
 
-    Plain files are split over tasks. A gzip file cannot be split, so a huge one is streamed by one
-    task and its lines are dealt out to the others. It cannot be checked beforehand either, so if it
-    is damaged the job fails.
-    """
-
-    def load(file_format: str, names: str) -> DataFrame:
-        return spark.read.load(path, file_format, pathGlobFilter=names, recursiveFileLookup=True)
-
-    def as_lines(text: DataFrame) -> DataFrame:
-        return text.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            decode_utf8(F.col("value")).alias("line"),
-        )
-
-    is_huge = F.col("_metadata.file_size") > MAX_CHECKED_GZIP_BYTES
-    plain = as_lines(load("text", NOT_GZIP_GLOB))
-    huge = as_lines(load("text", "*.gz").where(is_huge)).hint("rebalance")
-    checked = unpack_text_files(as_file_rows(load("binaryFile", "*.gz").where(~is_huge)))
-    return TextInput(_finished(plain.union(huge)).union(checked.lines), checked.unreadable)
-
-
-def as_file_rows(binary_files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into ``(file_id, file_name, file_bytes)``."""
-    return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
+    huge = [literal_path(row.path) for row in whole.where(is_huge).select("path").collect()]
+    checks = run_together(spark, *(partial(_unpacks, spark, path) for path in huge))
+    if intact := [path for path, unpacks in zip(huge, checks, strict=True) if unpacks]:
+        found = found.union(rows(load("text", intact), line, None).hint("rebalance"))
+    if damaged := sorted(set(huge) - set(intact)):
+        found = found.union(rows(load("binaryFile", damaged), None, UNREADABLE_FILES))
+    return Input(_finished(found), (UNREADABLE_FILES,))
 
 
-def unpack_text_files(files: DataFrame) -> TextInput:
+def unpack_text_files(files: DataFrame) -> Input:
     """Read the files in a ``(file_id, file_name, file_bytes)`` table."""
     finished, is_gzip = _finished(files), F.col("file_name").endswith(".gz")
     plain = finished.where(~is_gzip).select(
@@ -84,17 +81,30 @@ def unpack_text_files(files: DataFrame) -> TextInput:
         "file_name",
         F.regexp_replace(decode_utf8(F.col("file_bytes")), r"^\uFEFF", "").alias("text"),
     )
-    inflated = _inflate(finished.where(is_gzip))
-    lines = plain.unionByName(inflated).select(
-        "file_id", "file_name", F.explode(split_lines("text")).alias("line")
+    rows = plain.unionByName(_inflate(finished.where(is_gzip))).select(
+        "file_id",
+        "file_name",
+        F.explode(F.coalesce(split_lines("text"), F.array("text"))).alias("line"),
     )
-    return TextInput(lines, inflated.where(F.col("text").isNull()).drop("text"))
+    reason = F.when(F.col("line").isNull(), UNREADABLE_FILES)
+    return Input(rows.withColumn(REASON, reason), (UNREADABLE_FILES,))
 
 
 def _finished(rows: DataFrame) -> DataFrame:
     return rows.where(~F.substring("file_name", 1, 1).isin("_", "."))
 
 
+def _unpacks(spark: SparkSession, path: str) -> bool:
+    """Stream a gzip file to its end. A failure other than damage, such as an outage, is raised."""
+    try:
+        spark.read.option("ignoreCorruptFiles", False).text(path).count()
+    except Py4JJavaError as error:
+        if DAMAGE_MESSAGES.search(str(error)):
+            return False
+        raise
+    return True
+
+
 def _inflate(files: DataFrame) -> DataFrame:
     """Unpack gzip files into pieces of whole lines; a damaged file gives one null ``text``.
 
@@ -103,26 +113,26 @@ def _inflate(files: DataFrame) -> DataFrame:
     """
     piece_size = PIECE_CHARACTERS
 
-    def pieces(packed: bytes) -> Iterator[str]:
+    def pieces(packed: bytes) -> Iterator[str | None]:
         with gzip.open(io.BytesIO(packed), "rt", encoding="utf-8", errors="replace") as text:
-            yield text.readline().removeprefix("\N{BYTE ORDER MARK}")
+            try:
+                first, second = (text.read(piece_size) + text.readline() for _ in range(2))
+                # A file of one piece has just been read to its end. A longer one is checked apart.
+                if second:
+                    with gzip.open(io.BytesIO(packed)) as content:
+                        content.seek(0, io.SEEK_END)
+            except (OSError, EOFError, zlib.error):
+                yield None
+                return
+            yield first.removeprefix("\N{BYTE ORDER MARK}") + second
             while piece := text.read(piece_size):
                 yield piece + text.readline()
 
-    def is_intact(packed: bytes) -> bool:
-        try:
-            with gzip.open(io.BytesIO(packed)) as content:
-                content.seek(0, io.SEEK_END)
-        except (OSError, EOFError, zlib.error):
-            return False
-        return True
-
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "text": pa.string()})
         rows, size = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            packed = file.pop("file_bytes")
-            for piece in pieces(packed) if is_intact(packed) else [None]:
+            for piece in pieces(file.pop("file_bytes")):
                 rows.append({**file, "text": piece})
                 size += len(piece or " ")
                 if size >= piece_size:

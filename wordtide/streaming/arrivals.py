@@ -5,28 +5,37 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wordtide.paths import exists, publishing
 from wordtide.session import tasks_for
 from wordtide.sources.tables import SCHEMAS, table_path
-from wordtide.sources.text_files import BINARY_FILE_SCHEMA, as_file_rows
 from wordtide.streaming.job import StreamJob
 
 BACKFILL_BATCHES = 3
+# A batch of a backfill spans years, so parts of one day would only multiply its files.
+BACKFILL_DAYS_PER_PART = 256
 MIN_ROWS_PER_FILE = 500
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+# By default Spark ignores a file that is a week older than the newest it has seen, and moving or
+# syncing a file keeps its age.
+ANY_FILE_AGE = "365000d"
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of a standard table."""
-    return spark.readStream.load(
-        folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=files_per_batch
-    )
+    return _arrivals(spark, files_per_batch).load(folder, "parquet", SCHEMAS[table])
 
 
 def watch_text_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The text files that arrive in ``folder``, as ``(file_id, file_name, file_bytes)`` rows."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return as_file_rows(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA))
+    """The ``path`` of each file that arrives in ``folder``; its content is left to the job."""
+    reader = _arrivals(spark, files_per_batch).option("recursiveFileLookup", True)
+    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA).select("path")
+
+
+def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
 
 
 def backfill(

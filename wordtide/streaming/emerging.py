@@ -24,7 +24,8 @@ class EmergingWords(StreamJob):
     """Keeps ``alerts``: words whose ``lines``-th line came at most ``hours`` after their first.
 
     A word's earliest few lines decide this, so they are all that ``sightings`` holds of it. A late
-    row takes its place among them, which can move an alert or cancel it.
+    row takes its place among them, which can move an alert or cancel it. A batch re-ranks the
+    sightings of its own words only.
     """
 
     def __init__(
@@ -60,10 +61,11 @@ class EmergingWords(StreamJob):
         """Store the batch's lines that are among a word's earliest, and update their alerts."""
         word = F.explode(F.array_distinct(folded_words("line"))).alias("word")
         arrived = self.stop.drop_from(distinct_lines(batch).select(word, "arrived_at", "line_id"))
+        arrived = checkpoint(self._earliest(arrived))
         merged = (
-            self.sightings.read_before(label)
+            self.sightings.read_before(label, arrived.select("word").distinct())
             .withColumn("is_new", F.lit(False))
-            .unionByName(self._earliest(arrived).withColumn("is_new", F.lit(True)))
+            .unionByName(arrived.withColumn("is_new", F.lit(True)))
             .groupBy("word", "arrived_at", "line_id")
             .agg(F.every("is_new").alias("is_new"))
         )

@@ -11,11 +11,11 @@ from wordtide.functions.text import group_label
 from wordtide.operators.tokens import with_kept_word_count
 from wordtide.operators.word_set import WordSet
 from wordtide.session import checkpoint, new_folder
+from wordtide.sinks.periodic import PeriodicTable, distinct_periods
 from wordtide.sinks.versioned import VersionedTable, summed_per_key
 from wordtide.sources.tables import read_stop_list
-from wordtide.streaming.arrivals import backfill
+from wordtide.streaming.arrivals import BACKFILL_DAYS_PER_PART, backfill
 from wordtide.streaming.job import StreamJob, each_batch
-from wordtide.streaming.periods import among, distinct_periods
 
 
 class FeedMeter(StreamJob):
@@ -23,15 +23,17 @@ class FeedMeter(StreamJob):
 
     A second delivery may come at any time, so every id must be remembered for good. The ids go to
     the table ``seen`` rather than to the state store. A copy has the arrival time of its original,
-    so a batch is checked against the ids of its own days only.
+    so a batch is checked against the ids of its own days only. They are stored in parts of
+    ``days_per_part`` days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stop: WordSet) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, stop: WordSet, days_per_part: int = 1
+    ) -> None:
         super().__init__(spark, folder)
         self.stop = stop
-        self.seen = VersionedTable(
-            spark, f"{folder}/seen", "line_id BIGINT, feed STRING, day INT, kept_words BIGINT"
-        )
+        schema = "line_id BIGINT, feed STRING, day INT, kept_words BIGINT"
+        self.seen = PeriodicTable(spark, f"{folder}/seen", schema, "day", days_per_part)
         self.totals = VersionedTable(
             spark,
             f"{folder}/totals",
@@ -49,7 +51,7 @@ class FeedMeter(StreamJob):
 
     def _store(self, batch: DataFrame, label: str) -> None:
         metered = checkpoint(with_kept_word_count(batch, self.stop).drop("line").distinct())
-        known = self.seen.read_before(label).where(among("day", distinct_periods(metered, "day")))
+        known = self.seen.read_periods(distinct_periods(metered, "day"), before=label)
         self.seen.apply(metered.join(known, "line_id", "left_anti"), label)
 
         increments = (
@@ -68,5 +70,5 @@ def stream_feed_totals_once(
     Returns ``(feed, arrival_day, line_cnt, kept_words)``.
     """
     output = output or new_folder(spark, "stream_feed_totals_once")
-    job = FeedMeter(spark, output, read_stop_list(spark, data_dir))
+    job = FeedMeter(spark, output, read_stop_list(spark, data_dir), BACKFILL_DAYS_PER_PART)
     return backfill(job, data_dir, "news_lines")

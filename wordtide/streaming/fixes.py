@@ -2,23 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wordtide.operators.word_set import WordSet
+from wordtide.paths import exists, publishing, read_json, write_json
 from wordtide.plans.upkeep.fixes import CorrectedCounts
 from wordtide.session import new_folder
+from wordtide.sinks.periodic import among, distinct_periods
 from wordtide.sources.tables import read_corpus
 from wordtide.streaming.arrivals import backfill
 from wordtide.streaming.job import StreamJob, each_batch
 
+LINES_PER_BUCKET = 1 << 20
+
+
+class IndexedCorrectedCounts(CorrectedCounts):
+    """`CorrectedCounts` for many small deliveries.
+
+    The lines are stored once, in ``lines``, in buckets of bounded size by a hash of their id. A
+    delivery then reads at most one bucket for each of its fixes, however large the corpus is.
+    """
+
+    def __init__(self, lines: DataFrame, stop: WordSet, folder: str) -> None:
+        super().__init__(lines, stop, folder)
+        spark, path = lines.sparkSession, f"{folder}/lines"
+        if not exists(spark, path):
+            buckets = lines.count() // LINES_PER_BUCKET + 1
+            bucketed = lines.select("line_id", "line", _bucket(buckets)).hint("rebalance", "bucket")
+            with publishing(spark, path) as draft:
+                bucketed.write.partitionBy("bucket").parquet(draft)
+                write_json(spark, f"{draft}/_layout.json", {"buckets": buckets})
+        self._bucket = _bucket(read_json(spark, f"{path}/_layout.json")["buckets"])
+        self._stored = spark.read.schema("line_id BIGINT, line STRING, bucket BIGINT").parquet(path)
+
+    def _lines_near(self, ids: DataFrame) -> DataFrame:
+        touched = distinct_periods(ids.select(self._bucket), "bucket")
+        return self._stored.where(among("bucket", touched))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("line_id"), F.lit(buckets)).alias("bucket")
+
 
 class LiveCorrections(StreamJob):
     """Keeps the yearly counts of ``lines`` in line with a stream of fixes, in whatever order."""
 
     def __init__(self, spark: SparkSession, folder: str, lines: DataFrame, stop: WordSet) -> None:
         super().__init__(spark, folder)
-        self.corrected = CorrectedCounts(lines, stop, folder)
+        self.corrected = IndexedCorrectedCounts(lines, stop, folder)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": each_batch(stream, self.corrected.apply)}

@@ -7,19 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange
-from wordtide.operators.years import lines_with_year, lines_without_year
+from wordtide.operators.years import extract_year
+from wordtide.paths import exists, intermediate_folder, literal_path, make_folder, move
 from wordtide.session import new_folder
-from wordtide.sources.text_files import unpack_text_files
+from wordtide.sources.lines import REASON
+from wordtide.sources.text_files import UNREADABLE_FILES, read_text_files, unpack_text_files
 from wordtide.streaming.arrivals import backfill
-from wordtide.streaming.job import StreamJob
+from wordtide.streaming.job import StreamJob, each_batch
 
 REJECTED_SCOPE = "rejected"
+NO_YEAR = -1
+
+# Where the one write of a batch leaves the rows of each table.
+WRITTEN_FOLDERS = {
+    "lines": "table=lines",
+    "quarantine": f"table=quarantine/year={NO_YEAR}",
+    UNREADABLE_FILES: f"table={UNREADABLE_FILES}/year={NO_YEAR}",
+}
 
 
 class FolderIngest(StreamJob):
     """Appends dated lines to ``lines``, divided by year, and the others to ``quarantine``.
 
     Both keep each line's file. Files that cannot be unpacked are listed in ``unreadable_files``.
+    The stream gives either packed files or their paths, which are then read like any text folder. A
+    batch is decoded once, and enters each table as one subfolder, by a rename.
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = NEWS_YEARS) -> None:
@@ -27,24 +39,37 @@ class FolderIngest(StreamJob):
         self.years = years
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines, unreadable = unpack_text_files(stream)
-        dated, undated = lines_with_year(lines, self.years), lines_without_year(lines, self.years)
-        return {
-            "lines": self._appending_to("lines", dated).partitionBy("year"),
-            "quarantine": self._appending_to("quarantine", undated),
-            "unreadable_files": self._appending_to("unreadable_files", unreadable),
-        }
+        for table in WRITTEN_FOLDERS:
+            make_folder(self.spark, f"{self.folder}/{table}")
+        return {"lines": each_batch(stream, self._store)}
 
     def result(self) -> DataFrame:
         """``(file_id, scope, line_cnt)``: the lines stored per file, by year or as rejected."""
-        dated = self._appended("lines", "file_id BIGINT, year STRING").toDF("file_id", "scope")
+        dated = self._appended("lines", "file_id BIGINT, year STRING")
         rejected = self._appended("quarantine", "file_id BIGINT")
         return (
-            dated.unionByName(rejected.withColumn("scope", F.lit(REJECTED_SCOPE)))
+            dated.select("file_id", F.col("year").alias("scope"))
+            .union(rejected.select("file_id", F.lit(REJECTED_SCOPE)))
             .groupBy("file_id", "scope")
             .agg(F.count("*").alias("line_cnt"))
         )
 
+    def _store(self, files: DataFrame, label: str) -> None:
+        if "path" not in files.columns:
+            text = unpack_text_files(files)
+        elif paths := [literal_path(file.path) for file in files.collect()]:
+            text = read_text_files(self.spark, paths)
+        else:
+            return
+        route = F.coalesce(REASON, F.when(F.col("year").isNull(), "quarantine"), F.lit("lines"))
+        rows = extract_year(text.rows, self.years).withColumn("table", route).drop(REASON)
+        with intermediate_folder(self.spark, self.folder, "_draft-") as draft:
+            rows.fillna(NO_YEAR, ["year"]).write.partitionBy("table", "year").parquet(draft)
+            for table, written in WRITTEN_FOLDERS.items():
+                target = f"{self.folder}/{table}/delivery={label}"
+                if exists(self.spark, f"{draft}/{written}") and not exists(self.spark, target):
+                    move(self.spark, f"{draft}/{written}", target)
+
 
 def stream_folder_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None

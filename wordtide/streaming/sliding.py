@@ -12,11 +12,11 @@ from wordtide.operators.ranking import top_k
 from wordtide.operators.tokens import kept_tokens
 from wordtide.operators.word_set import WordSet
 from wordtide.session import new_folder, shuffle_partitions
-from wordtide.sinks.versioned import VersionedTable, newest_per_key
+from wordtide.sinks.periodic import PeriodicTable, among, distinct_periods
+from wordtide.sinks.versioned import VersionedTable, newest_per_key, summed_per_key
 from wordtide.sources.tables import read_stop_list
-from wordtide.streaming.arrivals import backfill
+from wordtide.streaming.arrivals import BACKFILL_DAYS_PER_PART, backfill
 from wordtide.streaming.job import StreamJob, each_batch
-from wordtide.streaming.periods import among, distinct_periods
 
 
 class SlidingLeaders(StreamJob):
@@ -24,7 +24,8 @@ class SlidingLeaders(StreamJob):
 
     Any window may be corrected by a late row, so nothing could ever leave Spark's state store.
     Counts are therefore kept in the table ``slots``, once per slot rather than once per window, and
-    a batch reads back only the slots of the windows that it touches.
+    a batch reads back only the slots of the windows that it touches. They are stored in parts of
+    ``days_per_part`` days.
     """
 
     def __init__(
@@ -35,13 +36,21 @@ class SlidingLeaders(StreamJob):
         slot_hours: int = 6,
         slots_per_window: int = 4,
         k: int = 10,
+        days_per_part: int = 1,
     ) -> None:
         super().__init__(spark, folder)
         self.stop = stop
         self.slot_micros = slot_hours * MICROS_PER_HOUR
         self.slots_per_window = slots_per_window
         self.k = k
-        self.slots = VersionedTable(spark, f"{folder}/slots", "slot INT, word STRING, cnt BIGINT")
+        self.slots = PeriodicTable(
+            spark,
+            f"{folder}/slots",
+            "slot INT, word STRING, cnt BIGINT",
+            period="slot",
+            periods_per_part=max(1, 24 * days_per_part // slot_hours),
+            merge=summed_per_key("slot", "word"),
+        )
         # Counts only grow, so a window never loses a rank and upserts replace its whole ranking.
         self.rankings = VersionedTable(
             spark,
@@ -65,8 +74,7 @@ class SlidingLeaders(StreamJob):
         windows = {slot - step for slot in changed for step in steps}
         needed = {window + step for window in windows for step in steps}
         in_windows = (
-            self.slots.read()
-            .where(among("slot", needed))
+            self.slots.read_periods(needed)
             .repartition(shuffle_partitions(self.spark), "word")
             .withColumn("window", F.explode(F.array(*(F.col("slot") - step for step in steps))))
             .where(among("window", windows))
@@ -84,5 +92,6 @@ def stream_sliding_top_words(
     Returns ``(window_start, rank, word, cnt)``.
     """
     output = output or new_folder(spark, "stream_sliding_top_words")
-    job = SlidingLeaders(spark, output, read_stop_list(spark, data_dir))
+    stop = read_stop_list(spark, data_dir)
+    job = SlidingLeaders(spark, output, stop, days_per_part=BACKFILL_DAYS_PER_PART)
     return backfill(job, data_dir, "news_lines")
