@@ -90,10 +90,15 @@ class Mix:
         fine = max(int(min(filter(None, targets), default=0)) // 100, total // (16 * n_docs or 1), 1)
         block_size = min(fine, self.max_block_size)
 
-        n_blocks = round(sum(targets) / block_size)
+        # A source that is to be used up claims its last, short block as a whole one.
         caps = [-(-limit // block_size) for limit in limits]
+        votes = [
+            cap if target == limit else target / block_size
+            for target, limit, cap in zip(targets, limits, caps, strict=True)
+        ]
+        n_blocks = round(sum(votes))
         houses = [n_blocks * (shard + 1) // self.n_shards for shard in range(self.n_shards)]
-        seats = [sainte_lague(targets, house, caps) for house in houses]
+        seats = [sainte_lague(votes, house, caps) for house in houses]
 
         def plan_of(number: int, source: Source) -> SourcePlan:
             ends = [won[number] for won in seats]
