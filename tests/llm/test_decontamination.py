@@ -43,7 +43,7 @@ def plain_matches(text, threshold):
     return [{"item_id": n, "containment": s} for n, s in enumerate(shares) if s >= threshold]
 
 
-@pytest.mark.parametrize(("threshold", "index_bytes"), [(0.75, 1 << 20), (0.3, 1 << 20), (0.75, 300)])
+@pytest.mark.parametrize(("threshold", "index_bytes"), [(0.75, 10**6), (0.3, 10**6), (0.75, 300)])
 def test_matches_equal_a_plain_search(spark, monkeypatch, threshold, index_bytes):
     monkeypatch.setattr(decontamination, "MAX_INDEX_TEXT_BYTES", index_bytes)
     texts, items = leaky_texts(), items_frame(spark, enumerate(ITEMS))
@@ -66,5 +66,5 @@ def test_clean_rows_pass_through_untouched(spark):
 
 
 def test_either_table_may_be_empty(spark):
-    assert drop_contaminated(texts_frame(spark, ITEMS), items_frame(spark, [])).count() == len(ITEMS)
+    assert drop_contaminated(texts_frame(spark, ["a"]), items_frame(spark, [])).count() == 1
     assert drop_contaminated(texts_frame(spark, []), items_frame(spark, [(1, "a")])).count() == 0

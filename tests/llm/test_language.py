@@ -46,6 +46,17 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert by_id(identify_languages(texts_frame(spark, [text]), model), "lang_pred") == ["ru"]
 
 
+def test_counting_in_windows_loses_no_ngram(monkeypatch):
+    texts = [speak("ru", 0).encode(), b"", b"a-b", speak("ka", 0).encode()]
+    (features, offsets), counts = language._ngram_counts(texts)
+    monkeypatch.setattr(language, "WINDOW_CHARACTERS", 7)
+    np.testing.assert_equal(language._ngram_counts(texts), ((features, offsets), counts))
+
+
+def test_the_sample_stops_at_its_bytes(labelled):
+    assert train_language_model(labelled, max_sample_bytes=200).languages == ("ak", "ka")
+
+
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     again = train_language_model(labelled.repartition(5), max_examples=120)
     np.testing.assert_array_equal(again.weights, model.weights)
@@ -53,7 +64,7 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 
 
 def test_document_frequencies_cover_all_rows_and_not_only_the_sample(model):
-    ((feature, *_), _), _ = language._ngram_counts(["q".encode()])
+    ((feature, *_), _), _ = language._ngram_counts([b"q"])
     assert model.idf[feature] == pytest.approx(1 + np.log(1 + 385))
 
 
@@ -71,11 +82,12 @@ def test_unwanted_and_uncertain_documents_go_and_the_others_are_untouched(spark,
     assert rows(kept.select("doc_id", "score")) == [(1, -1), (1, -1), (None, -1)]
 
 
-@pytest.mark.parametrize(("table", "expected"), [([], ("und", 0.0)), ([(1, "a", "xx")], ("xx", 1.0))])
+@pytest.mark.parametrize(("table", "expected"), [([], ("und", 0)), ([(1, "a", "xx")], ("xx", 1))])
 def test_a_model_of_no_language_or_one_still_answers(spark, table, expected):
     model = train_language_model(documents(spark, table))
     found = identify_languages(texts_frame(spark, ["word"]), model)
     assert rows(found.select("lang_pred", "score")) == [expected]
+    assert by_id(keep_languages(texts_frame(spark, ["word", "1", None]), model), "text") == ["word"]
     assert keep_languages(texts_frame(spark, []), model).count() == 0
 
 

@@ -25,7 +25,8 @@ BSD = """Redistribution and use in source and binary forms, with or without modi
  *    conditions and the following disclaimer in the documentation and/or other materials provided
  *    with the distribution. {}
  * THIS SOFTWARE IS PROVIDED BY EXAMPLE WIDGETS LTD ``AS IS'' AND ANY WARRANTIES ARE DISCLAIMED."""
-ENDORSEMENT = """(c) Neither the name of Example Widgets Ltd nor the names of its contributors may be
+ENDORSEMENT = """(c) Neither the name of Example Widgets Ltd
+nor the names of its contributors may be
 used to endorse or promote products derived from this software without specific prior written
 permission."""
 
@@ -40,7 +41,7 @@ def test_an_automaton_accepts_what_the_equivalent_pattern_does(start, rest):
 
 
 @pytest.mark.parametrize(
-    "markup", ["", "one", "<<var>> a b", "a b <<beginOptional>>", "a b <<endOptional>>", "a b <<x>>"]
+    "markup", ["", "a", "<<var>> a b", "a b <<beginOptional>>", "a b <<endOptional>>", "a b <<x>>"]
 )
 def test_bad_markup_is_refused(markup):
     with pytest.raises(ValueError):
@@ -66,7 +67,8 @@ def test_licences_are_told_apart_by_their_mandatory_wording(spark):
 
 def test_every_place_is_reported_and_odd_rows_are_answered(spark):
     templates = [LicenseTemplate("own", "notice", "ha ha <<beginOptional>>ho ho<<endOptional>>")]
-    table = [(1, None), (2, ""), (None, "Ha, ha-ha HO ho"), *2 * [(3, f"{prose(0, 200_000)} ha ha")]]
+    long = (3, f"{prose(0, 200_000)} ha ha")
+    table = [(1, None), (2, ""), (None, "Ha, ha-ha HO ho"), long, long]
     docs = documents(spark, table).withColumn("n_words", F.lit("mine"))
     found = scan_licenses(docs, templates)
     assert rows(found.select("doc_id", "n_words", "licenses.first_word", "licenses.coverage")) == [

@@ -55,7 +55,7 @@ def test_random_lines_are_cleaned_as_by_plain_python_without_broadcasts(spark, l
     chance, tree = random.Random(0), TemplateTree(leading_tokens=1, similarity=0.5, min_docs=3)
     tokens, weights = ["a", "b", "c", "7", *VOCABULARY[:40]], [40, 20, 10, 5, *40 * [1]]
     texts = [
-        "\n".join(" ".join(chance.choices(tokens, weights, k=chance.randrange(9))) for _ in range(8))
+        "\n".join(" ".join(chance.choices(tokens, weights, k=length)) for length in range(9))
         for _ in range(120)
     ]
     limit_broadcasts(500)
@@ -66,7 +66,7 @@ def test_random_lines_are_cleaned_as_by_plain_python_without_broadcasts(spark, l
 
 def test_odd_rows_are_each_returned(spark):
     long = prose(0, 30_000)
-    table = [(1, None), (2, ""), (3, "menu\nmine\nmine"), (3, "menu\nmine\nmine"), (3, "mine\nmenu")]
+    table = [(1, None), (2, ""), *2 * [(3, "menu\nmine\nmine")], (3, "mine\nmenu")]
     table += [(None, "menu"), (4, f"{long}\nend"), (5, long)]
     clashing = {name: F.lit(0) for name in ("n_lines", "doc", "row", "lines", "dropped")}
     docs = documents(spark, table).withColumns(clashing)

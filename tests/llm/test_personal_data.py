@@ -16,7 +16,8 @@ from wordtide.llm import find_personal_data, redact_personal_data
 from wordtide.llm.personal_data import SpanFinder
 
 FINDER = SpanFinder()
-PARTS = [*"@@..  -+()aZé🙂1٣_", "25", "256", "007", "1.2.3", "a.b", "+1 (555) ", "4111 1111 ", "1111"]
+NUMBERS = ["25", "256", "007", "1.2.3", "+1 (555) ", "4111 1111 ", "1111"]
+PARTS = [*"@@..  -+()aZé🙂1٣_", "a.b", *NUMBERS]
 
 
 def passes_luhn(digits):
@@ -45,7 +46,8 @@ def plain_spans(text):
 @settings(deadline=None, max_examples=1_000)
 @given(st.lists(st.sampled_from(PARTS), min_size=10, max_size=60).map("".join))
 def test_the_patterned_kinds_equal_a_scan_of_the_whole_text(text):
-    assert [span for span in FINDER.spans(text.encode()) if span[0] in PATTERNS] == plain_spans(text)
+    found = FINDER.spans(text.encode())
+    assert [span for span in found if span[0] in PATTERNS] == plain_spans(text)
 
 
 @pytest.mark.parametrize(
@@ -63,14 +65,14 @@ def test_the_patterned_kinds_equal_a_scan_of_the_whole_text(text):
         ("IBAN: GB83 WEST 1234 5698 7654 33", "IBAN: GB83 WEST 1234 5698 7654 33"),
         ("Account no. 12-345678, an account of 2012", "Account no. [ACCOUNT], an account of 2012"),
         ("SSN 123-45-6789, ssn 000-45-6789", "SSN [SSN], ssn 000-45-6789"),
-        ('my_token = "abc123def456"; password: unknown', 'my_token = "[SECRET]"; password: unknown'),
+        ('my_token = "abc123def"; password: unknown', 'my_token = "[SECRET]"; password: unknown'),
     ],
 )
 def test_valid_spans_are_redacted_to_their_exact_bounds(text, expected):
     assert FINDER.redact(text.encode()) == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "a@", "1", "1.", "+1", "+1 ", "token=", "http://", "iban "])
+@pytest.mark.parametrize("unit", [*"a@1", "a@", "1.", "+1", "+1 ", "token=", "http://", "iban "])
 def test_hostile_repeats_take_linear_time(unit):
     assert len(FINDER.spans(f"{unit * 100_000} a@b.c".encode())) >= 1
 

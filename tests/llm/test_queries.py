@@ -9,9 +9,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents_table, edited, plain_words, prose
+from tests.llm.corpus import documents, documents_table, edited, plain_words, prose
 from tests.llm.test_personal_data import PATTERNS, plain_spans
 from tests.support import read_rows, rows
 from wordtide.llm import queries
@@ -73,7 +74,8 @@ def test_the_shard_report_measures_every_text(spark, larger_sample_dir, docs):
 
 
 def test_the_licence_report_counts_every_set_phrase(spark, larger_sample_dir, docs):
-    for doc, row in zip(docs, rows(queries.document_licenses(spark, larger_sample_dir)), strict=True):
+    found = rows(queries.document_licenses(spark, larger_sample_dir))
+    for doc, row in zip(docs, found, strict=True):
         words = plain_words(doc["text"], r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
         line = f" {' '.join(words)} "
         places = {
@@ -105,7 +107,8 @@ def test_quoted_benchmark_items_are_reported_and_little_else(spark, larger_sampl
 
 
 def test_no_line_of_five_documents_is_left(spark, larger_sample_dir, docs):
-    cleaned = [row[-1] for row in rows(queries.documents_without_boilerplate(spark, larger_sample_dir))]
+    report = queries.documents_without_boilerplate(spark, larger_sample_dir)
+    cleaned = [row.text for row in report.collect()]
     holders = Counter(line for text in cleaned for line in set(text.split("\n")) if line.strip())
     assert max(holders.values()) < 5
     assert sum(map(len, cleaned)) > 0.95 * sum(len(doc["text"]) for doc in docs)
@@ -123,5 +126,25 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert len({(row.shard, row.position) for row in result}) == 60
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language", [3, 3, 4, 5, None]),
+        ("near_duplicates", [1, 2, 3, 5, None]),
+        ("decontamination", [1, 2, 3, 3, 4, 5, None]),
+        ("mixing", [3, 3, 4, 5, None]),
+        ("sharding", [1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_has_an_answer_for_odd_rows(spark, tmp_path, name, expected):
+    table = [(1, None, "xx"), (2, ""), *2 * [(3, prose(0, 9_000), "xx")], (4, prose(0, 9_000))]
+    table += [(5, prose(1, 300_000)), (None, prose(2, 9_000))]
+    clashing = {column: F.lit(column) for column in ("score", "row", "size", "name", "n_shingles")}
+    docs = documents(spark, table).withColumns(clashing)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, [], [None, ""]))
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    assert rows(result.select("doc_id", *clashing)) == [(doc_id, *clashing) for doc_id in expected]
+
+
 def test_the_pipeline_passes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).count() == 0

@@ -66,7 +66,7 @@ def test_an_edit_moves_little_more_than_it_must(before, after):
 
 
 def test_odd_rows_all_get_a_place_and_are_written(spark, tmp_path):
-    table = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "b"), (None, None), (4, "x" * 2_000_000)]
+    table = [(1, None), (2, ""), *2 * [(3, "a")], (None, "b"), (None, None), (4, "x" * 2_000_000)]
     docs = documents(spark, table).withColumns({"shard": F.lit("old"), "n_rows": F.lit("mine")})
     placed = shard_documents(docs, SlotMaps(spark, str(tmp_path / "maps")), 3)
     write_shards(placed, str(tmp_path / "shards"))

@@ -45,7 +45,8 @@ def test_barely_similar_sets_meet_in_a_block_that_neither_spares(
     cut = int(split * differing)
     sets = [np.sort(values[: cut + shared]), np.sort(values[cut:])]
 
-    sketches = block_sketches(Ragged(np.concatenate(sets), offsets_of([*map(len, sets)])), threshold)
+    both = Ragged(np.concatenate(sets), offsets_of([len(one) for one in sets]))
+    sketches = block_sketches(both, threshold)
     kept = [set(), set()]
     for owner, blocks, spare in zip(sketches.owner, sketches.blocks.rows(), sketches.spare):
         kept[owner].update(sorted(blocks.tolist())[spare:])

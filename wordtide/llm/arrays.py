@@ -10,7 +10,7 @@ import numpy as np
 
 
 class Ragged(NamedTuple):
-    """Rows of different lengths in one array: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
+    """Rows of any lengths in one array: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 
     values: np.ndarray
     offsets: np.ndarray

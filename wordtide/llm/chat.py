@@ -31,10 +31,11 @@ TURNS = "array<struct<role: string, content: string, line: int>>"
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log probabilities. State ``2 * r`` opens a turn of role ``r``, and ``2 * r + 1`` continues it.
+    """Log probabilities. State ``2 * r`` opens a turn of role ``r``; ``2 * r + 1`` continues it.
 
     ``transitions`` has a row for each previous state and a last one for the start of a transcript.
-    Each of ``emissions`` has a row for each value of its feature and a last one, of zeros, for none.
+    Each of ``emissions`` has a row for each value of its feature and a last one, of zeros, for
+    none.
     """
 
     roles: tuple[str, ...]
@@ -48,7 +49,7 @@ class TranscriptModel:
         if not observed:
             return []
         features = np.array([line.features for line in observed]).T
-        evidence = sum(table[values] for table, values in zip(self.emissions, features, strict=True))
+        evidence = sum(table[seen] for table, seen in zip(self.emissions, features, strict=True))
         states = viterbi(self.transitions[-1], self.transitions[:-1], evidence)
         openings = [place for place, state in enumerate(states) if state % 2 == 0]
         turns = []
@@ -99,14 +100,14 @@ def train_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) ->
 
 
 def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
-    """Add the ``turns`` of each ``text``, as ``(role, content, line)``, and their rendering ``chat``.
+    """Add each text's ``turns``, as ``(role, content, line)``, and their rendering ``chat``.
 
     Every line that is not blank lands in exactly one turn. Only speaker markers and the blank lines
     around turns are removed, and CRLF becomes LF.
 
-    A null, empty or blank text has no turns and an empty rendering, and a long one is decoded whole.
-    Repeated rows are each answered. Other columns pass through, except those named like the new ones.
-    There is no shuffle.
+    A null, empty or blank text has no turns and an empty rendering, and a long one is decoded
+    whole. Repeated rows are each answered. Other columns pass through, except those named like the
+    new ones. There is no shuffle.
     """
     parsed = annotate(transcripts, lambda texts: [list(map(model.parse, texts))], f"turns {TURNS}")
     return parsed.withColumn("chat", render_turns(F.col("turns")))

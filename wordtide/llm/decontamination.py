@@ -33,7 +33,7 @@ MIN_CONTAINMENT = 0.75
 
 # The most benchmark text that is indexed at once. An index is two to three times as large.
 MAX_INDEX_TEXT_BYTES = 16 << 20
-# Sketch values that a document must hold beyond what an item may lack, so one stock phrase is no hit.
+# A document must hold this many values of a sketch, so that one stock phrase makes no candidate.
 CONFIRMING_HITS = 3
 FILTER_BITS = 22
 
@@ -174,7 +174,8 @@ class _Index:
         return [sorted(one, key=lambda match: (match[0] is not None, match)) for one in found]
 
     def _candidates(self, docs: Ragged) -> Iterator[tuple[int, int]]:
-        places = np.flatnonzero(self.sketched[docs.values.view(np.int64) & (len(self.sketched) - 1)])
+        endings = docs.values.view(np.int64) & (len(self.sketched) - 1)
+        places = np.flatnonzero(self.sketched[endings])
         owners = np.searchsorted(docs.offsets, places, "right") - 1
         for partition in self.partitions:
             doc, item, count = partition.hits(docs.values[places], owners)

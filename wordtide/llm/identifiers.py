@@ -100,7 +100,8 @@ def _url(text: str, start: int, after: int, _floor: int) -> Stretch | None:
     """Up to the next space, less the punctuation and closing brackets of the sentence around it."""
     if not (body := URL_BODY.match(text, after)):
         return None
-    surplus = {close: body[0].count(close) - body[0].count(open_) for close, open_ in BRACKETS.items()}
+    count = body[0].count
+    surplus = {closing: count(closing) - count(opening) for closing, opening in BRACKETS.items()}
     end = body.end()
     while end > after and ((last := text[end - 1]) in ".,;:!?" or surplus.get(last, 0) > 0):
         surplus[last], end = surplus.get(last, 0) - 1, end - 1
@@ -160,7 +161,9 @@ KINDS = (
     Kind("url", ("http://", "https://", "ftp://", "sftp://", "ssh://"), _url),
     Kind("handle", ("@",), _handle),
     Kind("iban", ("iban", "account"), _iban),
-    Kind("account", ("account", "acct", "passport"), _after_cue(ACCOUNT_NUMBER, _is_account_number)),
+    Kind(
+        "account", ("account", "acct", "passport"), _after_cue(ACCOUNT_NUMBER, _is_account_number)
+    ),
     Kind("ssn", ("ssn", "social security"), _after_cue(SOCIAL_SECURITY, _is_issued_ssn)),
     Kind(
         "secret",

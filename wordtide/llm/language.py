@@ -2,7 +2,7 @@
 
 Document frequencies are counted over all labelled documents. The weights are then fitted on a
 bounded sample of them and calibrated on a part of that sample that the fit has not seen. Prediction
-is one pass without a shuffle; the model's size is bounded by its hashed features.
+is one pass without a shuffle; hashed features and a limit on languages bound the model's size.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.llm.arrays import Ragged, run_starts
+from wordtide.llm.arrays import Ragged, offsets_of, run_starts
 from wordtide.llm.batches import annotate, decoded, pieces, text_bytes
 from wordtide.llm.logistic import Example, Ftrl, fit_temperature, softmax
 from wordtide.operators.ranking import top_k
@@ -23,10 +23,14 @@ from wordtide.session import checkpoint, run_together
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 8_000
+MAX_SAMPLE_BYTES = 32 << 20
+MAX_LANGUAGES = 256
 MIN_SCORE = 0.65
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
+# A longer text is counted window by window.
+WINDOW_CHARACTERS = 1 << 20
 # Every fifth example of a language calibrates the model instead of training it.
 CALIBRATION_STRIDE = 5
 
@@ -55,22 +59,29 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, optimizer: Ftrl | None = None
+    labelled: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_sample_bytes: int = MAX_SAMPLE_BYTES,
+    optimizer: Ftrl | None = None,
 ) -> LanguageModel:
     """Learn from ``labelled(text, lang)``; other columns and rows without either are ignored.
 
-    The weights are fitted on at most ``max_examples`` distinct whole texts, chosen by their hash and
-    as evenly over the languages as their numbers allow. The model does not depend on the order or
-    partitioning of the rows. Without any example it knows no language.
+    The weights are fitted on distinct whole texts, chosen by their hash and as evenly over the
+    languages as their numbers allow, until there are ``max_examples`` or ``max_sample_bytes`` of
+    them. The model does not depend on the order or partitioning of the rows. Without any example it
+    knows no language, and more than 256 languages are refused.
     """
-    has_letters = F.col("text").rlike(r"\p{L}")
-    rows = labelled.where(F.col("lang").isNotNull() & has_letters).select("lang", text_bytes())
+    is_usable = F.col("lang").isNotNull() & _has_letters()
+    rows = labelled.where(is_usable).select("lang", text_bytes())
     idf, sample = run_together(
-        rows.sparkSession, lambda: _idf(rows), lambda: _sample(rows, max_examples)
+        rows.sparkSession, lambda: _idf(rows), lambda: _sample(rows, max_examples, max_sample_bytes)
     )
-    vectors = _vectors(sample, idf).toArrow().sort_by([("rank", "ascending"), ("lang", "ascending")])
+    vectors = _vectors(sample, idf).toArrow()
+    vectors = vectors.sort_by([("rank", "ascending"), ("lang", "ascending")])
     labels = vectors["lang"].to_pylist()
     languages = sorted(set(labels))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"Found {len(languages)} languages; a model holds up to {MAX_LANGUAGES}")
 
     features = [row.values.to_numpy() for row in vectors["features"]]
     seen = np.zeros(N_FEATURES, bool)
@@ -114,36 +125,55 @@ def keep_languages(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that are in one of ``languages`` with enough certainty.
 
-    By default any language of the model will do. Texts without letters are always rejected.
+    By default any language of the model will do. Texts without letters are always rejected, and a
+    model that knows no language rejects only those.
     """
+    if not model.languages:
+        return docs.where(_has_letters())
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     identified = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
     return identified.where(accepted).select("row.*")
 
 
-def _ngram_counts(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
-    """Each text's distinct hashed n-grams, and how often each occurs in it.
+def _has_letters() -> Column:
+    return F.col("text").rlike(r"\p{L}")
 
-    Every letter gives three: itself, with the next character, and with both neighbours. Letters are
-    lower-cased and all other characters count as one and the same word boundary.
-    """
+
+def _ngram_counts(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct hashed n-grams, and how often each occurs in it."""
     lowered = [f"{decoded(text).lower()} " for text in texts]
-    points = np.frombuffer("".join([" ", *lowered, " "]).encode("utf-32-le"), np.uint32)
-    is_letter = np.strings.isalpha(points.view("U1"))
-    points, at_letter = points * is_letter, is_letter[1:-1]
+    joined, bounds = "".join([" ", *lowered, " "]), offsets_of([len(text) for text in lowered])
     text_keys = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
-    owners = np.repeat(text_keys[:-1], [len(text) for text in lowered])
 
-    hashes, keys = np.zeros(len(owners), np.uint32), []
+    def counted(start: int) -> tuple[np.ndarray, np.ndarray]:
+        end = start + WINDOW_CHARACTERS
+        owners = np.repeat(text_keys[:-1], np.diff(bounds.clip(start, end)))
+        keys = np.sort(_ngram_keys(joined[start : end + 2], owners))
+        firsts = np.flatnonzero(run_starts(keys))
+        return keys[firsts], np.diff(firsts, append=len(keys))
+
+    keys, counts = counted(0)
+    for more_keys, more_counts in map(counted, range(0, bounds[-1], WINDOW_CHARACTERS)[1:]):
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
+    features = (keys & (N_FEATURES - 1)).view(np.int32)
+    return Ragged(features, np.searchsorted(keys, text_keys)), counts
+
+
+def _ngram_keys(window: str, owners: np.ndarray) -> np.ndarray:
+    """The n-grams of all but the first and last character, each hashed below its text's key.
+
+    Every letter gives three: itself, with the next character, and with both neighbours. All other
+    characters count as one and the same word boundary.
+    """
+    points = np.frombuffer(window.encode("utf-32-le"), np.uint32)
+    is_letter = np.strings.isalpha(points.view("U1"))
+    points, hashes, keys = points * is_letter, np.zeros(len(owners), np.uint32), []
     for neighbours in (points[1:-1], points[2:], points[:-2]):
         hashes = ((hashes ^ (hashes >> 15)) + neighbours) * 0x9E3779B1
-        keys.append((hashes >> (32 - FEATURE_BITS) | owners)[at_letter])
-    keys = np.sort(np.concatenate(keys))
-    starts = np.flatnonzero(run_starts(keys))
-    distinct = keys[starts]
-    features = (distinct & (N_FEATURES - 1)).view(np.int32)
-    return Ragged(features, np.searchsorted(distinct, text_keys)), np.diff(starts, append=len(keys))
+        keys.append((hashes >> (32 - FEATURE_BITS) | owners)[is_letter[1:-1]])
+    return np.concatenate(keys)
 
 
 def _tf_idf(texts: list[bytes], idf: np.ndarray) -> tuple[Ragged, np.ndarray]:
@@ -171,13 +201,22 @@ def _idf(rows: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + docs[-1]) / (1 + docs[:-1]))).astype(np.float32)
 
 
-def _sample(rows: DataFrame, max_examples: int) -> DataFrame:
-    """``(lang, rank, text)``, drawn from each language in turn. Only hashes are ranked."""
+def _sample(rows: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """``(lang, text, rank)``, drawn from each language in turn. Only hashes are ranked."""
     drawn = rows.withColumn("draw", F.xxhash64("text"))
-    draws = checkpoint(drawn.select("lang", "draw").distinct())
-    ranked = top_k(draws, max_examples, ["lang"], ["draw"])
-    chosen = checkpoint(ranked.orderBy("rank", "lang").limit(max_examples))
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "rank", "text").distinct()
+    # However long a text is, it has no more features than there are.
+    size = F.least(F.octet_length("text"), F.lit(N_FEATURES)).alias("size")
+    draws = checkpoint(drawn.select("lang", "draw", size).distinct())
+    in_turn = ["rank", "lang"]
+    chosen = checkpoint(
+        top_k(draws, max_examples, ["lang"], ["draw"])
+        .orderBy(*in_turn)
+        .limit(max_examples)
+        .withColumn("size", F.sum("size").over(Window.orderBy(*in_turn)))
+        .where(F.col("size") <= max_bytes)
+        .drop("size")
+    )
+    return drawn.join(F.broadcast(chosen), ["lang", "draw"]).drop("draw").distinct()
 
 
 def _vectors(sample: DataFrame, idf: np.ndarray) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """``kind`` is ``mention`` for a set phrase, ``notice`` for a grant and ``text`` for the terms."""
+    """``kind`` is ``mention`` for a set phrase, ``notice`` for a grant, ``text`` for the terms."""
 
     label: str
     kind: str
@@ -39,9 +39,11 @@ def _creative_commons(label: str, terms: str) -> list[LicenseTemplate]:
 
 
 _MIT = f"""Permission is hereby granted, free of charge, to any person obtaining a copy of
-    {_replaceable("work", 12)} to deal in the {_replaceable("work", 2)} without restriction, including
+    {_replaceable("work", 12)} to deal in the {_replaceable("work", 2)}
+    without restriction, including
     {_optional("without limitation")} the rights to use, copy, modify, merge, publish, distribute,
-    sublicense, and/or sell copies of the {_replaceable("work", 2)} and to permit persons to whom the
+    sublicense, and/or sell copies of the {_replaceable("work", 2)}
+    and to permit persons to whom the
     {_replaceable("work", 3)} furnished to do so, subject to the following conditions: The above
     copyright notice and this permission notice {_optional("(including the next paragraph)")} shall
     be included in all copies or substantial portions of the {_optional("Software")}"""
@@ -65,7 +67,8 @@ _BSD_ENDORSEMENT = f"""{_replaceable("bullet", 1)} Neither the name of {_replace
 _BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED {_replaceable("holder", 12)} "AS IS"'
 
 _APACHE_NOTICE = f"""Licensed under the Apache License, Version 2.0
-    {_optional('(the "License")', "you may not use this file except in compliance with the License")}"""
+    {_optional('(the "License")')}
+    {_optional("you may not use this file except in compliance with the License")}"""
 
 _MOZILLA_NOTICE = f"""subject to the terms of the Mozilla Public License,
     {_optional("v.", "version")} 2.0"""

@@ -20,9 +20,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLA
     """Add ``n_words`` and ``licenses``, every place at which a template matches ``text``.
 
     A match has the template's ``label`` and ``kind``, its ``first_word`` (from 0) and ``n_words``,
-    and its ``coverage``: the share of the template's wording, optional parts included, that is there.
-    Words end at ASCII characters other than letters and digits. Matches may overlap, and are ordered
-    by place and then as the templates are.
+    and its ``coverage``: the share of the template's wording, optional parts included, that is
+    there. Words end at ASCII characters other than letters and digits. Matches may overlap, and are
+    ordered by place and then as the templates are.
 
     A null or empty text has no words and no matches, and a long one is scanned whole. Repeated rows
     are each answered. Other columns pass through, except those named like the new ones. There is no

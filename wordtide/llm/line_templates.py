@@ -6,9 +6,9 @@ tokens. Within a leaf, the places at which similar lines differ are variable fie
 
 A sequential parser merges lines in the order that it meets them. Here the fields follow from
 counts, so the result does not depend on order and no leaf is gathered in one task: a token's
-*support* is the number of lines in its leaf that have it in the same place. A line's backbone is its
-best supported tokens, as many as the similarity asks for. Tokens with less than half the support of
-the backbone's weakest are variable. Everything is built-in Spark functions.
+*support* is the number of lines in its leaf that have it in the same place. A line's backbone is
+its best supported tokens, as many as the similarity asks for. Tokens with less than half the
+support of the backbone's weakest are variable. Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree | None = None) -> Da
     """Remove from each ``text`` all lines whose template recurs across documents.
 
     Adds ``n_lines``, as it was, and ``n_dropped``. Lines end at line feeds, and tokens at spaces,
-    tabs and carriage returns. Kept lines stay byte for byte, and blank lines are always kept. Copies
-    of a document under enough ids are all boilerplate, so remove duplicates first.
+    tabs and carriage returns. Kept lines stay byte for byte, and blank lines are always kept.
+    Copies of a document under enough ids are all boilerplate, so remove duplicates first.
 
     A null text stays null with 0 lines; a text that loses every line becomes empty. Texts and lines
     of any length are parsed whole. Rows that share an id, or have none, count as one document, and
@@ -127,7 +127,7 @@ def _templated_lines(
     lines = save(frequent(lines, "leaf").join(lines).drop("support"))
     cells = (
         lines.withColumn("n_tokens", F.size("tokens"))
-        .select("doc", "line_no", "leaf", "n_tokens", F.posexplode("tokens").alias("place", "token"))
+        .select("*", F.posexplode("tokens").alias("place", "token"))
         .withColumn("token", _masked(F.col("token")))
         .withColumn("cell", F.xxhash64("leaf", "place", "token"))
     )

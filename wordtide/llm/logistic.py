@@ -1,4 +1,4 @@
-"""Multinomial logistic regression on sparse rows: FTRL-Proximal training and temperature scaling."""
+"""Sparse multinomial logistic regression: FTRL-Proximal training and temperature scaling."""
 
 from __future__ import annotations
 
@@ -29,8 +29,9 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 class Ftrl:
     """Follow-the-regularised-leader with an elastic-net penalty (McMahan et al., 2013).
 
-    ``alpha`` and ``beta`` set each weight's own learning rate. ``l1`` holds a weight at exactly zero
-    until its gradients add up to more than that, which makes the model sparse; ``l2`` shrinks it.
+    ``alpha`` and ``beta`` set each weight's own learning rate. ``l1`` holds a weight at exactly
+    zero until its gradients add up to more than that, which makes the model sparse; ``l2`` shrinks
+    it.
     """
 
     alpha: float = 1.0
@@ -41,7 +42,7 @@ class Ftrl:
     seed: int = 0
 
     def fit(self, examples: Sequence[Example], n_features: int, n_classes: int) -> np.ndarray:
-        """The weights, one row per feature, after seeing the examples one by one in seeded order."""
+        """The weights, a row per feature, after seeing the examples one by one in seeded order."""
         pull = np.zeros((n_features, n_classes), np.float32)
         gradient_norm = np.zeros_like(pull)
         random = np.random.default_rng(self.seed)

@@ -23,7 +23,7 @@ ANY_WORD = None
 
 @dataclass(frozen=True)
 class Automaton:
-    """State ``s`` reads ``steps[s]`` and leads to state ``s + 1``; the state after the last accepts.
+    """State ``s`` reads ``steps[s]`` and leads to ``s + 1``; the state after the last accepts.
 
     ``reach[s]`` lists the states that can be reached from ``s`` without reading, ``s`` included.
     """
@@ -58,7 +58,7 @@ class Automaton:
             reach[state] = reach[state].union(*(reach[target] for target in skips[state]))
         automaton = cls(tuple(steps), tuple(tuple(sorted(states)) for states in reach))
         if any(ANY_WORD in opening for opening in automaton.openings()):
-            raise ValueError("Every match of a template must start with two words that it spells out")
+            raise ValueError("Every match must start with two words that the template spells out")
         return automaton
 
     @property

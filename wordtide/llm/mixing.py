@@ -87,7 +87,8 @@ class Mix:
         limits = [self.max_repeats * sizes[source] for source in sources]
         total = sum(sizes.values())
         targets = capped_shares(self.volume * total, self._weights_of(sources), limits)
-        fine = max(int(min(filter(None, targets), default=0)) // 100, total // (16 * n_docs or 1), 1)
+        smallest = int(min(filter(None, targets), default=0))
+        fine = max(smallest // 100, total // (16 * n_docs or 1), 1)
         block_size = min(fine, self.max_block_size)
 
         # A source that is to be used up claims its last, short block as a whole one.
@@ -130,8 +131,8 @@ def select_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
 
     The result depends on the rows and the seed alone. Words end at ASCII white space. A null or
     empty text has size 0 and is never taken; a long one spans many blocks. Null is a source, and an
-    id, like any other. Repeated rows count separately. Other columns are ignored, and an empty table
-    gives no rows.
+    id, like any other. Repeated rows count separately. Other columns are ignored, and an empty
+    table gives no rows.
     """
     selected = _selected(docs, F.struct("doc_id"), mix)
     return selected.select("row.*", "source", "size", "source_size", "target", "taken", "spans")
@@ -149,7 +150,7 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _selected(docs: DataFrame, row: Column, mix: Mix) -> DataFrame:
-    """Plan the mix, and give each document's ``row`` with its plan, ``spans`` and words ``taken``."""
+    """Plan the mix, and give each document's ``row`` with its plan, ``spans`` and ``taken``."""
     spark = docs.sparkSession
     draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
     lane_bits = (8 * shuffle_partitions(spark)).bit_length()

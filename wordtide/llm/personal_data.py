@@ -1,8 +1,8 @@
 """Find and redact personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds all anchors: at-signs, schemes, digits and cue words. The
-parsers of `identifiers` then look only around those, so the time is linear in the text and a further
-kind of data costs no further pass. There is no shuffle.
+parsers of `identifiers` then look only around those, so the time is linear in the text and a
+further kind of data costs no further pass. There is no shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
     """Add ``personal_data``, the ``(kind, start, end)`` spans found in ``text``.
 
     Places count code points from 0, and ends are exclusive. Spans of one kind never overlap and the
-    leftmost wins; spans of different kinds may. They are ordered by start, and then as ``kinds`` are.
+    leftmost wins; spans of different kinds may. They are ordered by start, and then as ``kinds``
+    are.
 
     A null or empty text has no spans, and a long one is searched whole. Repeated rows are each
     answered. Other columns pass through, except one named like the new column.

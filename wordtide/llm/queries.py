@@ -49,7 +49,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources at `cycling_weights` into a corpus of the same size, with up to three repeats.
+    """Mix the sources at `cycling_weights` into as large a corpus, with up to three repeats.
 
     Columns: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``n_shards``
     (the number of shards that take words of the document).
@@ -63,13 +63,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the documents into 24 shards of near-equal bytes.
 
-    Columns: ``doc_id``, ``size``, ``text_crc32``, ``law`` (what is balanced), ``shard``, ``slot``
-    (the place in the shard), ``grown_shard`` (null, as ids alone don't decide a larger layout),
-    ``virtual_slot``, ``map_version``.
+    Columns: ``doc_id``, ``size``, ``text_crc32`` (0 without text), ``law`` (what is balanced),
+    ``shard``, ``slot`` (the place in the shard), ``grown_shard`` (null, as ids alone don't decide a
+    larger layout), ``virtual_slot``, ``map_version``.
     """
     maps = SlotMaps(spark, new_folder(spark, "slot-maps"))
     # Measured first, so that the texts themselves are not shuffled.
-    measures = {"size": record_size(), "text_crc32": F.crc32(F.col("text").cast("binary"))}
+    measures = {"size": record_size(), "text_crc32": or_zero(F.crc32("text"))}
     docs = read_input(spark, data_dir, "documents").withColumns(measures)
     return shard_documents(docs, maps, N_SHARDS).select(
         "doc_id",
@@ -88,8 +88,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document with the licences that it mentions, grants or quotes.
 
     Columns: ``doc_id``, ``n_words``; for the set phrases ``n_base``, the ``first_word`` and
-    ``last_word`` at which one starts, and ``base_labels``; for all templates ``labels`` and the best
-    coverage as ``score``.
+    ``last_word`` at which one starts, and ``base_labels``; for all templates ``labels`` and the
+    best coverage as ``score``.
     """
 
     def listed(labels: str) -> Column:
@@ -165,7 +165,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("personal_data", lambda span: span.kind.isin(*kinds))
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return find_personal_data(read_input(spark, data_dir, "documents")).select(
         "doc_id",

@@ -36,7 +36,7 @@ def record_size() -> Column:
 
 @dataclass(frozen=True)
 class SlotMaps:
-    """The versions of a slot map, numbered from 1, in ``folder``. None is ever changed or removed."""
+    """The versions of a slot map in ``folder``, numbered from 1. None is ever changed."""
 
     spark: SparkSession
     folder: str
@@ -76,14 +76,14 @@ class SlotMaps:
         return version + 1
 
     def route(self, docs: DataFrame, version: int) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` to any documents by a stored map, without a shuffle."""
+        """Add ``virtual_slot`` and ``shard`` to documents by a stored map, without a shuffle."""
         self._shards(version)
         return self._joined(docs, self.read(version).select("virtual_slot", "shard"))
 
     def _shards(self, version: int) -> dict[int, int]:
         shards = dict(self.read(version).select("virtual_slot", "shard").collect())
         if len(shards) != self.n_slots:
-            raise ValueError(f"The map in {self.folder} has {len(shards)} slots, not {self.n_slots}")
+            raise ValueError(f"The stored map has {len(shards)} slots, not {self.n_slots}")
         return shards
 
     def _slot(self) -> Column:
@@ -99,13 +99,14 @@ class SlotMaps:
 def shard_documents(docs: DataFrame, maps: SlotMaps, n_shards: int) -> DataFrame:
     """Rebalance ``maps`` for ``docs(doc_id, text)`` and place each row by the new version.
 
-    Adds ``virtual_slot``, ``shard``, ``position`` (gapless from 0 in each shard) and ``map_version``.
-    Rows are numbered slot by slot, so no task holds a whole shard, and copies of a text are spread
-    like any other documents.
+    Adds ``virtual_slot``, ``shard``, ``position`` (gapless from 0 in each shard) and
+    ``map_version``. Rows are numbered slot by slot, so no task holds a whole shard, and copies of a
+    text are spread like any other documents.
 
     A null or empty text weighs only its id, and a long one is never split. A row without an id is
     hashed by its text. Rows that share an id lie side by side, in the order of their texts' hashes.
-    An empty table still gets a map. Other columns pass through, except those named like the new ones.
+    An empty table still gets a map. Other columns pass through, except those named like the new
+    ones.
     """
     version = maps.rebalance(docs, n_shards)
     earlier_slots = Window.partitionBy("shard").orderBy("virtual_slot")

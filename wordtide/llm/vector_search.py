@@ -49,7 +49,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 
     Rows with a null id, vector or component take no part. Shorter vectors, empty ones included, are
     padded with zeros. Of rows that share an id, the greatest vector stands for it. Scores beyond 64
-    bits are reported as the nearest that fits. Other columns are ignored; empty tables give no rows.
+    bits are reported as the nearest that fits. Other columns are ignored; empty tables give no
+    rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -120,7 +121,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 def finalists(
     queries: np.ndarray, candidates: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers ``(query, candidate)`` that include each query's ``k`` best, as queries finish."""
+    """Row numbers ``(query, candidate)`` that include each query's ``k`` best, as they finish."""
     if not k:
         return
     # Reading a list from its low end is reading its negation from the high end.
