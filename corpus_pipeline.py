@@ -1,7 +1,8 @@
 """From raw documents to training shards: language, near copies, benchmarks, mixing and sharding.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns of ``docs``.
+but the last return the columns of ``docs``, further ones of any name included, and unchanged. Texts
+of any length are used whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,27 +24,47 @@ from wordtide.session import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop what is not clearly in one."""
+    """Learn the languages from the labelled documents, and drop what is not clearly in one.
+
+    Null, empty and letterless texts go. Only the text is judged, so other nulls don't matter and
+    repeated rows share their fate. If no document has a language, all with letters stay.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Rows without words or without an id are in no group and stay. Of rows that share an id, one
+    stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table."""
+    """Drop the documents that contain an item of the ``benchmark`` table.
+
+    Null and empty texts contain none and stay. Only the text is judged, so other nulls don't matter
+    and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share; repeats keep their id."""
+    """Leave out or repeat documents until each source has its share; repeats keep their id.
+
+    Null and empty texts add nothing to a mix and go. Null is a source, and an id, like any other.
+    Repeated rows count separately, and a tie for a block goes to the first source by code point.
+    """
     return mix_documents(docs, Mix(cycling_weights, n_shards=N_SHARDS))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a shard and a position in it, so that the shards hold near-equal bytes."""
+    """Give every row a shard and a position in it, so that the shards hold near-equal bytes.
+
+    Rows with nulls and repeated rows each get a position of their own. ``virtual_slot``, ``shard``,
+    ``position`` and ``map_version`` replace columns of those names.
+    """
     return shard_documents(docs, SlotMaps(spark, new_folder(spark, "slot-maps")), N_SHARDS)
 
 
@@ -59,7 +80,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote.
 
-    The tables lie in the session's shared folder, so a lost executor never repeats an earlier stage.
+    The tables lie in the session's shared folder, so a lost executor never repeats an earlier
+    stage.
     """
     folder = new_folder(spark, "corpus")
     docs = read_input(spark, sf_dir, "documents")
