@@ -98,7 +98,8 @@ def test_a_real_folder_reads_like_a_packed_one(spark, odd_dir, tmp_path, monkeyp
     text = read_lines(spark, str(tmp_path))
     expected = Counter(line for _, line in plain_folder(odd_dir))
     assert Counter(row.line for row in text.lines.collect()) == expected
-    assert sorted(row.file_name for row in text.set_aside("unreadable_files").collect()) == UNREADABLE
+    unreadable = text.set_aside("unreadable_files").collect()
+    assert sorted(row.file_name for row in unreadable) == UNREADABLE
 
 
 def test_only_the_ending_gz_is_unpacked(spark, tmp_path):
@@ -124,7 +125,8 @@ def test_a_job_unpacks_its_input_once_for_all_its_outputs(spark, tmp_path, monke
     output = str(tmp_path / "out")
     job(spark, str(tmp_path / "in"), output)
     assert unpacked.value == 2
-    assert rows(spark.read.parquet(f"{output}/unreadable_files").select("file_name")) == [("bad.gz",)]
+    unreadable = spark.read.parquet(f"{output}/unreadable_files")
+    assert rows(unreadable.select("file_name")) == [("bad.gz",)]
     if job is run_yearly_reports:
         assert summary(output) == {"kept_words": 1, "unreadable_files": 1, "lines_without_year": 2}
 
@@ -170,7 +172,8 @@ def test_a_truncated_gzip_file_gives_no_lines_at_any_size(spark, tmp_path, monke
 def test_a_stop_list_with_a_byte_order_mark_is_the_same_from_a_file_and_a_table(spark, tmp_path):
     text = "\N{BYTE ORDER MARK}the\r\nof"
     (tmp_path / "list").write_bytes(text.encode())
-    table_frame(spark, "stop_files", [("list", text)]).write.parquet(str(tmp_path / "lists.parquet"))
+    table = table_frame(spark, "stop_files", [("list", text)])
+    table.write.parquet(str(tmp_path / "lists.parquet"))
     for path in ("list", "lists.parquet"):
         entries = read_stop_entries(spark, [str(tmp_path / path)]).select("word")
         assert rows(entries) == [("of",), ("\N{BYTE ORDER MARK}the",)]
@@ -268,7 +271,8 @@ def test_a_quote_that_stays_open_too_long_counts_as_unclosed(spark, tmp_path, mo
     monkeypatch.setattr(csv_export, "MAX_RECORD_LINES", 2)
     lines = ['2010-01-01,"open', "2010-01-02,plain", '2010-01-03,stray"']
     (tmp_path / "export.csv").write_text("\n".join(lines))
-    assert [text for *_, text in rows(read_csv_records(spark, str(tmp_path / "export.csv")))] == lines
+    found = rows(read_csv_records(spark, str(tmp_path / "export.csv")))
+    assert [text for *_, text in found] == lines
 
 
 def test_a_csv_file_gives_the_lines_of_its_packed_form(spark, larger_sample_dir, tmp_path):

@@ -148,7 +148,8 @@ def test_a_label_too_long_for_a_folder_can_be_looked_up(spark, output):
     publish_group_reports(table, output, "feed")
     ((label, folder),) = rows(spark.read.parquet(f"{output}/reports/_labels/*"))
     assert label == "x" * 300
-    assert report_files(f"{output}/reports") == {"feed=short": "1:b,1\n", f"feed={folder}": "1:a,1\n"}
+    expected = {"feed=short": "1:b,1\n", f"feed={folder}": "1:a,1\n"}
+    assert report_files(f"{output}/reports") == expected
 
 
 def test_count_files_become_reports_under_fixed_names(spark, tmp_path):
@@ -172,7 +173,8 @@ def test_count_files_become_reports_under_fixed_names(spark, tmp_path):
     assert rows(overall) == [("problem1_out.txt", 1, "1:word,4")]
     with pytest.raises(FileExistsError):
         run_count_file_reports(spark, counts, str(tmp_path / "overall"))
-    nothing = run_count_file_reports(spark, counts, str(tmp_path / "none"), True, years=YearRange(1, 2))
+    no_years = {"by_year": True, "years": YearRange(1990, 1991)}
+    nothing = run_count_file_reports(spark, counts, str(tmp_path / "none"), **no_years)
     assert rows(nothing) == [] and files("none") == {}
 
 

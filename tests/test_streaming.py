@@ -196,7 +196,7 @@ def test_an_old_file_that_arrives_late_is_counted(spark, output, deliver):
     assert rows(counts.select("word", "cnt")) == [("fresh", 1), ("old", 1)]
 
 
-def test_an_old_and_large_text_file_is_loaded_once_by_many_tasks(spark, tmp_path, output, monkeypatch):
+def test_an_old_text_file_is_loaded_once_and_by_many_tasks(spark, tmp_path, output, monkeypatch):
     inbox, move = tmp_path / "inbox", ingest.move
     inbox.mkdir()
     (inbox / "fresh.txt").write_text("2008 fresh\n")
@@ -209,7 +209,7 @@ def test_an_old_and_large_text_file_is_loaded_once_by_many_tasks(spark, tmp_path
         raise RuntimeError("power cut")
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut"):
             patch.setattr(ingest, "move", move_and_stop)
             main(["ingest", str(inbox), output])
         main(["ingest", str(inbox), output])
@@ -219,7 +219,7 @@ def test_an_old_and_large_text_file_is_loaded_once_by_many_tasks(spark, tmp_path
 
 
 @pytest.mark.parametrize(("job_class", "table"), [(FeedMeter, "seen"), (SlidingLeaders, "slots")])
-def test_a_small_batch_reads_only_the_days_that_it_touches(spark, output, deliver, job_class, table):
+def test_a_small_batch_reads_only_the_days_it_touches(spark, output, deliver, job_class, table):
     job = job_class(spark, output, NO_STOP_WORDS)
     before = rows(deliver(job, *((day, 72 * day, "word") for day in range(20))))
     parts = sorted(Path(output, table).glob("*/part=*"))

@@ -131,11 +131,13 @@ def test_a_delivery_of_fixes_reads_only_the_buckets_of_its_lines(spark, output,
     monkeypatch.setattr(live_fixes, "LINES_PER_BUCKET", 10)
     lines = lines_frame(spark, 100 * ["2008 old"])
     corrected = live_fixes.IndexedCorrectedCounts(lines, NO_STOP_WORDS, output)
-    others = spark.read.parquet(f"{output}/lines").groupBy("bucket").agg(F.every(F.col("line_id") != 7))
+    stored = spark.read.parquet(f"{output}/lines")
+    others = stored.groupBy("bucket").agg(F.every(F.col("line_id") != 7))
     spoiled = [bucket for bucket, is_other in others.collect() if is_other]
     for file in (f for b in spoiled for f in Path(output, f"lines/bucket={b}").glob("part-*")):
         file.write_text("made up to fail any read")
-    changes = corrected.apply(table_frame(spark, "line_fixes", [(1, 7, at(), False, "2008 new")]), "a")
+    fixes = table_frame(spark, "line_fixes", [(1, 7, at(), False, "2008 new")])
+    changes = corrected.apply(fixes, "monday")
     assert len(spoiled) == 10
     assert rows(changes) == [(2008, "new", 0, 1), (2008, "old", 100, 99)]
 

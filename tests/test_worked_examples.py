@@ -34,7 +34,8 @@ def close(*expected):
 
 
 def test_cleaning_keeps_the_length_and_folds_first(run):
-    assert run("clean_lines", f"1\t{KELVIN}é🙂Ab", None) == [(0, "     Ab", "  k  ab"), (1, None, None)]
+    found = run("clean_lines", f"1\t{KELVIN}é🙂Ab", None)
+    assert found == [(0, "     Ab", "  k  ab"), (1, None, None)]
     assert run("letters_only_lines", "Don't 2") == [(0, "Don t  ")]
 
 
@@ -61,7 +62,8 @@ def test_a_burst_needs_exactly_five_times_the_rate_of_the_28_days_before(run):
 
 
 def test_a_week_may_span_two_years(run):
-    found = run("calendar_top_words", "2014/12/31 a", "2015/01/04 a", "2015/01/05 a", "2015/02/30 a")
+    lines = "2014/12/31 a", "2015/01/04 a", "2015/01/05 a", "2015/02/30 a"
+    found = run("calendar_top_words", *lines)
     assert [(grain, str(start), cnt) for grain, start, _, _, cnt in found if grain != "day"] == [
         ("month", "2014-12-01", 1),
         ("month", "2015-01-01", 2),
@@ -120,7 +122,10 @@ def test_a_collocation_needs_exactly_eight_times_chance(run):
 def test_keywords_count_a_repeated_line_once_and_tie_by_spelling(run):
     lines = *2 * [(1, None, "all d c c b")], (2, None, "all"), (3, None, "the")
     assert run("headline_keywords", *lines) == close(
-        (1, 1, "c", 2, 2 * log(2)), (1, 2, "b", 1, log(2)), (1, 3, "d", 1, log(2)), (2, 1, "all", 1, 0)
+        (1, 1, "c", 2, 2 * log(2)),
+        (1, 2, "b", 1, log(2)),
+        (1, 3, "d", 1, log(2)),
+        (2, 1, "all", 1, 0),
     )
 
 
@@ -200,7 +205,7 @@ def test_a_list_hides_only_what_no_other_list_does(run):
 
 
 def test_documents_without_a_language_join_the_unknown_ones(run):
-    documents = [(1, "The\nthe café", None, None), (2, "the", "unknown", None), (3, None, "x", None)]
+    documents = [(1, "The\nthe café", None, ""), (2, "the", "unknown", ""), (3, None, "x", "")]
     assert run("document_top_words", documents=documents) == [
         ("unknown", 1, "the", 3, 2),
         ("unknown", 2, "caf", 1, 1),

@@ -4,9 +4,9 @@ A headline has few words, so its pairs are made in the JVM and added up before t
 whose words are too different in frequency to pass the caller's test is dropped first.
 
 A pasted article has millions of pairs, and they never become rows. Words are hashed into a few
-blocks, and a tile of two blocks gets the article's words in those, so a word travels once per block.
-There the articles complete the pairs of the headlines, and bring in new pairs only among words that
-are in enough articles to pass by those alone (a prefix filter). No line is cut short.
+blocks, and a tile of two blocks gets the article's words in those, so a word travels once per
+block. There the articles complete the pairs of the headlines, and bring in new pairs only among
+words that are in enough articles to pass by those alone (a prefix filter). No line is cut short.
 
 Equal word sets are merged beforehand, so a line that is copied under a million ids is handled once.
 """
@@ -154,7 +154,8 @@ class Cooccurrence:
             .withColumn("other", F.explode("blocks"))
             .select(*tile(block, F.col("other"), own_slice), "set_id", "copies", "block", "members")
         )
-        pairs = pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).select(
+        each_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+        pairs = pairs.withColumn("slice", each_slice).select(
             *tile(block_of(F.col("word_id")), block_of(F.col("partner_id")), F.col("slice")),
             *PAIR_KEYS,
             F.expr("if(slice = 0, shared_lines, 0) AS shared_lines"),

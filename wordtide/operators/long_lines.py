@@ -1,4 +1,4 @@
-"""The part of `cooccurrence` that runs inside a task: count word pairs in one tile of long lines."""
+"""The part of `cooccurrence` that runs inside a task: count word pairs in a tile of long lines."""
 
 from __future__ import annotations
 
@@ -33,8 +33,8 @@ def count_tile(rows: pa.Table, passes: PairTest, is_whole: bool) -> Iterator[pa.
     tile = _Tile(rows.filter(is_part).combine_chunks(), rows.filter(~is_part))
     for found in (tile.known_pairs(), tile.new_pairs(passes)):
         for one, other, shared in found:
-            word, partner = np.minimum(one, other), np.maximum(one, other)
-            columns = tile.ids[word], tile.ids[partner], tile.lines[word], tile.lines[partner], shared
+            pair = np.stack([np.minimum(one, other), np.maximum(one, other)])
+            columns = *tile.ids[pair], *tile.lines[pair], shared
             wanted = passes(shared, *columns[2:4]) if is_whole else shared > 0
             yield pa.record_batch([column[wanted] for column in columns], PAIR_COLUMNS)
 

@@ -89,7 +89,7 @@ def name_part_files(spark: SparkSession, folder: str, depth: int, name: str) ->
 
 
 def copy_over(spark: SparkSession, source: str, target: str) -> None:
-    """Make ``target`` a copy of the small file ``source``; readers see its old or its new content."""
+    """Make ``target`` a copy of the small file ``source``; readers see the old file or the new."""
     hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     files, location = _locate(spark, target)
     if files.getScheme() == "file":

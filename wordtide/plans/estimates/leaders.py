@@ -44,9 +44,9 @@ def estimate_yearly_leaders(
 def _summaries(tokens: DataFrame, tracked: int) -> DataFrame:
     """Up to ``tracked`` ``(year, word, cnt)`` rows per task and year; one has the total ``seen``.
 
-    An overfull summary lowers all counts by that of the first word that does not fit. Unlike Spark's
-    own sketch it keeps words whose count has reached zero, so even a year in which no word stands
-    out has enough of them to list.
+    An overfull summary lowers all counts by that of the first word that does not fit. Unlike
+    Spark's own sketch it keeps words whose count has reached zero, so even a year in which no word
+    stands out has enough of them to list.
     """
 
     def summed(counts: pa.Table) -> pa.Table:
@@ -68,11 +68,13 @@ def _summaries(tokens: DataFrame, tracked: int) -> DataFrame:
             for year in counted["year"].unique().to_pylist():
                 new = counted.filter(pc.equal(counted["year"], year)).select(["word", "cnt"])
                 seen[year] += pc.sum(new["cnt"]).as_py()
-                summaries[year] = pruned(summed(pa.concat_tables([summaries.get(year, new[:0]), new])))
+                merged = summed(pa.concat_tables([summaries.get(year, new[:0]), new]))
+                summaries[year] = pruned(merged)
         for year, summary in summaries.items():
             totals = pa.array([seen[year], *[0] * (len(summary) - 1)])
             years = pa.repeat(pa.scalar(year, pa.int32()), len(summary))
-            yield from summary.append_column("year", years).append_column("seen", totals).to_batches()
+            labelled = summary.append_column("year", years).append_column("seen", totals)
+            yield from labelled.to_batches()
 
     return tokens.mapInArrow(summarize, "word STRING, cnt BIGINT, year INT, seen BIGINT")
 

@@ -80,9 +80,9 @@ def _anchor_words(bags: DataFrame, line_total: int, topics: int) -> list[str]:
     reach = held.groupBy("word").agg(F.count("*").alias("cnt"))
     candidates = checkpoint(top_k(reach, max(ANCHOR_CANDIDATES, topics)))
     words = [row.word for row in sorted(candidates.collect())]
-    ranks = held.join(F.broadcast(candidates), "word").groupBy("line_id").agg(F.collect_list("rank"))
+    per_line = held.join(F.broadcast(candidates), "word").groupBy("line_id")
     counted = (
-        ranks.toDF("line_id", "ranks")
+        per_line.agg(F.collect_list("rank").alias("ranks"))
         .withColumn("one", F.explode("ranks"))
         .select("one", F.explode("ranks").alias("other"))
         .groupBy("one", "other")
@@ -144,7 +144,8 @@ def _topic_chances(bags: DataFrame, uses: Lookup, names: list[str]) -> DataFrame
         .agg(*_weighted_sums(names))
     )
     odds = {name: F.expr(f"priors[{place}] * exp({name})") for place, name in enumerate(names)}
-    summed = with_priors(evidence).withColumns(odds).withColumn("all", reduce(add, map(F.col, names)))
+    all_odds = reduce(add, map(F.col, names))
+    summed = with_priors(evidence).withColumns(odds).withColumn("all", all_odds)
     return summed.selectExpr("line_id", "year", *(f"{name} / `all` AS {name}" for name in names))
 
 

@@ -53,7 +53,8 @@ def nearest_words(
         signs = [f"sign(hash({seed}, '{name}', partner)) AS {name}" for name in names]
         vectors = _summed(contexts.selectExpr("*", *signs), names)
         for _ in range(passes - 1):
-            vectors = _summed(vectors.renamed({"word": "partner"}, ["partner"]).join(contexts), names)
+            of_partners = vectors.renamed({"word": "partner"}, ["partner"])
+            vectors = _summed(of_partners.join(contexts), names)
     finally:
         contexts.unpersist()
     return rank_neighbours(vectors.table.select("word", F.array(*names).alias("vector")), k)
@@ -95,8 +96,8 @@ def _summed(contexts: DataFrame, names: list[str]) -> Lookup:
 def rank_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest of each of a saved table's ``(word, vector)`` rows.
 
-    Words are dealt out to blocks of bounded size. A task multiplies one block with another and emits
-    only the best ``k`` of each word, so the similarities of all pairs never become rows.
+    Words are dealt out to blocks of bounded size. A task multiplies one block with another and
+    emits only the best ``k`` of each word, so the similarities of all pairs never become rows.
     """
     blocks = vectors.count() // WORDS_PER_BLOCK + 1
     own = F.pmod(F.hash("word"), F.lit(blocks))
@@ -112,7 +113,7 @@ def rank_neighbours(vectors: DataFrame, k: int) -> DataFrame:
         scores = units[asks] @ units[~asks].T
         # One more than k, as the word itself may be among them.
         wanted = min(k + 1, scores.shape[1])
-        best = np.argpartition(-scores, wanted - 1, axis=1)[:, :wanted] if wanted else scores.astype(int)
+        best = np.argpartition(-scores, wanted - 1, axis=1)[:, :wanted]
         columns = {
             "word": pa.array(np.repeat(words[asks], wanted), pa.string()),
             "similar_word": pa.array(words[~asks][best.ravel()], pa.string()),

@@ -39,9 +39,9 @@ def publish_resumable_reports(
     """Write the overall report and one per year; run it again on ``output`` to resume.
 
     The steps are the full count table, the ranking and the report files. Each gets its name only
-    when it is complete, and a step whose result is there is skipped. The run removes its count table
-    last. ``run.json`` records its input files and options, so that only the same run can go on in
-    ``output``; any other is refused with ``FileExistsError``.
+    when it is complete, and a step whose result is there is skipped. The run removes its count
+    table last. ``run.json`` records its input files and options, so that only the same run can go
+    on in ``output``; any other is refused with ``FileExistsError``.
     """
     inputs = {path: _fingerprint(spark, path) for path in (source, *stop_lists)}
     run = _begin(spark, output, {"inputs": inputs, "k": k, "years": [years.first, years.last]})

@@ -44,7 +44,7 @@ def build_index(lines: DataFrame, stop: WordSet, block_size: int = 1000) -> Data
     crossing = F.broadcast(crossing.selectExpr("word", f"earlier div {block_size} AS block_no"))
     gathered = numbered.join(crossing, block, "left_semi").groupBy(*block)
     return _cut_into_blocks(numbered.join(crossing, block, "left_anti"), block_size).union(
-        gathered.agg(F.sort_array(F.collect_list("line_id")), F.sum("cnt")).sortWithinPartitions(*block)
+        gathered.agg(F.sort_array(F.collect_list("line_id")), F.sum("cnt"))
     )
 
 

@@ -75,7 +75,7 @@ class PeriodicTable(VersionedTable):
 
 
 def distinct_periods(batch: DataFrame, col: str) -> set[int]:
-    """The period numbers in ``col``. The table's layout bounds how many there are, not the batch."""
+    """The period numbers in ``col``. The table's layout bounds their number, not the batch."""
     return {row[0] for row in batch.select(col).distinct().collect()}
 
 

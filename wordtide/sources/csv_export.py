@@ -37,9 +37,9 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as ``(file_name, line_no, csv_text)``, one row per record, headers included.
 
     A record spans lines if a quote that one line leaves open is closed by the next lone quote, and
-    keeps its inner line ends as they are. Any other line is a record by itself, so an unclosed quote
-    spoils one record and not those after it. Spark's multi-line reader would swallow those, and
-    would read each file in a single task. Here files are split at line feeds, and the only text
+    keeps its inner line ends as they are. Any other line is a record by itself, so an unclosed
+    quote spoils one record and not those after it. Spark's multi-line reader would swallow those,
+    and would read each file in a single task. Here files are split at line feeds, and the only text
     that is shuffled is that of records of several lines.
     """
     lines = _numbered_lines(spark, path)
@@ -93,7 +93,10 @@ def _spanned_lines(lines: DataFrame) -> DataFrame:
         number_rows(checkpoint(quoted), ["file_name"], ["line_no"], {"clear_lines": "is_clear"})
         .withColumn("opens", F.first("may_open").over(turns) == (F.count("*").over(turns) % 2 == 1))
         .groupBy("file_name", F.col("rank") - closes.cast("int"))
-        .agg(F.min(F.when(opens, line_no)).alias("first"), F.min(F.when(closes, line_no)).alias("last"))
+        .agg(
+            F.min(F.when(opens, line_no)).alias("first"),
+            F.min(F.when(closes, line_no)).alias("last"),
+        )
         .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
         .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
     )
