@@ -117,7 +117,7 @@ def test_a_period_is_read_from_a_few_files_however_long_the_history(spark, outpu
     writer = table()
     for day in range(24):
         writer.apply(spark.sql(f"VALUES ({day}, 1L), (-1, 1L)").toDF("day", "cnt"), f"batch-{day}")
-    assert not listings
+    assert len(listings) == 1
 
     early, always = table().read_periods({2}), table().read_periods({-1})
     assert rows(early) == [(2, 1)] and len(early.inputFiles()) == 1

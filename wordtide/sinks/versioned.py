@@ -57,14 +57,14 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
-        self._versions: list[Version] = []
+        self._versions: list[Version] | None = None
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first.
 
         The folder is listed again only if someone has begun the version after the last known one.
         """
-        if exists(self.spark, self._claim(len(self._versions))):
+        if self._versions is None or exists(self.spark, self._claim(len(self._versions))):
             names = child_names(self.spark, self.path)
             self._versions = [Version.parse(name) for name in names if name.startswith("version=")]
         return self._versions
