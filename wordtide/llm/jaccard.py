@@ -6,9 +6,10 @@
 3. The others join on their rarest blocks, as many as the pigeonhole principle demands, so that
    boilerplate brings no candidates. The join makes no pairs: each block names one of its holders as
    leader, and the sets that join on blocks of one leader form that leader's *circle*.
-4. Circles are verified in tiles of bounded size: by Hamming distance, then by exact intersection.
-   When only components are wanted, sets that are similar to the leader are not compared with each
-   other, so a huge group of near copies costs linear work.
+4. Candidates are verified in tiles of bounded size: by Hamming distance, then by exact
+   intersection. When only components are wanted, each set is first compared with the one leader
+   that it shares most blocks with. Sets that this connects are not compared with each other, so a
+   huge group of near copies costs linear work.
 
 No step samples or caps anything. Shingles are compared by 64-bit hashes; the chance that a hash
 collision affects a given pair is about one in 10**12.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero
-from wordtide.llm.arrays import Ragged, offsets_of, run_starts, scramble
+from wordtide.llm.arrays import Ragged, run_starts, scramble
 from wordtide.llm.batches import pieces, text_bytes
 from wordtide.llm.parity import BlockSketches, block_sketches, similar_pairs
 from wordtide.llm.shingles import AT_WHITE_SPACE, SHINGLE_WORDS, shingle_sets
@@ -43,7 +44,7 @@ MIN_JACCARD = 0.75
 TAG_BITS = 40
 TAG_MASK = (1 << TAG_BITS) - 1
 BUCKET_POSTINGS = 1 << 19
-PIECES_PER_SHIPMENT = 48
+PIECES_PER_SHIPMENT = 16
 
 # A tile holds one or two slices of a circle, each of about this many shingles or sets at most.
 SLICE_SHINGLES = 1 << 19
@@ -58,14 +59,14 @@ def jaccard_components(
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row of ``docs(doc_id, text)``.
 
-    Words end at ASCII white space, and A-Z is lower-cased. Two documents are linked if their sets of
-    ``width``-word shingles have a Jaccard similarity of ``threshold`` or more. ``component_id`` is
-    the smallest id that links lead to, the document's own included.
+    Words end at ASCII white space, and A-Z is lower-cased. Two documents are linked if their sets
+    of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more. ``component_id``
+    is the smallest id that links lead to, the document's own included.
 
-    A shorter text is one shingle, and a text of any length is used whole. A null text or one without
-    words has no shingles and no links. Rows that share an integer id count as one document with all
-    their links, and each is returned. A row without an id takes no part and has a null component.
-    Other columns are ignored, and an empty table gives no rows.
+    A shorter text is one shingle, and a text of any length is used whole. A null text or one
+    without words has no shingles and no links. Rows that share an integer id count as one document
+    with all their links, and each is returned. A row without an id takes no part and has a null
+    component. Other columns are ignored, and an empty table gives no rows.
     """
     with scratch_tables(docs.sparkSession) as save:
         join = _SketchJoin.of(docs, threshold, width, save)
@@ -107,8 +108,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each component.
 
-    Documents without words or id have no links, so they stay. Of rows that share an id, the one with
-    the smallest text stays. See `jaccard_components` for the rest.
+    Documents without words or id have no links, so they stay. Of rows that share an id, the one
+    with the smallest text stays. See `jaccard_components` for the rest.
     """
     verdicts = checkpoint(
         jaccard_components(docs, threshold, width)
@@ -179,29 +180,25 @@ class _SketchJoin:
         return self.save(profiles.withColumn("key", key))
 
     def classes(self, profiles: DataFrame) -> DataFrame:
-        """One row per distinct set: its key, smallest ``doc_id`` and number of ``copies``."""
-        classes = (
-            profiles.where("n_shingles > 0")
-            .groupBy(*SET_KEY)
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), _any("sketches"))
-        )
+        """Each distinct set's key, sketches, smallest ``doc_id`` and number of ``copies``."""
+        by_set = profiles.where("n_shingles > 0").groupBy(*SET_KEY, "sketches")
+        classes = by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         return self.save(classes.where("doc_id IS NOT NULL"))
 
     def links(self, classes: DataFrame, every_link: bool) -> DataFrame:
         """``(doc_id, partner, jaccard)``: all links, or enough of them to span each component."""
         sets = self._candidate_sets(classes)
-        members = self.save(_in_slices(self._circles(sets), "slice", "n_slices"))
-        split = members.where("n_slices > 1")
-
-        # Each slice is compared within itself. Where a circle has several, its leader is in all.
-        leaders = split.select("leader", F.col("leader").alias("doc_id"), "slice")
-        seated = members.select("leader", "doc_id", "slice").union(leaders).distinct()
-        within = {"probe_slice": F.lit(0), "is_probe": F.lit(True), "group": F.col("doc_id")}
-        links = self.save(self._verified(seated.withColumns(within), sets, every_link))
-        if not split.isEmpty():
-            settled = links.where((F.col("doc_id") == F.col("leader")) & F.lit(not every_link))
-            tiles = self._tiles_across(split, settled.select("leader", "partner"))
-            links = links.union(self._verified(tiles, sets, every_link))
+        leaders = self._leaders(sets)
+        members = leaders.where("joins").select("leader", "doc_id", "n_shingles")
+        if every_link:
+            tiles = self._circle_tiles(members.withColumn("group", F.col("doc_id")))
+            links = self._verified(tiles, sets, every_link)
+        else:
+            stars = self.save(self._verified(self._star_tiles(leaders), sets, every_link))
+            groups = stars.select("partner", "doc_id").toDF("doc_id", "group").distinct()
+            members = members.join(groups, "doc_id", "left")
+            tiles = self._circle_tiles(members.withColumn("group", F.coalesce("group", "doc_id")))
+            links = stars.union(self._verified(tiles, sets, every_link))
         ends = ["doc_id", "partner"]
         ordered = links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
         return ordered.where("doc_id < partner")
@@ -225,11 +222,11 @@ class _SketchJoin:
 
         return (
             self.texts.select("text")
-            .mapInArrow(post, "bucket long, postings binary, sharers binary")
+            .mapInArrow(post, "bucket long, postings binary, sharers binary, n_shared binary")
             .groupBy("bucket")
-            .applyInArrow(_sharers, "tag long")
+            .applyInArrow(_sharers, "tag long, n_shared long")
             .groupBy("tag")
-            .agg(F.count("*").alias("n_shared"))
+            .agg(F.sum("n_shared").alias("n_shared"))
         )
 
     def _candidate_sets(self, classes: DataFrame) -> DataFrame:
@@ -248,11 +245,11 @@ class _SketchJoin:
         )
         return self.save(self.texts.join(broadcast_if_small(candidates), "doc_id").distinct())
 
-    def _circles(self, sets: DataFrame) -> DataFrame:
-        """``(leader, doc_id, n_shingles)``; any two similar sets have a leader in common.
+    def _leaders(self, sets: DataFrame) -> DataFrame:
+        """``(leader, doc_id, n_shingles, n_blocks, joins)`` for the leaders of each set's blocks.
 
-        All sketches rank their blocks in the same order and leave out the commonest that they can
-        spare. So the rarest block that two similar sets share is kept by both.
+        All sketches rank their blocks in the same order, and a set ``joins`` the circles of all but
+        the commonest that it can spare. So two similar sets both keep the rarest that they share.
         """
         threshold, width = self.threshold, self.width
 
@@ -282,34 +279,57 @@ class _SketchJoin:
             .join(blocks)
             .groupBy("doc_id", "tag", "n_shingles", "spare", "holders", "leader")
             .count()
-            .withColumn("passed", F.sum("count").over(commonest_first))
-            .where("passed > spare")
+            .withColumn("joins", F.sum("count").over(commonest_first) > F.col("spare"))
             .groupBy("leader", "doc_id")
-            .agg(F.max("n_shingles").alias("n_shingles"))
+            .agg(
+                F.max("n_shingles").alias("n_shingles"),
+                F.sum("count").alias("n_blocks"),
+                F.max("joins").alias("joins"),
+            )
         )
 
-    def _tiles_across(self, members: DataFrame, settled: DataFrame) -> DataFrame:
-        """Tiles in which the members that are not ``settled`` meet every slice of their circle."""
-        settled = settled.toDF("leader", "doc_id").distinct().withColumn("group", F.col("leader"))
-        members = self.save(members.join(settled, ["leader", "doc_id"], "left"))
-        probes = _in_slices(members.where("group IS NULL"), "probe_slice", "n_probe_slices")
-        circles = probes.groupBy("leader").agg(
-            _any("n_probe_slices"), F.max("n_slices").alias("weight")
+    def _star_tiles(self, leaders: DataFrame) -> DataFrame:
+        """Tiles in which each set meets the one leader that it shares most blocks with."""
+        nearest = leaders.groupBy("doc_id").agg(
+            F.max(F.struct("n_blocks", "leader")).leader.alias("leader"),
+            F.max("n_shingles").alias("n_shingles"),
+            F.max("joins").alias("joins"),
+        )
+        followers = self.save(nearest.where("joins AND doc_id != leader"))
+        stars = followers.groupBy("leader").agg(F.ceil(F.sum(_load())).alias("n_slices"))
+        large = Lookup.of(stars.where("n_slices > 1"), ["leader"], "n_slices")
+        seats = large.join(followers, "left").select(
+            "leader",
+            _slice_among(F.coalesce("n_slices", F.lit(1))).alias("slice"),
+            F.explode(F.array("leader", "doc_id")).alias("doc_id"),
+        )
+        return seats.distinct().selectExpr(
+            "*", "0 AS probe_slice", "doc_id = leader AS is_probe", "doc_id AS group"
         )
-        targets = Lookup.of(circles, ["leader"], "weight").join(members)
-
-        def copied(rows: DataFrame, to: str, count: str, is_probe: bool) -> DataFrame:
-            each = F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-            group = F.coalesce("group", "doc_id").alias("group")
-            role = F.lit(is_probe).alias("is_probe")
-            return rows.withColumn(to, each).select(*TILE, "doc_id", role, group)
 
-        return copied(probes, "slice", "n_slices", True).union(
-            copied(targets, "probe_slice", "n_probe_slices", False)
+    def _circle_tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles in which a whole circle meets its members outside its largest known ``group``."""
+        members = self.save(members)
+        groups = members.groupBy("leader", "group").agg(F.sum(_load()).alias("load"))
+        circles = groups.groupBy("leader").agg(
+            F.max_by("group", "load").alias("largest"),
+            F.sum("load").alias("load"),
+            F.ceil(F.sum("load")).alias("n_slices"),
+            F.ceil(F.sum("load") - F.max("load")).alias("n_probe_slices"),
         )
+        unsettled = Lookup.of(circles, ["leader"], "load").join(members).where("n_probe_slices > 0")
+
+        def seated(rows: DataFrame, in_one: str, in_every: str) -> DataFrame:
+            every = F.explode(F.sequence(F.lit(0), F.col(f"n_{in_every}s") - 1)).alias(in_every)
+            one = _slice_among(F.col(f"n_{in_one}s")).alias(in_one)
+            is_probe = F.lit(in_one == "probe_slice").alias("is_probe")
+            return rows.select("leader", "doc_id", "group", one, every, is_probe)
+
+        probes = seated(unsettled.where("group != largest"), "probe_slice", "slice")
+        return probes.unionByName(seated(unsettled, "slice", "probe_slice"))
 
     def _verified(self, tiles: DataFrame, sets: DataFrame, every_link: bool) -> DataFrame:
-        """``(leader, doc_id, partner, jaccard)`` for the links that the probes find in each tile."""
+        """``(doc_id, partner, jaccard)`` for the links that the probes find in each tile."""
         threshold, width = self.threshold, self.width
 
         def links_in(tile: list[dict]) -> Iterator[tuple]:
@@ -317,7 +337,7 @@ class _SketchJoin:
             groups = None if every_link else np.array([row["group"] for row in tile])
             n_probes = sum(row["is_probe"] for row in tile)
             for probe, other, jaccard in similar_pairs(shingles, n_probes, threshold, groups):
-                yield tile[0]["leader"], tile[probe]["doc_id"], tile[other]["doc_id"], jaccard
+                yield tile[probe]["doc_id"], tile[other]["doc_id"], jaccard
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (
@@ -329,38 +349,35 @@ class _SketchJoin:
             links = (link for tile in tiles if len(tile) > 1 for link in links_in(tile))
             for found in batched(links, 10_000):
                 columns = [pa.array(column) for column in zip(*found, strict=True)]
-                yield pa.record_batch(columns, ["leader", "doc_id", "partner", "jaccard"])
+                yield pa.record_batch(columns, ["doc_id", "partner", "jaccard"])
 
         return (
             tiles.join(sets.select("doc_id", "text"), "doc_id")
             .repartition(shuffle_partitions(sets.sparkSession), *TILE)
-            .sortWithinPartitions(*TILE, F.desc("is_probe"), F.expr("doc_id != leader"), "doc_id")
-            .mapInArrow(verify, "leader long, doc_id long, partner long, jaccard double")
+            .sortWithinPartitions(*TILE, F.desc("is_probe"), "doc_id")
+            .mapInArrow(verify, "doc_id long, partner long, jaccard double")
         )
 
 
-def _any(column: str) -> Column:
-    """The value of a column that is the same throughout a group."""
-    return F.first(column).alias(column)
-
-
 def _tags(sets: Ragged, sketches: BlockSketches) -> np.ndarray:
     """A short name for each sketch, which copies of a set have in common."""
-    return scramble(sets.sums(sets.values)[sketches.owner] + sketches.band.view(np.uint64)) & TAG_MASK
+    keys = sets.sums(sets.values)[sketches.owner]
+    return scramble(keys + sketches.band.view(np.uint64)) & TAG_MASK
 
 
 def _postings_by_bucket(blocks: np.ndarray, tags: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Deal out blocks, with the tags of their holders, as one packed row per bucket.
 
-    Of each block only the lowest and the highest holder are posted, so a common block is no hot key.
-    Those in between are known to share it, and are dealt out by tag as ``sharers``.
+    Of each block only the lowest and the highest holder are posted, so a common block is no hot
+    key. Those in between are known to share it. They are counted here, and dealt out by tag.
     """
     order = np.argsort(blocks)
     blocks, tags = blocks[order], tags[order]
     starts = np.flatnonzero(run_starts(blocks))
     holders = np.diff(starts, append=len(blocks))
     lowest, highest = np.minimum.reduceat(tags, starts), np.maximum.reduceat(tags, starts)
-    sharers = np.sort(tags[(np.repeat(lowest, holders) < tags) & (tags < np.repeat(highest, holders))])
+    between = (np.repeat(lowest, holders) < tags) & (tags < np.repeat(highest, holders))
+    sharers, n_shared = np.unique(tags[between], return_counts=True)
     twice = np.flatnonzero(lowest != highest)
     blocks = np.insert(blocks[starts], twice, blocks[starts[twice]])
     postings = blocks << TAG_BITS | np.insert(lowest, twice, highest[twice])
@@ -373,8 +390,13 @@ def _postings_by_bucket(blocks: np.ndarray, tags: np.ndarray, n_buckets: int) ->
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.binary(), len(buckets), buffers)
 
-    columns = [pa.array(buckets.view(np.int64)), *map(packed, [postings, sharers], homes)]
-    return pa.record_batch(columns, ["bucket", "postings", "sharers"])
+    columns = {
+        "bucket": buckets.view(np.int64),
+        "postings": packed(postings, homes[0]),
+        "sharers": packed(sharers, homes[1]),
+        "n_shared": packed(n_shared, homes[1]),
+    }
+    return pa.record_batch(columns)
 
 
 def _sharers(bucket: pa.Table) -> pa.Table:
@@ -387,20 +409,19 @@ def _sharers(bucket: pa.Table) -> pa.Table:
     postings = postings[run_starts(postings)]
     follows = ~run_starts(postings >> TAG_BITS)
     shared = postings[follows | np.roll(follows, -1)] & TAG_MASK
-    return pa.table({"tag": np.concatenate([shared, unpacked("sharers")]).view(np.int64)})
-
-
-def _in_slices(members: DataFrame, number: str, count: str) -> DataFrame:
-    """Deal each circle out to as many slices as its size needs; the arguments name the columns."""
-    load = F.sum(F.greatest("n_shingles", F.lit(SLICE_SHINGLES // SLICE_SETS)))
-    needed = F.least(F.ceil(load / SLICE_SHINGLES), F.count("*"))
-    large = members.groupBy("leader").agg(needed.alias(count)).where(F.col(count) > 1)
-    return (
-        Lookup.of(large, ["leader"], count)
-        .join(members, "left")
-        .fillna(1, [count])
-        .withColumn(number, F.pmod(F.xxhash64("doc_id"), F.col(count)))
-    )
+    tags = np.concatenate([shared, unpacked("sharers")])
+    counts = np.concatenate([np.ones_like(shared), unpacked("n_shared")])
+    return pa.table({"tag": tags.view(np.int64), "n_shared": counts.view(np.int64)})
+
+
+def _load() -> Column:
+    """The share of a slice that a set takes up."""
+    share = F.greatest(F.col("n_shingles") / SLICE_SHINGLES, F.lit(1 / SLICE_SETS))
+    return F.least(share, F.lit(1))
+
+
+def _slice_among(n_slices: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), n_slices)
 
 
 def _representatives(classes: DataFrame) -> Lookup:

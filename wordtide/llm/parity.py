@@ -2,7 +2,8 @@
 
 Each shingle is XOR-ed into the one place of a sketch that its hash names. Shingles that two sets
 share cancel out, so their sketches differ in at most as many places as the sets differ in shingles:
-the Hamming distance is a lower bound of the symmetric difference. The join uses two widths of place:
+the Hamming distance is a lower bound of the symmetric difference. The join uses two widths of
+place:
 
 * 64-bit *blocks*, which are distinctive enough to be join keys. Of any ``slack + 1`` blocks, a set
   shares one with every set that differs from it in at most ``slack`` shingles (pigeonhole).
@@ -87,16 +88,15 @@ def similar_pairs(
     threshold: Fraction,
     groups: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int, float]]:
-    """``(i, j, jaccard)`` for the similar pairs of a probe and a later set.
+    """``(i, j, jaccard)`` for the similar pairs of one of the first ``n_probes`` sets and another.
 
-    The first ``n_probes`` sets are the probes. Unless all sets are, probes are not compared with
-    each other. ``groups`` labels sets that are known to be connected. With it, only the pairs that
-    connect two groups are looked for, which are fewer than the sets.
+    ``groups`` labels sets that are known to be connected, and is kept up to date. With it, only the
+    pairs that connect two groups are looked for, which are fewer than the sets.
     """
     sizes = np.array([len(one) for one in sets])
     sketches = bit_sketches(sets)
     for probe in range(n_probes):
-        others = np.arange(probe + 1 if n_probes == len(sets) else n_probes, len(sets))
+        others = np.arange(n_probes, len(sets))
         if groups is not None:
             others = others[groups[others] != groups[probe]]
         if not len(others):
