@@ -80,7 +80,7 @@ class Cooccurrence:
         best_first = Window.partitionBy("word_id").orderBy(F.desc("jaccard"))
         # Ties are broken by spelling, so those at the cut stay in until the words are named.
         contenders = (
-            self._count_pairs(lambda shared, *_: shared >= min_shared)
+            self._count_pairs(lambda shared, *_: shared >= min_shared, best=k)
             .withColumn("jaccard", shared / (F.col("word_lines") + F.col("partner_lines") - shared))
             .select("shared_lines", "jaccard", F.inline(F.array(F.struct(*ids), mirrored)))
             .withColumn("place", F.rank().over(best_first))
@@ -111,7 +111,7 @@ class Cooccurrence:
         )
         return self._named(triples, "word", "partner", "third")
 
-    def _count_pairs(self, passes: PairTest) -> DataFrame:
+    def _count_pairs(self, passes: PairTest, best: int | None = None) -> DataFrame:
         word, partner, shared = F.col("word"), F.col("partner"), F.col("shared_lines")
         lines = F.col("word_lines"), F.col("partner_lines")
         counted = (
@@ -125,10 +125,10 @@ class Cooccurrence:
         )
         possible = checkpoint(counted.where(passes(shared + F.col("may_gain"), *lines)))
         complete = possible.where("may_gain = 0").select(*PAIR_COLUMNS)
-        completed = self._with_long_lines(possible.where("may_gain > 0"), passes)
+        completed = self._with_long_lines(possible.where("may_gain > 0"), passes, best)
         return complete.union(completed).where(passes(shared, *lines))
 
-    def _with_long_lines(self, pairs: DataFrame, passes: PairTest) -> DataFrame:
+    def _with_long_lines(self, pairs: DataFrame, passes: PairTest, best: int | None) -> DataFrame:
         """Add what the long lines hold to the ``pairs`` of short ones, tile by tile.
 
         Very many long lines are also cut into slices, as one word may be in all of them.
@@ -162,7 +162,7 @@ class Cooccurrence:
         )
 
         def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return count_tile(pa.Table.from_batches(list(rows)), passes, is_whole=slices == 1)
+            return count_tile(pa.Table.from_batches(list(rows)), passes, best, is_whole=slices == 1)
 
         counted = (
             parts.unionByName(pairs, allowMissingColumns=True)

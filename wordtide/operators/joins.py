@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from wordtide.functions.numbers import or_zero
 from wordtide.session import checkpoint
@@ -74,7 +74,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The size in memory of one row of a table of numbers, strings and bytes."""
-    strings = [f.name for f in table.schema if isinstance(f.dataType, StringType | BinaryType)]
-    fixed_part = F.lit(8 * (len(table.columns) + 1))
-    return sum((or_zero(F.octet_length(name)) for name in strings), fixed_part)
+    """The size in memory of one row of a table of numbers, arrays of numbers, strings and bytes."""
+    size = F.lit(8 * (len(table.columns) + 1))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += or_zero(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            size += 8 * or_zero(F.array_size(field.name))
+    return size

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -23,20 +24,46 @@ PAIRS_AT_ONCE = 1 << 21
 PairTest = Callable[[Any, Any, Any], Any]
 
 
-def count_tile(rows: pa.Table, passes: PairTest, is_whole: bool) -> Iterator[pa.RecordBatch]:
+def count_tile(
+    rows: pa.Table, passes: PairTest, best: int | None, is_whole: bool
+) -> Iterator[pa.RecordBatch]:
     """The pairs of one tile, rarer word first, with the long lines added to their shared lines.
 
     ``rows`` are the pairs that short lines gave, and the ``members`` that long lines have in the
-    tile's ``low`` and ``high`` block. If the tile ``is_whole``, only pairs that pass are returned.
+    tile's ``low`` and ``high`` block. If the tile ``is_whole``, only pairs that pass are returned,
+    and with ``best`` only those that may be among that many of one of their words by Jaccard
+    overlap.
     """
     is_part = pc.field("members").is_valid()
     tile = _Tile(rows.filter(is_part).combine_chunks(), rows.filter(~is_part))
-    for found in (tile.known_pairs(), tile.new_pairs(passes)):
-        for one, other, shared in found:
-            pair = np.stack([np.minimum(one, other), np.maximum(one, other)])
-            columns = *tile.ids[pair], *tile.lines[pair], shared
-            wanted = passes(shared, *columns[2:4]) if is_whole else shared > 0
-            yield pa.record_batch([column[wanted] for column in columns], PAIR_COLUMNS)
+    contest = _Contest(len(tile.ids), best) if best and is_whole else None
+    for one, other, shared in chain(tile.known_pairs(), tile.new_pairs(passes)):
+        pairs = np.stack([np.minimum(one, other), np.maximum(one, other)])
+        wanted = passes(shared, *tile.lines[pairs]) if is_whole else shared > 0
+        pairs, shared = pairs[:, wanted], shared[wanted]
+        if contest:
+            wanted = contest.admits(pairs, shared / (tile.lines[pairs].sum(axis=0) - shared))
+            pairs, shared = pairs[:, wanted], shared[wanted]
+        yield pa.record_batch([*tile.ids[pairs], *tile.lines[pairs], shared], PAIR_COLUMNS)
+
+
+class _Contest:
+    """The ``k`` highest scores of each word so far, each packed below the word's number."""
+
+    def __init__(self, n_words: int, k: int) -> None:
+        self._k = k
+        self._highest = np.empty(0, np.int64)
+        self._beaten = np.zeros(n_words, np.int64)
+
+    def admits(self, pairs: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Enter pairs; tell which are not yet known to be outside the best of both their words."""
+        # The bits of positive floats are in the order of their values.
+        entries = pairs << 32 | scores.astype(np.float32).view(np.int32)
+        ranked = np.sort(np.append(self._highest, entries[entries >= self._beaten[pairs]]))
+        beaten = np.flatnonzero(ranked[: -self._k] >> 32 == ranked[self._k :] >> 32)
+        np.maximum.at(self._beaten, ranked[beaten] >> 32, ranked[beaten])
+        self._highest = np.delete(ranked, beaten)
+        return (entries >= self._beaten[pairs]).any(axis=0)
 
 
 class _Tile:

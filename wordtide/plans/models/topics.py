@@ -1,15 +1,13 @@
 """Topics as mixtures of words, learned by expectation-maximisation over every line and word.
 
 A headline is short, so it is taken to be about one topic (a mixture of multinomials; Nigam et al.,
-2000). The model is a table with a row per word and a column per topic, and a step is two joins and
+2000). The model is a table of each word's uses per topic, and a step is two joins and
 two sums. Only the size of each topic reaches the planner.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,22 +54,22 @@ def learn_topics(
     bags = bags.repartition(tasks_for(spark, line_total, MIN_LINES_PER_TASK), "line_id").persist()
     try:
         anchors = _anchor_words(bags, line_total, topics)
-        names = [f"topic_{number}" for number in range(len(anchors))]
         holds = [F.array_contains("words", anchor).cast("double") for anchor in anchors]
-        placed = bags.withColumns(dict(zip(names, holds, strict=True)))
+        placed = bags.withColumn("per_topic", F.array(*holds))
         for _ in range(steps):
-            uses = _uses_per_topic(placed, names)
-            chances = _topic_chances(bags, uses, names)
+            uses = _uses_per_topic(placed, len(anchors))
+            chances = _topic_chances(bags, uses, len(anchors))
             placed = bags.join(chances.drop("year").hint("shuffle_hash"), "line_id")
-        means = F.array(*map(F.avg, names)).alias("means")
-        shares = checkpoint(chances.where("year IS NOT NULL").groupBy("year").agg(means))
+        shares = checkpoint(
+            chances.where("year IS NOT NULL")
+            .select("year", F.posexplode("per_topic").alias("topic_id", "chance"))
+            .groupBy("year", "topic_id")
+            .agg(F.avg("chance").alias("share"))
+        )
     finally:
         bags.unpersist()
-    return (
-        shares.select("year", F.posexplode("means").alias("topic_id", "share"))
-        .join(_leading_words(uses.table, names), "topic_id")
-        .select("year", "topic_id", "share", "leading_words")
-    )
+    named = shares.join(_leading_words(uses.table), "topic_id")
+    return named.select("year", "topic_id", "share", "leading_words")
 
 
 def _anchor_words(bags: DataFrame, line_total: int, topics: int) -> list[str]:
@@ -113,48 +111,49 @@ def _weighted_postings(bags: DataFrame) -> DataFrame:
     return postings(bags.withColumn("scale", scale)).withColumn("weight", F.expr("cnt * scale"))
 
 
-def _weighted_sums(names: list[str]) -> list[Column]:
-    return [F.expr(f"sum(weight * {name}) AS {name}") for name in names]
+def _weighted_sum(topics: int) -> Column:
+    """Aggregate: the sum of the ``per_topic`` arrays, each times its ``weight``."""
+    sums = ", ".join(f"sum(weight * get(per_topic, {topic}))" for topic in range(topics))
+    return F.expr(f"array({sums}) AS per_topic")
+
+
+def _with_total(rows: DataFrame) -> DataFrame:
+    """Add the ``total`` of ``per_topic``; behind a generator, so that it is computed only once."""
+    return rows.selectExpr("*", "explode(array(reduce(per_topic, 0D, (a, b) -> a + b))) AS total")
 
 
-def _uses_per_topic(placed: DataFrame, names: list[str]) -> Lookup:
-    """The maximisation step: each word's lines ``df``, and its expected uses in each topic."""
+def _uses_per_topic(placed: DataFrame, topics: int) -> Lookup:
+    """The maximisation step: each word's lines ``df``, and its expected uses ``per_topic``."""
     by_word = _weighted_postings(placed).groupBy("word")
-    return Lookup.of(by_word.agg(F.count("*").alias("df"), *_weighted_sums(names)), ["word"], "df")
+    return Lookup.of(by_word.agg(F.count("*").alias("df"), _weighted_sum(topics)), ["word"], "df")
 
 
-def _topic_chances(bags: DataFrame, uses: Lookup, names: list[str]) -> DataFrame:
-    """The expectation step: each line's ``year``, and its probability of being about each topic."""
-    sizes = np.array(uses.table.agg(*map(F.sum, names)).first()) + 1
-    # As one array, the priors are not compiled in, and every step reuses the generated code.
-    priors = F.array(*(F.lit(float(prior)) for prior in sizes / sizes.sum())).alias("priors")
-    total = f"({' + '.join(names)} + {PRIOR_USES})"
-    lifts = [
-        f"ln(({name} / priors[{place}] + {PRIOR_USES}) / {total}) AS {name}"
-        for place, name in enumerate(names)
-    ]
+def _topic_chances(bags: DataFrame, uses: Lookup, topics: int) -> DataFrame:
+    """The expectation step: each line's ``year``, and its probability ``per_topic``."""
+    (sizes,) = uses.table.withColumn("weight", F.lit(1)).agg(_weighted_sum(topics)).first()
+    priors = F.lit((np.array(sizes) + 1) / (sum(sizes) + topics))
 
-    def with_priors(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.inline(F.array(F.struct(priors))))
+    def log_lift(used: Column, prior: Column) -> Column:
+        return F.ln((used / prior + PRIOR_USES) / (F.col("total") + PRIOR_USES))
 
-    evidence = (
-        replace(uses, table=with_priors(uses.table).selectExpr("word", "df", *lifts))
+    lifts = F.zip_with("per_topic", priors, log_lift).alias("per_topic")
+    odds = (
+        replace(uses, table=_with_total(uses.table).select("word", "df", lifts))
         .join(_weighted_postings(bags))
         .groupBy("line_id", "year")
-        .agg(*_weighted_sums(names))
+        .agg(_weighted_sum(topics))
+        .withColumn("per_topic", F.zip_with("per_topic", priors, lambda lift, p: p * F.exp(lift)))
     )
-    odds = {name: F.expr(f"priors[{place}] * exp({name})") for place, name in enumerate(names)}
-    all_odds = reduce(add, map(F.col, names))
-    summed = with_priors(evidence).withColumns(odds).withColumn("all", all_odds)
-    return summed.selectExpr("line_id", "year", *(f"{name} / `all` AS {name}" for name in names))
+    chances = F.transform("per_topic", lambda odd: odd / F.col("total")).alias("per_topic")
+    return _with_total(odds).select("line_id", "year", chances)
 
 
-def _leading_words(uses: DataFrame, names: list[str]) -> DataFrame:
+def _leading_words(uses: DataFrame) -> DataFrame:
     """The words that a topic uses most, weighed by how much of their use is the topic's own."""
-    total = reduce(add, map(F.col, names)).alias("total")
-    each = uses.select("word", total, F.posexplode(F.array(*names)).alias("topic_id", "uses"))
-    relevance = F.round(F.col("uses") ** 2 / (F.col("total") + PRIOR_USES), 6)
-    leading = top_k(each, LEADING_WORDS, ["topic_id"], [relevance.desc(), "word"])
+    each = _with_total(uses).select("*", F.posexplode("per_topic").alias("topic_id", "uses"))
+    relevance = F.rint(1e6 * F.col("uses") ** 2 / (F.col("total") + PRIOR_USES))
+    scored = each.select("topic_id", "word", relevance.alias("relevance"))
+    leading = top_k(scored, LEADING_WORDS, ["topic_id"], [F.desc("relevance"), "word"])
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return leading.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("leading_words"))
 
