@@ -24,6 +24,8 @@ from wordtide.llm.transcript_lines import FEATURE_SIZES, MISSING, observe, split
 # Where the evidence is even, the earlier role wins.
 ROLES = ("user", "assistant", "system", "tool")
 SMOOTHING = 0.1
+# A state is credited with this many lines that look like those of all roles together.
+POOLED_LINES = 30
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 TURNS = "array<struct<role: string, content: string, line: int>>"
@@ -146,9 +148,14 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 
 
 def _emissions(counts: np.ndarray) -> np.ndarray:
-    """A value that no state has ever shown is no evidence for any."""
+    """Log probabilities of a feature's values; one that no state has shown is no evidence for any.
+
+    What a role has seldom shown is taken from the opening, or the continuing, lines of all roles.
+    """
     seen = counts.any(axis=1)
-    smoothed = counts[seen] + SMOOTHING
+    n_roles = counts.shape[1] // 2
+    pooled = counts[seen].reshape(-1, n_roles, 2).sum(axis=1) + SMOOTHING
+    smoothed = counts[seen] + POOLED_LINES * np.tile(pooled / pooled.sum(axis=0), n_roles)
     table = np.zeros(counts.shape)
     table[seen] = np.log(smoothed / smoothed.sum(axis=0))
     return table

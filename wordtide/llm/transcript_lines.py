@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 _NAME = r"([^\W\d_][\w.-]{0,19}(?: [\w.-]{1,19})?)"
@@ -49,13 +50,15 @@ def observe(lines: Sequence[str]) -> Iterator[Line]:
     """Describe each line that is not blank. Nothing inside a code fence counts as a marker.
 
     A speaker's echo tells whether the same name made the last marker, the one before it, an earlier
-    one or none. It lets a model follow speakers whose names it has never seen.
+    one or none. It lets a model follow speakers whose names it has never seen. That no blank line
+    comes before a line is only observed in a transcript that has some.
     """
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    is_spaced = any(after > before + 1 for before, after in pairwise(filled))
     last_spoke: dict[str, int] = {}
-    n_markers, previous, fenced = 0, None, False
-    for number, line in enumerate(lines):
-        if not line.strip():
-            continue
+    n_markers, fenced = 0, False
+    for number in filled:
+        line = lines[number]
         style, name, echo, marker_end = 0, MISSING, MISSING, 0
         if not fenced and (marker := MARKER.match(line)):
             style, marker_end = marker.lastindex, marker.end()
@@ -65,8 +68,8 @@ def observe(lines: Sequence[str]) -> Iterator[Line]:
             last_spoke[speaker], n_markers = n_markers, n_markers + 1
         content = line[marker_end:].strip()
         fenced ^= content.startswith("```") and content.count("```") == 1
-        blank_before = MISSING if previous is None else int(number > previous + 1)
+        may_follow_blank = is_spaced and number > filled[0]
+        blank_before = int(not lines[number - 1].strip()) if may_follow_blank else MISSING
         length = min(len(content).bit_length(), FEATURE_SIZES["length"] - 1)
         ending = ENDINGS.find(content[-1]) + 1 if content else MISSING
         yield Line(number, marker_end, (style, name, echo, blank_before, length, ending))
-        previous = number
