@@ -48,10 +48,10 @@ PIECES_PER_SHIPMENT = 16
 
 # A tile holds one or two slices of a circle, each of about this many shingles or sets at most.
 SLICE_SHINGLES = 1 << 19
-SLICE_SETS = 256
+SLICE_SETS = 128
 
 SET_KEY = ["key", "second_key"]
-TILE = ["leader", "slice", "probe_slice"]
+TILE = ["leader", "tile"]
 
 
 def jaccard_components(
@@ -222,7 +222,8 @@ class _SketchJoin:
 
         return (
             self.texts.select("text")
-            .mapInArrow(post, "bucket long, postings binary, sharers binary, n_shared binary")
+            .mapInArrow(post, "bucket int, postings binary, sharers binary, n_shared binary")
+            .repartitionById(tasks, "bucket")
             .groupBy("bucket")
             .applyInArrow(_sharers, "tag long, n_shared long")
             .groupBy("tag")
@@ -233,10 +234,11 @@ class _SketchJoin:
         """``(doc_id, oddness, text)`` of the representatives that may have a partner.
 
         ``oddness`` ranks them by their unshared blocks, so the source of near copies comes first.
+        It allows for each copy of a set having been counted.
         """
-        sketches = classes.select("doc_id", F.inline("sketches"))
+        sketches = classes.select("doc_id", "copies", F.inline("sketches"))
         (n_blocks,) = sketches.agg(or_zero(F.sum("n_blocks"))).first()
-        unshared = F.greatest(F.min(F.col("n_blocks") - F.col("n_shared")), F.lit(0))
+        unshared = F.greatest(F.min(F.expr("n_blocks - n_shared div copies")), F.lit(0))
         candidates = self.save(
             sketches.join(self._shared_blocks(n_blocks), "tag")
             .where("n_shared > spare")
@@ -300,33 +302,39 @@ class _SketchJoin:
         large = Lookup.of(stars.where("n_slices > 1"), ["leader"], "n_slices")
         seats = large.join(followers, "left").select(
             "leader",
-            _slice_among(F.coalesce("n_slices", F.lit(1))).alias("slice"),
+            _slice_among(F.coalesce("n_slices", F.lit(1))).alias("tile"),
             F.explode(F.array("leader", "doc_id")).alias("doc_id"),
         )
-        return seats.distinct().selectExpr(
-            "*", "0 AS probe_slice", "doc_id = leader AS is_probe", "doc_id AS group"
-        )
+        return seats.distinct().selectExpr("*", "doc_id = leader AS is_probe", "doc_id AS group")
 
     def _circle_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which a whole circle meets its members outside its largest known ``group``."""
+        """Tiles in which all members of a circle meet, except those of its largest known ``group``.
+
+        A small circle is one tile. In a large one the outsiders fill the first slices and that
+        group the others, and there is a tile for every two slices of which one holds outsiders.
+        """
         members = self.save(members)
         groups = members.groupBy("leader", "group").agg(F.sum(_load()).alias("load"))
         circles = groups.groupBy("leader").agg(
             F.max_by("group", "load").alias("largest"),
             F.sum("load").alias("load"),
-            F.ceil(F.sum("load")).alias("n_slices"),
-            F.ceil(F.sum("load") - F.max("load")).alias("n_probe_slices"),
+            F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
+            F.when(F.sum("load") > 1, F.ceil(F.max("load"))).otherwise(0).alias("n_inner"),
+        )
+        n_outer, n_inner, own, other = map(F.col, ["n_outer", "n_inner", "own", "other"])
+        is_inner = (F.col("group") == F.col("largest")) & (n_inner > 0)
+        slice_ = F.when(is_inner, n_outer + _slice_among(n_inner)).otherwise(_slice_among(n_outer))
+        n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+        tile = F.least(own, other) * (n_outer + n_inner) + F.greatest(own, other)
+        return (
+            Lookup.of(circles, ["leader"], "load")
+            .join(members)
+            .where(n_outer > 0)
+            .withColumn("own", slice_)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+            .withColumns({"tile": tile, "is_probe": own <= other})
+            .select(*TILE, "doc_id", "is_probe", "group")
         )
-        unsettled = Lookup.of(circles, ["leader"], "load").join(members).where("n_probe_slices > 0")
-
-        def seated(rows: DataFrame, in_one: str, in_every: str) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0), F.col(f"n_{in_every}s") - 1)).alias(in_every)
-            one = _slice_among(F.col(f"n_{in_one}s")).alias(in_one)
-            is_probe = F.lit(in_one == "probe_slice").alias("is_probe")
-            return rows.select("leader", "doc_id", "group", one, every, is_probe)
-
-        probes = seated(unsettled.where("group != largest"), "probe_slice", "slice")
-        return probes.unionByName(seated(unsettled, "slice", "probe_slice"))
 
     def _verified(self, tiles: DataFrame, sets: DataFrame, every_link: bool) -> DataFrame:
         """``(doc_id, partner, jaccard)`` for the links that the probes find in each tile."""
@@ -351,9 +359,12 @@ class _SketchJoin:
                 columns = [pa.array(column) for column in zip(*found, strict=True)]
                 yield pa.record_batch(columns, ["doc_id", "partner", "jaccard"])
 
+        # The tiles of one circle go to consecutive tasks.
+        tasks = shuffle_partitions(sets.sparkSession)
+        task = F.pmod(F.hash("leader") + F.col("tile"), F.lit(tasks)).cast("int")
         return (
             tiles.join(sets.select("doc_id", "text"), "doc_id")
-            .repartition(shuffle_partitions(sets.sparkSession), *TILE)
+            .repartitionById(tasks, task)
             .sortWithinPartitions(*TILE, F.desc("is_probe"), "doc_id")
             .mapInArrow(verify, "doc_id long, partner long, jaccard double")
         )
@@ -391,7 +402,7 @@ def _postings_by_bucket(blocks: np.ndarray, tags: np.ndarray, n_buckets: int) ->
         return pa.Array.from_buffers(pa.binary(), len(buckets), buffers)
 
     columns = {
-        "bucket": buckets.view(np.int64),
+        "bucket": buckets.astype(np.int32),
         "postings": packed(postings, homes[0]),
         "sharers": packed(sharers, homes[1]),
         "n_shared": packed(n_shared, homes[1]),
@@ -400,15 +411,16 @@ def _postings_by_bucket(blocks: np.ndarray, tags: np.ndarray, n_buckets: int) ->
 
 
 def _sharers(bucket: pa.Table) -> pa.Table:
-    """A sketch's tag, once for each block of the bucket that it shares with another sketch."""
+    """``(tag, n_shared)`` rows for the blocks of one bucket that different sketches hold."""
 
     def unpacked(column: str) -> np.ndarray:
         return np.frombuffer(b"".join(bucket[column].to_pylist()), np.uint64)
 
     postings = np.sort(unpacked("postings"))
-    postings = postings[run_starts(postings)]
-    follows = ~run_starts(postings >> TAG_BITS)
-    shared = postings[follows | np.roll(follows, -1)] & TAG_MASK
+    starts = np.flatnonzero(run_starts(postings >> TAG_BITS))
+    holders = np.diff(starts, append=len(postings))
+    tags_differ = postings[starts] != postings[starts + holders - 1]
+    shared = postings[np.repeat(tags_differ, holders)] & TAG_MASK
     tags = np.concatenate([shared, unpacked("sharers")])
     counts = np.concatenate([np.ones_like(shared), unpacked("n_shared")])
     return pa.table({"tag": tags.view(np.int64), "n_shared": counts.view(np.int64)})

@@ -90,13 +90,15 @@ def similar_pairs(
 ) -> Iterator[tuple[int, int, float]]:
     """``(i, j, jaccard)`` for the similar pairs of one of the first ``n_probes`` sets and another.
 
+    Probes are compared with each other only if all sets are probes.
+
     ``groups`` labels sets that are known to be connected, and is kept up to date. With it, only the
     pairs that connect two groups are looked for, which are fewer than the sets.
     """
     sizes = np.array([len(one) for one in sets])
     sketches = bit_sketches(sets)
     for probe in range(n_probes):
-        others = np.arange(n_probes, len(sets))
+        others = np.arange(probe + 1 if n_probes == len(sets) else n_probes, len(sets))
         if groups is not None:
             others = others[groups[others] != groups[probe]]
         if not len(others):
