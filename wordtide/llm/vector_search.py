@@ -24,9 +24,9 @@ from wordtide.llm.arrays import ranges
 from wordtide.operators.ranking import top_k
 from wordtide.session import checkpoint, shuffle_partitions
 
-SHARD_VECTORS = 8192
-BLOCK_QUERIES = 2048
-QUERIES_AT_ONCE = 128
+SHARD_VECTORS = 1 << 15
+BLOCK_QUERIES = 1 << 15
+QUERIES_AT_ONCE = 64
 # The shares of the lists after which the bounds are compared.
 DEPTHS = (1 / 16, 1 / 2, 7 / 8, 31 / 32, 1)
 FINALISTS_PER_RESULT = 4
@@ -55,8 +55,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     queries, candidates = _vectors(queries), _vectors(candidates)
-    n_blocks = queries.count() // BLOCK_QUERIES + 1
-    n_shards = candidates.count() // SHARD_VECTORS + 1
+    n_queries, n_shards = queries.count(), candidates.count() // SHARD_VECTORS + 1
+    # Every block costs a copy of the candidates, so there are just enough to keep the cores busy.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_queries // BLOCK_QUERIES + 1, min(cores // n_shards, n_queries // 512))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.select(
@@ -69,11 +71,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k)
 
+    tasks = shuffle_partitions(queries.sparkSession)
     found = (
         dealt(queries, "block", n_blocks, "shard", n_shards)
         .unionByName(dealt(candidates, "shard", n_shards, "block", n_blocks))
-        .repartition(shuffle_partitions(queries.sparkSession), "block", "shard")
-        .groupBy("block", "shard")
+        .withColumn("task", F.expr(f"int((block * {n_shards} + shard) % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "block", "shard")
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     best = top_k(found, k, ["query_id"], [F.desc("score"), "vec_id"])
