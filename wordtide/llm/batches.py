@@ -23,12 +23,23 @@ from wordtide.llm.arrays import offsets_of, run_starts
 PIECE_BYTES = 1 << 18
 MAX_PIECE_ROWS = 1 << 12
 
+# Spark's default of 64 MB is buffered several times over for each task, outside the JVM's heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
+
 
 def text_bytes() -> Column:
     """The ``text`` column in the form that `pieces` expects."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after lowering their session's limit on Arrow batches, unless one was chosen."""
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def decoded(text: bytes) -> str:
     """The text as a string; bytes that are not UTF-8 become replacement characters."""
     return text.decode(errors="replace")
@@ -65,4 +76,5 @@ def annotate(
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     # Behind a generator, a later filter on the new columns cannot make Spark call Python twice.
-    return docs.drop(*schema.names).select("*", F.inline(F.array(described(text_bytes()))))
+    added = F.inline(F.array(described(text_bytes())))
+    return in_small_batches(docs).drop(*schema.names).select("*", added)

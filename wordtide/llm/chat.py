@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import annotate, decoded, pieces, text_bytes
+from wordtide.llm.batches import annotate, decoded, in_small_batches, pieces, text_bytes
 from wordtide.llm.transcript_lines import FEATURE_SIZES, MISSING, observe, split_lines
 
 # Where the evidence is even, the earlier role wins.
@@ -93,7 +93,7 @@ def train_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) ->
         cells = np.array([(*event, n) for event, n in counts.items()], np.int64).reshape(-1, 4)
         yield pa.record_batch(list(cells.T), [*key, "n"])
 
-    events = labelled.select("turns", text_bytes())
+    events = in_small_batches(labelled).select("turns", text_bytes())
     counted = events.mapInArrow(count, "table long, value long, state long, n long")
     tables = [np.zeros((size + 1, n_states)) for size in (n_states, *FEATURE_SIZES.values())]
     for table, value, state, n in counted.groupBy(*key).sum("n").collect():

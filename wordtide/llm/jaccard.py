@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero
 from wordtide.llm.arrays import Ragged, run_starts, scramble
-from wordtide.llm.batches import pieces, text_bytes
+from wordtide.llm.batches import in_small_batches, pieces, text_bytes
 from wordtide.llm.parity import BlockSketches, block_sketches, similar_pairs
 from wordtide.llm.shingles import AT_WHITE_SPACE, SHINGLE_WORDS, shingle_sets
 from wordtide.operators.graph import connected_components
@@ -144,7 +144,7 @@ class _SketchJoin:
     def of(cls, docs: DataFrame, threshold: float, width: int, save: Callable) -> _SketchJoin:
         if not 0.01 <= threshold <= 1 or width < 1:
             raise ValueError("threshold must be from 0.01 to 1, and width at least 1")
-        texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+        texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_bytes())
         return cls(texts, Fraction(threshold).limit_denominator(10_000), width, save)
 
     def profiles(self) -> DataFrame:

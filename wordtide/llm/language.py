@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import Ragged, offsets_of, run_starts
-from wordtide.llm.batches import annotate, decoded, pieces, text_bytes
+from wordtide.llm.batches import annotate, decoded, in_small_batches, pieces, text_bytes
 from wordtide.llm.logistic import Example, Ftrl, fit_temperature, softmax
 from wordtide.operators.ranking import top_k
 from wordtide.session import checkpoint, run_together
@@ -72,7 +72,7 @@ def train_language_model(
     knows no language, and more than 256 languages are refused.
     """
     is_usable = F.col("lang").isNotNull() & _has_letters()
-    rows = labelled.where(is_usable).select("lang", text_bytes())
+    rows = in_small_batches(labelled).where(is_usable).select("lang", text_bytes())
     idf, sample = run_together(
         rows.sparkSession, lambda: _idf(rows), lambda: _sample(rows, max_examples, max_sample_bytes)
     )

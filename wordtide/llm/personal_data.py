@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import annotate, decoded
+from wordtide.llm.batches import annotate, decoded, in_small_batches
 from wordtide.llm.identifiers import KINDS, Kind
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -46,7 +46,7 @@ def redact_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> Data
         cleaned = [finder.redact(text.as_py()) if text.is_valid else None for text in texts]
         return pa.array(cleaned, pa.string())
 
-    return docs.withColumn("text", redacted(F.col("text").cast("binary")))
+    return in_small_batches(docs).withColumn("text", redacted(F.col("text").cast("binary")))
 
 
 class SpanFinder:
