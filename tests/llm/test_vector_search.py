@@ -38,6 +38,20 @@ def test_reading_stops_early_when_the_heads_of_the_lists_decide(monkeypatch):
     assert (queries.tolist(), found.tolist()) == ([0, 0, 0], [10, 20, 30])
 
 
+@pytest.mark.parametrize("n_candidates", [1, 2, 17, 600])
+def test_queries_that_stop_at_different_depths_each_finish_once(monkeypatch, n_candidates):
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 4)
+    chance, k = np.random.default_rng(0), min(3, n_candidates)
+    candidates = chance.integers(-50, 51, (n_candidates, 16))
+    density = np.linspace(0, 1, 90)[:, None] ** 2
+    queries = chance.integers(-50, 51, (90, 16)) * (chance.random((90, 16)) < density)
+    query, candidate = np.hstack(list(vector_search.finalists(queries, candidates, k)))
+    for number, scores in enumerate(queries @ candidates.T):
+        found = candidate[query == number].tolist()
+        assert len(found) == len(set(found))
+        assert set(np.argsort(-scores, kind="stable")[:k]) <= set(found)
+
+
 def test_odd_vectors_take_no_part_or_are_padded(spark):
     table = [(1, [0.5, -0.01]), (1, [0.5, -0.01]), (1, [0.1]), (2, [1.0]), (3, []), (None, [1.0])]
     table += [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")])]

@@ -13,6 +13,7 @@ the data: soon where a few dimensions dominate, late on dense and evenly spread
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ BLOCK_QUERIES = 1 << 15
 QUERIES_AT_ONCE = 64
 # The shares of the lists after which the bounds are compared.
 DEPTHS = (1 / 16, 1 / 2, 7 / 8, 31 / 32, 1)
+# Once a smaller share of a batch can stop at a depth, the other queries read on without comparing.
+WORTH_COMPARING = 0.5
 FINALISTS_PER_RESULT = 4
 
 LONG = np.iinfo(np.int64)
@@ -128,28 +131,41 @@ def finalists(
     """Row numbers ``(query, candidate)`` that include each query's ``k`` best, as they finish."""
     if not k:
         return
-    # Reading a list from its low end is reading its negation from the high end.
-    lists = np.hstack([candidates, -candidates]).T
     weights = np.maximum(np.hstack([queries, -queries]), 0)
-    in_order = np.sort(lists, axis=1)[:, ::-1]
-
     reading = np.ones(len(queries), bool)
-    for share in DEPTHS:
+    for at_least, at_most, is_exhausted in _read_lists(candidates):
         waiting = np.flatnonzero(reading)
         if not len(waiting):
             return
-        # An entry that is still unread lies between the last one read and the end of its list.
-        last_read = in_order[:, [max(1, int(share * len(candidates))) - 1]]
-        at_least = np.where(lists >= last_read, lists, in_order[:, -1:])
-        at_most = np.maximum(lists, last_read)
         for batch in np.array_split(waiting, -(-len(waiting) // QUERIES_AT_ONCE)):
             lower, upper = weights[batch] @ at_least, weights[batch] @ at_most
             bar = np.partition(lower, -k, axis=1)[:, [-k]]
             may_qualify = upper >= bar
-            if share == 1:
+            if is_exhausted:
                 tied = upper == bar
                 may_qualify &= ~tied | (np.cumsum(tied, axis=1) <= k)
             finished = np.count_nonzero(may_qualify, axis=1) <= FINALISTS_PER_RESULT * k
             reading[batch[finished]] = False
             query, candidate = np.nonzero(may_qualify[finished])
             yield batch[finished][query], candidate
+            if finished.mean() < WORTH_COMPARING:
+                break
+
+
+def _read_lists(candidates: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Read the sorted lists from their tops, and pause at each of `DEPTHS`.
+
+    Gives what each candidate's entry in each list is then known to be at least and at most, and
+    whether all was read. An unread entry lies between the last one read and the end of its list.
+    """
+    ascending = np.argsort(candidates.T, axis=1)
+    components = np.take_along_axis(candidates.T, ascending, axis=1)
+    # Reading a list from its low end is reading its negation from the high end.
+    holders = np.vstack([ascending[:, ::-1], ascending], dtype=np.int32)
+    entries = np.vstack([components[:, ::-1], -components])
+
+    at_least = np.repeat(entries[:, -1:], len(candidates), axis=1)
+    depths = sorted({max(1, int(share * len(candidates))) for share in DEPTHS})
+    for start, end in pairwise([0, *depths]):
+        np.put_along_axis(at_least, holders[:, start:end], entries[:, start:end], axis=1)
+        yield at_least, np.maximum(at_least, entries[:, [end - 1]]), end == len(candidates)
