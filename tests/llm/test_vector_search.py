@@ -30,6 +30,21 @@ def test_results_equal_brute_force_over_many_tiles(spark, monkeypatch, largest):
     assert rows(top_inner_products(frame, frame, 5)) == plain_search(table, 5)
 
 
+def test_wide_vectors_are_searched_in_smaller_tiles(spark, monkeypatch):
+    search_tile = vector_search._search_tile
+
+    def search_small_tile(tile, k):
+        if len(tile) > 60:
+            raise MemoryError(f"A tile of {len(tile)} wide vectors")
+        return search_tile(tile, k)
+
+    monkeypatch.setattr(vector_search, "MAX_COMPONENTS", 15 * 256)
+    monkeypatch.setattr(vector_search, "_search_tile", search_small_tile)
+    table = list(enumerate(np.random.default_rng(0).integers(-9, 10, (80, 256)).tolist()))
+    frame = vectors_frame(spark, table)
+    assert rows(top_inner_products(frame, frame, 5)) == plain_search(table, 5)
+
+
 def test_reading_stops_early_when_the_heads_of_the_lists_decide(monkeypatch):
     monkeypatch.setattr(vector_search, "DEPTHS", vector_search.DEPTHS[:1])
     candidates = np.random.default_rng(0).integers(-5, 6, (1_000, 4))

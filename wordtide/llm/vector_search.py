@@ -21,12 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.numbers import or_zero
 from wordtide.llm.arrays import ranges
 from wordtide.operators.ranking import top_k
 from wordtide.session import checkpoint, shuffle_partitions
 
 SHARD_VECTORS = 1 << 15
 BLOCK_QUERIES = 1 << 15
+# A shard or block of wide vectors holds fewer of them, so that it stays within this many numbers.
+MAX_COMPONENTS = 1 << 21
 QUERIES_AT_ONCE = 64
 # The shares of the lists after which the bounds are compared.
 DEPTHS = (1 / 16, 1 / 2, 7 / 8, 31 / 32, 1)
@@ -58,10 +61,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     queries, candidates = _vectors(queries), _vectors(candidates)
-    n_queries, n_shards = queries.count(), candidates.count() // SHARD_VECTORS + 1
+    (n_queries, n_candidates), widths = zip(_shape(queries), _shape(candidates), strict=True)
+    fitting = max(1, MAX_COMPONENTS // max(1, *widths))
+    n_shards = n_candidates // min(SHARD_VECTORS, fitting) + 1
+    fewest_blocks = n_queries // min(BLOCK_QUERIES, fitting) + 1
     # Every block costs a copy of the candidates, so there are just enough to keep the cores busy.
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(n_queries // BLOCK_QUERIES + 1, min(cores // n_shards, n_queries // 512))
+    n_blocks = max(fewest_blocks, min(cores // n_shards, n_queries // 512))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.select(
@@ -93,6 +99,11 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return checkpoint(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
+def _shape(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the length of the longest."""
+    return tuple(vectors.agg(F.count("*"), or_zero(F.max(F.size("vector")))).first())
+
+
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     """The ``k`` best candidates of one shard for each query of one block."""
     tile = tile.sort_by("vec_id")
