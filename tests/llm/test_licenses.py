@@ -57,6 +57,10 @@ def test_licences_are_told_apart_by_their_mandatory_wording(spark):
         "under the terms of the GNU Lesser General Public License version 3": {"lgpl-3"},
         "Shared under a Creative Commons Attribution-ShareAlike 4.0 License": {"cc-by-sa"},
         "Released UNDER the MIT\nlicense. All rights reserved.": {"mit", "all-rights-reserved"},
+        "// SPDX-License-Identifier: GPL-2.0-or-later": {"gpl-2"},
+        "# SPDX-License-Identifier: LGPL-2.1-only": {"lgpl-2.1"},
+        "SPDX-License-Identifier: GPL-1.0": set(),
+        "Photo under CC BY-ND 4.0": {"cc-by-nd"},
         "under the MIT licenses, or under the MIT licenseé": set(),
         "a text that ends under the": set(),
         "MIT license starts the next": set(),

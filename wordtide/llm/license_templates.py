@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """``kind`` is ``mention`` for a set phrase, ``notice`` for a grant, ``text`` for the terms."""
+    """``kind`` is ``mention`` (a phrase), ``tag``, ``notice`` (a grant) or ``text`` (terms)."""
 
     label: str
     kind: str
@@ -73,6 +73,22 @@ _APACHE_NOTICE = f"""Licensed under the Apache License, Version 2.0
 _MOZILLA_NOTICE = f"""subject to the terms of the Mozilla Public License,
     {_optional("v.", "version")} 2.0"""
 
+# The short identifiers by which a source file's SPDX tag names each licence.
+_SPDX_IDS = {
+    "mit": "MIT",
+    "isc": "ISC",
+    "bsd-2-clause": "BSD-2-Clause",
+    "bsd-3-clause": "BSD-3-Clause",
+    "apache-2": "Apache-2.0",
+    "mpl-2": "MPL-2.0",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "lgpl-2.1": "LGPL-2.1",
+    "lgpl-3": "LGPL-3.0",
+    "agpl-3": "AGPL-3.0",
+    "unlicense": "Unlicense",
+}
+
 TEMPLATES = (
     LicenseTemplate("mit", "mention", "under the MIT License"),
     LicenseTemplate("apache-2", "mention", "Apache License, Version 2"),
@@ -92,11 +108,17 @@ TEMPLATES = (
     LicenseTemplate("agpl-3", "notice", _gnu_notice("Affero", "3")),
     *_creative_commons("cc-by", "Attribution"),
     *_creative_commons("cc-by-sa", "Attribution-ShareAlike"),
+    *_creative_commons("cc-by-nd", "Attribution-NoDerivatives"),
     *_creative_commons("cc-by-nc", "Attribution-NonCommercial"),
     *_creative_commons("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    *_creative_commons("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
     LicenseTemplate("cc0", "notice", f"CC0 1.0 {_optional('Universal')}"),
     LicenseTemplate(
         "unlicense", "notice", "free and unencumbered software released into the public domain"
     ),
     LicenseTemplate("all-rights-reserved", "notice", "All rights reserved"),
+    *(
+        LicenseTemplate(label, "tag", f"SPDX-License-Identifier: {name}")
+        for label, name in _SPDX_IDS.items()
+    ),
 )
