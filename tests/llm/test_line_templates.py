@@ -82,5 +82,13 @@ def test_odd_rows_are_each_returned(spark):
     ]
 
 
+def test_very_many_texts_without_ids_each_lose_their_own_line(spark):
+    own = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    docs = spark.range(300_000).withColumn("own", own)
+    text = F.expr("if(id % 2 = 0, own || '\\nmenu', 'menu\\n' || own)")
+    docs = docs.withColumns({"doc_id": F.lit(None).cast("long"), "text": text})
+    assert rows(drop_template_lines(docs).where("text != own")) == []
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(drop_template_lines(texts_frame(spark, []))) == []

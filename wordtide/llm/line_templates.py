@@ -33,7 +33,7 @@ class TemplateTree:
     """How lines are parsed, and when a template is boilerplate.
 
     The first ``leading_tokens`` tokens choose the leaf. At least ``similarity`` of a line's tokens
-    must be fixed in its template. A template recurs if ``min_docs`` distinct ids have it.
+    must be fixed in its template. A template recurs if ``min_docs`` documents have it.
     """
 
     leading_tokens: int = 2
@@ -60,8 +60,9 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree | None = None) -> Da
     Copies of a document under enough ids are all boilerplate, so remove duplicates first.
 
     A null text stays null with 0 lines; a text that loses every line becomes empty. Texts and lines
-    of any length are parsed whole. Rows that share an id, or have none, count as one document, and
-    each is cleaned and returned. Other columns pass through, except those named like the new ones.
+    of any length are parsed whole. Rows that share an id count as one document, as do rows without
+    one that share a text; each is cleaned and returned. An empty table stays empty. Other columns
+    pass through, except those named like the new ones.
     """
     tree = tree or TemplateTree()
     with scratch_tables(docs.sparkSession) as save:
@@ -93,7 +94,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree | None = None) -> Da
 
 def _doc() -> Column:
     """Names a text: by id, and by hash in case the id is missing or repeated."""
-    return F.struct("doc_id", F.hash("text").alias("digest"))
+    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
 
 def _masked(token: Column) -> Column:
@@ -159,6 +160,7 @@ def _template(fixed: Column, n_tokens: Column) -> Column:
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    per_doc = lines.groupBy("template", "doc.doc_id").count()
+    unnamed = F.when(F.col("doc.doc_id").isNull(), F.col("doc.digest"))
+    per_doc = lines.groupBy("template", "doc.doc_id", unnamed).count()
     totals = [F.count("*").alias("n_docs"), F.sum("count").alias("n_lines")]
     return per_doc.groupBy("template").agg(*totals).where(F.col("n_docs") >= tree.min_docs)
