@@ -20,7 +20,8 @@ from wordtide.llm import (
     train_language_model,
 )
 from wordtide.llm.queries import N_SHARDS, cycling_weights, read_input
-from wordtide.session import new_folder
+from wordtide.paths import publishing
+from wordtide.session import new_folder, scratch_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,16 +78,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote.
 
-    The tables lie in the session's shared folder, so a lost executor never repeats an earlier
-    stage.
+    Those tables lie in the session's shared folder, so a lost executor never repeats an earlier
+    stage. Each is nearly a copy of the corpus, and they are removed once the last stage is written
+    to the new folder ``output``, which appears whole or not at all.
     """
-    folder = new_folder(spark, "corpus")
+    output = output or new_folder(spark, "corpus")
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
     docs = read_input(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    with publishing(spark, output) as draft, scratch_tables(spark) as save:
+        for stage in earlier_stages:
+            docs = save(stage(spark, docs, sf_dir))
+        result = last_stage(spark, docs, sf_dir)
+        result.write.parquet(draft)
+    return spark.read.schema(result.schema).parquet(output)

@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tests.llm.test_personal_data import PATTERNS, plain_spans
 from tests.support import read_rows, rows
 from wordtide.llm import queries
 from wordtide.plans.definitions import sql_definition
+from wordtide.session import shared_folder
 from wordtide.sources.tables import table_path
 
 PHRASES = {
@@ -146,5 +148,14 @@ def test_each_stage_has_an_answer_for_odd_rows(spark, tmp_path, name, expected):
     assert rows(result.select("doc_id", *clashing)) == [(doc_id, *clashing) for doc_id in expected]
 
 
-def test_the_pipeline_passes_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).count() == 0
+def test_the_pipeline_passes_an_empty_corpus_and_leaves_no_stage_tables(spark, tmp_path, output):
+    shared = Path(shared_folder(spark))
+    scratch_before = set(shared.glob("steps-*"))
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], []), output).count() == 0
+    assert "shard" in pq.read_table(output).column_names
+    assert set(shared.glob("steps-*")) == scratch_before
+
+
+def test_the_pipeline_refuses_an_existing_output(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, [], []), str(tmp_path))
