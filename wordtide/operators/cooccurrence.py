@@ -164,10 +164,12 @@ class Cooccurrence:
         def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return count_tile(pa.Table.from_batches(list(rows)), passes, best, is_whole=slices == 1)
 
+        tasks = shuffle_partitions(spark)
         counted = (
             parts.unionByName(pairs, allowMissingColumns=True)
-            .repartition(shuffle_partitions(spark), "low", "high", "slice")
-            .groupBy("low", "high", "slice")
+            .withColumn("task", (_turn(blocks, slices) % tasks).cast("int"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", "low", "high", "slice")
             .applyInArrow(count, ", ".join(f"{name} BIGINT" for name in PAIR_COLUMNS))
         )
         if slices == 1:
@@ -183,6 +185,16 @@ class Cooccurrence:
         return rows
 
 
+def _turn(blocks: int, slices: int) -> Column:
+    """A tile's place in the dealing to tasks; a hash would give one task several of so few tiles.
+
+    A tile within one block has half the pairs of the others, so two of those share a turn.
+    """
+    across = F.expr("bigint(high) * (high - 1) div 2 + low")
+    within = F.expr("low div 2") + math.comb(blocks, 2)
+    return F.when(F.col("low") < F.col("high"), across).otherwise(within) * slices + F.col("slice")
+
+
 def _pairs_in(rows: DataFrame, first: str, second: str) -> DataFrame:
     """In place of ``members``, each of them as ``first`` with each later one as ``second``."""
     last = F.size("members") - 1
