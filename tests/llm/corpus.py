@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from tests.support import session_settings
+
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
@@ -48,6 +53,13 @@ def plain_shingles(words: list[str], width: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + width]) for start in starts}
 
 
+def busiest_task_share(frame) -> float:
+    """The share of a result's rows that one task delivers, with small partitions left apart."""
+    with session_settings(frame.sparkSession, UNMERGED_PARTITIONS):
+        tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def by_id(frame, column: str) -> list:
     """One column of a result, in the order of ``doc_id``."""
     table = frame.select("doc_id", column).toArrow().sort_by("doc_id")

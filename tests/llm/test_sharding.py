@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, texts_frame
+from tests.llm.corpus import busiest_task_share, documents, texts_frame
 from tests.support import executed_nodes, rows
 from wordtide.llm import SlotMaps, shard_documents, write_shards
 from wordtide.llm.sharding import edit_map
@@ -53,6 +53,35 @@ def test_a_further_shard_takes_its_share_and_old_versions_still_route(spark, out
         SlotMaps(spark, output, n_slots=64).route(docs, 1)
 
 
+@pytest.mark.parametrize("crowd", [(7, "same"), (None, "same"), (None, None), (7, "own")])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_shards_and_tasks(spark, output, crowd):
+    doc_id, text = crowd
+    table = [
+        (number, f"text {number}") if number % 3 else (doc_id, text and text.replace("own", own))
+        for number, own in enumerate(map(str, range(3_000)), 10)
+    ]
+    clashing = {name: F.lit(name) for name in ("row", "key", "rank", "serial")}
+    docs, maps = documents(spark, table).withColumns(clashing), SlotMaps(spark, output)
+    frame = shard_documents(docs, maps, 24)
+    placed = frame.collect()
+    sizes = loads([row.shard for row in placed], [len(row.text or "") + 8 for row in placed])
+    assert len(sizes) == 24 and sizes[-1] < 1.02 * sizes[0]
+    assert busiest_task_share(frame) < 0.2
+    assert_gapless(placed)
+    assert rows(frame.select(*docs.columns)) == rows(docs)
+    layout = ["doc_id", "text", "virtual_slot", "shard"]
+    assert rows(maps.route(docs.repartition(5), 1).select(*layout)) == rows(frame.select(*layout))
+
+
+def test_a_unique_id_keeps_its_slot_beside_a_crowd(spark, output):
+    docs, maps = texts_frame(spark, TEXTS), SlotMaps(spark, output, n_slots=64)
+    alone = shard_documents(docs, maps, 4)
+    beside = shard_documents(docs.union(documents(spark, 1_500 * [(-1, "crowd")])), maps, 4)
+    assert maps.read(2).where("is_crowded").count() == 1
+    slots = ["doc_id", "virtual_slot"]
+    assert rows(beside.where("doc_id >= 0").select(*slots)) == rows(alone.select(*slots))
+
+
 @pytest.mark.parametrize(("before", "after"), [(24, 25), (25, 24), (200, 201), (24, 48)])
 def test_an_edit_moves_little_more_than_it_must(before, after):
     chance = random.Random(0)

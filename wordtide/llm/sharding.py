@@ -4,6 +4,9 @@ A document's id hashes to one of thousands of slots, for good. Which shard a slo
 written in a small map. Rebalancing, for new data or another number of shards, edits the latest map
 and stores the result as the next version, so only the documents of the edited slots move and every
 earlier layout can be reproduced. Documents pass through built-in Spark functions only.
+
+An id that very many rows share would overfill its slot, and with it a task and a shard. The map
+marks such a slot as crowded, and the repeats of its ids are dealt out to the following slots.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero
+from wordtide.llm.crowds import crowd_limit, number_crowd
 from wordtide.paths import child_names, publishing
 
 N_SLOTS = 8192
@@ -26,7 +30,7 @@ RECORD_OVERHEAD_BYTES = 8
 # A shard keeps all its slots while it is no more than this share above the mean.
 TOLERANCE = 0.01
 
-MAP_SCHEMA = "virtual_slot int, shard int, n_rows long, n_bytes long"
+MAP_SCHEMA = "virtual_slot int, shard int, n_rows long, n_bytes long, is_crowded boolean"
 
 
 def record_size() -> Column:
@@ -48,7 +52,7 @@ class SlotMaps:
         return max((int(name[1]) for name in names if name), default=0)
 
     def read(self, version: int) -> DataFrame:
-        """One row per slot: its ``shard``, and its ``n_rows`` and ``n_bytes`` at that time."""
+        """Each slot's ``shard``, with its ``n_rows``, ``n_bytes`` and ``is_crowded`` back then."""
         return self.spark.read.schema(MAP_SCHEMA).parquet(f"{self.folder}/version={version}")
 
     def rebalance(self, docs: DataFrame, n_shards: int) -> int:
@@ -56,29 +60,52 @@ class SlotMaps:
 
         The map appears whole or not at all, and of two concurrent edits only one succeeds.
         """
+        return self._rebalanced(docs, n_shards)[0]
+
+    def route(self, docs: DataFrame, version: int) -> DataFrame:
+        """Add ``virtual_slot`` and ``shard`` by a stored map, shuffling only its crowded slots."""
+        self._shards(version)
+        stored = self.read(version)
+        crowded = [slot for (slot,) in stored.where("is_crowded").select("virtual_slot").collect()]
+        return _with_entries(self._slotted(docs, crowded), stored.select("virtual_slot", "shard"))
+
+    def _rebalanced(self, docs: DataFrame, n_shards: int) -> tuple[int, DataFrame]:
+        """The new version, and the documents with the slots in which it counted them."""
         if not 1 <= n_shards <= self.n_slots:
             raise ValueError(f"n_shards must be from 1 to {self.n_slots}, not {n_shards}")
         version = self.latest_version()
         previous = self._shards(version) if version else {}
-        n_rows, n_bytes = [0] * self.n_slots, [0] * self.n_slots
-        loads = docs.groupBy(self._slot()).agg(F.count("*"), F.sum(record_size()))
-        for slot, rows, size in loads.collect():
-            n_rows[slot], n_bytes[slot] = rows, size
+        slotted = self._slotted(docs)
+        n_rows, n_bytes = self._loads(slotted)
+        limit = crowd_limit(sum(n_rows), self.n_slots)
+        crowded = [slot for slot, rows in enumerate(n_rows) if rows > limit]
+        if crowded:
+            slotted = self._slotted(docs, crowded)
+            n_rows, n_bytes = self._loads(slotted)
 
         shards = edit_map(previous, n_bytes, n_shards)
         entries = json.dumps(list(zip(shards, n_rows, n_bytes, strict=True)))
         slots = self.spark.range(1, numPartitions=1).select(
             F.posexplode(F.from_json(F.lit(entries), "array<array<long>>")).alias("slot", "entry")
         )
-        table = slots.selectExpr("slot", "int(entry[0])", "entry[1]", "entry[2]")
+        table = slots.select(
+            F.col("slot").alias("virtual_slot"),
+            F.col("entry")[0].cast("int").alias("shard"),
+            F.col("entry")[1].alias("n_rows"),
+            F.col("entry")[2].alias("n_bytes"),
+            F.col("slot").isin(crowded).alias("is_crowded"),
+        )
         with publishing(self.spark, f"{self.folder}/version={version + 1}") as draft:
-            table.toDF("virtual_slot", "shard", "n_rows", "n_bytes").write.parquet(draft)
-        return version + 1
+            table.write.parquet(draft)
+        return version + 1, slotted
 
-    def route(self, docs: DataFrame, version: int) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` to documents by a stored map, without a shuffle."""
-        self._shards(version)
-        return self._joined(docs, self.read(version).select("virtual_slot", "shard"))
+    def _loads(self, slotted: DataFrame) -> tuple[list[int], list[int]]:
+        """The rows and the bytes in each slot."""
+        n_rows, n_bytes = [0] * self.n_slots, [0] * self.n_slots
+        loads = slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum(record_size()))
+        for slot, rows, size in loads.collect():
+            n_rows[slot], n_bytes[slot] = rows, size
+        return n_rows, n_bytes
 
     def _shards(self, version: int) -> dict[int, int]:
         shards = dict(self.read(version).select("virtual_slot", "shard").collect())
@@ -86,14 +113,23 @@ class SlotMaps:
             raise ValueError(f"The stored map has {len(shards)} slots, not {self.n_slots}")
         return shards
 
-    def _slot(self) -> Column:
-        # As text, an id keeps its slot whichever integer type a table stores it in.
-        key = F.coalesce(F.col("doc_id").cast("string"), "text")
-        return F.pmod(F.xxhash64(key), F.lit(self.n_slots)).cast("int").alias("virtual_slot")
+    def _slotted(self, docs: DataFrame, crowded: Sequence[int] = ()) -> DataFrame:
+        """Add ``virtual_slot``. From a ``crowded`` one, each repeat of a key goes one further."""
 
-    def _joined(self, docs: DataFrame, slots: DataFrame) -> DataFrame:
-        rows = docs.drop(*slots.columns)
-        return rows.join(F.broadcast(slots), self._slot() == slots["virtual_slot"])
+        def slot(number: Column) -> Column:
+            return F.pmod(number, F.lit(self.n_slots)).cast("int")
+
+        # As text, an id keeps its slot whichever integer type a table stores it in.
+        key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"))
+        rows = docs.drop("virtual_slot").withColumn("virtual_slot", slot(key))
+        if not crowded:
+            return rows
+        is_crowded = F.col("virtual_slot").isin(crowded)
+        crowd = rows.where(is_crowded).select(F.struct("*"), key, F.xxhash64("text"))
+        numbered = number_crowd(crowd.toDF("row", "key", "digest"), ["key"], ["digest"])
+        further = slot(F.col("row.virtual_slot") + F.col("rank") - 1)
+        dealt = numbered.select(F.col("row").withField("virtual_slot", further).alias("row"))
+        return rows.where(~is_crowded).union(dealt.select("row.*"))
 
 
 def shard_documents(docs: DataFrame, maps: SlotMaps, n_shards: int) -> DataFrame:
@@ -104,11 +140,11 @@ def shard_documents(docs: DataFrame, maps: SlotMaps, n_shards: int) -> DataFrame
     text are spread like any other documents.
 
     A null or empty text weighs only its id, and a long one is never split. A row without an id is
-    hashed by its text. Rows that share an id lie side by side, in the order of their texts' hashes.
-    An empty table still gets a map. Other columns pass through, except those named like the new
-    ones.
+    hashed by its text. Rows that share an id lie side by side, in the order of their texts' hashes,
+    unless their slot is crowded; they then go to one slot after another. An empty table still gets
+    a map. Other columns pass through, except those named like the new ones.
     """
-    version = maps.rebalance(docs, n_shards)
+    version, slotted = maps._rebalanced(docs, n_shards)
     earlier_slots = Window.partitionBy("shard").orderBy("virtual_slot")
     slots = maps.read(version).select(
         "virtual_slot",
@@ -118,7 +154,14 @@ def shard_documents(docs: DataFrame, maps: SlotMaps, n_shards: int) -> DataFrame
     )
     in_slot = Window.partitionBy("virtual_slot").orderBy("doc_id", F.xxhash64("text"))
     position = F.col("position") + F.row_number().over(in_slot) - 1
-    return maps._joined(docs, slots).withColumn("position", position)
+    return _with_entries(slotted, slots).withColumn("position", position)
+
+
+def _with_entries(slotted: DataFrame, slots: DataFrame) -> DataFrame:
+    """Give each row the columns of its slot, in place of any of the same names."""
+    rows = slotted.drop(*slots.drop("virtual_slot").columns)
+    own_slot = rows["virtual_slot"]
+    return rows.join(F.broadcast(slots), own_slot == slots["virtual_slot"]).drop(own_slot)
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
