@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import busiest_task_share, documents, prose
 from tests.support import rows
-from wordtide.llm import Mix, mix_documents, select_blocks
+from wordtide.llm import Mix, crowds, mix_documents, select_blocks
 from wordtide.llm.apportionment import capped_shares, sainte_lague
 from wordtide.llm.queries import cycling_weights
 
@@ -84,6 +84,16 @@ def test_mixed_documents_are_whole_and_keep_their_own_columns(spark, selected):
     ]
 
 
+def test_a_much_repeated_row_is_spread_over_tasks(spark, monkeypatch, limit_broadcasts):
+    docs = documents(spark, TABLE + 250 * [(-1, "the same row", None, "hot")])
+    spread = select_blocks(docs, MIX)
+    assert busiest_task_share(spread) < 0.25
+    monkeypatch.setattr(crowds, "MIN_CROWD_ROWS", 1_000)
+    gathered = select_blocks(docs, MIX)
+    assert busiest_task_share(gathered) >= 1 / 3
+    assert rows(spread) == rows(gathered)
+
+
 def test_odd_rows_each_count(spark):
     table = [(1, None), (2, " \n"), (3, "a b"), (3, "a b"), (None, "c"), (4, prose(0, 100_000))]
     docs = documents(spark, [*table, (5, "", None, "empty"), (6, "left out", None, "unweighted")])

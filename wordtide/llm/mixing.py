@@ -6,7 +6,8 @@ shard, so that every shard and every run of first shards is close to the target
 permutation then selects the blocks that fill each quota.
 
 A document's place in its stream is a running sum. It is taken within hash ranges of a source, so a
-dominant source is spread over all tasks. Only one row per source reaches the planner.
+dominant source is spread over all tasks, and a range that a repeated row crowds is sliced further.
+Only one row per source reaches the planner.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.functions.numbers import or_zero
 from wordtide.llm.apportionment import capped_shares, sainte_lague
+from wordtide.llm.crowds import crowd_limit, number_crowd
 from wordtide.session import checkpoint, shuffle_partitions
 
 # The plan holds one quota per source and shard, and is refused if it would hold more than this.
@@ -174,13 +176,25 @@ def _selected(docs: DataFrame, row: Column, mix: Mix) -> DataFrame:
         return F.sum("size").over(so_far) - F.col("size")
 
     lane = ["source_no", "lane"]
-    lane_starts = planned(lanes).select(*lane, size_before(lane[:1], "lane").alias("lane_start"))
+    starts = planned(lanes).select(*lane, "n", size_before(lane[:1], "lane").alias("lane_start"))
+
+    def lane_by_lane(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("start", size_before(lane, "draw")).join(starts, lane)
+
+    rows = planned(measured)
+    n_docs, fullest = lanes.agg(or_zero(F.sum("n")), or_zero(F.max("n"))).first()
+    limit = crowd_limit(n_docs, 1 << lane_bits)
+    if fullest <= limit:
+        placed = lane_by_lane(rows)
+    else:
+        crowded = F.broadcast(starts.where(F.col("n") > limit))
+        sliced = number_crowd(rows.join(crowded, lane), lane, ["draw"], {"end": "size"})
+        sliced = sliced.withColumn("start", F.col("end") - F.col("size")).drop("rank", "end")
+        placed = lane_by_lane(rows.join(crowded, lane, "left_anti")).unionByName(sliced)
+
     words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.n_words)
     return (
-        planned(measured)
-        .withColumn("start", size_before(lane, "draw"))
-        .join(lane_starts, lane)
-        .join(plan, "source_no")
+        placed.join(plan, "source_no")
         .withColumn("spans", _spans(F.col("lane_start") + F.col("start"), mix.max_repeats))
         .withColumn("taken", words)
     )
