@@ -89,6 +89,26 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, small_ti
     assert sum(seats) < 3 * len(texts)
 
 
+def test_the_texts_of_a_much_shared_id_do_not_fill_one_tile(spark, small_tiles, monkeypatch):
+    tile_sizes, verified = [], jaccard._SketchJoin._verified
+
+    def measuring(join, tiles, sets, *arguments):
+        seated = tiles.join(sets, [name for name in tiles.columns if name in sets.columns])
+        tile_sizes.extend(size for *_, size in rows(seated.groupBy(*jaccard.TILE).count()))
+        return verified(join, tiles, sets, *arguments)
+
+    monkeypatch.setattr(jaccard._SketchJoin, "_verified", measuring)
+    shared = [(1_000, prose(number, 80)) for number in range(100)]
+    near = [(number, edited(text, 1, number)) for number, (_, text) in enumerate(shared)]
+    apart = [(number, prose(number, 80)) for number in range(100, 200)]
+    found = jaccard_components(documents(spark, shared + near + apart))
+    assert rows(found.select("doc_id", "component_id")) == [
+        *((number, 0 if number < 100 else number) for number in range(200)),
+        *100 * [(1_000, 0)],
+    ]
+    assert max(tile_sizes) <= 2 * jaccard.SLICE_SETS
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     one, two, three = (prose(seed, 30) for seed in range(3))
     table = [(5, one), (5, one), (7, one), (8, two), (9, two), (9, one)]

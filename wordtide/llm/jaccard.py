@@ -52,6 +52,7 @@ SLICE_SETS = 128
 
 SET_KEY = ["key", "second_key"]
 TILE = ["leader", "tile"]
+LINK_ENDS = ["doc_id", "set_no", "partner", "partner_no"]
 
 
 def jaccard_components(
@@ -189,15 +190,15 @@ class _SketchJoin:
         """``(doc_id, partner, jaccard)``: all links, or enough of them to span each component."""
         sets = self._candidate_sets(classes)
         leaders = self._leaders(sets)
-        members = leaders.where("joins").select("leader", "doc_id", "n_shingles")
+        members = leaders.where("joins").select("leader", "set_no", "n_shingles")
         if every_link:
-            tiles = self._circle_tiles(members.withColumn("group", F.col("doc_id")))
+            tiles = self._circle_tiles(members.withColumn("group", F.col("set_no")))
             links = self._verified(tiles, sets, every_link)
         else:
             stars = self.save(self._verified(self._star_tiles(leaders), sets, every_link))
-            groups = stars.select("partner", "doc_id").toDF("doc_id", "group").distinct()
-            members = members.join(groups, "doc_id", "left")
-            tiles = self._circle_tiles(members.withColumn("group", F.coalesce("group", "doc_id")))
+            groups = stars.select("partner_no", "set_no").toDF("set_no", "group")
+            members = members.join(groups, "set_no", "left")
+            tiles = self._circle_tiles(members.withColumn("group", F.coalesce("group", "set_no")))
             links = stars.union(self._verified(tiles, sets, every_link))
         ends = ["doc_id", "partner"]
         ordered = links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
@@ -231,10 +232,11 @@ class _SketchJoin:
         )
 
     def _candidate_sets(self, classes: DataFrame) -> DataFrame:
-        """``(doc_id, oddness, text)`` of the representatives that may have a partner.
+        """``(doc_id, text, oddness, set_no)`` of the representatives that may have a partner.
 
         ``oddness`` ranks them by their unshared blocks, so the source of near copies comes first.
-        It allows for each copy of a set having been counted.
+        It allows for each copy of a set having been counted. Tiles are filled by ``set_no``,
+        because any number of texts may share an id.
         """
         sketches = classes.select("doc_id", "copies", F.inline("sketches"))
         (n_blocks,) = sketches.agg(or_zero(F.sum("n_blocks"))).first()
@@ -245,10 +247,11 @@ class _SketchJoin:
             .groupBy("doc_id")
             .agg((F.shiftleft(unshared, 32) + F.hash("doc_id")).alias("oddness"))
         )
-        return self.save(self.texts.join(broadcast_if_small(candidates), "doc_id").distinct())
+        sets = self.texts.join(broadcast_if_small(candidates), "doc_id").distinct()
+        return self.save(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
     def _leaders(self, sets: DataFrame) -> DataFrame:
-        """``(leader, doc_id, n_shingles, n_blocks, joins)`` for the leaders of each set's blocks.
+        """``(leader, set_no, n_shingles, n_blocks, joins)`` for the leaders of each set's blocks.
 
         All sketches rank their blocks in the same order, and a set ``joins`` the circles of all but
         the commonest that it can spare. So two similar sets both keep the rarest that they share.
@@ -269,20 +272,21 @@ class _SketchJoin:
                 }
                 yield pa.record_batch(columns)
 
-        schema = "doc_id long, oddness long, n_shingles long, tag long, spare long"
-        sketches = self.save(sets.mapInArrow(sketch, f"{schema}, blocks array<long>"))
+        schema = "set_no long, oddness long, n_shingles long, tag long, spare long"
+        texts = sets.select("set_no", "oddness", "text")
+        sketches = self.save(texts.mapInArrow(sketch, f"{schema}, blocks array<long>"))
         blocks = sketches.withColumn("block", F.explode("blocks"))
         holders = blocks.groupBy("block").agg(
-            F.count("*").alias("holders"), F.min_by("doc_id", "oddness").alias("leader")
+            F.count("*").alias("holders"), F.min_by("set_no", "oddness").alias("leader")
         )
-        commonest_first = Window.partitionBy("doc_id", "tag").orderBy(F.desc("holders"), "leader")
+        commonest_first = Window.partitionBy("set_no", "tag").orderBy(F.desc("holders"), "leader")
         return self.save(
             Lookup.of(holders.where("holders > 1"), ["block"], "holders")
             .join(blocks)
-            .groupBy("doc_id", "tag", "n_shingles", "spare", "holders", "leader")
+            .groupBy("set_no", "tag", "n_shingles", "spare", "holders", "leader")
             .count()
             .withColumn("joins", F.sum("count").over(commonest_first) > F.col("spare"))
-            .groupBy("leader", "doc_id")
+            .groupBy("leader", "set_no")
             .agg(
                 F.max("n_shingles").alias("n_shingles"),
                 F.sum("count").alias("n_blocks"),
@@ -292,20 +296,20 @@ class _SketchJoin:
 
     def _star_tiles(self, leaders: DataFrame) -> DataFrame:
         """Tiles in which each set meets the one leader that it shares most blocks with."""
-        nearest = leaders.groupBy("doc_id").agg(
+        nearest = leaders.groupBy("set_no").agg(
             F.max(F.struct("n_blocks", "leader")).leader.alias("leader"),
             F.max("n_shingles").alias("n_shingles"),
             F.max("joins").alias("joins"),
         )
-        followers = self.save(nearest.where("joins AND doc_id != leader"))
+        followers = self.save(nearest.where("joins AND set_no != leader"))
         stars = followers.groupBy("leader").agg(F.ceil(F.sum(_load())).alias("n_slices"))
         large = Lookup.of(stars.where("n_slices > 1"), ["leader"], "n_slices")
         seats = large.join(followers, "left").select(
             "leader",
             _slice_among(F.coalesce("n_slices", F.lit(1))).alias("tile"),
-            F.explode(F.array("leader", "doc_id")).alias("doc_id"),
+            F.explode(F.array("leader", "set_no")).alias("set_no"),
         )
-        return seats.distinct().selectExpr("*", "doc_id = leader AS is_probe", "doc_id AS group")
+        return seats.distinct().selectExpr("*", "set_no = leader AS is_probe", "set_no AS group")
 
     def _circle_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which all members of a circle meet, except those of its largest known ``group``.
@@ -333,19 +337,19 @@ class _SketchJoin:
             .withColumn("own", slice_)
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
             .withColumns({"tile": tile, "is_probe": own <= other})
-            .select(*TILE, "doc_id", "is_probe", "group")
+            .select(*TILE, "set_no", "is_probe", "group")
         )
 
     def _verified(self, tiles: DataFrame, sets: DataFrame, every_link: bool) -> DataFrame:
-        """``(doc_id, partner, jaccard)`` for the links that the probes find in each tile."""
-        threshold, width = self.threshold, self.width
+        """The `LINK_ENDS` and ``jaccard`` of the links that the probes find in each tile."""
+        threshold, width, names = self.threshold, self.width, itemgetter("doc_id", "set_no")
 
         def links_in(tile: list[dict]) -> Iterator[tuple]:
             shingles = shingle_sets([row["text"] for row in tile], AT_WHITE_SPACE, width).rows()
             groups = None if every_link else np.array([row["group"] for row in tile])
             n_probes = sum(row["is_probe"] for row in tile)
             for probe, other, jaccard in similar_pairs(shingles, n_probes, threshold, groups):
-                yield tile[probe]["doc_id"], tile[other]["doc_id"], jaccard
+                yield *names(tile[probe]), *names(tile[other]), jaccard
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (
@@ -357,16 +361,16 @@ class _SketchJoin:
             links = (link for tile in tiles if len(tile) > 1 for link in links_in(tile))
             for found in batched(links, 10_000):
                 columns = [pa.array(column) for column in zip(*found, strict=True)]
-                yield pa.record_batch(columns, ["doc_id", "partner", "jaccard"])
+                yield pa.record_batch(columns, [*LINK_ENDS, "jaccard"])
 
         # The tiles of one circle go to consecutive tasks.
         tasks = shuffle_partitions(sets.sparkSession)
         task = F.pmod(F.hash("leader") + F.col("tile"), F.lit(tasks)).cast("int")
         return (
-            tiles.join(sets.select("doc_id", "text"), "doc_id")
+            tiles.join(sets.select("set_no", "doc_id", "text"), "set_no")
             .repartitionById(tasks, task)
-            .sortWithinPartitions(*TILE, F.desc("is_probe"), "doc_id")
-            .mapInArrow(verify, "doc_id long, partner long, jaccard double")
+            .sortWithinPartitions(*TILE, F.desc("is_probe"), "set_no")
+            .mapInArrow(verify, "".join(f"{end} long, " for end in LINK_ENDS) + "jaccard double")
         )
 
 
@@ -433,7 +437,7 @@ def _load() -> Column:
 
 
 def _slice_among(n_slices: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), n_slices)
+    return F.pmod(F.xxhash64("set_no"), n_slices)
 
 
 def _representatives(classes: DataFrame) -> Lookup:
@@ -444,9 +448,10 @@ def _representatives(classes: DataFrame) -> Lookup:
 def _links_of_shared_ids(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     """Link an id that stands for different texts to the representative of each of them."""
     rows = profiles.where("doc_id IS NOT NULL").select("doc_id", *SET_KEY)
-    shared = rows.groupBy("doc_id").agg((F.min("key") < F.max("key")).alias("differs"))
-    if shared.where("differs").isEmpty():
+    differs = (F.min("key") < F.max("key")).alias("differs")
+    shared = rows.groupBy("doc_id").agg(differs, F.count("*").alias("n_rows")).where("differs")
+    if shared.isEmpty():
         return rows.select("doc_id", "doc_id").limit(0)
-    theirs = rows.distinct().join(shared.where("differs"), "doc_id")
+    theirs = Lookup.of(shared, ["doc_id"], "n_rows").join(rows).distinct()
     linked = _representatives(classes).join(theirs)
     return linked.where("representative < doc_id").select("representative", "doc_id")
