@@ -7,6 +7,9 @@ of any length are used whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.llm import (
@@ -21,7 +24,7 @@ from wordtide.llm import (
 )
 from wordtide.llm.queries import N_SHARDS, cycling_weights, read_input
 from wordtide.paths import publishing
-from wordtide.session import new_folder, scratch_tables
+from wordtide.session import build_session, new_folder, scratch_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,3 +97,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result = last_stage(spark, docs, sf_dir)
         result.write.parquet(draft)
     return spark.read.schema(result.schema).parquet(output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job of its own, under ``python`` or ``spark-submit``."""
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the new folder to write")
+    options = parser.parse_args(arguments)
+    result = run(build_session(), options.data_dir, options.output)
+    print(f"Wrote {result.count()} rows to {options.output}")
+
+
+if __name__ == "__main__":
+    main()

@@ -156,6 +156,14 @@ def test_the_pipeline_passes_an_empty_corpus_and_leaves_no_stage_tables(spark, t
     assert set(shared.glob("steps-*")) == scratch_before
 
 
+def test_the_command_line_runs_the_pipeline(spark, tmp_path, output, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([write_corpus(tmp_path, [(1, "one"), (2, "two")], []), output])
+    assert sorted(pq.read_table(output)["doc_id"].to_pylist()) == [1, 2]
+    assert capsys.readouterr().out == f"Wrote 2 rows to {output}\n"
+
+
 def test_the_pipeline_refuses_an_existing_output(spark, tmp_path):
     with pytest.raises(FileExistsError):
         corpus_pipeline.run(spark, write_corpus(tmp_path, [], []), str(tmp_path))
