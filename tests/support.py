@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import tempfile
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -102,6 +103,30 @@ def executed_nodes(frame) -> list:
     return list(walk(frame._jdf.queryExecution().executedPlan()))
 
 
+def rows_shuffled_by(spark, job) -> int:
+    """The rows that all stages shuffle while ``job`` builds its frame and that is collected."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place, hadoop = jvm.java.net.URI(Path(folder).as_uri()), context.hadoopConfiguration()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", context.applicationAttemptId(), place, settings, hadoop
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            job().collect()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = Path(folder, "events").read_text()
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events)))
+
+
 def report_files(folder) -> dict[str, str]:
     """The text of each report by its subfolder, which must hold no other text file."""
     files = sorted(Path(folder).rglob("*.txt"))

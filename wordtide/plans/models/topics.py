@@ -1,30 +1,35 @@
 """Topics as mixtures of words, learned by expectation-maximisation over every line and word.
 
 A headline is short, so it is taken to be about one topic (a mixture of multinomials; Nigam et al.,
-2000). The model is a table of each word's uses per topic, and a step is two joins and
-two sums. Only the size of each topic reaches the planner.
+2000). The model is each word's uses per topic, spread over the shards of `WordBlocks`. A line's
+probabilities are used in the block where they are computed, and never shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+import sys
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.dates import NEWS_YEARS, YearRange
-from wordtide.operators.joins import Lookup
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tokens import postings, word_bags
+from wordtide.operators.word_blocks import Block, Figures, bag_blocks
 from wordtide.operators.word_set import WordSet
 from wordtide.operators.years import extract_year
-from wordtide.session import checkpoint, tasks_for
+from wordtide.session import checkpoint
 from wordtide.sources.tables import read_corpus
 
+# Travel with the job, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESULT_SCHEMA = "year INT, topic_id INT, share DOUBLE, leading_words STRING"
+YEAR_SUMS_SCHEMA = "year INT, topic_id INT, chances DOUBLE, lines BIGINT"
 LEADING_WORDS = 10
-MIN_LINES_PER_TASK = 5_000
 
 # Every word is credited with this many uses spread over all topics, so a rare one has little say.
 PRIOR_USES = 10
@@ -51,44 +56,40 @@ def learn_topics(
     line_total = bags.count()
     if not line_total:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    bags = bags.repartition(tasks_for(spark, line_total, MIN_LINES_PER_TASK), "line_id").persist()
-    try:
-        anchors = _anchor_words(bags, line_total, topics)
-        holds = [F.array_contains("words", anchor).cast("double") for anchor in anchors]
-        placed = bags.withColumn("per_topic", F.array(*holds))
-        for _ in range(steps):
-            uses = _uses_per_topic(placed, len(anchors))
-            chances = _topic_chances(bags, uses, len(anchors))
-            placed = bags.join(chances.drop("year").hint("shuffle_hash"), "line_id")
+    anchors = _anchor_words(bags, line_total, topics)
+    holds = F.array(*(F.array_contains("words", anchor) for anchor in anchors))
+    with bag_blocks(bags.withColumn("holds", holds)) as blocks:
+        uses = blocks.in_blocks(_first_uses)
+        for _ in range(steps - 1):
+            uses = blocks.in_blocks(_next_uses, blocks.in_shards(_log_lifts, uses))
+        uses = checkpoint(uses)
         shares = checkpoint(
-            chances.where("year IS NOT NULL")
-            .select("year", F.posexplode("per_topic").alias("topic_id", "chance"))
+            blocks.block_rows(_year_sums, blocks.in_shards(_log_lifts, uses), YEAR_SUMS_SCHEMA)
+            .where("year IS NOT NULL")
             .groupBy("year", "topic_id")
-            .agg(F.avg("chance").alias("share"))
+            .agg((F.sum("chances") / F.sum("lines")).alias("share"))
         )
-    finally:
-        bags.unpersist()
-    named = shares.join(_leading_words(uses.table), "topic_id")
+        leading = checkpoint(_leading_words(blocks.word_table(uses).toDF("word", "per_topic")))
+    named = shares.join(leading, "topic_id")
     return named.select("year", "topic_id", "share", "leading_words")
 
 
 def _anchor_words(bags: DataFrame, line_total: int, topics: int) -> list[str]:
     """One word to start each topic from: frequent, and in other company than those before it."""
-    held = postings(bags)
-    reach = held.groupBy("word").agg(F.count("*").alias("cnt"))
-    candidates = checkpoint(top_k(reach, max(ANCHOR_CANDIDATES, topics)))
-    words = [row.word for row in sorted(candidates.collect())]
-    per_line = held.join(F.broadcast(candidates), "word").groupBy("line_id")
+    reach = postings(bags).groupBy("word").agg(F.count("*").alias("cnt"))
+    words = [row.word for row in sorted(top_k(reach, max(ANCHOR_CANDIDATES, topics)).collect())]
+    held = F.array_distinct(F.filter("words", lambda word: word.isin(words)))
     counted = (
-        per_line.agg(F.collect_list("rank").alias("ranks"))
-        .withColumn("one", F.explode("ranks"))
-        .select("one", F.explode("ranks").alias("other"))
+        bags.select(held.alias("held"))
+        .withColumn("one", F.explode_outer("held"))
+        .select("one", F.explode_outer("held").alias("other"))
         .groupBy("one", "other")
         .count()
     )
-    one, other, count = (column.to_numpy() for column in counted.toArrow().columns)
+    one, other, count = counted.toArrow().drop_null().to_pydict().values()
+    places = {word: place for place, word in enumerate(words)}
     together = np.zeros((len(words), len(words)))
-    together[one - 1, other - 1] = count
+    together[[places[word] for word in one], [places[word] for word in other]] = count
 
     frequency = together.diagonal().copy()
     by_chance = np.outer(frequency, frequency) / line_total
@@ -106,46 +107,61 @@ def _anchor_words(bags: DataFrame, line_total: int, topics: int) -> list[str]:
     return [words[place] for place in chosen]
 
 
-def _weighted_postings(bags: DataFrame) -> DataFrame:
-    scale = F.least(F.lit(1.0), HEADLINE_WORDS / F.size("words"))
-    return postings(bags.withColumn("scale", scale)).withColumn("weight", F.expr("cnt * scale"))
+def _weights(block: Block) -> np.ndarray:
+    counts = block.elements("counts")
+    return counts * np.minimum(1.0, HEADLINE_WORDS / block.sum_by_row(counts))[block.row]
 
 
-def _weighted_sum(topics: int) -> Column:
-    """Aggregate: the sum of the ``per_topic`` arrays, each times its ``weight``."""
-    sums = ", ".join(f"sum(weight * get(per_topic, {topic}))" for topic in range(topics))
-    return F.expr(f"array({sums}) AS per_topic")
+def _priors(sizes: np.ndarray) -> np.ndarray:
+    return ((sizes + 1) / (sizes.sum() + len(sizes)))[:, None]
 
 
-def _with_total(rows: DataFrame) -> DataFrame:
-    """Add the ``total`` of ``per_topic``; behind a generator, so that it is computed only once."""
-    return rows.selectExpr("*", "explode(array(reduce(per_topic, 0D, (a, b) -> a + b))) AS total")
+def _uses_per_topic(block: Block, chances: np.ndarray) -> Figures:
+    """The maximisation step: each word's expected uses per topic, and each topic's size."""
+    weights = _weights(block)
+    uses = np.stack([block.sum_by_word(chance[block.row] * weights) for chance in chances])
+    return Figures(uses, uses.sum(axis=1))
 
 
-def _uses_per_topic(placed: DataFrame, topics: int) -> Lookup:
-    """The maximisation step: each word's lines ``df``, and its expected uses ``per_topic``."""
-    by_word = _weighted_postings(placed).groupBy("word")
-    return Lookup.of(by_word.agg(F.count("*").alias("df"), _weighted_sum(topics)), ["word"], "df")
+def _log_lifts(uses: Figures) -> Figures:
+    """How much likelier each topic is given a word, as a logarithm, and each topic's size."""
+    used = uses.per_word
+    lifts = (used / _priors(uses.totals) + PRIOR_USES) / (used.sum(axis=0) + PRIOR_USES)
+    return Figures(np.log(lifts), used.sum(axis=1))
 
 
-def _topic_chances(bags: DataFrame, uses: Lookup, topics: int) -> DataFrame:
-    """The expectation step: each line's ``year``, and its probability ``per_topic``."""
-    (sizes,) = uses.table.withColumn("weight", F.lit(1)).agg(_weighted_sum(topics)).first()
-    priors = F.lit((np.array(sizes) + 1) / (sum(sizes) + topics))
+def _topic_chances(block: Block, lifts: Figures) -> np.ndarray:
+    """The expectation step: for each topic, its probability in each line."""
+    weights, odds = _weights(block), np.empty((len(lifts.per_word), len(block.rows)))
+    for topic, lift in enumerate(lifts.per_word):
+        odds[topic] = np.exp(block.sum_by_row(lift[block.word] * weights))
+    odds *= _priors(lifts.totals)
+    odds /= odds.sum(axis=0)
+    return odds
 
-    def log_lift(used: Column, prior: Column) -> Column:
-        return F.ln((used / prior + PRIOR_USES) / (F.col("total") + PRIOR_USES))
 
-    lifts = F.zip_with("per_topic", priors, log_lift).alias("per_topic")
-    odds = (
-        replace(uses, table=_with_total(uses.table).select("word", "df", lifts))
-        .join(_weighted_postings(bags))
-        .groupBy("line_id", "year")
-        .agg(_weighted_sum(topics))
-        .withColumn("per_topic", F.zip_with("per_topic", priors, lambda lift, p: p * F.exp(lift)))
-    )
-    chances = F.transform("per_topic", lambda odd: odd / F.col("total")).alias("per_topic")
-    return _with_total(odds).select("line_id", "year", chances)
+def _first_uses(block: Block, _: None) -> Figures:
+    """Each topic starts from the lines that hold its anchor word."""
+    return _uses_per_topic(block, block.elements("holds").reshape(len(block.rows), -1).T)
+
+
+def _next_uses(block: Block, lifts: Figures) -> Figures:
+    return _uses_per_topic(block, _topic_chances(block, lifts))
+
+
+def _year_sums(block: Block, lifts: Figures) -> pa.Table:
+    """Each year's lines, and the sum of each topic's probabilities in them."""
+    years = block.rows["year"].combine_chunks().dictionary_encode(null_encoding="encode")
+    of_line = years.indices.to_numpy()
+    sums = np.stack([np.bincount(of_line, chance) for chance in _topic_chances(block, lifts)])
+    topic, year = np.indices(sums.shape, np.int32).reshape(2, -1)
+    columns = [years.dictionary.take(year), topic, sums.ravel(), np.bincount(of_line)[year]]
+    return pa.table(columns, ["year", "topic_id", "chances", "lines"])
+
+
+def _with_total(rows: DataFrame) -> DataFrame:
+    """Add the ``total`` of ``per_topic``; behind a generator, so that it is computed only once."""
+    return rows.selectExpr("*", "explode(array(reduce(per_topic, 0D, (a, b) -> a + b))) AS total")
 
 
 def _leading_words(uses: DataFrame) -> DataFrame:
