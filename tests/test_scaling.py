@@ -9,6 +9,7 @@ import pytest
 from tests.support import lines_frame, rows, rows_shuffled_by
 from wordtide.operators import word_blocks
 from wordtide.operators.word_set import NO_STOP_WORDS
+from wordtide.plans.associations.companions import rank_partners
 from wordtide.plans.models.topics import learn_topics
 
 # The words and lines are made up for these tests.
@@ -39,3 +40,10 @@ def test_topic_steps_shuffle_no_lines_when_the_model_outgrows_a_broadcast(spark,
 def test_topics_are_the_same_in_many_blocks(spark, monkeypatch):
     lines = lines_frame(spark, FEW_LINES)
     assert_same_in_small_blocks(monkeypatch, lambda: learn_topics(lines, NO_STOP_WORDS, 2, 2), 3)
+
+
+def test_the_pairs_of_headlines_are_not_shuffled_one_by_one(spark):
+    lines = random_lines(spark, 300, 40, 2_000)
+    moved = rows_shuffled_by(spark, lambda: rank_partners(lines, NO_STOP_WORDS, min_lines=3))
+    # The lines hold 234,000 pairs.
+    assert 0 < moved < 40_000

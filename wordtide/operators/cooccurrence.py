@@ -1,12 +1,15 @@
 """Count exactly how many lines hold several given words.
 
-A headline has few words, so its pairs are made in the JVM and added up before the shuffle. A pair
-whose words are too different in frequency to pass the caller's test is dropped first.
+Words are dealt to a few blocks, and a pair is counted in the tile of its words' two blocks. Only
+pairs that pass the caller's test ever become rows.
 
-A pasted article has millions of pairs, and they never become rows. Words are hashed into a few
-blocks, and a tile of two blocks gets the article's words in those, so a word travels once per
-block. There the articles complete the pairs of the headlines, and bring in new pairs only among
-words that are in enough articles to pass by those alone (a prefix filter). No line is cut short.
+A headline has few words, so its pairs are made and added up before the shuffle, and travel packed.
+A pair whose words are too different in frequency to pass is dropped first.
+
+A pasted article has millions of pairs, so a tile gets the article's words in its blocks instead,
+and a word travels once per block. There the articles complete the pairs of the headlines, and bring
+in new pairs only among words that are in enough articles to pass by those alone (a prefix filter).
+No line is cut short.
 
 Equal word sets are merged beforehand, so a line that is copied under a million ids is handled once.
 """
@@ -22,11 +25,12 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import or_zero, sum_where
 from wordtide.operators.joins import Lookup
-from wordtide.operators.long_lines import PAIR_COLUMNS, PairTest, count_tile
+from wordtide.operators.long_lines import PAIR_COLUMNS, PairTest, count_tile, short_line_pairs
+from wordtide.operators.pair_tiles import PACKED_PAIRS_SCHEMA, number_words
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tokens import distinct_lines, with_kept_words
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, shuffle_partitions, tasks_for
+from wordtide.session import checkpoint, tasks_for
 
 # A line with more different words than this takes the route of articles.
 MAX_SHORT_WORDS = 64
@@ -63,9 +67,8 @@ class Cooccurrence:
             F.count("*").alias("load"),
         )
         frequent = figures.where(F.col("lines") >= min_lines)
-        numbered = frequent.withColumn("id", F.monotonically_increasing_id())
-        self._words = Lookup.of(numbered, ["word"], "load")
-        rarest_first = F.sort_array(F.collect_list(F.struct("lines", "id", "long_lines")))
+        self._words, self._lines = number_words(frequent, ["lines", "long_lines"], "load")
+        rarest_first = F.sort_array(F.collect_list("id"))
         by_set = self._words.join(members).groupBy("set_id", "copies", "is_long")
         self._sets = checkpoint(by_set.agg(rarest_first.alias("members")))
 
@@ -97,7 +100,7 @@ class Cooccurrence:
         """
         ids = ["word_id", "partner_id"]
         frequent = Lookup.of(pairs.select(*ids, "shared_lines"), ids, "shared_lines")
-        in_sets = _pairs_in(self._sets.withColumn("members", F.col("members.id")), *ids)
+        in_sets = _pairs_in(self._sets, *ids)
         partners = (
             frequent.join(in_sets)
             .groupBy("set_id", "copies", "word_id")
@@ -112,69 +115,46 @@ class Cooccurrence:
         return self._named(triples, "word", "partner", "third")
 
     def _count_pairs(self, passes: PairTest, best: int | None = None) -> DataFrame:
-        word, partner, shared = F.col("word"), F.col("partner"), F.col("shared_lines")
-        lines = F.col("word_lines"), F.col("partner_lines")
-        counted = (
-            _pairs_in(self._sets.where("NOT is_long"), "word", "partner")
-            .where(passes(word.lines, word.lines, partner.lines))
-            .groupBy(
-                *(F.col(name.replace("_", ".")).alias(name) for name in PAIR_KEYS),
-                F.least(word.long_lines, partner.long_lines).alias("may_gain"),
-            )
-            .agg(F.sum("copies").alias("shared_lines"))
-        )
-        possible = checkpoint(counted.where(passes(shared + F.col("may_gain"), *lines)))
-        complete = possible.where("may_gain = 0").select(*PAIR_COLUMNS)
-        completed = self._with_long_lines(possible.where("may_gain > 0"), passes, best)
-        return complete.union(completed).where(passes(shared, *lines))
-
-    def _with_long_lines(self, pairs: DataFrame, passes: PairTest, best: int | None) -> DataFrame:
-        """Add what the long lines hold to the ``pairs`` of short ones, tile by tile.
+        """Add up the pairs of the short lines and what the long ones hold, tile by tile.
 
         Very many long lines are also cut into slices, as one word may be in all of them.
         """
-        spark, long_sets = pairs.sparkSession, self._sets.where("is_long")
-        n_sets, n_members = long_sets.agg(F.count("*"), or_zero(F.sum(F.size("members")))).first()
-        n_pairs, slices = pairs.count(), n_sets // TILE_LOAD + 1
+        spark, lines = self._sets.sparkSession, self._lines
+        is_long, size = F.col("is_long"), F.size("members").cast("long")
+        n_sets, n_members, n_pairs = self._sets.agg(
+            F.count_if(is_long),
+            sum_where(is_long, size),
+            sum_where(~is_long, F.shiftright(size * (size - 1), 1)),
+        ).first()
+        slices = n_sets // TILE_LOAD + 1
         tiles = max(n_pairs // TILE_LOAD + 1, tasks_for(spark, n_pairs + n_members, MIN_TASK_LOAD))
         blocks = max(math.isqrt(2 * tiles), 2 * n_members // (slices * TILE_LOAD) + 1)
 
-        def block_of(word_id: Column) -> Column:
-            return F.pmod(F.hash(word_id), F.lit(blocks))
-
-        def tile(one: Column, other: Column, piece: Column) -> list[Column]:
-            ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
-            return [*ends, piece.alias("slice")]
-
-        block, own_slice = F.col("block"), F.pmod(F.hash("set_id"), F.lit(slices))
-        parts = (
-            long_sets.withColumn("blocks", F.array_distinct(F.transform("members.id", block_of)))
-            .withColumn("block", F.explode("blocks"))
-            .withColumn("members", F.filter("members", lambda member: block_of(member.id) == block))
-            .withColumn("other", F.explode("blocks"))
-            .select(*tile(block, F.col("other"), own_slice), "set_id", "copies", "block", "members")
-        )
-        each_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-        pairs = pairs.withColumn("slice", each_slice).select(
-            *tile(block_of(F.col("word_id")), block_of(F.col("partner_id")), F.col("slice")),
-            *PAIR_KEYS,
-            F.expr("if(slice = 0, shared_lines, 0) AS shared_lines"),
-        )
+        def pair_up(sets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return short_line_pairs(sets, lines, blocks, passes)
 
         def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return count_tile(pa.Table.from_batches(list(rows)), passes, best, is_whole=slices == 1)
-
-        tasks = shuffle_partitions(spark)
+            tile = pa.Table.from_batches(list(rows))
+            return count_tile(tile, lines, blocks, passes, best, is_whole=slices == 1)
+
+        pairs = (
+            self._sets.where(~is_long)
+            .select("members", "copies")
+            .mapInArrow(pair_up, PACKED_PAIRS_SCHEMA)
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        )
         counted = (
-            parts.unionByName(pairs, allowMissingColumns=True)
-            .withColumn("task", (_turn(blocks, slices) % tasks).cast("int"))
-            .repartitionById(tasks, "task")
+            _tile_parts(self._sets.where(is_long), blocks, slices)
+            .unionByName(pairs, allowMissingColumns=True)
+            .withColumn("task", _turn(blocks, slices).cast("int"))
+            .repartitionById(math.ceil(blocks**2 / 2) * slices, "task")
             .groupBy("task", "low", "high", "slice")
             .applyInArrow(count, ", ".join(f"{name} BIGINT" for name in PAIR_COLUMNS))
         )
         if slices == 1:
             return counted
-        return counted.groupBy(*PAIR_KEYS).agg(F.sum("shared_lines").alias("shared_lines"))
+        summed = counted.groupBy(*PAIR_KEYS).agg(F.sum("shared_lines").alias("shared_lines"))
+        return summed.where(passes(*map(F.col, ["shared_lines", "word_lines", "partner_lines"])))
 
     def _named(self, rows: DataFrame, *roles: str) -> DataFrame:
         """Add the spelling and the lines of the word in each role's id column."""
@@ -185,6 +165,24 @@ class Cooccurrence:
         return rows
 
 
+def _tile_parts(long_sets: DataFrame, blocks: int, slices: int) -> DataFrame:
+    """A long line's ``members`` in each ``block``, once for every tile that has pairs of them."""
+
+    def block_of(word_id: Column) -> Column:
+        return (word_id % blocks).cast("int")
+
+    block = F.col("block")
+    return (
+        long_sets.withColumn("blocks", F.array_distinct(F.transform("members", block_of)))
+        .withColumn("block", F.explode("blocks"))
+        .withColumn("members", F.filter("members", lambda member: block_of(member) == block))
+        .withColumn("other", F.explode("blocks"))
+        .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})
+        .withColumn("slice", F.pmod(F.hash("set_id"), F.lit(slices)))
+        .select("low", "high", "slice", "set_id", "copies", "members")
+    )
+
+
 def _turn(blocks: int, slices: int) -> Column:
     """A tile's place in the dealing to tasks; a hash would give one task several of so few tiles.
 

@@ -1,10 +1,9 @@
-"""The part of `cooccurrence` that runs inside a task: count word pairs in a tile of long lines."""
+"""The part of `cooccurrence` that runs inside a task: pair up short lines, and add long ones."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -12,11 +11,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from wordtide.operators.pair_tiles import (
+    CountsById,
+    add_up,
+    gathered,
+    pack_pairs,
+    pair_ends,
+    pair_keys,
+    unpack_pairs,
+)
+
 # Travel with the job, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_COLUMNS = ["word_id", "partner_id", "word_lines", "partner_lines", "shared_lines"]
 PAIRS_AT_ONCE = 1 << 21
+LINE_BYTES_AT_ONCE = 1 << 24
 
 # A test of (shared lines, lines of one word, lines of the other), written with plain operators so
 # that it works on arrays and on columns. Sharing more lines must never fail it, and no partner may
@@ -24,21 +34,43 @@ PAIRS_AT_ONCE = 1 << 21
 PairTest = Callable[[Any, Any, Any], Any]
 
 
+def short_line_pairs(
+    sets: Iterator[pa.RecordBatch], line_counts: CountsById, blocks: int, passes: PairTest
+) -> Iterator[pa.RecordBatch]:
+    """The pairs in ``(members, copies)`` rows that may pass, rarer word first, packed by tile."""
+    for some in gathered(sets, LINE_BYTES_AT_ONCE):
+        ids = pc.list_flatten(some["members"]).to_numpy()
+        line = pc.list_parent_indices(some["members"]).to_numpy()
+        places, copies = np.arange(len(ids)), some["copies"].to_numpy()[line]
+        later = np.cumsum(np.bincount(line))[line] - places - 1
+        lines, _ = line_counts.of(ids)
+        for chunk in _chunks(later, places):
+            member, partner = _expand(chunk + 1, later[chunk])
+            word = chunk[member]
+            word_lines = lines[word]
+            able = passes(word_lines, word_lines, lines[partner])
+            word, partner = word[able], partner[able]
+            yield pack_pairs(pair_keys(ids[word], ids[partner]), copies[word], blocks)
+
+
 def count_tile(
-    rows: pa.Table, passes: PairTest, best: int | None, is_whole: bool
+    rows: pa.Table,
+    line_counts: CountsById,
+    blocks: int,
+    passes: PairTest,
+    best: int | None,
+    is_whole: bool,
 ) -> Iterator[pa.RecordBatch]:
     """The pairs of one tile, rarer word first, with the long lines added to their shared lines.
 
-    ``rows`` are the pairs that short lines gave, and the ``members`` that long lines have in the
-    tile's ``low`` and ``high`` block. If the tile ``is_whole``, only pairs that pass are returned,
-    and with ``best`` only those that may be among that many of one of their words by Jaccard
-    overlap.
+    ``rows`` are the packed pairs that short lines gave, and the ``members`` that long lines have in
+    the tile's ``low`` and ``high`` block. If the tile ``is_whole``, only pairs that pass are
+    returned, and with ``best`` only those that may be among that many of one of their words by
+    Jaccard overlap.
     """
-    is_part = pc.field("members").is_valid()
-    tile = _Tile(rows.filter(is_part).combine_chunks(), rows.filter(~is_part))
+    tile = _Tile(rows, line_counts, blocks, passes)
     contest = _Contest(len(tile.ids), best) if best and is_whole else None
-    for one, other, shared in chain(tile.known_pairs(), tile.new_pairs(passes)):
-        pairs = np.stack([np.minimum(one, other), np.maximum(one, other)])
+    for pairs, shared in tile.pairs():
         wanted = passes(shared, *tile.lines[pairs]) if is_whole else shared > 0
         pairs, shared = pairs[:, wanted], shared[wanted]
         if contest:
@@ -69,47 +101,71 @@ class _Contest:
 class _Tile:
     """Flat arrays with one entry per member of a long line. Words are numbered, rarest first."""
 
-    def __init__(self, parts: pa.Table, pairs: pa.Table) -> None:
-        members = pc.list_flatten(parts["members"])
-        part = pc.list_parent_indices(parts["members"]).to_numpy()
+    def __init__(
+        self, rows: pa.Table, line_counts: CountsById, blocks: int, passes: PairTest
+    ) -> None:
+        low, high, piece = (rows[name][0].as_py() for name in ("low", "high", "slice"))
 
-        def of_all_words(figure: str) -> np.ndarray:
-            columns = pc.struct_field(members, figure), pairs[f"word_{figure}"]
-            return np.concatenate([*columns, pairs[f"partner_{figure}"]])
+        def numbers(ids: np.ndarray) -> np.ndarray:
+            turn = ids // blocks
+            return 2 * turn + (ids - turn * blocks != low)
 
-        ids, first, numbers = np.unique(of_all_words("id"), return_index=True, return_inverse=True)
-        lines = of_all_words("lines")[first]
-        order = np.argsort(lines, kind="stable")
-        self.ids, self.lines, numbers = ids[order], lines[order], np.argsort(order)[numbers]
-        self._words, self._pairs = numbers[: len(part)], numbers[len(part) :].reshape(2, -1)
-        self._short_lines = pairs["shared_lines"].to_numpy()
+        parts = rows.select(["set_id", "copies", "members"]).filter(pc.is_valid(rows["members"]))
+        members = parts["members"].combine_chunks()
+        part = pc.list_parent_indices(members).to_numpy()
+        self._words = numbers(members.flatten().to_numpy())
         self._sets = np.unique(parts["set_id"].to_numpy(), return_inverse=True)[1][part]
         self._copies = parts["copies"].to_numpy()[part]
-        self._long_lines = pc.struct_field(members, "long_lines").to_numpy()
-        self._is_low, self._is_high = (
-            pc.equal(parts["block"], parts[side]).to_numpy()[part] for side in ("low", "high")
-        )
-
-    def known_pairs(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """The pairs of short lines. Each long line of the rarer word is asked for the other."""
+        self._is_low, self._is_high = self._words % 2 == 0, self._words % 2 == (low != high)
+
+        keys, short_lines = unpack_pairs(rows)
+        pairs = numbers(pair_ends(keys))
+        words = np.arange(max(pairs.max(initial=0), self._words.max(initial=0)) + 1)
+        self.ids = words // 2 * blocks + np.where(words % 2, high, low)
+        self.lines, long_lines = line_counts.of(self.ids)
+        # A word is able if it is in enough long lines for a pair to pass by those alone.
+        self._is_able = passes(long_lines, self.lines, long_lines)
+        possible = passes(short_lines + np.minimum(*long_lines[pairs]), *self.lines[pairs])
+        self._pairs = pairs.compress(possible, axis=1)
+        self._short_lines = short_lines[possible] * (piece == 0)
+
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that only long lines hold, then those of short lines, with their lines."""
+        known = np.append(pair_keys(*self._pairs), np.iinfo(np.int64).max)
+        shared = self._short_lines + self._looked_up()
+        for keys, in_long in self._able_pairs():
+            places = np.searchsorted(known, keys)
+            is_known = known[places] == keys
+            shared[places[is_known]] += in_long[is_known]
+            yield pair_ends(keys[~is_known]), in_long[~is_known]
+        yield self._pairs, shared
+
+    def _looked_up(self) -> np.ndarray:
+        """The long lines of those pairs of short lines whose words are not both able.
+
+        Each long line of the word that has fewer of them is asked for the other word.
+        """
         n_sets = self._sets.max(initial=0) + 1
         held = self._words * n_sets + self._sets
         order = np.argsort(held)
         held, copies = held[order], self._copies[order]
         starts = np.searchsorted(held, np.arange(len(self.ids) + 1) * n_sets)
-        words, partners = self._pairs
-        sizes = np.diff(starts)[words]
-        for some in _chunks(sizes, np.arange(len(words))):
-            pair, entry = _expand(starts[words[some]], sizes[some])
+        reach = np.diff(starts)
+        in_long = np.zeros_like(self._short_lines)
+        are_held, are_able = (flags[self._pairs].all(0) for flags in (reach > 0, self._is_able))
+        wanted = np.flatnonzero(are_held & ~are_able)
+        pairs = self._pairs.take(wanted, axis=1)
+        words, partners = np.where(np.less_equal(*reach[pairs]), pairs, pairs[::-1])
+        for some in _chunks(reach[words], np.arange(len(words))):
+            pair, entry = _expand(starts[words[some]], reach[words[some]])
             asked = partners[some][pair] * n_sets + held[entry] % n_sets
             is_held = held.take(np.searchsorted(held, asked), mode="clip") == asked
-            in_long = np.bincount(pair, copies[entry] * is_held, len(some)).astype(np.int64)
-            yield words[some], partners[some], self._short_lines[some] + in_long
+            in_long[wanted[some]] = np.bincount(pair, copies[entry] * is_held, len(some))
+        return in_long
 
-    def new_pairs(self, passes: PairTest) -> Iterator[tuple[np.ndarray, ...]]:
-        """The other pairs, among the words that are in enough long lines to pass by those alone."""
-        able = passes(self._long_lines, self.lines[self._words], self._long_lines)
-        n_words = len(self.ids)
+    def _able_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The keys of all pairs of able words in the long lines, and how many lines hold them."""
+        able, n_words = self._is_able[self._words], len(self.ids)
         right = np.sort((self._sets * n_words + self._words)[able & self._is_high])
         left = np.flatnonzero(able & self._is_low)
         left = left[np.argsort(self._words[left])]
@@ -117,14 +173,11 @@ class _Tile:
         # Within one block, a word is paired only with those after it.
         starts = np.searchsorted(right, sets * n_words + (words + 1) * self._is_high[left])
         sizes = np.searchsorted(right, (sets + 1) * n_words) - starts
-        known = np.sort(np.append(self._pairs * n_words + self._pairs[::-1], -1))
+        partners = right % n_words
         for some in _chunks(sizes, words):
             member, entry = _expand(starts[some], sizes[some])
-            keys = words[some][member] * n_words + right[entry] % n_words
-            keys, key = np.unique(keys, return_inverse=True)
-            shared = np.bincount(key, copies[some][member]).astype(np.int64)
-            is_new = known.take(np.searchsorted(known, keys), mode="clip") != keys
-            yield *np.divmod(keys[is_new], n_words), shared[is_new]
+            ends = words[some][member], partners[entry]
+            yield add_up(pair_keys(np.minimum(*ends), np.maximum(*ends)), copies[some][member])
 
 
 def _chunks(sizes: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
