@@ -10,6 +10,7 @@ from tests.support import lines_frame, rows, rows_shuffled_by
 from wordtide.operators import word_blocks
 from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.plans.associations.companions import rank_partners
+from wordtide.plans.models.themes import cluster_lines
 from wordtide.plans.models.topics import learn_topics
 
 # The words and lines are made up for these tests.
@@ -47,3 +48,20 @@ def test_the_pairs_of_headlines_are_not_shuffled_one_by_one(spark):
     moved = rows_shuffled_by(spark, lambda: rank_partners(lines, NO_STOP_WORDS, min_lines=3))
     # The lines hold 234,000 pairs.
     assert 0 < moved < 40_000
+
+
+def test_k_means_steps_shuffle_no_lines_when_the_centres_outgrow_a_broadcast(
+    spark, limit_broadcasts, output
+):
+    limit_broadcasts(0)
+    lines = random_lines(spark, 4_000, 4, 40)
+    moved = rows_shuffled_by(spark, lambda: cluster_lines(lines, output, NO_STOP_WORDS, clusters=3))
+    assert 0 < moved < 3 * 4_000
+
+
+def test_clusters_are_the_same_in_many_blocks(spark, monkeypatch, tmp_path_factory):
+    def cluster():
+        output = str(tmp_path_factory.mktemp("themes") / "output")
+        return cluster_lines(lines_frame(spark, FEW_LINES), output, NO_STOP_WORDS, 3, min_lines=2)
+
+    assert_same_in_small_blocks(monkeypatch, cluster, 3)

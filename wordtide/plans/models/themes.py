@@ -1,27 +1,35 @@
 """Sort headlines into themes with k-means on their word counts.
 
 The centres have one value per word of the vocabulary. MLlib would hold them on one machine, so here
-they are a table, with a row per word and a column per cluster, and a step is a join and two sums.
+they are spread over the shards of `WordBlocks`, and each block of lines gets those of its words.
+They are saved as a table, with a row per word and a column per cluster.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.numbers import or_zero, sum_where
-from wordtide.operators.joins import Lookup
+from wordtide.functions.numbers import or_zero
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tokens import postings, word_bags
+from wordtide.operators.word_blocks import Block, Figures, WordBlocks, bag_blocks
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, new_folder, tasks_for
+from wordtide.session import checkpoint, new_folder
 from wordtide.sinks.tables import write_tables
 from wordtide.sources.tables import read_corpus
 
-RESULT_COLUMNS = ("line_id", "cluster_id", "sq_distance")
+# Travel with the job, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RESULT_SCHEMA = "line_id BIGINT, cluster_id INT, sq_distance DOUBLE"
 CENTRE_PREFIX = "centre_"
 LEADING_WORDS = 10
-MIN_LINES_PER_TASK = 5_000
 
 
 def cluster_lines(
@@ -39,112 +47,151 @@ def cluster_lines(
     ``output`` gets the ``centres``, and in ``clusters`` each cluster's size and leading words.
     """
     bags = word_bags(lines, stop)
-    members = _seed(postings(bags), clusters, min_lines)
-    tasks = tasks_for(lines.sparkSession, members.count(), MIN_LINES_PER_TASK)
-    bags = bags.repartition(tasks, "line_id").persist()
-    try:
+    reach = postings(bags).groupBy("word").agg(F.count("*").alias("df"))
+    common = checkpoint(reach.where(F.col("df") >= min_lines))
+    if common.isEmpty():
+        return lines.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    with bag_blocks(bags) as blocks:
+        sums = checkpoint(_seed(blocks, common, clusters))
         while True:
-            sizes = dict(members.groupBy("cluster_id").count().collect())
-            if not sizes:
-                return members.withColumn("sq_distance", F.lit(0.0)).select(*RESULT_COLUMNS)
-            placed = postings(bags.join(members.hint("shuffle_hash"), "line_id"))
-            centres = _centres(placed, sizes, min_lines)
-            measured = checkpoint(_distances(placed, centres))
-            unsettled = measured.where(F.col("nearest") != F.col("cluster_id")).count()
-            if unsettled <= max_unsettled * sum(sizes.values()):
+            means = checkpoint(blocks.in_shards(_centres, sums))
+            moved = checkpoint(blocks.in_blocks(_move_to_nearest, means))
+            unsettled, *line_counts = blocks.totals(moved)
+            if unsettled <= max_unsettled * sum(line_counts):
                 break
-            members = measured.select("line_id", "length", F.col("nearest").alias("cluster_id"))
-    finally:
-        bags.unpersist()
+            sums = moved
+        measured = checkpoint(blocks.block_rows(_own_distances, means, RESULT_SCHEMA))
+        sizes = {cluster: int(size) for cluster, size in enumerate(blocks.totals(sums)[1:]) if size}
+        columns = [f"figures[{cluster + 1}] AS {CENTRE_PREFIX}{cluster}" for cluster in sizes]
+        centres = checkpoint(
+            blocks.word_table(sums, _centres)
+            .selectExpr("word", "bigint(figures[0]) AS df", *columns)
+            .where("df > 0")
+        )
 
-    write_tables({"centres": centres.table, "clusters": _describe(centres.table, sizes)}, output)
-    return measured.select(*RESULT_COLUMNS)
+    write_tables({"centres": centres, "clusters": _describe(centres, sizes)}, output)
+    return measured
 
 
 def assign_new_lines(lines: DataFrame, stop: WordSet, centres_path: str) -> DataFrame:
     """Put other lines into the nearest saved cluster; words that it does not know are ignored."""
-    centres = Lookup.of(lines.sparkSession.read.parquet(centres_path), ["word"], "df")
-    unplaced = postings(word_bags(lines, stop)).withColumn("cluster_id", F.lit(None).cast("int"))
-    nearest = _distances(unplaced, centres).select("line_id", "nearest", "nearest_distance")
-    return nearest.toDF(*RESULT_COLUMNS)
-
-
-def _length() -> Column:
-    """Aggregate: the Euclidean length of a line's counts, by which they are scaled."""
-    return F.sqrt(F.sum(F.col("cnt") * F.col("cnt")))
-
-
-def _seed(held: DataFrame, clusters: int, min_lines: int) -> DataFrame:
-    """``(line_id, length, cluster_id)``: a cluster for each seed word, and one for the other lines.
+    centres = lines.sparkSession.read.parquet(centres_path)
+    columns = _centre_columns(centres)
+    cluster_ids = np.array(list(columns))
+    sq_lengths = np.array(centres.agg(*(F.sum(mean * mean) for mean in columns.values())).first())
+
+    def assign(block: Block, given: Figures) -> pa.Table:
+        points = _Points(block, given)
+        distances = points.distances(given._replace(totals=sq_lengths))
+        return points.result(cluster_ids[_nearest(distances)], distances.min(axis=0))
+
+    table = centres.select("word", F.array("df", *columns.values()).alias("figures"))
+    with bag_blocks(word_bags(lines, stop)) as blocks:
+        handed = blocks.hand_out(table, len(columns) + 1)
+        return checkpoint(blocks.block_rows(assign, handed, RESULT_SCHEMA))
+
+
+class _Points:
+    """A block's lines as unit vectors. The first figure of a word is its ``df``, or 0 if rare."""
+
+    def __init__(self, block: Block, figures: Figures) -> None:
+        self._block = block
+        self._is_common = (figures.per_word[0] > 0)[block.word]
+        counts = block.elements("counts").astype(float) * self._is_common
+        lengths = np.sqrt(block.sum_by_row(counts * counts))
+        self._has_words = lengths > 0
+        self._values = counts / np.maximum(lengths, 1)[block.row]
+
+    def sums(self, members: np.ndarray, before: np.ndarray, clusters: int) -> Figures:
+        """Each word's lines and sum per cluster; in all, the lines that moved, and the sizes."""
+        block = self._block
+        cells = members[block.row] * block.n_words + block.word
+        sums = np.bincount(cells, self._values, clusters * block.n_words).reshape(clusters, -1)
+        moved = np.count_nonzero((members != before) & self._has_words)
+        totals = np.append(moved, np.bincount(members[self._has_words], minlength=clusters))
+        kept = members.astype(np.min_scalar_type(clusters))
+        return Figures(np.vstack([block.sum_by_word(self._is_common), sums]), totals, kept)
+
+    def distances(self, centres: Figures) -> np.ndarray:
+        """For each centre, its squared distance to each line."""
+        block = self._block
+        distances = np.empty((len(centres.totals), len(block.rows)))
+        for cluster, centre in enumerate(centres.per_word[1:]):
+            products = block.sum_by_row(centre[block.word] * self._values)
+            distances[cluster] = np.maximum(1 + centres.totals[cluster] - 2 * products, 0)
+        return distances
+
+    def result(self, members: np.ndarray, distances: np.ndarray) -> pa.Table:
+        """Rows of `RESULT_SCHEMA` for the lines that have a common word."""
+        columns = [self._block.rows["line_id"], members.astype(np.int32), distances]
+        return pa.table(columns, ["line_id", "cluster_id", "sq_distance"]).filter(self._has_words)
+
+
+def _seed(blocks: WordBlocks, common: DataFrame, clusters: int) -> DataFrame:
+    """The sums of a cluster for each seed word, and of one for the other lines.
 
     Short texts gather around single words, so this start needs a step or two where a random one
     needs many. Seeds are the words that are most often a line's commonest, which passes over the
     second word of a fixed phrase. A line with several goes to the weakest, as the most specific.
     """
-    reach = held.groupBy("word").agg(F.count("*").alias("df"))
-    common = Lookup.of(reach.where(F.col("df") >= min_lines), ["word"], "df")
-    candidates = top_k(common.table, 3 * clusters, order=[F.desc("df"), "word"])
-    lines = checkpoint(
-        common.join(held)
-        .join(F.broadcast(candidates), "word", "left")
-        .groupBy("line_id")
-        .agg(_length().alias("length"), F.collect_list("rank").alias("ranks"))
-    )
-    led = lines.groupBy(F.array_min("ranks").alias("rank")).count().dropna()
-    seeds = [row.rank for row in led.orderBy(F.desc("count"), "rank").take(clusters - 1)]
-    seed_ranks = F.lit(seeds).cast("array<bigint>")
-    places = F.transform("ranks", lambda rank: F.array_position(seed_ranks, rank))
-    cluster_id = or_zero(F.array_max(places)).cast("int")
-    return lines.select("line_id", "length", cluster_id.alias("cluster_id"))
-
-
-def _centres(placed: DataFrame, sizes: dict[int, int], min_lines: int) -> Lookup:
-    """Each common word's ``df``, and its mean value in the lines of each cluster."""
-    sums = placed.groupBy("word", "cluster_id").agg(
-        F.sum(F.col("cnt") / F.col("length")).alias("sum"), F.count("*").alias("df")
-    )
-    means = [
-        (sum_where(F.col("cluster_id") == cluster, "sum") / size).alias(f"{CENTRE_PREFIX}{cluster}")
-        for cluster, size in sorted(sizes.items())
-    ]
-    centres = sums.groupBy("word").agg(F.sum("df").alias("df"), *means)
-    return Lookup.of(centres.where(F.col("df") >= min_lines), ["word"], "df")
+    no_rank = 3 * clusters + 1
+    candidates = top_k(common, no_rank - 1, order=[F.desc("df"), "word"]).drop("df")
+    figures = F.array("df", or_zero("rank")).cast("array<double>").alias("figures")
+    ranked = common.join(F.broadcast(candidates), "word", "left").select("word", figures)
+    handed = checkpoint(blocks.hand_out(ranked, 2))
+
+    def count_led(block: Block, given: Figures) -> pa.Table:
+        ranks = given.per_word[1].astype(np.int64)[block.word]
+        leading = np.full(len(block.rows), no_rank)
+        np.minimum.at(leading, block.row[ranks > 0], ranks[ranks > 0])
+        counted = np.unique(leading[leading < no_rank], return_counts=True)
+        return pa.table(list(counted), ["rank", "lines"])
+
+    led = blocks.block_rows(count_led, handed, "rank BIGINT, lines BIGINT").groupBy("rank")
+    strongest = led.agg(F.sum("lines").alias("lines")).orderBy(F.desc("lines"), "rank")
+    cluster_of = np.zeros(no_rank, np.int64)
+    for cluster, row in enumerate(strongest.take(clusters - 1), start=1):
+        cluster_of[row.rank] = cluster
+
+    def start(block: Block, given: Figures) -> Figures:
+        members = np.zeros(len(block.rows), np.int64)
+        seeded = cluster_of[given.per_word[1].astype(np.int64)]
+        np.maximum.at(members, block.row, seeded[block.word])
+        return _Points(block, given).sums(members, members, clusters)
+
+    return blocks.in_blocks(start, handed)
+
+
+def _centres(sums: Figures) -> Figures:
+    """Each word's ``df`` and its mean in each cluster; in all, the centres' squared lengths.
+
+    The centre of an empty cluster is infinitely far from every line.
+    """
+    sizes = sums.totals[1:]
+    means = sums.per_word[1:] / np.maximum(sizes, 1)[:, None]
+    sq_lengths = np.where(sizes > 0, (means * means).sum(axis=1), np.inf)
+    return Figures(np.vstack([sums.per_word[0], means]), sq_lengths)
 
 
-def _centre_columns(centres: DataFrame) -> dict[int, Column]:
-    names = [name for name in centres.columns if name.startswith(CENTRE_PREFIX)]
-    return {int(name.removeprefix(CENTRE_PREFIX)): F.col(name) for name in names}
+def _nearest(distances: np.ndarray) -> np.ndarray:
+    """Compare to nine decimals, so that equal lines agree whatever order they are summed in."""
+    scaled = distances * 1e9
+    return np.rint(scaled, out=scaled).argmin(axis=0)
 
 
-def _distances(placed: DataFrame, centres: Lookup) -> DataFrame:
-    """Each line's ``sq_distance`` to its own centre, its ``nearest`` and the distance to that.
+def _move_to_nearest(block: Block, centres: Figures) -> Figures:
+    points = _Points(block, centres)
+    return points.sums(_nearest(points.distances(centres)), centres.kept, len(centres.totals))
 
-    Distances are compared to nine decimals, so equal lines agree whatever order they are summed in.
-    """
-    columns = _centre_columns(centres.table)
-    sq_lengths = centres.table.agg(*(F.sum(centre * centre) for centre in columns.values())).first()
-    length = _length()
-    to_each = [
-        F.greatest(1 + sq_length - 2 * F.sum(F.col("cnt") * centre) / length, F.lit(0.0))
-        for centre, sq_length in zip(columns.values(), sq_lengths, strict=True)
-    ]
-    cluster_ids = F.lit(list(columns))
-    own_place = F.array_position(cluster_ids, F.col("cluster_id")).cast("int")
-    nearest_place = F.array_position("rounded", F.array_min("rounded")).cast("int")
-    return (
-        centres.join(placed)
-        .groupBy("line_id", "cluster_id")
-        .agg(length.alias("length"), F.array(*to_each).alias("distances"))
-        .withColumn("rounded", F.transform("distances", lambda distance: F.rint(distance * 1e9)))
-        .select(
-            "line_id",
-            "cluster_id",
-            "length",
-            F.element_at("distances", own_place).alias("sq_distance"),
-            F.element_at(cluster_ids, nearest_place).alias("nearest"),
-            F.array_min("distances").alias("nearest_distance"),
-        )
-    )
+
+def _own_distances(block: Block, centres: Figures) -> pa.Table:
+    points, members = _Points(block, centres), centres.kept
+    return points.result(members, points.distances(centres)[members, np.arange(len(members))])
+
+
+def _centre_columns(centres: DataFrame) -> dict[int, Column]:
+    names = [name for name in centres.columns if name.startswith(CENTRE_PREFIX)]
+    return {int(name.removeprefix(CENTRE_PREFIX)): F.col(name) for name in names}
 
 
 def _describe(centres: DataFrame, sizes: dict[int, int]) -> DataFrame:
