@@ -4,12 +4,14 @@ import random
 from itertools import product
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from tests.support import lines_frame, rows, rows_shuffled_by
 from wordtide.operators import word_blocks
 from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.plans.associations.companions import rank_partners
+from wordtide.plans.models import vectors
 from wordtide.plans.models.themes import cluster_lines
 from wordtide.plans.models.topics import learn_topics
 
@@ -65,3 +67,25 @@ def test_clusters_are_the_same_in_many_blocks(spark, monkeypatch, tmp_path_facto
         return cluster_lines(lines_frame(spark, FEW_LINES), output, NO_STOP_WORDS, 3, min_lines=2)
 
     assert_same_in_small_blocks(monkeypatch, cluster, 3)
+
+
+def test_the_contexts_of_words_are_not_shuffled_one_by_one(spark):
+    lines = random_lines(spark, 1_000, 30, 600)
+    moved = rows_shuffled_by(spark, lambda: vectors.nearest_words(lines, NO_STOP_WORDS))
+    # The lines hold 57,000 pairs of a word and a context.
+    assert 0 < moved < 25_000
+
+
+def test_similar_words_are_the_same_in_many_blocks(spark, monkeypatch):
+    lines = random_lines(spark, 60, 6, 15)
+    assert_same_in_small_blocks(
+        monkeypatch, lambda: vectors.nearest_words(lines, NO_STOP_WORDS), 300
+    )
+
+
+def test_the_highest_products_are_exact_when_taken_a_few_rows_at_a_time(monkeypatch):
+    monkeypatch.setattr(vectors, "SCORES_AT_ONCE", 120)
+    asking, asked = np.random.default_rng(0).normal(size=(2, 50, 5))
+    best, scores = vectors._highest_products(asking, asked, 4)
+    np.testing.assert_array_equal(np.sort(best), np.sort(np.argsort(asking @ asked.T)[:, -4:]))
+    np.testing.assert_allclose(scores, np.take_along_axis(asking @ asked.T, best, axis=1))

@@ -3,28 +3,48 @@
 A word's contexts are weighted by positive pointwise mutual information (PPMI) and projected onto a
 few hashed random directions. Each further pass replaces a word's vector by the weighted sum of its
 contexts' vectors, which is power iteration: it keeps the strong patterns and damps the noise. The
-vectors are a table throughout, and a pass is one join and one sum.
+contexts are counted in tiles and stay there, and a pass sends each tile the vectors of its words.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import count_words
-from wordtide.operators.graph import both_directions
 from wordtide.operators.joins import Lookup
+from wordtide.operators.pair_tiles import (
+    PACKED_PAIRS_SCHEMA,
+    CountsById,
+    gathered,
+    number_words,
+    pack_pairs,
+    pair_ends,
+    pair_keys,
+    unpack_pairs,
+)
 from wordtide.operators.ranking import score_order, top_k
 from wordtide.operators.tokens import explode_words, with_kept_words
+from wordtide.operators.word_blocks import Block, Figures, WordBlocks, block_count, link_rows
 from wordtide.operators.word_set import WordSet
-from wordtide.session import checkpoint, shuffle_partitions
+from wordtide.session import checkpoint
 from wordtide.sources.tables import read_corpus
 
-WORDS_PER_BLOCK = 2048
+# Travel with the job, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A vector is copied once per block, so blocks are large and are multiplied a few rows at a time.
+WORDS_PER_BLOCK = 1 << 16
+SCORES_AT_ONCE = 1 << 22
+PAIR_BYTES_AT_ONCE = 1 << 25
 
 
 def nearest_words(
@@ -45,52 +65,65 @@ def nearest_words(
     """
     texts = checkpoint(with_kept_words(lines, stop).select("words").distinct())
     counts = count_words(texts.select(F.explode("words").alias("word")))
-    frequent = Lookup.of(counts.where(F.col("cnt") >= min_count), ["word"], "cnt")
-    contexts = _contexts(texts, frequent, window)
-    contexts = contexts.repartition(shuffle_partitions(lines.sparkSession), "word").persist()
-    try:
-        names = [f"x{place}" for place in range(dimensions)]
-        signs = [f"sign(hash({seed}, '{name}', partner)) AS {name}" for name in names]
-        vectors = _summed(contexts.selectExpr("*", *signs), names)
+    frequent, uses = number_words(counts.where(F.col("cnt") >= min_count), ["cnt"], "cnt")
+    ids = frequent.table.select(F.col("id").cast("string"), "word")
+    signs = [F.expr(f"sign(hash({seed}, 'x{place}', word))") for place in range(dimensions)]
+    directions = ids.select("id", F.array(*signs)).toDF("word", "figures")
+    with _contexts(texts, frequent, uses, window) as contexts:
+        sums = contexts.in_blocks(_summed, contexts.hand_out(directions, dimensions))
         for _ in range(passes - 1):
-            of_partners = vectors.renamed({"word": "partner"}, ["partner"])
-            vectors = _summed(of_partners.join(contexts), names)
-    finally:
-        contexts.unpersist()
-    return rank_neighbours(vectors.table.select("word", F.array(*names).alias("vector")), k)
-
-
-def _contexts(texts: DataFrame, frequent: Lookup, window: int) -> DataFrame:
-    """``(word, partner, weight)`` for frequent words that meet more often than by chance."""
-    ends = ["word", "partner"]
+            sums = contexts.in_blocks(_summed_less_mean, contexts.in_shards(_at_unit_length, sums))
+        units = contexts.word_table(sums, _at_unit_length).toDF("id", "unit")
+        units = checkpoint(units.join(ids, "id"))
+    parts = [F.col("unit")[place] for place in range(dimensions)]
+    means = units.agg(*map(F.avg, parts)).first()
+    centred = [part - (mean or 0.0) for part, mean in zip(parts, means, strict=True)]
+    return rank_neighbours(units.select("word", F.array(*centred).alias("vector")), k)
+
+
+def _contexts(texts: DataFrame, frequent: Lookup, uses: CountsById, window: int) -> WordBlocks:
+    """Weighted links between the ids of frequent words that meet more often than by chance."""
+    ends, total = ["word", "partner"], frequent.total_weight
     pairs = (
         explode_words(texts)
         .select("word", F.explode(F.slice("words", F.col("pos") + 2, window)).alias("partner"))
         .where(F.col("word") != F.col("partner"))
-        .groupBy(F.least(*ends).alias("word"), F.greatest(*ends).alias("partner"))
-        .agg(F.count("*").alias("together"))
+        .select(F.least(*ends).alias("word"), F.greatest(*ends).alias("partner"))
     )
     for end in ends:
-        pairs = frequent.renamed({"word": end, "cnt": f"{end}_cnt"}, [end]).join(pairs)
-    by_chance = 2 * window * F.col("word_cnt") / frequent.total_weight * F.col("partner_cnt")
-    weighted = pairs.select(*ends, F.ln(F.col("together") / by_chance).alias("weight"))
-    return both_directions(weighted.where("weight > 0"))
-
-
-def _summed(contexts: DataFrame, names: list[str]) -> Lookup:
-    """Each word's sum of its contexts' vectors, at unit length, less the mean of all words."""
-    sums = [F.expr(f"sum(weight * {name}) AS {name}") for name in names]
-    length = F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in names)})")
-    units = (
-        contexts.groupBy("word")
-        .agg(F.count("*").alias("degree"), *sums)
-        .withColumn("length", F.greatest(length, F.lit(1e-12)))
-        .selectExpr("word", "degree", *(f"{name} / length AS {name}" for name in names))
-    )
-    vectors = Lookup.of(units, ["word"], "degree")
-    means = vectors.table.agg(*map(F.avg, names)).first()
-    centred = {name: F.col(name) - (mean or 0.0) for name, mean in zip(names, means, strict=True)}
-    return replace(vectors, table=vectors.table.withColumns(centred))
+        pairs = frequent.renamed({"word": end, "id": f"{end}_id"}, [end]).join(pairs).drop("cnt")
+    blocks = math.isqrt(2 * block_count(texts.sparkSession, 2 * window * total))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in gathered(batches, PAIR_BYTES_AT_ONCE):
+            keys = pair_keys(*(column.to_numpy() for column in some.columns))
+            yield pack_pairs(keys, np.ones_like(keys), blocks)
+
+    def weigh(packed: pa.Table) -> pa.Table:
+        keys, together = unpack_pairs(packed)
+        ((word_cnt, partner_cnt),) = uses.of(pair_ends(keys))
+        weights = np.log(together / (2 * window * word_cnt / total * partner_cnt))
+        return link_rows(*map(pa.array, [*pair_ends(keys[weights > 0]), weights[weights > 0]]))
+
+    packed = pairs.select("word_id", "partner_id").mapInArrow(pack, PACKED_PAIRS_SCHEMA)
+    tiled = packed.withColumn("block", F.expr("high * (high + 1) div 2 + low"))
+    return WordBlocks(tiled, math.comb(blocks + 1, 2), weigh)
+
+
+def _summed(contexts: Block, vectors: Figures) -> Figures:
+    """Each word's weighted sum of its contexts' vectors."""
+    return Figures(contexts.sum_over_links(vectors.per_word))
+
+
+def _summed_less_mean(contexts: Block, units: Figures) -> Figures:
+    mean = units.totals[1:] / max(units.totals[0], 1)
+    return _summed(contexts, Figures(units.per_word - mean[:, None]))
+
+
+def _at_unit_length(sums: Figures) -> Figures:
+    """The vectors at unit length; in all, their number and their sum."""
+    units = sums.per_word / np.maximum(np.linalg.norm(sums.per_word, axis=0), 1e-12)
+    return Figures(units, np.append(units.shape[1], units.sum(axis=1)))
 
 
 def rank_neighbours(vectors: DataFrame, k: int) -> DataFrame:
@@ -99,7 +132,9 @@ def rank_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     Words are dealt out to blocks of bounded size. A task multiplies one block with another and
     emits only the best ``k`` of each word, so the similarities of all pairs never become rows.
     """
-    blocks = vectors.count() // WORDS_PER_BLOCK + 1
+    size, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = math.isqrt(min(2 * cores, size**2 // SCORES_AT_ONCE))
+    blocks = max(size // WORDS_PER_BLOCK + 1, to_fill_cores)
     own = F.pmod(F.hash("word"), F.lit(blocks))
     each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     asking = vectors.select("*", F.lit(True).alias("asks"), own.alias("row"), each.alias("column"))
@@ -107,30 +142,58 @@ def rank_neighbours(vectors: DataFrame, k: int) -> DataFrame:
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("word")
-        words, asks = tile["word"].to_numpy(), tile["asks"].to_numpy()
-        units = np.stack(tile["vector"].to_numpy())
-        units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1e-12)
-        scores = units[asks] @ units[~asks].T
+        words, asks = tile["word"], tile["asks"].to_numpy()
+        units = pc.list_flatten(tile["vector"]).to_numpy().reshape(len(tile), -1)
+        units = units / np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1e-12)
         # One more than k, as the word itself may be among them.
-        wanted = min(k + 1, scores.shape[1])
-        best = np.argpartition(-scores, wanted - 1, axis=1)[:, :wanted]
+        best, scores = _highest_products(units[asks], units[~asks], k + 1)
         columns = {
-            "word": pa.array(np.repeat(words[asks], wanted), pa.string()),
-            "similar_word": pa.array(words[~asks][best.ravel()], pa.string()),
-            "similarity": np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
+            "word": words.take(np.repeat(np.flatnonzero(asks), best.shape[1])),
+            "similar_word": words.take(np.flatnonzero(~asks)[best.ravel()]),
+            "similarity": scores.ravel().clip(-1, 1),
         }
         return pa.table(columns)
 
     found = (
         asking.union(asked)
-        .repartition(shuffle_partitions(vectors.sparkSession), "row", "column")
-        .groupBy("row", "column")
+        .withColumn("tile", F.col("row") * blocks + F.col("column"))
+        .repartitionById(blocks**2, "tile")
+        .groupBy("tile")
         .applyInArrow(search, "word STRING, similar_word STRING, similarity DOUBLE")
         .where("word != similar_word")
     )
     return top_k(found, k, ["word"], score_order("similarity", "similar_word"))
 
 
+def _highest_products(
+    asking: np.ndarray, asked: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each ``asking`` vector, the places and the values of its highest products, unordered.
+
+    Products that agree to six decimals are tied, as in `score_order`, and the first place wins.
+    """
+    wanted, negated = min(wanted, len(asked)), -asked.T
+    best, scores = np.empty((len(asking), wanted), np.intp), np.empty((len(asking), wanted))
+    if wanted:
+        at_once = math.ceil(SCORES_AT_ONCE / len(asked))
+        for start in range(0, len(asking), at_once):
+            some = slice(start, start + at_once)
+            products = asking[some] @ negated
+            best[some] = _lowest_places(products, wanted)
+            scores[some] = -np.take_along_axis(products, best[some], axis=1)
+    return best, scores
+
+
+def _lowest_places(values: np.ndarray, wanted: int) -> np.ndarray:
+    places = np.argpartition(values, wanted - 1, axis=1)[:, :wanted]
+    contends = values <= np.take_along_axis(values, places[:, -1:], axis=1) + 1e-6
+    for row, contenders in enumerate(map(np.flatnonzero, contends)):
+        if len(contenders) > wanted:
+            order = np.argsort(values[row, contenders].round(6), kind="stable")
+            places[row] = contenders[order[:wanted]]
+    return places
+
+
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely synonyms and variants: the ten words used most like each frequent word.
 
