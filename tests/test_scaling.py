@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import lines_frame, rows, rows_shuffled_by
 from wordtide.operators import word_blocks
+from wordtide.operators.page_rank import page_rank
 from wordtide.operators.word_set import NO_STOP_WORDS
 from wordtide.plans.associations.companions import rank_partners
 from wordtide.plans.models import vectors
@@ -89,3 +90,11 @@ def test_the_highest_products_are_exact_when_taken_a_few_rows_at_a_time(monkeypa
     best, scores = vectors._highest_products(asking, asked, 4)
     np.testing.assert_array_equal(np.sort(best), np.sort(np.argsort(asking @ asked.T)[:, -4:]))
     np.testing.assert_allclose(scores, np.take_along_axis(asking @ asked.T, best, axis=1))
+
+
+def test_page_rank_steps_shuffle_no_row_per_word(spark):
+    tree = [(WORDS[place // 3], WORDS[place], 1 + place % 4) for place in range(1, 2_000)]
+    # Enough links for the work to be spread over several tasks.
+    grid = [(word, partner, 1) for word, partner in product(WORDS[:10], WORDS[2_000:12_000])]
+    links = spark.createDataFrame(tree + grid, "word STRING, partner STRING, weight BIGINT")
+    assert 0 < rows_shuffled_by(spark, lambda: page_rank(links)) < 3 * len(tree + grid)

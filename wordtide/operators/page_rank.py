@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import math
+import sys
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.graph import both_directions
 from wordtide.operators.joins import Lookup
-from wordtide.session import checkpoint, tasks_for
+from wordtide.operators.word_blocks import Block, Figures, WordBlocks, block_count, link_rows
+from wordtide.session import checkpoint
+
+# Travel with the job, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The links of a word with more neighbours than this are spread over several tasks.
 MAX_LINKS_PER_SLICE = 500_000
-MIN_LINKS_PER_TASK = 100_000
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -21,74 +29,68 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """``(word, neighbour_cnt, score)`` from distinct ``(word, partner, weight)``; scores average 1.
 
     Solves ``score = 1 - damping + damping * inflow`` until no score moves by more than the relative
-    ``tolerance``. The links are partitioned once and stay in place, so a step shuffles only partial
-    sums. Scores are saved in the shared folder every few steps.
+    ``tolerance``. The links are packed into blocks once and stay in place, so a step is a sparse
+    product in each block and shuffles only partial sums. Scores are saved in the shared folder
+    every few steps.
     """
-    directed = both_directions(checkpoint(links))
-    figures = directed.groupBy("word").agg(
-        F.count("*").alias("neighbour_cnt"),
-        F.sum("weight").alias("strength"),
-        F.ceil(F.count("*") / MAX_LINKS_PER_SLICE).alias("slices"),
-    )
-    words = Lookup.of(
-        figures.withColumn("id", F.monotonically_increasing_id()), ["word"], "neighbour_cnt"
-    )
-    keys = ["id"] if words.table.where("slices > 1").isEmpty() else ["id", "slice"]
-    tasks = tasks_for(links.sparkSession, words.total_weight, MIN_LINKS_PER_TASK)
-    edges = _edges(directed, words).repartition(tasks, *keys).sortWithinPartitions("target")
-
-    state = words.table.selectExpr("id", "slices", "1D AS score", "1D AS previous")
-    updates = _updates(damping)
-    moving = F.abs(F.col("score") - F.col("previous")) > tolerance * F.abs("score")
-    edges.persist()
-    try:
+    links = checkpoint(links.select("word", "partner", "weight"))
+    degrees = both_directions(links).groupBy("word").agg(F.count("*").alias("neighbour_cnt"))
+    words = Lookup.of(degrees, ["word"], "neighbour_cnt")
+    if not words.total_weight:
+        return words.table.withColumn("score", F.lit(1.0))
+
+    update = partial(_update, damping=damping, tolerance=tolerance)
+    with _link_blocks(links, words) as blocks:
+        state = blocks.in_shards(_start, blocks.in_blocks(_strengths))
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                state = _step(edges, state, keys, updates)
+                state = blocks.in_shards(update, blocks.in_blocks(_inflows, state))
             state = checkpoint(state)
-            if state.where(moving).isEmpty():
-                return words.table.join(state, "id").select("word", "neighbour_cnt", "score")
-    finally:
-        edges.unpersist()
+            if not blocks.totals(state).any():
+                break
+        scores = blocks.word_table(blocks.in_blocks(_inflows, state), lambda got: Figures(got.kept))
+        scores = checkpoint(scores.select("word", F.col("figures")[0].alias("score")))
+    return words.table.join(scores, "word")
 
 
-def _edges(directed: DataFrame, words: Lookup) -> DataFrame:
-    """The ``share`` of its score that the word ``id`` hands to each ``target``.
+def _link_blocks(links: DataFrame, words: Lookup) -> WordBlocks:
+    """Lay out each link once, beside the other links in the same slice of its first word."""
+    count = block_count(links.sparkSession, words.total_weight)
+    is_hub = F.col("neighbour_cnt") > MAX_LINKS_PER_SLICE
+    hubs = Lookup.of(words.table.where(is_hub), ["word"], "neighbour_cnt")
+    slices = F.coalesce(F.ceil(F.col("neighbour_cnt") / MAX_LINKS_PER_SLICE), F.lit(1))
+    block = F.pmod(F.xxhash64("word", F.pmod(F.hash("partner"), slices)), F.lit(count))
 
-    Every word also gets an edge to itself with no share. It carries the word's own state through a
-    step, which would otherwise need a second join.
-    """
-    outward = words.join(directed).select(
-        F.col("id").alias("source"),
-        F.pmod(F.hash("partner"), "slices").alias("slice"),
-        (F.col("weight") / F.col("strength")).alias("share"),
-        F.col("partner").alias("word"),
-    )
-    to_others = words.join(outward).select("source", "slice", "share", "id")
-    to_itself = words.table.select("id", F.lit(0), F.lit(0.0), "id")
-    return to_others.union(to_itself).toDF("id", "slice", "share", "target")
+    def prepare(some: pa.Table) -> pa.Table:
+        return link_rows(*(column.combine_chunks() for column in some.columns))
+
+    dealt = hubs.join(links, "left").select("word", "partner", "weight", block.alias("block"))
+    return WordBlocks(dealt, count, prepare)
+
+
+def _strengths(block: Block, _: None) -> Figures:
+    return Figures(block.sum_over_links(np.ones((1, block.n_words))))
+
+
+def _inflows(block: Block, per_weight: Figures) -> Figures:
+    return Figures(block.sum_over_links(per_weight.per_word))
+
+
+def _start(strengths: Figures) -> Figures:
+    """A word hands out its score per unit of weight. It keeps its last two scores and strength."""
+    ones = np.ones_like(strengths.per_word)
+    return Figures(ones / strengths.per_word, kept=np.vstack([ones, ones, strengths.per_word]))
 
 
-def _updates(damping: float) -> list[Column]:
-    """The aggregates of a step with momentum, which the real eigenvalues of such a graph allow.
+def _update(inflows: Figures, damping: float, tolerance: float) -> Figures:
+    """A step with momentum, which the real eigenvalues of such a graph allow.
 
     A score goes to its plain update, and on by ``momentum`` times the way there from its value two
-    steps ago. At the usual damping the error then shrinks by 0.56 a step rather than by 0.85.
+    steps ago. At the usual damping the error then shrinks by 0.56 a step rather than by 0.85. The
+    total is the number of scores that still move.
     """
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
-    is_own, score = F.col("id") == F.col("target"), F.col("score")
-    inflow = (1 + momentum) * damping * F.col("share") * score
-    part = F.when(is_own, -momentum * F.col("previous")).otherwise(inflow)
-    return [
-        ((1 + momentum) * (1 - damping) + F.sum(part)).alias("score"),
-        F.sum(F.when(is_own, score).otherwise(0.0)).alias("previous"),
-    ]
-
-
-def _step(edges: DataFrame, state: DataFrame, keys: list[str], updates: list[Column]) -> DataFrame:
-    if "slice" in keys:
-        state = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        own_slices = F.when(F.col("id") == F.col("target"), F.col("slices"))
-        updates = [*updates, F.max(own_slices).alias("slices")]
-    flows = edges.join(state.hint("shuffle_hash"), keys)
-    return flows.groupBy("target").agg(*updates).withColumnRenamed("target", "id")
+    previous, earlier, strength = inflows.kept
+    score = (1 + momentum) * (1 - damping + damping * inflows.per_word) - momentum * earlier
+    moving = (np.abs(score - previous) > tolerance * np.abs(score)).sum(axis=1)
+    return Figures(score / strength, moving, np.vstack([score, previous, strength]))
